@@ -1,0 +1,12 @@
+"""What an upsert does to a table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from airledger.schemas import TableSpec
+
+
+def upsert_actions(stored: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per incoming key, ``action`` (``inserted`` or ``updated``) and the stored values it displaces, ``previous``."""
+    before = stored.select(*spec.key, F.struct(*spec.values).alias("previous"), F.lit("updated").alias("action"))
+    return incoming.select(*spec.key).join(before, list(spec.key), "left").fillna({"action": "inserted"})
