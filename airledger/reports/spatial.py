@@ -85,20 +85,19 @@ def neighbour_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     Whole days are joined, and opened into hours only afterwards, so no single hour is shuffled.
     """
     days = pm2_5_by_hour_of_day(read_table(spark, data_dir, READINGS))
-    calendar = Window.partitionBy("province_id").orderBy("day")
-    next_morning = F.lead(F.slice("hours", 1, max(LAGS_IN_HOURS))).over(calendar)
-    runs_on = F.lead("day").over(calendar) == F.date_add("day", 1)
-    neighbour_days = days.select(
-        F.col("province_id").alias("neighbour_id"),
-        "day",
-        F.when(runs_on, F.concat("hours", next_morning)).otherwise(F.col("hours")).alias("neighbour_hours"),
+    # A neighbour's day is also offered to the day before, whose last hours reach into its morning.
+    neighbour_days = days.withColumn("days_ahead", F.explode(F.lit([0, 1]))).selectExpr(
+        "province_id AS neighbour_id",
+        "date_sub(day, days_ahead) AS day",
+        f"days_ahead * {HOURS_PER_DAY} AS first_hour",
+        f"if(days_ahead = 0, hours, slice(hours, 1, {max(LAGS_IN_HOURS)})) AS neighbour_hours",
     )
     return (
         days.join(neighbours(read_table(spark, data_dir, PROVINCES)), "province_id")
         .join(neighbour_days, ["neighbour_id", "day"])
         .withColumn("lag_hours", F.explode(F.lit(list(LAGS_IN_HOURS))))
-        .withColumn("hour", F.explode(F.lit(list(range(HOURS_PER_DAY)))))
-        .withColumns({"own": F.expr("get(hours, hour)"), "later": F.expr("get(neighbour_hours, hour + lag_hours)")})
+        .select("*", F.posexplode("neighbour_hours").alias("hour", "later"))
+        .withColumn("own", F.expr("get(hours, first_hour + hour - lag_hours)"))
         .where("own IS NOT NULL AND later IS NOT NULL")
         .groupBy("province_id", "neighbour_id", "lag_hours")
         .agg(F.count("*").alias("pairs"), correlation(F.col("own"), F.col("later")).alias("correlation"))

@@ -128,7 +128,9 @@ class KeyedTable:
         with cached(rows) as incoming:
             actions = materialize(upsert_actions(self.read(), incoming, self.spec))
             self.upsert(incoming)
-        return self.read().join(actions, self._key, "left").fillna({"action": "kept"})
+        audited = self.read().join(actions, self._key, "left").fillna({"action": "kept"})
+        unchanged = F.when(F.col("action") == "kept", F.struct(*self.spec.values))
+        return audited.withColumn("previous", F.coalesce("previous", unchanged))
 
     def replace(self, rows: DataFrame) -> None:
         """Drop the table and recreate it with only ``rows``, which are computed and checked beforehand."""
