@@ -47,7 +47,8 @@ def valid_index() -> Column:
 
 def exceeds(value: Column, limit: float) -> Column:
     """Whether a computed value is above a limit, ignoring floating-point noise in its last digits."""
-    return F.round(value, LIMIT_DECIMALS) > limit
+    # Rounding is costly, and the plain comparison settles most rows.
+    return (value > limit) & (F.round(value, LIMIT_DECIMALS) > limit)
 
 
 def weighted_mean(value: str, weight: str) -> Column:

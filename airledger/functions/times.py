@@ -4,6 +4,8 @@ Nothing here passes through the session's time zone, as ``date_trunc`` or ``unix
 Hours and months are also offered as plain numbers, in which consecutive periods differ by one.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,13 @@ def whole_seconds(time: Column) -> Column:
     return from_epoch_seconds(floor_div(epoch_micros(time), MICROS_PER_SECOND))
 
 
+def local_time(time: Column, zone: str) -> Column:
+    """Wall-clock time in a named zone or at an offset such as ``+07:00``, which needs no lookup per row."""
+    if re.fullmatch(r"[+-][0-9]{2}:[0-9]{2}", zone):
+        return time + F.expr(f"INTERVAL '{zone}' HOUR TO MINUTE")
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)
+
+
 def hour_number(name: str = "date_time") -> Column:
     """Clock hours from the epoch to the hour that holds a timestamp column's value."""
     return F.expr(f"unix_date(CAST(`{name}` AS DATE)) * {HOURS_PER_DAY} + hour(`{name}`)")

@@ -1,21 +1,23 @@
 """Patterns in the mix of pollutants: groups of similar provinces, and how pollutants vary together."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.models.training import SEED, in_fixed_layout
+from airledger.operators.matrix_sums import column_moments
 from airledger.operators.series import pollutant_means, usable_values
 from airledger.schemas import POLLUTANTS, READINGS
 from airledger.sources.tables import read_table
 from airledger.workspace import materialize
 
 _COMPONENT_SCHEMA = "component int, pollutant string, loading double, explained_share double, readings bigint"
-_CLUSTERING_STARTS = 3
+_CLUSTERING_STARTS = 5
+# A clustering is tight if it leaves at most this share of the profiles' variance within clusters.
+_TIGHT_SHARE = 0.5
 
 
 def province_profiles(readings: DataFrame) -> DataFrame:
@@ -40,8 +42,7 @@ def cluster_province_profiles(spark: SparkSession, data_dir: str, clusters: int
         return profiles.select("province_id", F.col("province_id").alias("cluster_id"), F.lit(0.0).alias("distance"))
 
     points = in_fixed_layout(profiles, ["province_id"], size).withColumn("features", array_to_vector(F.col("profile")))
-    fits = (KMeans(k=clusters, maxIter=100, seed=SEED + start).fit(points) for start in range(_CLUSTERING_STARTS))
-    members = min(fits, key=_clustering_flaws).transform(points)
+    members = _fit_clusters(points, clusters, size).transform(points)
     centres = members.groupBy("prediction").agg(
         F.min("province_id").alias("cluster_id"),
         F.array(*(F.avg(F.col("profile")[place]) for place in range(len(POLLUTANTS)))).alias("centre"),
@@ -56,35 +57,31 @@ def cluster_province_profiles(spark: SparkSession, data_dir: str, clusters: int
 def pollutant_principal_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
     """The leading eigenvectors of the correlations between the pollutants' logarithms, over complete readings."""
     complete = usable_values(read_table(spark, data_dir, READINGS)).select(*POLLUTANTS).na.drop()
-    readings, correlations = _correlation_matrix(complete.select(*(F.log1p(name).alias(name) for name in POLLUTANTS)))
-    rows = []
-    if correlations is not None:
-        eigenvalues, eigenvectors = np.linalg.eigh(correlations)
-        for component in range(1, components + 1):
-            loadings = eigenvectors[:, -component]
-            loadings = loadings * np.sign(loadings[np.abs(loadings).argmax()])
-            share = float(eigenvalues[-component]) / len(POLLUTANTS)
-            rows += [(component, *pair, share, readings) for pair in zip(POLLUTANTS, loadings.tolist(), strict=True)]
-    return spark.createDataFrame(rows, _COMPONENT_SCHEMA)
-
+    moments = column_moments(complete, [F.log1p(name) for name in POLLUTANTS])
+    deviations = np.sqrt(moments.covariances.diagonal())
+    if not deviations.all():
+        return spark.createDataFrame([], _COMPONENT_SCHEMA)
 
-def _clustering_flaws(model: KMeansModel) -> tuple[int, float]:
-    """Orders fits by their empty clusters and then by their squared distances."""
-    return model.summary.clusterSizes.count(0), model.summary.trainingCost
+    eigenvalues, eigenvectors = np.linalg.eigh(moments.covariances / np.outer(deviations, deviations))
+    loadings = eigenvectors.T[::-1][:components]
+    signs = np.sign(loadings[range(components), np.abs(loadings).argmax(axis=1)])
+    table = {
+        "component": np.repeat(np.arange(1, components + 1), len(POLLUTANTS)),
+        "pollutant": POLLUTANTS * components,
+        "loading": (loadings * signs[:, None]).ravel(),
+        "explained_share": np.repeat(eigenvalues[::-1][:components], len(POLLUTANTS)) / len(POLLUTANTS),
+        "readings": np.full(loadings.size, moments.rows),
+    }
+    return spark.createDataFrame(pa.table(table), _COMPONENT_SCHEMA)
 
 
-def _correlation_matrix(values: DataFrame) -> tuple[int, np.ndarray | None]:
-    """The row count and the correlations between all columns, from one aggregation; none if a column is constant."""
-    names = values.columns
-    summary = values.agg(
-        F.count("*").alias("size"),
-        F.array(*(F.min(name) < F.max(name) for name in names)).alias("varies"),
-        F.array(*(F.covar_pop(*pair) for pair in combinations_with_replacement(names, 2))).alias("covariances"),
-    ).first()
-    if not all(summary.varies):
-        return summary.size, None
-    covariances = np.zeros((len(names), len(names)))
-    upper = np.triu_indices(len(names))
-    covariances[upper] = covariances.T[upper] = summary.covariances
-    deviations = np.sqrt(covariances.diagonal())
-    return summary.size, covariances / np.outer(deviations, deviations)
+def _fit_clusters(points: DataFrame, clusters: int, size: int) -> KMeansModel:
+    """Try seeds until a fit fills every cluster and is tight enough; failing that, take the best one."""
+    fits = []
+    for seed in range(SEED, SEED + _CLUSTERING_STARTS):
+        model = KMeans(k=clusters, maxIter=100, seed=seed).fit(points)
+        empty_clusters, cost = model.summary.clusterSizes.count(0), model.summary.trainingCost
+        if empty_clusters == 0 and cost <= _TIGHT_SHARE * size * len(POLLUTANTS):
+            return model
+        fits.append((empty_clusters, cost, seed, model))
+    return min(fits)[-1]

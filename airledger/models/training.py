@@ -1,13 +1,14 @@
-"""Shared steps for fitting MLlib models repeatably."""
+"""Shared steps for fitting models repeatably."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.operators.matrix_sums import column_moments
+
 # Readings before this day train the models; those from it on test them.
 TEST_PERIOD_START = "2024-01-01"
 SEED = 42
@@ -17,16 +18,15 @@ _FEWEST_PARTITIONS = 8
 
 
 def fit_linear(training: DataFrame, inputs: Sequence[Column], target: Column, ridge: float = 1e-4) -> Column:
-    """Fit a ridge regression and return its prediction as a plain expression; zero without training rows.
+    """Fit a ridge regression in one pass and return its prediction as an expression; zero without training rows.
 
-    The fit sums the normal equations over all partitions. Inputs must not be null.
+    Inputs must not be null. ``ridge`` applies to standardised inputs, and a constant input gets no weight.
     """
-    examples = training.select(array_to_vector(F.array(*inputs)).alias("features"), target.alias("label"))
-    if examples.isEmpty():
-        return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=ridge).fit(examples)
-    terms = (float(weight) * value for weight, value in zip(model.coefficients, inputs, strict=True))
-    return sum(terms, F.lit(model.intercept))
+    moments = column_moments(training, [*inputs, target])
+    between_inputs, with_target = moments.covariances[:-1, :-1], moments.covariances[:-1, -1]
+    weights = np.linalg.lstsq(between_inputs + ridge * np.diag(between_inputs.diagonal()), with_target)[0]
+    intercept = moments.means[-1] - weights @ moments.means[:-1]
+    return sum((weight * value for weight, value in zip(weights.tolist(), inputs, strict=True)), F.lit(float(intercept)))
 
 
 def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:

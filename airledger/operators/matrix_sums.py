@@ -1,11 +1,12 @@
 """Summing a fixed-size array over all rows, with numpy doing the arithmetic inside tasks."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.workspace import ship_with_tasks
@@ -15,6 +16,14 @@ ship_with_tasks(__name__)
 BatchSum = Callable[[pd.DataFrame], np.ndarray]
 
 
+class Moments(NamedTuple):
+    """What regressions and principal components need to know about a table."""
+
+    rows: int
+    means: np.ndarray
+    covariances: np.ndarray
+
+
 def sum_over_batches(rows: DataFrame, batch_sum: BatchSum, shape: tuple[int, ...]) -> np.ndarray:
     """Add up ``batch_sum`` of every batch of rows. The size of ``shape`` must not grow with the data.
 
@@ -27,6 +36,25 @@ def sum_over_batches(rows: DataFrame, batch_sum: BatchSum, shape: tuple[int, ...
     return total
 
 
+def column_moments(rows: DataFrame, columns: Sequence[Column]) -> Moments:
+    """Count, means and population covariances of non-null columns; all zero without rows.
+
+    Values are measured from those of one row. That keeps the sums precise, and makes the variance of a
+    constant column exactly zero.
+    """
+    values = rows.select(*(column.cast("double").alias(f"x{place}") for place, column in enumerate(columns)))
+    origin = np.array(values.first() or [0.0] * len(columns))
+    sums = sum_over_batches(values, partial(_products, origin), (len(columns) + 1, len(columns) + 1))
+    averages = sums / max(sums[0, 0], 1.0)
+    offsets = averages[0, 1:]
+    return Moments(int(sums[0, 0]), origin + offsets, averages[1:, 1:] - np.outer(offsets, offsets))
+
+
+def _products(origin: np.ndarray, batch: pd.DataFrame) -> np.ndarray:
+    terms = np.column_stack([np.ones(len(batch)), batch.to_numpy() - origin])
+    return terms.T @ terms
+
+
 def _subtotals(batch_sum: BatchSum, shape: tuple[int, ...], batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     subtotal = sum(map(batch_sum, batches), np.zeros(shape)).ravel()
     cells = np.flatnonzero(subtotal)

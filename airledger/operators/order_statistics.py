@@ -6,7 +6,7 @@ total shows which value holds each wanted position. Nulls are skipped.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.operators.groups import GROUP_ROW_LIMIT, by_group_size
@@ -29,8 +29,16 @@ def values_at(
     """
 
     def in_tasks(groups: DataFrame) -> DataFrame:
-        picks = [_element("sorted", position).alias(name) for name, position in positions.items()]
-        return _sorted_values(groups, keys, measures).select(*keys, "measure", "n", *picks)
+        # Collecting shrinks nothing, so rows are shuffled as they are, with all measures side by side.
+        return (
+            groups.repartition(*keys)
+            .groupBy(*keys)
+            .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in measures))
+            .unpivot(list(keys), list(measures), "measure", "sorted")
+            .withColumn("n", F.size("sorted").cast("bigint"))
+            .where("n > 0")
+            .selectExpr(*keys, "measure", "n", *(f"sorted[int({place}) - 1] AS {name}" for name, place in positions.items()))
+        )
 
     def by_counting(groups: DataFrame) -> DataFrame:
         return _pick_from_counts(_value_counts(groups, keys, measures), [*keys, "measure"], positions)
@@ -38,61 +46,50 @@ def values_at(
     return by_group_size(rows, keys, in_tasks, by_counting, limit)
 
 
-def median_and_spread(
+def with_median_and_spread(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], limit: int = GROUP_ROW_LIMIT
 ) -> DataFrame:
-    """Per group and ``measure``: ``n``, ``highest``, ``median`` and ``spread``, the median distance from the median."""
+    """One row per ``measure`` and non-null ``value``, beside its group's count ``n``, ``median`` and ``spread``.
+
+    The spread is the median distance from the median. All columns other than the measures are kept.
+    """
     group = [*keys, "measure"]
-    output = [*group, "n", "highest", "median", "spread"]
+    kept = [name for name in rows.columns if name not in measures]
 
     def in_tasks(groups: DataFrame) -> DataFrame:
+        peers = Window.partitionBy(*keys)
+        counts = {f"{name}_n": F.count(name).over(peers) for name in measures}
+        medians = {f"{name}_median": F.median(name).over(peers) for name in measures}
+        spreads = {f"{name}_spread": F.expr(f"median(abs(`{name}` - {name}_median))").over(peers) for name in measures}
+        stacked = ", ".join(f"'{name}', `{name}`, {name}_n, {name}_median, {name}_spread" for name in measures)
         return (
-            _sorted_values(groups, keys, measures)
-            .withColumns({"median": _middle_of("sorted"), "highest": _element("sorted", "n")})
-            .withColumn("distances", F.explode(F.expr("array(sort_array(transform(sorted, x -> abs(x - median))))")))
-            .withColumn("spread", _middle_of("distances"))
-            .select(*output)
+            groups.withColumns(counts | medians)
+            .withColumns(spreads)
+            .selectExpr(*kept, f"stack({len(measures)}, {stacked}) AS (measure, value, n, median, spread)")
+            .where("value IS NOT NULL")
         )
 
     def by_counting(groups: DataFrame) -> DataFrame:
         middle = (F.col("lower") + F.col("upper")) / 2
         counts = _value_counts(groups, keys, measures)
-        medians = _pick_from_counts(counts, group, {**_MIDDLE, "highest": "n"})
-        medians = materialize(medians.select(*group, "n", "highest", middle.alias("median")))
+        medians = materialize(_pick_from_counts(counts, group, _MIDDLE).select(*group, "n", middle.alias("median")))
         distance_counts = (
             counts.join(medians, group)
             .groupBy(*group, F.abs(F.col("value") - F.col("median")).alias("value"))
             .agg(F.sum("count").alias("count"))
         )
         spreads = _pick_from_counts(distance_counts, group, _MIDDLE).select(*group, middle.alias("spread"))
-        return medians.join(spreads, group).select(*output)
+        return _values(groups, kept, measures).join(materialize(medians.join(spreads, group)), group)
 
     return by_group_size(rows, keys, in_tasks, by_counting, limit)
 
 
-def _sorted_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Collecting shrinks nothing, so rows are shuffled as they are, with all measures side by side."""
-    return (
-        rows.repartition(*keys)
-        .groupBy(*keys)
-        .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in measures))
-        .unpivot(list(keys), list(measures), "measure", "sorted")
-        .withColumn("n", F.size("sorted").cast("bigint"))
-        .where("n > 0")
-    )
-
-
-def _element(array: str, position: str) -> Column:
-    return F.expr(f"try_element_at({array}, int(greatest({position}, 1)))")
-
-
-def _middle_of(array: str) -> Column:
-    return (_element(array, _MIDDLE["lower"]) + _element(array, _MIDDLE["upper"])) / 2
+def _values(rows: DataFrame, kept: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return rows.unpivot(list(kept), list(measures), "measure", "value").where("value IS NOT NULL")
 
 
 def _value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    values = rows.unpivot(list(keys), list(measures), "measure", "value").where("value IS NOT NULL")
-    return materialize(values.groupBy(*keys, "measure", "value").count())
+    return materialize(_values(rows, keys, measures).groupBy(*keys, "measure", "value").count())
 
 
 def _pick_from_counts(counts: DataFrame, group: list[str], positions: Mapping[str, str]) -> DataFrame:

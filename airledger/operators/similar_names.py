@@ -12,10 +12,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.workspace import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 _LONGEST_SHORT_NAME = 32
 
 
@@ -34,10 +30,17 @@ def similar_pairs(wanted: DataFrame, known: DataFrame, max_edits: int) -> DataFr
 
     Each input has a single text column. Repeated names are reduced to one before anything is paired.
     """
-    wanted_side = _signed(wanted.toDF("wanted"), "wanted", partial(_wanted_signatures, max_edits=max_edits))
-    known_side = _signed(known.toDF("known"), "known", partial(_known_signatures, max_edits=max_edits))
+    wanted, known = (names.toDF("name").na.drop().distinct() for names in (wanted, known))
+    length = F.length("name")
+    known_signatures = _after_deletions(known.where(length <= _LONGEST_SHORT_NAME), max_edits).union(
+        _pieces(known, max_edits + 1, slack=0)
+    )
+    wanted_signatures = _after_deletions(wanted.where(length <= _LONGEST_SHORT_NAME + max_edits), max_edits).union(
+        _pieces(wanted, max_edits + 1, slack=max_edits)
+    )
     return (
-        wanted_side.join(known_side, "signature")
+        wanted_signatures.toDF("wanted", "signature")
+        .join(known_signatures.toDF("known", "signature"), "signature")
         .select("wanted", "known")
         .distinct()
         .withColumn("distance", F.levenshtein("wanted", "known", max_edits))
@@ -45,38 +48,25 @@ def similar_pairs(wanted: DataFrame, known: DataFrame, max_edits: int) -> DataFr
     )
 
 
-def _signed(names: DataFrame, column: str, signatures_of: partial) -> DataFrame:
-    @F.pandas_udf("array<string>")
-    def signatures(texts: pd.Series) -> pd.Series:
-        return texts.map(signatures_of, na_action="ignore")
-
-    distinct = names.na.drop().distinct().withColumn("signature", F.explode(signatures(column)))
-    return distinct.withColumn("signature", F.xxhash64("signature"))
-
-
-def _known_signatures(name: str, max_edits: int) -> list[str]:
-    if len(name) <= _LONGEST_SHORT_NAME:
-        return _after_deletions(name, max_edits)
-    return [f"{len(name)}:{start}:{name[start:end]}" for start, end in _pieces(len(name), max_edits)]
-
-
-def _wanted_signatures(name: str, max_edits: int) -> list[str]:
-    """The signatures of every known name, short or long, that this one could be close to."""
-    signatures = _after_deletions(name, max_edits) if len(name) <= _LONGEST_SHORT_NAME + max_edits else []
-    for length in range(max(len(name) - max_edits, _LONGEST_SHORT_NAME + 1), len(name) + max_edits + 1):
-        for start, end in _pieces(length, max_edits):
-            shifts = range(-min(max_edits, start), max_edits + 1)
-            signatures += [f"{length}:{start}:{name[start + shift : end + shift]}" for shift in shifts]
-    return signatures
-
-
-def _after_deletions(name: str, deletions: int) -> list[str]:
-    variants = {name}
+def _after_deletions(names: DataFrame, deletions: int) -> DataFrame:
+    """Each name with a hash of every text left by deleting up to that many characters, from left to right."""
+    variants = names.selectExpr("name", "name AS variant", "1 AS place")
     for _ in range(deletions):
-        variants |= {text[:place] + text[place + 1 :] for text in variants for place in range(len(text))}
-    return list(variants)
+        # The place after the last character deletes nothing.
+        variants = variants.withColumn("place", F.expr("explode(sequence(place, length(variant) + 1))"))
+        variants = variants.withColumn("variant", F.expr("overlay(variant PLACING '' FROM place FOR 1)"))
+    return variants.select("name", F.xxhash64("variant"))
 
 
-def _pieces(length: int, max_edits: int) -> list[tuple[int, int]]:
-    count = max_edits + 1
-    return [(length * piece // count, length * (piece + 1) // count) for piece in range(count)]
+def _pieces(names: DataFrame, count: int, slack: int) -> DataFrame:
+    """Each long name with a hash of its pieces, cut as if its length and their places were off by up to ``slack``."""
+    offsets = F.explode(F.sequence(F.lit(-slack), F.lit(slack)))
+    start, end = f"size * piece DIV {count}", f"size * (piece + 1) DIV {count}"
+    return (
+        names.withColumn("stretch", offsets)
+        .withColumn("size", F.length("name") + F.col("stretch"))
+        .where(F.col("size") > _LONGEST_SHORT_NAME)
+        .withColumn("piece", F.explode(F.lit(list(range(count)))))
+        .withColumn("shift", offsets)
+        .selectExpr("name", f"xxhash64(size, piece, substring(name, int({start} + shift + 1), int({end} - {start})))")
+    )

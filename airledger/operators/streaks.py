@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airledger.functions.times import floor_div
@@ -18,6 +18,11 @@ def run_label(keys: Sequence[str], period: str) -> Column:
     return F.col(period) - F.row_number().over(Window.partitionBy(*keys).orderBy(period))
 
 
+def run_number(continues: Column, window: WindowSpec) -> Column:
+    """Number the runs in an ordered window from 1. A row begins a new run unless ``continues`` is true for it."""
+    return F.count_if(~continues.eqNullSafe(True)).over(window)
+
+
 def trailing_streak(
     rows: DataFrame, keys: Sequence[str], serial: str, holds: Column, name: str, block_length: int = _BLOCK_LENGTH
 ) -> DataFrame:

@@ -4,20 +4,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import exceeds, finite, positive, usable, valid_index
-from airledger.functions.times import SECONDS_PER_HOUR, hour_number, hour_start, year_and_month
-from airledger.operators.order_statistics import median_and_spread
+from airledger.functions.times import SECONDS_PER_HOUR, floor_div, hour_number, hour_start, year_and_month
+from airledger.operators.order_statistics import with_median_and_spread
 from airledger.operators.series import row_per_measure, usable_values
+from airledger.operators.streaks import run_number
 from airledger.plans.fetching import FetchWindow
 from airledger.schemas import INDEX, MEASURES, POLLUTANTS, PROVINCE_MONTH, PROVINCES, READINGS
 from airledger.settings import END_DATE, START_DATE
 from airledger.sources.tables import read_table
+from airledger.workspace import materialize
 
 # A spike lies this many median distances above the median of a month with enough values.
 SPIKE_SCORE = 10.0
 FEWEST_VALUES_FOR_SPIKES = 12
+STUCK_HOURS = 6
 
+_SERIES = ("province_id", "pollutant")
 _LONGEST_PAUSE = "INTERVAL 1 HOUR"
-_SHORTEST_STUCK_SPAN = "INTERVAL 6 HOURS"
+_LONG_ENOUGH = f"last_at >= first_at + INTERVAL {STUCK_HOURS} HOURS"
 
 
 def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,88 +73,85 @@ def find_coverage_gaps(
 
 
 def flag_pollutant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values far above the median of their province, month and pollutant, measured in median distances from it.
-
-    Only months whose highest value is a spike are joined back to their readings.
-    """
-
-    def score(value: str) -> Column:
-        return F.try_divide(F.col(value) - F.col("median"), F.col("spread"))
-
+    """Values far above the median of their province, month and pollutant, measured in median distances from it."""
     values = usable_values(read_table(spark, data_dir, READINGS)).select(*READINGS.key, *year_and_month(), *POLLUTANTS)
-    suspects = (
-        median_and_spread(values, PROVINCE_MONTH, POLLUTANTS)
-        .where((F.col("n") >= FEWEST_VALUES_FOR_SPIKES) & exceeds(score("highest"), SPIKE_SCORE))
-        .withColumnRenamed("measure", "pollutant")
-    )
-    concentration = F.coalesce(*(F.when(F.col("pollutant") == name, F.col(name)) for name in POLLUTANTS))
     return (
-        values.join(suspects, list(PROVINCE_MONTH))
-        .withColumn("concentration", concentration)
-        .withColumn("score", score("concentration"))
-        .where(exceeds(F.col("score"), SPIKE_SCORE))
-        .select(*READINGS.key, "pollutant", "concentration", F.col("median").alias("median_value"), "spread", "score")
+        with_median_and_spread(values, PROVINCE_MONTH, POLLUTANTS)
+        .withColumn("score", F.try_divide(F.col("value") - F.col("median"), "spread"))
+        .where((F.col("n") >= FEWEST_VALUES_FOR_SPIKES) & exceeds(F.col("score"), SPIKE_SCORE))
+        .selectExpr(*READINGS.key, "measure AS pollutant", "value AS concentration", "median AS median_value", "spread", "score")
     )
 
 
 def find_stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of six hours or more in which a province repeated one concentration, with no pause above an hour.
 
-    Readings are sorted only within a province's day. A day passes on just the few pieces that can matter,
-    and those are then stitched together across midnight.
+    An aggregation first narrows the search to the few hours that can hold such a stretch. Their readings
+    are sorted only within a province's day, and the pieces found are stitched together across midnight.
     """
-    in_order = "OVER (PARTITION BY province_id, pollutant ORDER BY first_at)"
-    continues = F.expr(
-        f"opens_day AND lag(closes_day) {in_order} AND concentration = lag(concentration) {in_order}"
-        f" AND first_at <= lag(last_at) {in_order} + {_LONGEST_PAUSE}"
+    in_order = Window.partitionBy(*_SERIES).orderBy("first_at")
+    continues = (
+        F.col("opens_day")
+        & F.lag("closes_day").over(in_order)
+        & (F.col("concentration") == F.lag("concentration").over(in_order))
+        & (F.col("first_at") <= F.lag("last_at").over(in_order) + F.expr(_LONGEST_PAUSE))
     )
     return (
-        _repeats_within_days(read_table(spark, data_dir, READINGS))
-        .withColumn("begins", ~continues.eqNullSafe(True))
-        .withColumn("stretch", F.expr(f"count_if(begins) {in_order}"))
-        .groupBy("province_id", "pollutant", "stretch")
+        _repeats_within_days(_around_constant_blocks(read_table(spark, data_dir, READINGS)))
+        .withColumn("stretch", run_number(continues, in_order))
+        .groupBy(*_SERIES, "stretch")
         .agg(
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
             F.sum("readings").alias("readings"),
             F.max("concentration").alias("concentration"),
         )
-        .where(f"last_at >= first_at + {_SHORTEST_STUCK_SPAN}")
+        .where(_LONG_ENOUGH)
         .drop("stretch")
     )
 
 
-def _repeats_within_days(readings: DataFrame) -> DataFrame:
-    """Runs of one value within a day that are long enough already, or that may go on in the day before or after."""
-    day = Window.partitionBy("province_id", "day").orderBy("date_time")
-    time, pause = F.col("date_time"), F.expr(_LONGEST_PAUSE)
-    placed = readings.select(
-        *READINGS.key, time.cast("date").alias("day"), *(positive(name).alias(name) for name in POLLUTANTS)
-    ).withColumns(
-        {
-            "place": F.row_number().over(day),
-            "follows": F.lag(time).over(day) >= time - pause,
-            "precedes": F.lead(time).over(day) <= time + pause,
-            **{f"{name}_before": F.lag(name).over(day) for name in POLLUTANTS},
-            **{f"{name}_after": F.lead(name).over(day) for name in POLLUTANTS},
-        }
+def _around_constant_blocks(readings: DataFrame) -> DataFrame:
+    """A pollutant's readings in and next to the three-hour blocks in which it never changes.
+
+    Six hours always contain a whole block, so every stuck stretch lies entirely among these readings.
+    """
+    block_hours = STUCK_HOURS // 2
+    values = readings.select(
+        *READINGS.key,
+        floor_div(hour_number(), block_hours).alias("block"),
+        *(F.coalesce(positive(name), F.lit(0.0)).alias(name) for name in POLLUTANTS),
+    )
+    constant = [F.expr(f"min(`{name}`) = max(`{name}`) AND min(`{name}`) > 0").alias(name) for name in POLLUTANTS]
+    suspects = materialize(
+        values.groupBy("province_id", "block")
+        .agg(F.count("*").alias("readings"), *constant)
+        .where(F.col("readings") >= block_hours)
+        .unpivot(["province_id", "block"], list(POLLUTANTS), "pollutant", "is_constant")
+        .where("is_constant")
+        .selectExpr(*_SERIES, "explode(array(block - 1, block, block + 1)) AS block")
+        .distinct()
     )
+    concentration = F.coalesce(*(F.when(F.col("pollutant") == name, F.col(name)) for name in POLLUTANTS))
+    return values.join(suspects, ["province_id", "block"]).select(*_SERIES, "date_time", concentration.alias("concentration"))
 
-    def at_run_start(name: str, column: str) -> Column:
-        started_here = F.expr(f"if(follows AND `{name}` = {name}_before, NULL, {column})")
-        return F.max(started_here).over(day.rowsBetween(Window.unboundedPreceding, 0))
 
-    starts = {f"{name}_{column}": at_run_start(name, column) for name in POLLUTANTS for column in ("place", "date_time")}
-    stacked = ", ".join(f"'{name}', `{name}`, {name}_after, {name}_place, {name}_date_time" for name in POLLUTANTS)
+def _repeats_within_days(values: DataFrame) -> DataFrame:
+    """Runs of one positive value within a day that are long enough already, or that open or close the day."""
+    day = Window.partitionBy(*_SERIES, "day").orderBy("date_time")
+    repeats = (F.col("concentration") == F.lag("concentration").over(day)) & (
+        F.col("date_time") <= F.lag("date_time").over(day) + F.expr(_LONGEST_PAUSE)
+    )
     return (
-        placed.withColumns(starts)
-        .withColumn("closes_day", F.isnull("precedes") & ((time + pause).cast("date") > F.col("day")))
-        .selectExpr(
-            "province_id", "day", "place", "precedes", "closes_day", "date_time AS last_at",
-            f"stack({len(POLLUTANTS)}, {stacked}) AS (pollutant, concentration, next_value, first_place, first_at)",
+        values.withColumn("day", F.col("date_time").cast("date"))
+        .withColumns({"run": run_number(repeats, day), "is_last": F.lead("date_time").over(day).isNull()})
+        .groupBy(*_SERIES, "day", "run", "concentration")
+        .agg(
+            F.min("date_time").alias("first_at"),
+            F.max("date_time").alias("last_at"),
+            F.count("*").alias("readings"),
+            (F.col("run") == 1).alias("opens_day"),
+            F.bool_or("is_last").alias("closes_day"),
         )
-        .where("concentration IS NOT NULL AND NOT coalesce(precedes AND concentration = next_value, false)")
-        .withColumn("readings", F.expr("place - first_place + 1"))
-        .withColumn("opens_day", F.expr(f"first_place = 1 AND CAST(first_at - {_LONGEST_PAUSE} AS DATE) < day"))
-        .where(f"opens_day OR closes_day OR (readings > 1 AND last_at >= first_at + {_SHORTEST_STUCK_SPAN})")
+        .where(f"concentration > 0 AND (opens_day OR closes_day OR {_LONG_ENOUGH})")
     )

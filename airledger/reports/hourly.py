@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.measures import usable, valid_index
 from airledger.functions.times import hour_number, hour_start
 from airledger.operators.dimensions import with_province_name
+from airledger.operators.latest import keep_first
 from airledger.operators.series import HOURS_FOR_VALID_DAY, hourly_means, usable_values
 from airledger.operators.streaks import run_label
 from airledger.schemas import BEST_INDEX, INDEX, POLLUTANTS, POOR_INDEX, PROVINCES, READINGS, WORST_INDEX
@@ -17,20 +18,19 @@ TRAILING_MEANS = (("pm2_5", 24, HOURS_FOR_VALID_DAY), ("pm10", 24, HOURS_FOR_VAL
 
 def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's day: hours covered, means of hourly means, highest index, and the pm2_5 peak with its time."""
-    highest_then_earliest = F.expr("if(pm2_5 IS NULL, NULL, struct(-pm2_5 AS depth, date_time, pm2_5))")
-    means = [F.avg(name).alias(name) for name in POLLUTANTS]
+    day = ["province_id", "reading_day"]
+    values = usable_values(read_table(spark, data_dir, READINGS)).withColumn("reading_day", F.col("date_time").cast("date"))
+    peaks = keep_first(values.where("pm2_5 IS NOT NULL"), day, [F.desc("pm2_5"), "date_time"])
     return (
-        usable_values(read_table(spark, data_dir, READINGS))
-        .groupBy("province_id", F.col("date_time").cast("date").alias("reading_day"), F.hour("date_time"))
-        .agg(*means, F.max(INDEX).alias(INDEX), F.min(highest_then_earliest).alias("peak"))
-        .groupBy("province_id", "reading_day")
+        values.groupBy(*day, F.hour("date_time"))
+        .agg(*(F.avg(name).alias(name) for name in POLLUTANTS), F.max(INDEX).alias(INDEX))
+        .groupBy(*day)
         .agg(
             F.count("*").cast("int").alias("hours_covered"),
             *(F.avg(name).alias(f"avg_{name}") for name in POLLUTANTS),
             F.max(INDEX).alias(f"highest_{INDEX}"),
-            F.min("peak")["pm2_5"].alias("peak_pm2_5"),
-            F.min("peak")["date_time"].alias("peak_at"),
         )
+        .join(peaks.selectExpr(*day, "pm2_5 AS peak_pm2_5", "date_time AS peak_at"), day, "left")
     )
 
 
@@ -40,7 +40,8 @@ def rolling_pollutant_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def trailing_mean(pollutant: str, hours: int, needed: int) -> Column:
         span = calendar.rangeBetween(1 - hours, 0)
-        return F.when(F.count(pollutant).over(span) >= needed, F.avg(pollutant).over(span)).alias(f"{pollutant}_{hours}h")
+        count = F.count(pollutant).over(span)
+        return F.when(count >= needed, F.sum(pollutant).over(span) / count).alias(f"{pollutant}_{hours}h")
 
     return hourly_means(read_table(spark, data_dir, READINGS)).select(
         "province_id", hour_start(F.col("hour")).alias("hour_start"), *(trailing_mean(*mean) for mean in TRAILING_MEANS)

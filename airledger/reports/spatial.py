@@ -14,7 +14,7 @@ from airledger.operators.series import monthly_index, pm2_5_by_hour_of_day, year
 from airledger.schemas import GAZETTEER, INDEX, PROVINCES, READINGS
 from airledger.sources.gazetteer import typed_places
 from airledger.sources.tables import read_table
-from airledger.workspace import materialize
+from airledger.workspace import materialize, spread
 
 NEIGHBOUR_RADIUS_KM = 50.0
 SOURCE_RADIUS_KM = 100.0
@@ -55,7 +55,7 @@ def province_median_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subdistrict_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly pm2_5 of every sub-district, from the nearest provinces with readings by inverse squared distance."""
-    places = typed_places(read_table(spark, data_dir, GAZETTEER)).where("coordinate_status = 'ok'")
+    places = typed_places(spread(read_table(spark, data_dir, GAZETTEER), "row_order")).where("coordinate_status = 'ok'")
     sources = (
         yearly_pm2_5(read_table(spark, data_dir, READINGS))
         .where("pm2_5 IS NOT NULL")
@@ -65,7 +65,7 @@ def subdistrict_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     nearest_first = Window.partitionBy("row_order", "year").orderBy("distance_km", "province_id")
     return (
-        join_within(places.select("row_order", "lat", "long"), sources, SOURCE_RADIUS_KM)
+        join_within(places.select("row_order", "lat", "long"), materialize(sources), SOURCE_RADIUS_KM)
         .select("row_order", "province_id", "distance_km", F.inline("years"))
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= NEAREST_SOURCES)
@@ -84,7 +84,7 @@ def neighbour_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Whole days are joined, and opened into hours only afterwards, so no single hour is shuffled.
     """
-    days = pm2_5_by_hour_of_day(read_table(spark, data_dir, READINGS))
+    days = materialize(pm2_5_by_hour_of_day(read_table(spark, data_dir, READINGS)))
     # A neighbour's day is also offered to the day before, whose last hours reach into its morning.
     neighbour_days = days.withColumn("days_ahead", F.explode(F.lit([0, 1]))).selectExpr(
         "province_id AS neighbour_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import finite
-from airledger.functions.times import month_number, month_start, year_and_month
+from airledger.functions.times import local_time, month_number, month_start, year_and_month
 from airledger.operators.dimensions import with_province_name
 from airledger.operators.series import monthly_index, pollutant_means
 from airledger.operators.streaks import run_label
@@ -127,7 +127,7 @@ def monthly_avg_local_time(spark: SparkSession, data_dir: str, zone: str = "+07:
     """Monthly means by the calendar of ``zone``, an offset or a zone name, and how many readings change month."""
     return (
         read_table(spark, data_dir, READINGS)
-        .withColumn("local_time", F.convert_timezone(F.lit("UTC"), F.lit(zone), "date_time"))
+        .withColumn("local_time", local_time(F.col("date_time"), zone))
         .groupBy("province_id", *year_and_month("local_time"))
         .agg(
             F.count("*").alias("readings"),

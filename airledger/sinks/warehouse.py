@@ -14,7 +14,7 @@ from airledger.operators.changes import upsert_actions
 from airledger.schemas import ROW_VERSION, TableSpec, as_ddl
 from airledger.sinks.rejects import Rejects
 from airledger.sources.tables import read_table, require_columns
-from airledger.workspace import cached, materialize, shared_folder, unique_name
+from airledger.workspace import cached, materialize, path_exists, shared_folder, unique_name
 
 PARTITION = "part"
 
@@ -66,12 +66,13 @@ class KeyedTable:
             f"CREATE TABLE {self.name} ({ddl}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
             f" PARTITIONED BY ({PARTITION}) LOCATION {_sql_text(self.location)}"
         )
-        self._write(self.spark.table(self.name).limit(0))
-        self.spark.catalog.recoverPartitions(self.name)
+        if path_exists(self.spark, self.location):
+            self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
         """The declared columns of all rows."""
-        return self.spark.table(self.name).select(*self.spec.columns)
+        # Only under a partition filter does Spark measure the files, which lets it broadcast a small table.
+        return self.spark.table(self.name).where(f"{PARTITION} IS NOT NULL").select(*self.spec.columns)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
         """All rows of the partitions that ``keys`` fall in; the others are not even listed."""

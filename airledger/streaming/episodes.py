@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import floor_div, hour_number
 from airledger.operators.latest import keep_first
+from airledger.operators.streaks import run_number
 from airledger.schemas import FEED, INDEX, POOR_INDEX, READINGS, TableSpec
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.feed import feed_readings
@@ -52,8 +53,7 @@ def episodes_of(reports: DataFrame) -> DataFrame:
             F.count_distinct("date_time").alias("reports"),
             F.max(INDEX).alias("peak_index"),
         )
-        .withColumn("begins", ~goes_on.eqNullSafe(True))
-        .withColumn("episode", F.count_if("begins").over(calendar))
+        .withColumn("episode", run_number(goes_on, calendar))
         .groupBy("province_id", "episode")
         .agg(
             F.min("first_at").alias("first_at"),

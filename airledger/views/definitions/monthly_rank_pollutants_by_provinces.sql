@@ -28,26 +28,20 @@ bands AS (
     GROUP BY year, month, pollutant, band
 ),
 ranked AS (
-    SELECT province_id, year, month, pollutant, places_ahead + place AS rank, double(total) AS total
-    FROM placed
-    JOIN bands USING (year, month, pollutant, band)
-),
-side_by_side AS (
-    SELECT *
-    FROM ranked
-    PIVOT (max(rank) AS rank, max(total) AS total
-           FOR pollutant IN ('co', 'no', 'no2', 'o3', 'so2', 'pm2_5', 'nh3', 'pm10'))
+    SELECT province_id,
+           max(if(pollutant = 'co', rank, NULL)) AS rank_co, max(if(pollutant = 'co', total, NULL)) AS total_co,
+           max(if(pollutant = 'no', rank, NULL)) AS rank_no, max(if(pollutant = 'no', total, NULL)) AS total_no,
+           max(if(pollutant = 'no2', rank, NULL)) AS rank_no2, max(if(pollutant = 'no2', total, NULL)) AS total_no2,
+           max(if(pollutant = 'o3', rank, NULL)) AS rank_o3, max(if(pollutant = 'o3', total, NULL)) AS total_o3,
+           max(if(pollutant = 'so2', rank, NULL)) AS rank_so2, max(if(pollutant = 'so2', total, NULL)) AS total_so2,
+           max(if(pollutant = 'pm2_5', rank, NULL)) AS rank_pm2_5, max(if(pollutant = 'pm2_5', total, NULL)) AS total_pm2_5,
+           max(if(pollutant = 'nh3', rank, NULL)) AS rank_nh3, max(if(pollutant = 'nh3', total, NULL)) AS total_nh3,
+           max(if(pollutant = 'pm10', rank, NULL)) AS rank_pm10, max(if(pollutant = 'pm10', total, NULL)) AS total_pm10,
+           year, month
+    FROM (SELECT *, places_ahead + place AS rank FROM placed JOIN bands USING (year, month, pollutant, band))
+    GROUP BY province_id, year, month
 )
-SELECT province_id, province_name,
-       co_rank AS rank_co, co_total AS total_co,
-       no_rank AS rank_no, no_total AS total_no,
-       no2_rank AS rank_no2, no2_total AS total_no2,
-       o3_rank AS rank_o3, o3_total AS total_o3,
-       so2_rank AS rank_so2, so2_total AS total_so2,
-       pm2_5_rank AS rank_pm2_5, pm2_5_total AS total_pm2_5,
-       nh3_rank AS rank_nh3, nh3_total AS total_nh3,
-       pm10_rank AS rank_pm10, pm10_total AS total_pm10,
-       year, month
-FROM side_by_side
+SELECT province_id, province_name, ranked.* EXCEPT (province_id)
+FROM ranked
 LEFT JOIN province USING (province_id)
 ORDER BY province_id, year, month

@@ -25,8 +25,7 @@ MONTHLY_ROLLUP = TableSpec(
         f"avg_{INDEX}": "double",
         f"highest_{INDEX}": "int",
         f"lowest_{INDEX}": "int",
-        **{f"avg_{name}": "double" for name in POLLUTANTS},
-        **{f"total_{name}": "decimal(38, 9)" for name in POLLUTANTS},
+        **{f"{statistic}_{name}": "double" for statistic in ("avg", "total") for name in POLLUTANTS},
     },
     key=PROVINCE_MONTH,
     partition="year",
@@ -40,9 +39,8 @@ def _exact_sum_sql(name: str) -> str:
     converting every reading to a decimal.
     """
     value = finite_sql(name)
-    wholes = f"try_cast(sum(rint({value})) AS DECIMAL(28, 0))"
-    billionths = f"CAST(sum(bigint(rint(({value} - rint({value})) * 1e9))) AS DECIMAL(19, 0))"
-    return f"{wholes} + {billionths} * 0.000000001BD"
+    wholes, billionths = f"sum(rint({value}))", f"sum(bigint(rint(({value} - rint({value})) * 1e9)))"
+    return f"({wholes} * 1e9 + {billionths}) / 1e9"
 
 
 _AGGREGATES = (
@@ -100,7 +98,7 @@ def refresh_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
             *PROVINCE_MONTH,
             "readings",
             *(f"{statistic}_{INDEX}" for statistic in ("avg", "highest", "lowest")),
-            *(F.col(f"total_{name}").cast("double") for name in POLLUTANTS),
+            *(f"total_{name}" for name in POLLUTANTS),
             F.col("touched").isNotNull().alias("refreshed"),
         )
     )
