@@ -79,7 +79,7 @@ def _fit_clusters(points: DataFrame, clusters: int, size: int) -> KMeansModel:
     """Try seeds until a fit fills every cluster and is tight enough; failing that, take the best one."""
     fits = []
     for seed in range(SEED, SEED + _CLUSTERING_STARTS):
-        model = KMeans(k=clusters, maxIter=100, seed=seed).fit(points)
+        model = KMeans(k=clusters, maxIter=100, seed=seed, solver="row").fit(points)
         empty_clusters, cost = model.summary.clusterSizes.count(0), model.summary.trainingCost
         if empty_clusters == 0 and cost <= _TIGHT_SHARE * size * len(POLLUTANTS):
             return model

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.operators.latest import keep_last
-from airledger.schemas import POPULATION, PROVINCES, WORKBOOKS
+from airledger.schemas import POPULATION, POPULATION_SHEET, PROVINCES, WORKBOOKS
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.cross_tab import ALL_AGES, YEAR_IN_HEADER, province_rows, unpivot_years
-from airledger.sources.tables import read_population_sheet, read_table
+from airledger.sources.tables import read_table, read_undeclared_table
 from airledger.sources.workbooks import decode_workbooks
 from airledger.workspace import materialize
 
@@ -58,15 +58,17 @@ def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpivot_population_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-tab as one row per province and year, without age bands and regional subtotals."""
-    counts = sheet_counts(read_population_sheet(spark, data_dir))
+    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
+    counts = sheet_counts(sheet)
     matched = with_province_ids(counts, read_table(spark, data_dir, PROVINCES))
     return matched.select("row_order", "year", "province_id", "province_name", "num_population")
 
 
 def upsert_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a new edition of the cross-tab into the stored population, showing each count before and after."""
+    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
     warehouse = Warehouse.copy_of(spark, data_dir, POPULATION)
-    restated = keep_last(sheet_counts(read_population_sheet(spark, data_dir)), ["province_name", "year"], ["row_order"])
+    restated = keep_last(sheet_counts(sheet), ["province_name", "year"], ["row_order"])
     matched = with_province_ids(restated, read_table(spark, data_dir, PROVINCES))
     merged = warehouse.table(POPULATION).upsert_with_audit(_set_aside_unmatched(warehouse, matched))
     return merged.select(*POPULATION.columns, F.col("previous.num_population").alias("previous_population"), "action")

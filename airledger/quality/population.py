@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from airledger.operators.latest import keep_first, keep_last
 from airledger.operators.similar_names import folded, similar_pairs
-from airledger.schemas import PROVINCES
+from airledger.schemas import POPULATION_SHEET, PROVINCES
 from airledger.sources.cross_tab import ALL_AGES, province_rows, unpivot_years
-from airledger.sources.tables import read_population_sheet, read_table
+from airledger.sources.tables import read_table, read_undeclared_table
 from airledger.workspace import materialize
 
 # Totals may be off by this many people before they are reported.
@@ -17,7 +17,8 @@ MAX_NAME_EDITS = 2
 
 def reconcile_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-tab's totals that are missing, or differ from the sum of their age bands or of their provinces."""
-    labelled = read_population_sheet(spark, data_dir).na.drop(subset=["province", "age_group"])
+    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
+    labelled = sheet.na.drop(subset=["province", "age_group"])
     latest = keep_last(labelled, ["province", "age_group"], ["row_order"])
     cells = unpivot_years(latest, "region", "province", "age_group")
     is_total = F.col("age_group") == ALL_AGES
@@ -42,9 +43,10 @@ def reconcile_population_totals(spark: SparkSession, data_dir: str) -> DataFrame
 
 def match_province_names(spark: SparkSession, data_dir: str, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
     """For each cross-tab name that matches no province exactly, the closest one once case and accents are ignored."""
+    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
     provinces = read_table(spark, data_dir, PROVINCES).select("province_id", "province_name").na.drop()
     misses = materialize(
-        province_rows(read_population_sheet(spark, data_dir))
+        province_rows(sheet)
         .select("province_name")
         .distinct()
         .join(provinces, "province_name", "left_anti")

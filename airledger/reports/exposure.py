@@ -8,9 +8,9 @@ from airledger.functions.times import year_and_month
 from airledger.operators.dimensions import latest_head_counts
 from airledger.operators.latest import keep_last
 from airledger.operators.series import pollutant_means, valid_pm2_5_days, yearly_pm2_5
-from airledger.schemas import POLLUTANTS, POPULATION, PROVINCES, READINGS
+from airledger.schemas import POLLUTANTS, POPULATION, POPULATION_SHEET, PROVINCES, READINGS
 from airledger.sources.cross_tab import ALL_AGES, province_rows, unpivot_years
-from airledger.sources.tables import read_population_sheet, read_table
+from airledger.sources.tables import read_table, read_undeclared_table
 
 # Health limits for pm2_5, in micrograms per cubic metre.
 DAILY_PM2_5_LIMIT = 37.5
@@ -79,8 +79,9 @@ def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A province's region is the one on its first row in the population cross-tab.
     """
+    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
     regions = (
-        province_rows(read_population_sheet(spark, data_dir))
+        province_rows(sheet)
         .where("region IS NOT NULL")
         .groupBy("province_name")
         .agg(F.min_by("region", "row_order").alias("region"))
@@ -109,7 +110,8 @@ def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def age_group_exposure(spark: SparkSession, data_dir: str, limit: float = YEARLY_PM2_5_LIMIT) -> DataFrame:
     """Yearly pm2_5 exposure of each age band in the cross-tab, and how many of its people live above ``limit``."""
-    age_bands = province_rows(read_population_sheet(spark, data_dir)).where(
+    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
+    age_bands = province_rows(sheet).where(
         F.lower(F.trim("age_group")) != ALL_AGES.lower()
     )
     ids = read_table(spark, data_dir, PROVINCES).groupBy("province_name").agg(F.min("province_id").alias("province_id"))

@@ -136,6 +136,9 @@ GAZETTEER = TableSpec(
     key=("row_order",),
 )
 
+# The cross-tab has no declaration, because its year columns vary by edition.
+POPULATION_SHEET = "population_sheet"
+
 WORKBOOKS = TableSpec(
     name="workbooks",
     columns={"workbook_id": "bigint", "file_path": "string", "modified_at": "timestamp_ntz", "content": "binary"},

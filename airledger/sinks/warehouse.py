@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from airledger.operators.changes import upsert_actions
 from airledger.schemas import ROW_VERSION, TableSpec, as_ddl
 from airledger.sinks.rejects import Rejects
-from airledger.sources.tables import read_table, require_columns
+from airledger.sources.tables import read_table, require_columns, table_path
 from airledger.workspace import cached, materialize, path_exists, shared_folder, unique_name
 
 PARTITION = "part"
@@ -163,7 +163,7 @@ class KeyedTable:
 
 
 class Warehouse:
-    """A catalog database whose tables and rejected rows lie under one folder."""
+    """A catalog database whose tables and rejected rows lie under one folder, which reports read as a data folder."""
 
     def __init__(self, spark: SparkSession, location: str, database: str) -> None:
         if not database.isidentifier():
@@ -192,7 +192,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> KeyedTable:
         """The declared table, created if it is missing. An existing table is never altered."""
         if spec.name not in self._tables:
-            table = KeyedTable(self.spark, spec, self.qualified(spec.name), f"{self.location}/{spec.name}")
+            table = KeyedTable(self.spark, spec, self.qualified(spec.name), table_path(self.location, spec.name))
             table.create()
             self._tables[spec.name] = table
         return self._tables[spec.name]

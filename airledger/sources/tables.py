@@ -5,8 +5,6 @@ from pyspark.sql.types import StructType
 
 from airledger.schemas import TableSpec
 
-POPULATION_SHEET = "population_sheet"
-
 
 class SchemaMismatch(ValueError):
     """The columns of an input or a stored table are not the declared ones."""
@@ -22,18 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec.name))
 
 
+def read_undeclared_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the schema in its files."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def read_verified_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read a table with the schema in its files, and fail unless that is the declared one."""
-    rows = spark.read.parquet(table_path(data_dir, spec.name))
+    """Read a table, and fail unless the schema in its files is the declared one."""
+    rows = read_undeclared_table(spark, data_dir, spec.name)
     require_columns(rows, spec.ddl, spec.name)
     return rows
 
 
-def read_population_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the population cross-tab. Its year columns vary by edition, so its schema is not declared."""
-    return spark.read.parquet(table_path(data_dir, POPULATION_SHEET))
-
-
 def require_columns(rows: DataFrame, ddl: str, table_name: str) -> None:
     """Raise :class:`SchemaMismatch` unless ``rows`` has exactly the names and types in ``ddl``."""
     declared = {field.simpleString() for field in StructType.fromDDL(ddl)}

@@ -8,7 +8,7 @@ controls(table_name, year, month, control) AS (
     UNION ALL
     SELECT 'air_quality_trend_next_month', year, month, air_quality_prev_month FROM months
     UNION ALL
-    SELECT 'exposure_pollutants_by_population', year, month, nullif(num_population, 'NaN'::DOUBLE)
+    SELECT 'exposure_pollutants_by_population', year, month, if(isnan(num_population), NULL, num_population)
     FROM months JOIN {{latest_head_counts}} USING (province_id)
 )
 SELECT table_name, year, month, count(*) AS row_count, sum(control) AS control_total

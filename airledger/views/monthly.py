@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from airledger.schemas import POPULATION, PROVINCES, READINGS, TableSpec
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.tables import read_table
+from airledger.sources.tables import read_table, table_path
 from airledger.views.rollup import ROLLUP_VIEW, rollup_by_month
 from airledger.workspace import materialize
 
@@ -46,7 +46,8 @@ def store_views(
     rollup = materialize(rollup_by_month(readings))
     for name in CONTROL_COLUMNS:
         rows = evaluate_view(name, rollup, province=provinces, population=population).hint("rebalance")
-        rows.write.saveAsTable(warehouse.qualified(name), "parquet", "overwrite", path=f"{warehouse.location}/{name}")
+        writer = rows.write.format("parquet").option("path", table_path(warehouse.location, name))
+        writer.saveAsTable(warehouse.qualified(name), mode="overwrite")
     return {name: warehouse.spark.table(warehouse.qualified(name)) for name in CONTROL_COLUMNS}
 
 
