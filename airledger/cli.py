@@ -8,12 +8,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from airledger.plans.load import remote_service, run_load
+from airledger.plans.load import open_warehouse, remote_service, run_load
 from airledger.registry import all_queries
-from airledger.schemas import POPULATION, PROVINCES, READINGS, RUN_LOG
 from airledger.session import build_session
 from airledger.settings import LoadSettings, Secrets
-from airledger.sinks.warehouse import Warehouse
 from airledger.streaming.polling import Poller
 from airledger.streaming.readings import RefreshReadings
 from airledger.views.publishing import publish
@@ -54,21 +52,23 @@ def _refresh(options: argparse.Namespace) -> None:
     """Keep upserting responses as they land."""
     settings = LoadSettings.from_file(options.settings)
     interval = None if options.once else settings.refresh_seconds
-    RefreshReadings(_open(settings)).start(settings.required("responses"), interval).awaitTermination()
+    job = RefreshReadings(open_warehouse(build_session(), settings))
+    job.start(settings.required("responses"), interval).awaitTermination()
 
 
 def _poll(options: argparse.Namespace) -> None:
     """Keep asking the readings service for what is new."""
     settings = LoadSettings.from_file(options.settings)
     service = remote_service(settings, Secrets.from_environment())
-    poller = Poller(_open(settings), lambda _: service, settings.province_ids, settings.look_back_seconds)
+    warehouse = open_warehouse(build_session(), settings)
+    poller = Poller(warehouse, lambda _: service, settings.province_ids, settings.look_back_seconds)
     poller.start(since=int(time.time()), refresh_seconds=settings.refresh_seconds).awaitTermination()
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Run a statement over the warehouse's tables and views."""
     settings = LoadSettings.from_file(options.settings)
-    warehouse = _open(settings)
+    warehouse = open_warehouse(build_session(), settings)
     publish(warehouse, settings.views)
     _deliver(warehouse.sql(options.statement), options.output)
 
@@ -84,13 +84,6 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
 
 
-def _open(settings: LoadSettings) -> Warehouse:
-    warehouse = Warehouse(build_session(), settings.warehouse, settings.database)
-    for spec in (PROVINCES, POPULATION, READINGS, RUN_LOG):
-        warehouse.table(spec)
-    return warehouse
-
-
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -34,6 +34,12 @@ def decimal_number(cell: Column) -> Column:
     return F.when(cell.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
 
 
+def sql_literal(text: str) -> str:
+    """A text quoted for the places in SQL that take no parameter, such as a table's location."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
 def json_object(text: Column, fields: str) -> Column:
     """Parse ``fields`` (a schema string) from a text that is exactly one JSON object, else null.
 

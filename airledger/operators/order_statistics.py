@@ -1,4 +1,4 @@
-"""Exact percentiles and medians of several measures per group.
+"""Exact percentiles and median-based outliers of several measures per group.
 
 Small groups are sorted in a task. Large ones are reduced to counts per distinct value, whose running
 total shows which value holds each wanted position. Nulls are skipped.
@@ -6,9 +6,10 @@ total shows which value holds each wanted position. Nulls are skipped.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.evaluation import computed_once
 from airledger.operators.groups import GROUP_ROW_LIMIT, by_group_size
 from airledger.operators.numbering import running_total
 from airledger.workspace import materialize
@@ -29,16 +30,8 @@ def values_at(
     """
 
     def in_tasks(groups: DataFrame) -> DataFrame:
-        # Collecting shrinks nothing, so rows are shuffled as they are, with all measures side by side.
-        return (
-            groups.repartition(*keys)
-            .groupBy(*keys)
-            .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in measures))
-            .unpivot(list(keys), list(measures), "measure", "sorted")
-            .withColumn("n", F.size("sorted").cast("bigint"))
-            .where("n > 0")
-            .selectExpr(*keys, "measure", "n", *(f"sorted[int({place}) - 1] AS {name}" for name, place in positions.items()))
-        )
+        picks = [_element("sorted", position).alias(name) for name, position in positions.items()]
+        return _sorted_values(groups, keys, measures).select(*keys, "measure", "n", *picks)
 
     def by_counting(groups: DataFrame) -> DataFrame:
         return _pick_from_counts(_value_counts(groups, keys, measures), [*keys, "measure"], positions)
@@ -46,27 +39,31 @@ def values_at(
     return by_group_size(rows, keys, in_tasks, by_counting, limit)
 
 
-def with_median_and_spread(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], limit: int = GROUP_ROW_LIMIT
+def high_outliers(
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], spreads: float, limit: int = GROUP_ROW_LIMIT
 ) -> DataFrame:
-    """One row per ``measure`` and non-null ``value``, beside its group's count ``n``, ``median`` and ``spread``.
+    """Each ``measure`` and ``value`` more than ``spreads`` times its group's ``spread`` above its ``median``.
 
-    The spread is the median distance from the median. All columns other than the measures are kept.
+    The spread is the median distance from the median; where it is zero, nothing is an outlier. The
+    group's count ``n`` is added too, and all columns other than the measures are kept.
     """
     group = [*keys, "measure"]
     kept = [name for name in rows.columns if name not in measures]
 
+    def is_outlier(value: Column) -> Column:
+        return F.try_divide(value - F.col("median"), "spread") > spreads
+
     def in_tasks(groups: DataFrame) -> DataFrame:
-        peers = Window.partitionBy(*keys)
-        counts = {f"{name}_n": F.count(name).over(peers) for name in measures}
-        medians = {f"{name}_median": F.median(name).over(peers) for name in measures}
-        spreads = {f"{name}_spread": F.expr(f"median(abs(`{name}` - {name}_median))").over(peers) for name in measures}
-        stacked = ", ".join(f"'{name}', `{name}`, {name}_n, {name}_median, {name}_spread" for name in measures)
+        distances = F.sort_array(F.expr("transform(sorted, x -> coalesce(abs(x - median), 0))"))
+        value = F.coalesce(*(F.when(F.col("measure") == name, F.col("member")[name]) for name in measures))
         return (
-            groups.withColumns(counts | medians)
-            .withColumns(spreads)
-            .selectExpr(*kept, f"stack({len(measures)}, {stacked}) AS (measure, value, n, median, spread)")
-            .where("value IS NOT NULL")
+            _sorted_values(groups, keys, measures, F.collect_list(F.struct(*rows.columns)).alias("members"))
+            .withColumn("median", computed_once(_middle_of("sorted")))
+            .withColumn("distances", computed_once(distances))
+            .withColumn("spread", _middle_of("distances"))
+            .where(is_outlier(_element("sorted", "n")))
+            .select("measure", "n", "median", "spread", F.explode("members").alias("member"))
+            .select(*(f"member.{name}" for name in kept), "measure", value.alias("value"), "n", "median", "spread")
         )
 
     def by_counting(groups: DataFrame) -> DataFrame:
@@ -78,10 +75,32 @@ def with_median_and_spread(
             .groupBy(*group, F.abs(F.col("value") - F.col("median")).alias("value"))
             .agg(F.sum("count").alias("count"))
         )
-        spreads = _pick_from_counts(distance_counts, group, _MIDDLE).select(*group, middle.alias("spread"))
-        return _values(groups, kept, measures).join(materialize(medians.join(spreads, group)), group)
+        distances = _pick_from_counts(distance_counts, group, _MIDDLE).select(*group, middle.alias("spread"))
+        return _values(groups, kept, measures).join(materialize(medians.join(distances, group)), group)
 
-    return by_group_size(rows, keys, in_tasks, by_counting, limit)
+    return by_group_size(rows, keys, in_tasks, by_counting, limit).where(is_outlier(F.col("value")))
+
+
+def _sorted_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], *extras: Column) -> DataFrame:
+    """Per group and ``measure`` with values: ``sorted``, ``n`` and any extra aggregates of the group.
+
+    Collecting shrinks nothing, so rows are shuffled as they are, with all measures side by side.
+    """
+    arrays = [F.sort_array(F.collect_list(name)).alias(name) for name in measures]
+    groups = rows.repartition(*keys).groupBy(*keys).agg(*arrays, *extras)
+    return (
+        groups.unpivot([name for name in groups.columns if name not in measures], list(measures), "measure", "sorted")
+        .withColumn("n", F.size("sorted").cast("bigint"))
+        .where("n > 0")
+    )
+
+
+def _element(array: str, position: str) -> Column:
+    return F.expr(f"get({array}, int({position}) - 1)")
+
+
+def _middle_of(array: str) -> Column:
+    return (_element(array, _MIDDLE["lower"]) + _element(array, _MIDDLE["upper"])) / 2
 
 
 def _values(rows: DataFrame, kept: Sequence[str], measures: Sequence[str]) -> DataFrame:

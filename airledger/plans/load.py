@@ -1,12 +1,12 @@
 """The whole load: one entry point for filling an empty warehouse and for every refresh after that."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.times import year_and_month
-from airledger.operators.changes import upsert_actions
 from airledger.operators.latest import newest_readings
 from airledger.plans.fetching import FetchWindow, locations, window_requests
 from airledger.plans.population import load_population
@@ -25,6 +25,7 @@ from airledger.schemas import (
 )
 from airledger.settings import END_DATE, MATCH_COLUMNS, START_DATE, LoadSettings, Secrets
 from airledger.sinks.database import Database
+from airledger.sinks.keyed_table import KeyedTable
 from airledger.sinks.run_log import Run, logged_run
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.gazetteer import land_gazetteer, read_gazetteer
@@ -34,7 +35,7 @@ from airledger.sources.transport import HttpTransport, Transport
 from airledger.sources.workbooks import read_workbooks
 from airledger.views.publishing import publish
 from airledger.views.rollup import rollup_by_month
-from airledger.workspace import cached, spread
+from airledger.workspace import cached, concurrently, spread
 
 LOAD_COUNTS = TableSpec(
     name="load_counts",
@@ -72,32 +73,35 @@ def run_load(
     replaces HTTP when the service is asked, and ``now`` replaces the clock that dates are checked against.
     """
     secrets = secrets or Secrets()
-    warehouse = Warehouse(spark, settings.warehouse, settings.database)
+    warehouse = open_warehouse(spark, settings)
     with logged_run(warehouse, settings.job_name, settings.as_logged()) as run:
         window = fetch_window(settings, now)
-        for spec in (PROVINCES, POPULATION, READINGS):
-            warehouse.table(spec)
-        seed_dimensions(warehouse, settings, run)
-
-        places = locations(warehouse.table(PROVINCES).read(), settings.province_ids)
-        if settings.responses:
-            responses = _landed_responses(settings, places)
-        else:
-            service = remote_service(settings, secrets, transport)
-            responses = service.responses(window_requests(places, window, settings.slice_days))
-        readings = accept_responses(responses, warehouse.rejects)
-        if window:
-            readings = readings.where(window.covers_record())
-
-        with cached(newest_readings(readings)) as newest:
-            _store_readings(warehouse, newest, run)
+        service = None if settings.responses else remote_service(settings, secrets, transport)
+        provinces = warehouse.table(PROVINCES)
+        if _should_fill(provinces, settings.gazetteer, run):
+            load_provinces(warehouse, read_gazetteer(spark, settings.gazetteer))
+
+        def seed_population() -> None:
+            if _should_fill(warehouse.table(POPULATION), settings.workbooks, run):
+                load_population(warehouse, read_workbooks(spark, settings.workbooks), provinces.read())
+
+        with cached(_incoming_readings(warehouse, settings, window, service)) as readings:
+            concurrently(spark, seed_population, lambda: _store_readings(warehouse, readings, run))
             if settings.mirror_url:
-                _mirror(warehouse, newest, Database(spark, settings.mirror_url, secrets.mirror_login), settings)
+                _mirror(warehouse, readings, Database(spark, settings.mirror_url, secrets.mirror_login), settings)
                 run.log("Mirror database updated")
         run.log(f"Views in place: {', '.join(publish(warehouse, settings.views))}")
     return run
 
 
+def open_warehouse(spark: SparkSession, settings: LoadSettings) -> Warehouse:
+    """The configured warehouse, with its three data tables and the run log created where they are missing."""
+    warehouse = Warehouse(spark, settings.warehouse, settings.database, settings.buckets)
+    for spec in (PROVINCES, POPULATION, READINGS, RUN_LOG):
+        warehouse.table(spec)
+    return warehouse
+
+
 def fetch_window(settings: LoadSettings, now: datetime | None = None) -> FetchWindow | None:
     """The configured date range. Only a load of landed responses can do without one."""
     if settings.responses and settings.start_date is None:
@@ -114,17 +118,6 @@ def remote_service(settings: LoadSettings, secrets: Secrets, transport: Transpor
     return RemoteService(transport, secrets.access_key)
 
 
-def seed_dimensions(warehouse: Warehouse, settings: LoadSettings, run: Run) -> None:
-    """Load the provinces and the population, each only if its table is empty. Stored ids thus never shift."""
-    provinces = warehouse.table(PROVINCES)
-    if provinces.is_empty():
-        load_provinces(warehouse, read_gazetteer(warehouse.spark, settings.required("gazetteer")))
-        run.log("Provinces loaded")
-    if warehouse.table(POPULATION).is_empty():
-        load_population(warehouse, read_workbooks(warehouse.spark, settings.required("workbooks")), provinces.read())
-        run.log("Population loaded")
-
-
 def run_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty warehouse from the raw inputs, and summarise it by province and month through its views.
 
@@ -165,6 +158,30 @@ def run_scheduled_refresh(spark: SparkSession, data_dir: str, job_name: str = "s
     )
 
 
+def _should_fill(dimension: KeyedTable, source: str | None, run: Run) -> bool:
+    """A dimension is loaded only while it is empty, so that the ids under which readings are stored never shift."""
+    if not dimension.is_empty():
+        return False
+    if source is None:
+        run.log(f"Table {dimension.spec.name} is empty, and no source is set for it", logging.WARNING)
+        return False
+    run.log(f"Filling {dimension.spec.name} from {source}")
+    return True
+
+
+def _incoming_readings(
+    warehouse: Warehouse, settings: LoadSettings, window: FetchWindow | None, service: RemoteService | None
+) -> DataFrame:
+    """The newest version of each wanted reading, from the service or else from the landed responses."""
+    places = locations(warehouse.table(PROVINCES).read(), settings.province_ids)
+    if service:
+        responses = service.responses(window_requests(places, window, settings.slice_days))
+    else:
+        responses = _landed_responses(settings, places)
+    readings = accept_responses(responses, warehouse.rejects)
+    return newest_readings(readings.where(window.covers_record()) if window else readings)
+
+
 def _landed_responses(settings: LoadSettings, places: DataFrame) -> DataFrame:
     """The landed responses that belong to one of the places, tagged with that place's province."""
     landed = places.sparkSession.read.schema(RESPONSES.ddl).parquet(settings.responses)
@@ -177,7 +194,7 @@ def _store_readings(warehouse: Warehouse, readings: DataFrame, run: Run) -> None
     """Note how many readings are new and how many replace stored ones, then upsert them."""
     table = warehouse.table(READINGS)
     counts = (
-        upsert_actions(table.read_near(readings), readings, READINGS)
+        table.actions_for(readings)
         .groupBy("province_id", *year_and_month())
         .agg(*(F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated")))
         .withColumns({"job_name": F.lit(run.job_name), "run_id": F.lit(run.run_id)})

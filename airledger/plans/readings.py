@@ -50,22 +50,25 @@ def judge_batches(records: DataFrame, stored: DataFrame) -> DataFrame:
     """
     key = list(READINGS.key)
     offers = records.groupBy("batch_id", *key).agg(F.count("*").alias("records"))
-    claims = (
-        offers.groupBy(*key)
-        .agg(F.min("batch_id").alias("first_batch"))
-        .join(stored.select(*key, F.lit(True).alias("is_stored")), key, "left")
+    batches = offers.groupBy("batch_id").agg(
+        F.sum("records").alias("records"),
+        F.count("*").alias("keys"),
+        F.bool_or(F.expr("province_id IS NULL OR date_time IS NULL")).alias("has_null_key"),
     )
+    owners = offers.groupBy(*key).agg(F.min("batch_id").alias("batch_id"))
+    owned = owners.groupBy("batch_id").agg(F.count("*").alias("owned_keys"))
+    clashes = offers.join(stored, key, "left_semi").groupBy("batch_id").agg(F.count("*").alias("stored_keys"))
     outcome = (
-        F.when(F.bool_or(F.expr("province_id IS NULL OR date_time IS NULL")), "null_key")
-        .when(F.max("records") > 1, "repeated_key")
-        .when(F.bool_or("is_stored"), "stored_key")
-        .when(F.min("first_batch") < F.col("batch_id"), "earlier_batch")
-        .otherwise("inserted")
+        F.when(F.col("has_null_key"), "null_key")
+        .when(F.col("keys") < F.col("records"), "repeated_key")
+        .when(F.col("stored_keys") > 0, "stored_key")
+        .when(F.col("owned_keys") == F.col("keys"), "inserted")
+        .otherwise("earlier_batch")
     )
     return (
-        offers.join(claims, key, "left")
-        .groupBy("batch_id")
-        .agg(F.sum("records").alias("records"), outcome.alias("outcome"))
+        batches.join(owned, "batch_id", "left")
+        .join(clashes, "batch_id", "left")
+        .select("batch_id", "records", outcome.alias("outcome"))
         .withColumn("rows_written", F.expr("if(outcome = 'inserted', records, 0)"))
     )
 

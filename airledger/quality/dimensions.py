@@ -14,15 +14,16 @@ from airledger.sources.tables import read_verified_table
 def dimension_violations(provinces: DataFrame, population: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per check: the rows ``checked``, the ``violations`` among them, and whether it ``passed``."""
     readings_per_id = readings.groupBy("province_id").agg(F.count("*").alias("readings"))
-    name_use = provinces.groupBy("province_name").agg(F.count("*").alias("namesakes"))
-    known = _marked(provinces, "is_known")
+    known, counted = _marked(provinces, "is_known"), _marked(latest_head_counts(population), "is_counted")
 
-    province_checks = _tally(
-        provinces.join(name_use, "province_name", "left")
-        .join(_marked(latest_head_counts(population), "is_counted"), "province_id", "left")
-        .join(readings_per_id, "province_id", "left"),
+    name_checks = _tally(
+        provinces.groupBy("province_name").agg(F.count("*").alias("namesakes")),
+        weight="namesakes",
         name_missing=F.expr("coalesce(province_name, '') = ''"),
-        name_repeated=F.col("namesakes") > 1,
+        name_repeated=F.expr("province_name IS NOT NULL AND namesakes > 1"),
+    )
+    province_checks = _tally(
+        provinces.join(counted, "province_id", "left").join(readings_per_id, "province_id", "left"),
         coordinate_out_of_range=~on_globe(),
         latest_population_missing=F.isnull("is_counted"),
         readings_missing=F.isnull("readings"),
@@ -37,7 +38,7 @@ def dimension_violations(provinces: DataFrame, population: DataFrame, readings:
         weight="readings",
         reading_unknown_province=F.isnull("is_known"),
     )
-    checks = reduce(DataFrame.unionByName, [province_checks, population_checks, reading_checks])
+    checks = reduce(DataFrame.unionByName, [name_checks, province_checks, population_checks, reading_checks])
     return checks.withColumn("passed", F.expr("checked > 0 AND violations = 0"))
 
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airledger.functions.evaluation import computed_once
 from airledger.functions.measures import exceeds, finite, positive, usable, valid_index
 from airledger.functions.times import SECONDS_PER_HOUR, floor_div, hour_number, hour_start, year_and_month
-from airledger.operators.order_statistics import with_median_and_spread
+from airledger.operators.order_statistics import high_outliers
 from airledger.operators.series import row_per_measure, usable_values
 from airledger.operators.streaks import run_number
 from airledger.plans.fetching import FetchWindow
@@ -76,7 +77,7 @@ def flag_pollutant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values far above the median of their province, month and pollutant, measured in median distances from it."""
     values = usable_values(read_table(spark, data_dir, READINGS)).select(*READINGS.key, *year_and_month(), *POLLUTANTS)
     return (
-        with_median_and_spread(values, PROVINCE_MONTH, POLLUTANTS)
+        high_outliers(values, PROVINCE_MONTH, POLLUTANTS, SPIKE_SCORE)
         .withColumn("score", F.try_divide(F.col("value") - F.col("median"), "spread"))
         .where((F.col("n") >= FEWEST_VALUES_FOR_SPIKES) & exceeds(F.col("score"), SPIKE_SCORE))
         .selectExpr(*READINGS.key, "measure AS pollutant", "value AS concentration", "median AS median_value", "spread", "score")
@@ -119,7 +120,7 @@ def _around_constant_blocks(readings: DataFrame) -> DataFrame:
     block_hours = STUCK_HOURS // 2
     values = readings.select(
         *READINGS.key,
-        floor_div(hour_number(), block_hours).alias("block"),
+        computed_once(floor_div(hour_number(), block_hours)).alias("block"),
         *(F.coalesce(positive(name), F.lit(0.0)).alias(name) for name in POLLUTANTS),
     )
     constant = [F.expr(f"min(`{name}`) = max(`{name}`) AND min(`{name}`) > 0").alias(name) for name in POLLUTANTS]

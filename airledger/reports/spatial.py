@@ -125,7 +125,7 @@ def pollution_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("component", "node").alias("hotspot_id"),
     )
     hotspot = ["year", "month", "hotspot_id"]
-    sizes = members.groupBy(*hotspot).agg(F.count("*").alias("hotspot_size"))
+    sizes = materialize(members.groupBy(*hotspot).agg(F.count("*").alias("hotspot_size")))
     return members.join(sizes, hotspot).select(*members.columns, "hotspot_size")
 
 

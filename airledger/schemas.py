@@ -24,8 +24,9 @@ class TableSpec:
         name: table name, also the stem of its file or folder.
         columns: SQL type by column name, in table order.
         key: the columns that identify a row.
-        partition: integer SQL expression that places a stored row. It uses key columns only, so a
-            key never moves and an upsert can leave all other partitions alone.
+        period: integer SQL expression by which stored rows are partitioned. It uses key columns only,
+            so a key never moves and an upsert can leave all other partitions alone.
+        bucket_by: the key column whose hash splits each period further in a large warehouse.
         version: SQL type of the ``row_version`` bookkeeping column, for tables whose writers can
             deliver rows out of order.
     """
@@ -33,7 +34,8 @@ class TableSpec:
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
-    partition: str = "0"
+    period: str = "0"
+    bucket_by: str | None = None
     version: str | None = None
 
     @property
@@ -64,7 +66,8 @@ READINGS = TableSpec(
         "created_at": "timestamp_ntz",
     },
     key=("province_id", "date_time"),
-    partition="year(date_time) * 100 + month(date_time)",
+    period="year(date_time) * 100 + month(date_time)",
+    bucket_by="province_id",
     version="struct<fetched_at: timestamp_ntz, landing_id: bigint, position: int>",
 )
 
@@ -72,13 +75,15 @@ PROVINCES = TableSpec(
     name="province",
     columns={"province_id": "bigint", "province_name": "string", "lat": "double", "long": "double"},
     key=("lat", "long"),
+    bucket_by="lat",
 )
 
 POPULATION = TableSpec(
     name="population",
     columns={"province_id": "bigint", "year": "int", "num_population": "double"},
     key=("year", "province_id"),
-    partition="year",
+    period="year",
+    bucket_by="province_id",
 )
 
 RUN_LOG = TableSpec(

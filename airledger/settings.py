@@ -31,6 +31,7 @@ class LoadSettings:
         job_name: the name under which runs are numbered and logged.
         warehouse: folder of the warehouse, reachable from all executors.
         database: catalog database for its tables and views.
+        buckets: how many ways a new warehouse splits each month of readings by province.
         gazetteer: CSV file or folder; needed while the province table is empty.
         workbooks: .xlsx file, folder or Parquet archive; needed while the population table is empty.
         responses: Parquet folder of landed responses. Without it the service is asked.
@@ -46,6 +47,7 @@ class LoadSettings:
     job_name: str
     warehouse: str
     database: str = "air_quality"
+    buckets: int = 1
     gazetteer: str | None = None
     workbooks: str | None = None
     responses: str | None = None

@@ -1,198 +1,60 @@
-"""Keyed Parquet tables in Spark's catalog.
-
-Parquet has no primary keys, so the writes here check them. An upsert rewrites only the partitions that
-its keys fall in. Spark stages those files and swaps them in when the job commits, so a lost executor
-or a failed job leaves the table as it was. Each table has one writer at a time.
-"""
+"""The warehouse: a catalog database of keyed tables and views, stored under one folder."""
 
+from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from airledger.operators.changes import upsert_actions
-from airledger.schemas import ROW_VERSION, TableSpec, as_ddl
+from airledger.functions.text import sql_literal
+from airledger.schemas import TableSpec
+from airledger.sinks.keyed_table import KeyedTable
 from airledger.sinks.rejects import Rejects
-from airledger.sources.tables import read_table, require_columns, table_path
-from airledger.workspace import cached, materialize, path_exists, shared_folder, unique_name
-
-PARTITION = "part"
-
-
-class KeyViolation(ValueError):
-    """Rows offered to a table have a null or repeated key, or one that an insert found stored."""
-
-
-def check_keys(rows: DataFrame, spec: TableSpec) -> list[int]:
-    """Raise :class:`KeyViolation` on a null or repeated key; otherwise list the partitions the keys fall in."""
-    has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in spec.key))
-    partitions = (
-        rows.groupBy(*spec.key)
-        .count()
-        .withColumn(PARTITION, _partition_of(spec))
-        .groupBy(PARTITION)
-        .agg(F.bool_or(has_null).alias("has_null"), (F.max("count") > 1).alias("has_repeat"))
-        .collect()
-    )
-    if any(partition.has_null for partition in partitions):
-        raise KeyViolation(f"A row for {spec.name} has a null in its key {spec.key}")
-    if any(partition.has_repeat for partition in partitions):
-        raise KeyViolation(f"Several rows for {spec.name} have the same key {spec.key}")
-    return [partition[PARTITION] for partition in partitions]
-
-
-def _partition_of(spec: TableSpec) -> Column:
-    return F.expr(f"CAST({spec.partition} AS INT)")
-
-
-class KeyedTable:
-    """A stored table. Its files hold the declared columns, the partition and, if declared, ``row_version``."""
-
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str) -> None:
-        self.spark = spark
-        self.spec = spec
-        self.name = name
-        self.location = location
-        self._key = list(spec.key)
-        self._stored_columns = {**spec.columns, **({ROW_VERSION: spec.version} if spec.version else {})}
-
-    def create(self) -> None:
-        """Register the table if it is missing, over any files that an earlier application left."""
-        ddl = as_ddl({**self._stored_columns, PARTITION: "int"})
-        if self.spark.catalog.tableExists(self.name):
-            require_columns(self.spark.table(self.name), ddl, self.name)
-            return
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({ddl}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" PARTITIONED BY ({PARTITION}) LOCATION {_sql_text(self.location)}"
-        )
-        if path_exists(self.spark, self.location):
-            self.spark.catalog.recoverPartitions(self.name)
-
-    def read(self) -> DataFrame:
-        """The declared columns of all rows."""
-        # Only under a partition filter does Spark measure the files, which lets it broadcast a small table.
-        return self.spark.table(self.name).where(f"{PARTITION} IS NOT NULL").select(*self.spec.columns)
-
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """All rows of the partitions that ``keys`` fall in; the others are not even listed."""
-        partitions = keys.select(_partition_of(self.spec)).distinct().collect()
-        return self._scan([partition[0] for partition in partitions]).select(*self.spec.columns)
+from airledger.sources.tables import read_table, table_path
+from airledger.workspace import concurrently, path_exists, shared_folder, split_count, unique_name
 
-    def read_from(self, keys: DataFrame) -> DataFrame:
-        """All rows of the lowest partition that ``keys`` fall in and of every later one."""
-        lowest = keys.agg(F.min(_partition_of(self.spec))).first()[0]
-        return self.spark.table(self.name).where(F.col(PARTITION) >= F.lit(lowest)).select(*self.spec.columns)
-
-    def is_empty(self) -> bool:
-        """Whether the table has no rows."""
-        return self.read().isEmpty()
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without reading or checking anything. The caller answers for their keys."""
-        self._write(self._as_stored(rows))
-
-    def insert(self, rows: DataFrame) -> None:
-        """Add rows, or none of them if any key is null, repeated or already stored."""
-        with cached(self._as_stored(rows)) as incoming:
-            partitions = check_keys(incoming, self.spec)
-            if not self._scan(partitions).join(incoming, self._key, "left_semi").isEmpty():
-                raise KeyViolation(f"A row for {self.spec.name} has a key that is already stored")
-            if partitions:
-                self._write(incoming)
-
-    def upsert(self, rows: DataFrame, only_newer: bool = False) -> None:
-        """Insert new keys and replace the whole row of stored ones, nulls included. No rows, no write.
-
-        With ``only_newer``, a stored row stays if its ``row_version`` is at least the incoming one.
-        The outcome is then the same in whatever order, and however often, batches are applied.
-        """
-        with cached(self._as_stored(rows)) as incoming:
-            partitions = check_keys(incoming, self.spec)
-            if not partitions:
-                return
-            old, new = self._scan(partitions).alias("old"), incoming.alias("new")
-            same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in self._key))
-            if only_newer:
-                old_wins = F.expr(f"old.{ROW_VERSION} >= new.{ROW_VERSION}")
-                kept = old.join(new, same_key & ~old_wins.eqNullSafe(True), "left_anti")
-                accepted = new.join(old, same_key & old_wins, "left_anti")
-            else:
-                kept, accepted = old.join(new, same_key, "left_anti"), new
-            self._write(kept.unionByName(accepted), overwrite=True)
-
-    def upsert_with_audit(self, rows: DataFrame) -> DataFrame:
-        """Upsert, and return the whole table with each row's ``action`` and its ``previous`` values.
-
-        The action is ``inserted``, ``updated`` (whether or not a value changed) or ``kept``.
-        """
-        with cached(rows) as incoming:
-            actions = materialize(upsert_actions(self.read(), incoming, self.spec))
-            self.upsert(incoming)
-        audited = self.read().join(actions, self._key, "left").fillna({"action": "kept"})
-        unchanged = F.when(F.col("action") == "kept", F.struct(*self.spec.values))
-        return audited.withColumn("previous", F.coalesce("previous", unchanged))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Drop the table and recreate it with only ``rows``, which are computed and checked beforehand."""
-        incoming = materialize(self._as_stored(rows))
-        check_keys(incoming, self.spec)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        writer = self._clustered(incoming).write.partitionBy(PARTITION).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.location)
-        self.create()
-
-    def _as_stored(self, rows: DataFrame) -> DataFrame:
-        if self.spec.version and ROW_VERSION not in rows.columns:
-            rows = rows.withColumn(ROW_VERSION, F.lit(None))
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self._stored_columns.items()))
-        return typed.withColumn(PARTITION, _partition_of(self.spec))
-
-    def _scan(self, partitions: list[int]) -> DataFrame:
-        wanted = f"{PARTITION} IN ({', '.join(map(str, partitions))})" if partitions else "false"
-        return self.spark.table(self.name).where(wanted)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Evenly sized files in key order: rebalancing splits large partitions and packs small ones."""
-        ordered = rows.select(*self._stored_columns, PARTITION)
-        return ordered.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self._key)
-
-    def _write(self, rows: DataFrame, overwrite: bool = False) -> None:
-        self._clustered(rows).write.insertInto(self.name, overwrite=overwrite)
-        self.spark.catalog.refreshTable(self.name)
+# With splits of 128 MB this makes a bucket 64 GB, or about 1 GB a month over five years.
+_SPLITS_PER_BUCKET = 512
 
 
 class Warehouse:
-    """A catalog database whose tables and rejected rows lie under one folder, which reports read as a data folder."""
+    """Tables, views and rejected rows. Its folder is also a data folder that every report can read.
+
+    ``buckets`` splits each period of a table by province, so that a late correction rewrites one bucket
+    of its month instead of the whole month. Aim at about 1 GB of readings per month and bucket. The
+    number is fixed when the warehouse is created; after that the stored one applies.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, database: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, database: str, buckets: int = 1) -> None:
         if not database.isidentifier():
             raise ValueError(f"Not a valid database name: {database!r}")
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = database
+        self.buckets = self._fix_buckets(buckets)
         self.rejects = Rejects(spark, f"{self.location}/rejects")
         self._tables: dict[str, KeyedTable] = {}
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_sql_text(self.location)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(self.location)}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
+    def scratch(cls, spark: SparkSession, buckets: int = 1) -> Self:
         """A new, empty warehouse in the session's shared folder."""
         name = unique_name("warehouse")
-        return cls(spark, f"{shared_folder(spark)}/{name}", name)
+        return cls(spark, f"{shared_folder(spark)}/{name}", name, buckets)
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, *specs: TableSpec) -> Self:
         """A scratch warehouse that starts with tables of a data folder, which itself is never written to."""
-        warehouse = cls.scratch(spark)
-        for spec in specs:
-            warehouse.table(spec).append(read_table(spark, data_dir, spec))
+        sources = [read_table(spark, data_dir, spec) for spec in specs]
+        warehouse = cls.scratch(spark, max(map(split_count, sources)) // _SPLITS_PER_BUCKET + 1)
+        copies = (partial(warehouse.table(spec).append, rows) for spec, rows in zip(specs, sources, strict=True))
+        concurrently(spark, *copies)
         return warehouse
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """The declared table, created if it is missing. An existing table is never altered."""
         if spec.name not in self._tables:
-            table = KeyedTable(self.spark, spec, self.qualified(spec.name), table_path(self.location, spec.name))
+            location = table_path(self.location, spec.name)
+            table = KeyedTable(self.spark, spec, self.qualified(spec.name), location, self.buckets)
             table.create()
             self._tables[spec.name] = table
         return self._tables[spec.name]
@@ -210,7 +72,10 @@ class Warehouse:
         finally:
             self.spark.catalog.setCurrentDatabase(previous)
 
-
-def _sql_text(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    def _fix_buckets(self, wanted: int) -> int:
+        """Store the number of buckets, or read the stored one: under another, upserts would miss stored keys."""
+        layout = f"{self.location}/layout"
+        if path_exists(self.spark, layout):
+            return self.spark.read.schema("buckets int").json(layout).first().buckets
+        self.spark.sql("SELECT ? AS buckets", [wanted]).write.json(layout)
+        return wanted

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.evaluation import computed_once
 from airledger.functions.geo import on_globe
 from airledger.functions.text import decimal_number, null_if_missing
 from airledger.operators.numbering import number_rows
@@ -59,7 +60,8 @@ def typed_places(cells: DataFrame) -> DataFrame:
     parsed = (
         present.na.drop("all", subset=list(PLACE_COLUMNS))
         .withColumnsRenamed({"lat": "lat_cell", "long": "long_cell"})
-        .withColumns({"lat": decimal_number(F.col("lat_cell")), "long": decimal_number(F.col("long_cell"))})
+        .withColumn("lat", computed_once(decimal_number(F.col("lat_cell"))))
+        .withColumn("long", computed_once(decimal_number(F.col("long_cell"))))
     )
     status = (
         F.when(F.expr("lat_cell IS NOT NULL AND lat IS NULL OR long_cell IS NOT NULL AND long IS NULL"), "invalid")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.evaluation import computed_once
 from airledger.functions.text import json_object
 from airledger.functions.times import on_calendar
 from airledger.schemas import CONCENTRATIONS, POLLUTANTS, ROW_VERSION, as_ddl
@@ -30,8 +31,7 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
         .otherwise("refused")
     )
     elements = F.when(status == OK_STATUS, json_object(F.col("body"), BODY_FIELDS)["list"])
-    # Filters do not move below a generator, so each body is parsed once however its result is used.
-    return responses.withColumn("elements", F.explode(F.array(elements))).withColumn("outcome", outcome)
+    return responses.withColumn("elements", computed_once(elements)).withColumn("outcome", outcome)
 
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def response_records(parsed: DataFrame) -> DataFrame:
     record = F.from_json("element", RECORD_FIELDS, {"allowNonNumericNumbers": "false"})
     return (
         parsed.select(*context, F.posexplode("elements").alias("position", "element"))
-        .select(*context, "position", F.explode(F.array(record)).alias("record"))
+        .select(*context, "position", computed_once(record).alias("record"))
         .select(
             *context,
             "position",

@@ -21,7 +21,8 @@ ALERTS = TableSpec(
         "standing": "boolean",
     },
     key=("province_id", "window_start"),
-    partition="year(window_start)",
+    period="year(window_start)",
+    bucket_by="province_id",
 )
 
 ALERT_PM2_5_LIMIT = 25.0
@@ -48,7 +49,7 @@ class PollutionAlerts(StreamJob):
         readings.upsert(newest_readings(batch), only_newer=True)
 
         touched = _in_windows(batch).select(*key, "window_end").distinct()
-        edges = touched.select(F.explode(F.array("window_start", "window_end")).alias("date_time"))
+        edges = touched.select("province_id", F.explode(F.array("window_start", "window_end")).alias("date_time"))
         standing = (F.col("readings") >= FEWEST_READINGS) & exceeds(F.col("avg_pm2_5"), self.limit)
         judged = (
             _in_windows(readings.read_near(edges))

@@ -16,7 +16,8 @@ POOR_AIR_REPORTS = TableSpec(
     name="poor_air_reports",
     columns={"province_id": "bigint", "date_time": "timestamp_ntz", INDEX: "int"},
     key=("province_id", "date_time", INDEX),
-    partition="year(date_time)",
+    period="year(date_time)",
+    bucket_by="province_id",
 )
 EPISODES = TableSpec(
     name="poor_air_episodes",
@@ -29,7 +30,8 @@ EPISODES = TableSpec(
         "absorbed": "boolean",
     },
     key=("province_id", "first_at"),
-    partition="year(first_at)",
+    period="year(first_at)",
+    bucket_by="province_id",
 )
 
 # A pause this long between two reports separates their episodes.
@@ -37,23 +39,25 @@ PAUSE_HOURS = 3
 _PAUSE = f"INTERVAL {PAUSE_HOURS} HOURS"
 
 
-def episodes_of(reports: DataFrame) -> DataFrame:
-    """Group each province's reports into episodes; a time that is reported repeatedly counts once.
+def report_blocks(reports: DataFrame) -> DataFrame:
+    """Sum up the reports in each three-hour block of the clock, which always belong to one episode.
 
-    Reports within one three-hour block of the clock always belong together, so blocks are aggregated
-    first, and the window over a province sees at most eight rows a day.
+    That leaves a province at most eight rows a day. A time that is reported repeatedly counts once.
     """
+    return reports.groupBy("province_id", floor_div(hour_number(), PAUSE_HOURS).alias("block")).agg(
+        F.min("date_time").alias("first_at"),
+        F.max("date_time").alias("last_at"),
+        F.count_distinct("date_time").alias("reports"),
+        F.max(INDEX).alias("peak_index"),
+    )
+
+
+def episodes_of(blocks: DataFrame) -> DataFrame:
+    """Chain each province's blocks of reports into episodes."""
     calendar = Window.partitionBy("province_id").orderBy("first_at")
     goes_on = F.col("first_at") < F.lag("last_at").over(calendar) + F.expr(_PAUSE)
     return (
-        reports.groupBy("province_id", floor_div(hour_number(), PAUSE_HOURS))
-        .agg(
-            F.min("date_time").alias("first_at"),
-            F.max("date_time").alias("last_at"),
-            F.count_distinct("date_time").alias("reports"),
-            F.max(INDEX).alias("peak_index"),
-        )
-        .withColumn("episode", run_number(goes_on, calendar))
+        blocks.withColumn("episode", run_number(goes_on, calendar))
         .groupBy("province_id", "episode")
         .agg(
             F.min("first_at").alias("first_at"),
@@ -85,8 +89,8 @@ class PollutionEpisodes(StreamJob):
         with cached(self.result().join(_spans(batch), "province_id").where(in_reach).drop("since", "until")) as reopened:
             ends = reopened.select("province_id", F.explode(F.array("first_at", "last_at")).alias("date_time"))
             affected = batch.select(*READINGS.key).unionByName(ends)
-            reports = journal.read_from(affected).join(_spans(affected), "province_id")
-            rebuilt = episodes_of(reports.where("date_time BETWEEN since AND until"))
+            blocks = report_blocks(journal.read_from(affected)).join(_spans(affected), "province_id")
+            rebuilt = episodes_of(blocks.where("first_at BETWEEN since AND until"))
             candidates = rebuilt.withColumn("absorbed", F.lit(False)).unionByName(
                 reopened.withColumn("absorbed", F.lit(True))
             )

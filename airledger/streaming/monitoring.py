@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.times import (
     MICROS_PER_SECOND,
     epoch_micros,
+    floor_div,
     from_epoch_micros,
     hour_number,
     hour_start,
@@ -28,7 +29,7 @@ SERVICE_HEALTH = TableSpec(
         **dict.fromkeys(("responses", *OUTCOMES, "records"), "bigint"),
     },
     key=("hour_start", "endpoint"),
-    partition="year(hour_start)",
+    period="year(hour_start)",
 )
 RUN_EVENTS = TableSpec(
     name="run_events",
@@ -45,7 +46,8 @@ RUN_ENDINGS = TableSpec(
         "outcome": "string",
     },
     key=("job_name", "run_id", "started_at"),
-    partition="year(started_at)",
+    period="year(started_at)",
+    bucket_by="run_id",
 )
 
 _RUN = ["job_name", "run_id"]
@@ -101,18 +103,35 @@ class OverdueRuns(StreamJob):
         journal.append(batch)
 
         nearby = journal.read().where(F.col("micros").between(earliest - self.reach, latest + self.reach))
-        events = nearby.join(batch.select(*_RUN).distinct(), _RUN, "left_semi")
         status, time = F.col("status"), from_epoch_micros(F.col("micros"))
-        starts = events.where((status == START) & (F.col("micros") <= latest)).drop("status").distinct()
-        ends = events.where(status != START).withColumn("event", F.struct(status == FAIL, "status", time.alias("time")))
-        endings = nearest_event(starts, ends, _RUN, "micros", self.reach, forward=True).withColumns(
-            {"started_at": time, "ended_at": F.col("event.time"), "outcome": F.expr("coalesce(event.status, 'overdue')")}
+        starts = self._around(batch, nearby.where((status == START) & (F.col("micros") <= latest)), spans_after=0)
+        ends = self._around(batch, nearby.where(status != START), spans_after=1)
+        failures_first = F.struct(status == FAIL, "status", time.alias("time"))
+        paired = nearest_event(
+            starts.drop("status").distinct(),
+            ends.withColumn("event", failures_first),
+            _RUN,
+            "micros",
+            self.reach,
+            forward=True,
+        )
+        endings = paired.select(
+            *_RUN,
+            time.alias("started_at"),
+            F.col("event.time").alias("ended_at"),
+            F.coalesce("event.status", F.lit("overdue")).alias("outcome"),
         )
         self.warehouse.table(RUN_ENDINGS).upsert(endings)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(RUN_ENDINGS).read()
 
+    def _around(self, batch: DataFrame, events: DataFrame, spans_after: int) -> DataFrame:
+        """The events of the batch's runs from one span of ``reach`` before a new event to ``spans_after`` after it."""
+        span = floor_div(F.col("micros"), self.reach)
+        touched = batch.select(*_RUN, F.explode(F.sequence(span - 1, span + spans_after)).alias("span")).distinct()
+        return events.withColumn("span", span).join(touched, [*_RUN, "span"], "left_semi").drop("span")
+
 
 def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed responses into hourly counts of the service's errors and yield."""

@@ -38,7 +38,12 @@ ranked AS (
            max(if(pollutant = 'nh3', rank, NULL)) AS rank_nh3, max(if(pollutant = 'nh3', total, NULL)) AS total_nh3,
            max(if(pollutant = 'pm10', rank, NULL)) AS rank_pm10, max(if(pollutant = 'pm10', total, NULL)) AS total_pm10,
            year, month
-    FROM (SELECT *, places_ahead + place AS rank FROM placed JOIN bands USING (year, month, pollutant, band))
+    FROM (
+        -- The calendar and the logarithm bound the number of bands, however many provinces there are.
+        SELECT /*+ BROADCAST(bands) */ *, places_ahead + place AS rank
+        FROM placed
+        JOIN bands USING (year, month, pollutant, band)
+    )
     GROUP BY province_id, year, month
 )
 SELECT province_id, province_name, ranked.* EXCEPT (province_id)

@@ -4,7 +4,7 @@ Each view is defined once, by its file in ``definitions/``. The same text is pub
 and evaluated here over any DataFrames.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from airledger.schemas import POPULATION, PROVINCES, READINGS, TableSpec
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.tables import read_table, table_path
 from airledger.views.rollup import ROLLUP_VIEW, rollup_by_month
-from airledger.workspace import materialize
+from airledger.workspace import concurrently, materialize
 
 DEFINITIONS = files(__package__) / "definitions"
 
@@ -44,10 +44,13 @@ def store_views(
     The readings are scanned once, so all five show the same state even if a load runs meanwhile.
     """
     rollup = materialize(rollup_by_month(readings))
-    for name in CONTROL_COLUMNS:
+
+    def store(name: str) -> None:
         rows = evaluate_view(name, rollup, province=provinces, population=population).hint("rebalance")
         writer = rows.write.format("parquet").option("path", table_path(warehouse.location, name))
         writer.saveAsTable(warehouse.qualified(name), mode="overwrite")
+
+    concurrently(warehouse.spark, *(partial(store, name) for name in CONTROL_COLUMNS))
     return {name: warehouse.spark.table(warehouse.qualified(name)) for name in CONTROL_COLUMNS}
 
 

@@ -28,7 +28,8 @@ MONTHLY_ROLLUP = TableSpec(
         **{f"{statistic}_{name}": "double" for statistic in ("avg", "total") for name in POLLUTANTS},
     },
     key=PROVINCE_MONTH,
-    partition="year",
+    period="year",
+    bucket_by="province_id",
 )
 
 
@@ -73,11 +74,11 @@ def touched_months(readings: DataFrame) -> DataFrame:
 def refresh_rollup(warehouse: Warehouse, changed: DataFrame) -> None:
     """Redo the stored rollup for the province-months of readings that were just upserted.
 
-    They are aggregated afresh rather than adjusted, because a correction can lower a maximum.
+    They are aggregated afresh rather than adjusted, because a correction can lower a maximum. Only the
+    touched months are read, and Spark moves the join before the aggregation if it needs no shuffle there.
     """
-    stored = warehouse.table(READINGS).read_near(changed).select("*", *year_and_month())
-    affected = stored.join(touched_months(changed), list(PROVINCE_MONTH), "left_semi").drop("year", "month")
-    warehouse.table(MONTHLY_ROLLUP).upsert(rollup_by_month(affected))
+    months = rollup_by_month(warehouse.table(READINGS).read_near(changed))
+    warehouse.table(MONTHLY_ROLLUP).upsert(months.join(touched_months(changed), list(PROVINCE_MONTH), "left_semi"))
 
 
 def refresh_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -64,13 +65,29 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps side by side, so that one's small stages leave the cluster to the others.
+
+    All steps come to an end before the first failure is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as threads:
+        outcomes = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for outcome in outcomes:
+        outcome.result()
+
+
+def split_count(scan: DataFrame) -> int:
+    """The number of tasks in a file scan. Finding it runs no job."""
+    return scan.rdd.getNumPartitions()
+
+
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a file scan whose rows are costly to decode.
 
     A scan that already has enough splits, as any large one does, is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, key)
+    return scan if split_count(scan) >= cores else scan.repartition(cores, key)
 
 
 def ship_with_tasks(module_name: str) -> None:

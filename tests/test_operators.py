@@ -16,7 +16,7 @@ from airledger.operators.geometric_median import geometric_medians
 from airledger.operators.groups import map_whole_groups
 from airledger.operators.harmonic import fill_from_neighbours
 from airledger.operators.numbering import number_rows
-from airledger.operators.order_statistics import values_at, with_median_and_spread
+from airledger.operators.order_statistics import high_outliers, values_at
 from airledger.operators.proximity import join_within
 from airledger.operators.similar_names import folded, similar_pairs
 from airledger.operators.streaks import trailing_streak
@@ -68,16 +68,18 @@ def test_values_at_positions(spark, many_partitions, measured_rows, limit):
 
 
 @pytest.mark.parametrize("limit", [1_000, 10])
-def test_median_and_spread(spark, measured_rows, limit):
+def test_high_outliers(spark, measured_rows, limit):
     rows = spark.createDataFrame(measured_rows, "key int, a double, b double")
-    found = tuples(with_median_and_spread(rows, ["key"], ["a", "b"], limit), "key", "measure", "value", "n", "median", "spread")
+    found = high_outliers(rows, ["key"], ["a", "b"], 0.5, limit)
 
     expected = []
     for group, values in sorted(_sorted_by_measure(measured_rows).items()):
         median = statistics.median(values)
         spread = statistics.median(abs(value - median) for value in values)
-        expected += [(*group, value, len(values), median, spread) for value in values]
-    assert found == expected
+        outliers = [value for value in values if spread and (value - median) / spread > 0.5]
+        expected += [(*group, value, len(values), median, spread) for value in outliers]
+    assert len(expected) > 20
+    assert tuples(found, "key", "measure", "value", "n", "median", "spread") == expected
 
 
 def test_streaks_carry_over_blocks_and_gaps(spark):

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from airledger.reports.audit import run_events
 from airledger.reports.trends import national_monthly_trend
 from airledger.schemas import POPULATION, PROVINCES, READINGS, RUN_LOG, TableSpec
+from airledger.sinks.keyed_table import KeyViolation
 from airledger.sinks.run_log import logged_run
-from airledger.sinks.warehouse import KeyViolation, Warehouse
+from airledger.sinks.warehouse import Warehouse
 from airledger.sources.tables import SchemaMismatch
 from airledger.views.monthly import CONTROL_COLUMNS, store_views
 from airledger.views.publishing import publish
 from tests.support.tables import frame, reading, tuples
 
-PAIRS = TableSpec("pairs", {"id": "int", "value": "string"}, key=("id",), partition="id DIV 10", version="int")
+PAIRS = TableSpec("pairs", {"id": "int", "value": "string"}, key=("id",), period="id DIV 10", version="int")
 
 
 @pytest.fixture
@@ -82,6 +83,20 @@ def test_another_application_finds_the_stored_rows(spark, warehouse, pairs):
     assert tuples(reopened.table(PAIRS).read()) == tuples(pairs.read())
 
 
+def test_correction_rewrites_one_bucket_however_the_warehouse_is_reopened(spark):
+    created = Warehouse.scratch(spark, buckets=4)
+    created.table(READINGS).insert(frame(spark, READINGS, [reading(number, "2023-01-01", co=1.0) for number in range(40)]))
+    readings = Warehouse(spark, created.location, f"{created.database}_again", buckets=7).table(READINGS)
+    files_before = set(readings.read().inputFiles())
+
+    correction = frame(spark, READINGS, [reading(5, "2023-01-01", co=2.0)])
+    readings.upsert(correction)
+
+    assert (len(files_before), len(files_before - set(readings.read().inputFiles()))) == (4, 1)
+    assert tuples(readings.read().groupBy("co").count()) == [(1.0, 39), (2.0, 1)]
+    assert readings.read_near(correction).count() < readings.read_from(correction).count() == 40
+
+
 def test_existing_table_with_other_columns_is_an_error(spark, warehouse, pairs):
     with pytest.raises(SchemaMismatch):
         Warehouse(spark, warehouse.location, warehouse.database).table(TableSpec("pairs", {"id": "int"}, ("id",)))
