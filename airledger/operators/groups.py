@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.workspace import cached, materialize, ship_with_tasks
+from airledger.workspace import checkpoint, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -26,10 +26,10 @@ def by_group_size(
     Both methods must give the same answer: the first may hold a group in one task, the second must
     not. ``keys`` must not be null.
     """
-    with cached(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")) as found:
-        if found.count() == 0:
-            return small(rows)
-        oversized = materialize(found)
+    oversized = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+    if oversized.isEmpty():
+        return small(rows)
+    oversized = materialize(oversized)
     return small(rows.join(oversized, list(keys), "left_anti")).unionByName(
         large(rows.join(oversized, list(keys), "left_semi"))
     )

@@ -5,16 +5,21 @@ total shows which value holds each wanted position. Nulls are skipped.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.functions.evaluation import computed_once
-from airledger.operators.groups import GROUP_ROW_LIMIT, by_group_size
+from airledger.operators.groups import GROUP_ROW_LIMIT, by_group_size, map_whole_groups
 from airledger.operators.numbering import running_total
-from airledger.workspace import materialize
+from airledger.workspace import materialize, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 _MIDDLE = {"lower": "(n + 1) DIV 2", "upper": "n DIV 2 + 1"}
+_OUTLIER_COLUMNS = "measure string, value double, n bigint, median double, spread double"
 
 
 def values_at(
@@ -30,8 +35,17 @@ def values_at(
     """
 
     def in_tasks(groups: DataFrame) -> DataFrame:
-        picks = [_element("sorted", position).alias(name) for name, position in positions.items()]
-        return _sorted_values(groups, keys, measures).select(*keys, "measure", "n", *picks)
+        picks = [f"sorted[int({position}) - 1] AS {name}" for name, position in positions.items()]
+        # Collecting shrinks nothing, so rows are shuffled as they are, with all measures side by side.
+        return (
+            groups.repartition(*keys)
+            .groupBy(*keys)
+            .agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in measures))
+            .unpivot(list(keys), list(measures), "measure", "sorted")
+            .withColumn("n", F.size("sorted").cast("bigint"))
+            .where("n > 0")
+            .selectExpr(*keys, "measure", "n", *picks)
+        )
 
     def by_counting(groups: DataFrame) -> DataFrame:
         return _pick_from_counts(_value_counts(groups, keys, measures), [*keys, "measure"], positions)
@@ -50,21 +64,9 @@ def high_outliers(
     group = [*keys, "measure"]
     kept = [name for name in rows.columns if name not in measures]
 
-    def is_outlier(value: Column) -> Column:
-        return F.try_divide(value - F.col("median"), "spread") > spreads
-
     def in_tasks(groups: DataFrame) -> DataFrame:
-        distances = F.sort_array(F.expr("transform(sorted, x -> coalesce(abs(x - median), 0))"))
-        value = F.coalesce(*(F.when(F.col("measure") == name, F.col("member")[name]) for name in measures))
-        return (
-            _sorted_values(groups, keys, measures, F.collect_list(F.struct(*rows.columns)).alias("members"))
-            .withColumn("median", computed_once(_middle_of("sorted")))
-            .withColumn("distances", computed_once(distances))
-            .withColumn("spread", _middle_of("distances"))
-            .where(is_outlier(_element("sorted", "n")))
-            .select("measure", "n", "median", "spread", F.explode("members").alias("member"))
-            .select(*(f"member.{name}" for name in kept), "measure", value.alias("value"), "n", "median", "spread")
-        )
+        schema = f"{groups.select(*kept).schema.toDDL()}, {_OUTLIER_COLUMNS}"
+        return map_whole_groups(groups, keys, partial(_outliers_in_groups, list(keys), list(measures), spreads), schema)
 
     def by_counting(groups: DataFrame) -> DataFrame:
         middle = (F.col("lower") + F.col("upper")) / 2
@@ -76,33 +78,28 @@ def high_outliers(
             .agg(F.sum("count").alias("count"))
         )
         distances = _pick_from_counts(distance_counts, group, _MIDDLE).select(*group, middle.alias("spread"))
-        return _values(groups, kept, measures).join(materialize(medians.join(distances, group)), group)
-
-    return by_group_size(rows, keys, in_tasks, by_counting, limit).where(is_outlier(F.col("value")))
+        scaled = _values(groups, kept, measures).join(materialize(medians.join(distances, group)), group)
+        return scaled.where(F.expr("try_divide(value - median, spread)") > spreads)
 
+    return by_group_size(rows, keys, in_tasks, by_counting, limit)
 
-def _sorted_values(rows: DataFrame, keys: Sequence[str], measures: Sequence[str], *extras: Column) -> DataFrame:
-    """Per group and ``measure`` with values: ``sorted``, ``n`` and any extra aggregates of the group.
 
-    Collecting shrinks nothing, so rows are shuffled as they are, with all measures side by side.
-    """
-    arrays = [F.sort_array(F.collect_list(name)).alias(name) for name in measures]
-    groups = rows.repartition(*keys).groupBy(*keys).agg(*arrays, *extras)
-    return (
-        groups.unpivot([name for name in groups.columns if name not in measures], list(measures), "measure", "sorted")
-        .withColumn("n", F.size("sorted").cast("bigint"))
-        .where("n > 0")
+def _outliers_in_groups(keys: list[str], measures: list[str], spreads: float, rows: pd.DataFrame) -> pd.DataFrame:
+    """Two dependent medians per measure take Spark's own aggregate or window about twice as long."""
+    values, group = rows[measures], rows.groupby(keys).ngroup().to_numpy()
+    medians, counts = values.groupby(group).median().to_numpy(), values.groupby(group).count().to_numpy()
+    excess = values - medians[group]
+    distances = excess.abs().groupby(group).median().to_numpy()
+    row, column = np.nonzero(excess / np.where(distances > 0, distances, np.nan)[group] > spreads)
+    return rows.drop(columns=measures).iloc[row].assign(
+        measure=np.array(measures)[column],
+        value=values.to_numpy()[row, column],
+        n=counts[group[row], column],
+        median=medians[group[row], column],
+        spread=distances[group[row], column],
     )
 
 
-def _element(array: str, position: str) -> Column:
-    return F.expr(f"get({array}, int({position}) - 1)")
-
-
-def _middle_of(array: str) -> Column:
-    return (_element(array, _MIDDLE["lower"]) + _element(array, _MIDDLE["upper"])) / 2
-
-
 def _values(rows: DataFrame, kept: Sequence[str], measures: Sequence[str]) -> DataFrame:
     return rows.unpivot(list(kept), list(measures), "measure", "value").where("value IS NOT NULL")
 

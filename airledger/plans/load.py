@@ -35,7 +35,7 @@ from airledger.sources.transport import HttpTransport, Transport
 from airledger.sources.workbooks import read_workbooks
 from airledger.views.publishing import publish
 from airledger.views.rollup import rollup_by_month
-from airledger.workspace import cached, concurrently, spread
+from airledger.workspace import checkpoint, concurrently, spread
 
 LOAD_COUNTS = TableSpec(
     name="load_counts",
@@ -77,6 +77,7 @@ def run_load(
     with logged_run(warehouse, settings.job_name, settings.as_logged()) as run:
         window = fetch_window(settings, now)
         service = None if settings.responses else remote_service(settings, secrets, transport)
+        mirror = Database(spark, settings.mirror_url, secrets.mirror_login) if settings.mirror_url else None
         provinces = warehouse.table(PROVINCES)
         if _should_fill(provinces, settings.gazetteer, run):
             load_provinces(warehouse, read_gazetteer(spark, settings.gazetteer))
@@ -85,11 +86,15 @@ def run_load(
             if _should_fill(warehouse.table(POPULATION), settings.workbooks, run):
                 load_population(warehouse, read_workbooks(spark, settings.workbooks), provinces.read())
 
-        with cached(_incoming_readings(warehouse, settings, window, service)) as readings:
-            concurrently(spark, seed_population, lambda: _store_readings(warehouse, readings, run))
-            if settings.mirror_url:
-                _mirror(warehouse, readings, Database(spark, settings.mirror_url, secrets.mirror_login), settings)
-                run.log("Mirror database updated")
+        def load_readings() -> None:
+            readings = checkpoint(_incoming_readings(warehouse, settings, window, service))
+            _store_readings(warehouse, readings, run)
+            if mirror:
+                mirror.load(readings, READINGS, chunk_size=settings.chunk_size)
+
+        concurrently(spark, seed_population, load_readings)
+        if mirror:
+            _seed_mirror(warehouse, mirror, settings.chunk_size)
         run.log(f"Views in place: {', '.join(publish(warehouse, settings.views))}")
     return run
 
@@ -204,9 +209,8 @@ def _store_readings(warehouse: Warehouse, readings: DataFrame, run: Run) -> None
     run.log("Readings upserted")
 
 
-def _mirror(warehouse: Warehouse, readings: DataFrame, mirror: Database, settings: LoadSettings) -> None:
+def _seed_mirror(warehouse: Warehouse, mirror: Database, chunk_size: int) -> None:
     for spec in (PROVINCES, POPULATION):
         mirror.create_table(spec)
         if mirror.count(spec.name) == 0:
-            mirror.load(warehouse.table(spec).read(), spec, chunk_size=settings.chunk_size)
-    mirror.load(readings, READINGS, chunk_size=settings.chunk_size)
+            mirror.load(warehouse.table(spec).read(), spec, chunk_size=chunk_size)

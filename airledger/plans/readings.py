@@ -31,7 +31,7 @@ def as_readings(records: DataFrame) -> DataFrame:
 
 
 def accept_responses(responses: DataFrame, rejects: Rejects) -> DataFrame:
-    """The readings in landed responses, without a shuffle. Failed and malformed responses go to ``rejects``."""
+    """The readings in landed responses, without a shuffle. What cannot be loaded goes to ``rejects``."""
     parsed = parse_bodies(responses)
     rejects.add("responses", unusable_responses(parsed))
     return as_readings(response_records(parsed))

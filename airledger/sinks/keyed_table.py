@@ -5,36 +5,45 @@ its keys fall in. Spark stages those files and swaps them in when the job commit
 or a failed job leaves the table as it was. Each table has one writer at a time.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.text import sql_literal
 from airledger.schemas import ROW_VERSION, TableSpec, as_ddl
 from airledger.sources.tables import require_columns
-from airledger.workspace import cached, materialize, path_exists
+from airledger.workspace import checkpoint, materialize, path_exists
 
 PARTITION = "part"
+# About 50 MB as a hash table.
+BROADCAST_KEY_LIMIT = 500_000
 
 
 class KeyViolation(ValueError):
     """Rows offered to a table have a null or repeated key, or one that an insert found stored."""
 
 
-def check_keys(rows: DataFrame, spec: TableSpec, buckets: int = 1) -> list[int]:
-    """Raise :class:`KeyViolation` on a null or repeated key; otherwise list the partitions the keys fall in."""
+def check_keys(rows: DataFrame, spec: TableSpec, buckets: int = 1) -> dict[int, int]:
+    """Raise :class:`KeyViolation` on a null or repeated key; otherwise count the keys that fall in each partition."""
     has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in spec.key))
     partitions = (
         rows.groupBy(*spec.key)
         .count()
         .groupBy(_partition_of(spec, buckets).alias(PARTITION))
-        .agg(F.bool_or(has_null).alias("has_null"), (F.max("count") > 1).alias("has_repeat"))
+        .agg(F.bool_or(has_null).alias("has_null"), F.sum("count").alias("rows"), F.count("*").alias("keys"))
         .collect()
     )
     if any(partition.has_null for partition in partitions):
         raise KeyViolation(f"A row for {spec.name} has a null in its key {spec.key}")
-    if any(partition.has_repeat for partition in partitions):
+    if any(partition.rows > partition.keys for partition in partitions):
         raise KeyViolation(f"Several rows for {spec.name} have the same key {spec.key}")
-    return [partition[PARTITION] for partition in partitions]
+    return {partition[PARTITION]: partition.keys for partition in partitions}
+
+
+def _broadcast_if_few(keys: DataFrame, keys_by_partition: dict[int, int]) -> DataFrame:
+    """Send a small batch's keys to the stored rows, which spares those a shuffle. A large batch is joined by one."""
+    return F.broadcast(keys) if sum(keys_by_partition.values()) <= BROADCAST_KEY_LIMIT else keys
 
 
 def _partition_of(spec: TableSpec, buckets: int) -> Column:
@@ -99,13 +108,13 @@ class KeyedTable:
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows, or none of them if any key is null, repeated or already stored."""
-        with cached(self._as_stored(rows)) as incoming:
-            partitions = check_keys(incoming, self.spec, self._buckets)
-            if not partitions:
-                return
-            if self._scan(partitions).join(incoming, self._key, "left_semi").count() > 0:
-                raise KeyViolation(f"A row for {self.spec.name} has a key that is already stored")
-            self._write(incoming)
+        incoming = checkpoint(self._as_stored(rows))
+        partitions = check_keys(incoming, self.spec, self._buckets)
+        if not partitions:
+            return
+        if self._scan(partitions).join(_broadcast_if_few(incoming, partitions), self._key, "left_semi").count() > 0:
+            raise KeyViolation(f"A row for {self.spec.name} has a key that is already stored")
+        self._write(incoming)
 
     def upsert(self, rows: DataFrame, only_newer: bool = False) -> None:
         """Insert new keys and replace the whole row of stored ones, nulls included. No rows, no write.
@@ -113,26 +122,25 @@ class KeyedTable:
         With ``only_newer``, a stored row stays if its ``row_version`` is at least the incoming one.
         The outcome is then the same in whatever order, and however often, batches are applied.
         """
-        with cached(self._as_stored(rows)) as incoming:
-            partitions = check_keys(incoming, self.spec, self._buckets)
-            if not partitions:
-                return
-            old, new = self._scan(partitions).alias("old"), incoming.alias("new")
-            same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in self._key))
-            if only_newer:
-                old_wins = F.expr(f"old.{ROW_VERSION} >= new.{ROW_VERSION}")
-                kept = old.join(new, same_key & ~old_wins.eqNullSafe(True), "left_anti")
-                accepted = new.join(old, same_key & old_wins, "left_anti")
-            else:
-                kept, accepted = old.join(new, same_key, "left_anti"), new
-            self._write(kept.unionByName(accepted), overwrite=True)
+        incoming = checkpoint(self._as_stored(rows))
+        partitions = check_keys(incoming, self.spec, self._buckets)
+        if not partitions:
+            return
+        stored, offers = self._scan(partitions).alias("old"), _broadcast_if_few(incoming, partitions).alias("new")
+        replaces = same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in self._key))
+        if only_newer:
+            is_outdated = F.expr(f"new.{ROW_VERSION} <= old.{ROW_VERSION}")
+            outdated = stored.join(offers, same_key & is_outdated, "left_semi")
+            incoming = incoming.join(_broadcast_if_few(outdated, partitions), self._key, "left_anti")
+            replaces = same_key & ~is_outdated.eqNullSafe(True)
+        self._write(stored.join(offers, replaces, "left_anti").unionByName(incoming), overwrite=True)
 
     def upsert_with_audit(self, rows: DataFrame) -> DataFrame:
         """Upsert, and return the whole table with each row's ``action`` and its ``previous`` values.
 
         The action is ``inserted``, ``updated`` (whether or not a value changed) or ``kept``.
         """
-        incoming = materialize(rows)
+        incoming = checkpoint(rows)
         actions = materialize(self.actions_for(incoming))
         self.upsert(incoming)
         audited = self.read().join(actions, self._key, "left").fillna({"action": "kept"})
@@ -158,7 +166,7 @@ class KeyedTable:
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {self._stored_columns[name]}) AS `{name}`" for name in columns))
         return typed.withColumn(PARTITION, _partition_of(self.spec, self._buckets))
 
-    def _scan(self, partitions: list[int]) -> DataFrame:
+    def _scan(self, partitions: Collection[int]) -> DataFrame:
         wanted = f"{PARTITION} IN ({', '.join(map(str, partitions))})" if partitions else "false"
         return self.spark.table(self.name).where(wanted)
 

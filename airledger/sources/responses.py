@@ -13,13 +13,12 @@ OK_STATUS = 200
 RETRY_STATUSES = (502, 503, 504)
 OUTCOMES = ("ok", "malformed", "retryable", "refused")
 
-# A body's list is first split into texts, so that one odd element cannot spoil its neighbours.
-BODY_FIELDS = "list array<string>"
+# The fields of one element in a body's list. Whole numbers are read as doubles, since JSON may write 2 as 2.0.
 RECORD_FIELDS = f"dt double, main struct<aqi: double>, components struct<{as_ddl(CONCENTRATIONS)}>"
 
 
 def parse_bodies(responses: DataFrame) -> DataFrame:
-    """Add ``elements``, the texts in a sound body's list, and ``outcome``.
+    """Add ``elements``, the typed list in a sound body, and ``outcome``.
 
     The outcome is ``ok``, ``malformed`` (status 200 without a sound body), ``retryable`` or ``refused``.
     """
@@ -30,13 +29,18 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
         .when(status.isNull() | status.isin(*RETRY_STATUSES), "retryable")
         .otherwise("refused")
     )
-    elements = F.when(status == OK_STATUS, json_object(F.col("body"), BODY_FIELDS)["list"])
+    elements = F.when(status == OK_STATUS, _listed_elements(F.col("body")))
     return responses.withColumn("elements", computed_once(elements)).withColumn("outcome", outcome)
 
 
 def unusable_responses(parsed: DataFrame) -> DataFrame:
-    """The parsed responses that gave no list, with their outcome as the ``reason``."""
-    return parsed.where("outcome <> 'ok'").drop("elements").withColumnRenamed("outcome", "reason")
+    """The parsed responses that cannot be loaded in full, with the ``reason``: their outcome or a missing key."""
+    reason = (
+        F.when(F.col("outcome") != "ok", F.col("outcome"))
+        .when(F.isnull("province_id"), "no province")
+        .when(F.exists("elements", lambda element: _time_of(element).isNull()), "element without time")
+    )
+    return parsed.withColumn("reason", reason).where("reason IS NOT NULL").drop("elements", "outcome")
 
 
 def response_records(parsed: DataFrame) -> DataFrame:
@@ -46,21 +50,30 @@ def response_records(parsed: DataFrame) -> DataFrame:
     place and time from oldest to newest.
     """
     context = [name for name in parsed.columns if name not in ("body", "elements", "outcome")]
-    record = F.from_json("element", RECORD_FIELDS, {"allowNonNumericNumbers": "false"})
     return (
         parsed.select(*context, F.posexplode("elements").alias("position", "element"))
-        .select(*context, "position", computed_once(record).alias("record"))
         .select(
             *context,
             "position",
-            _whole_number(F.col("record.dt"), "bigint").alias("dt"),
-            _whole_number(F.col("record.main.aqi"), "int").alias("aqi"),
-            *(f"record.components.{name}" for name in POLLUTANTS),
+            _time_of(F.col("element")).alias("dt"),
+            _whole_number(F.col("element.main.aqi"), "int").alias("aqi"),
+            *(f"element.components.{name}" for name in POLLUTANTS),
             F.struct("fetched_at", F.col("response_id").alias("landing_id"), "position").alias(ROW_VERSION),
         )
-        .where(on_calendar(F.col("dt")))
+        .where("dt IS NOT NULL")
     )
 
 
+def _listed_elements(body: Column) -> Column:
+    """Parse a body in one go. If an element that is no object spoils that, parse each element by itself."""
+    at_once = json_object(body, f"list array<struct<{RECORD_FIELDS}>>")["list"]
+    texts = json_object(body, "list array<string>")["list"]
+    return F.coalesce(at_once, F.transform(texts, lambda text: json_object(text, RECORD_FIELDS)))
+
+
+def _time_of(element: Column) -> Column:
+    return F.when(on_calendar(element["dt"]), _whole_number(element["dt"], "bigint"))
+
+
 def _whole_number(number: Column, sql_type: str) -> Column:
     return F.when(number == F.rint(number), number.try_cast(sql_type))

@@ -10,7 +10,7 @@ from airledger.schemas import FEED, INDEX, POOR_INDEX, READINGS, TableSpec
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.feed import feed_readings
 from airledger.streaming.runner import StreamJob, replay
-from airledger.workspace import cached
+from airledger.workspace import checkpoint
 
 POOR_AIR_REPORTS = TableSpec(
     name="poor_air_reports",
@@ -86,15 +86,14 @@ class PollutionEpisodes(StreamJob):
         journal.append(batch.distinct())
 
         in_reach = f"last_at + {_PAUSE} > since AND first_at - {_PAUSE} < until"
-        with cached(self.result().join(_spans(batch), "province_id").where(in_reach).drop("since", "until")) as reopened:
-            ends = reopened.select("province_id", F.explode(F.array("first_at", "last_at")).alias("date_time"))
-            affected = batch.select(*READINGS.key).unionByName(ends)
-            blocks = report_blocks(journal.read_from(affected)).join(_spans(affected), "province_id")
-            rebuilt = episodes_of(blocks.where("first_at BETWEEN since AND until"))
-            candidates = rebuilt.withColumn("absorbed", F.lit(False)).unionByName(
-                reopened.withColumn("absorbed", F.lit(True))
-            )
-            episodes.upsert(keep_first(candidates, EPISODES.key, ["absorbed"]))
+        reopened = checkpoint(self.result().join(_spans(batch), "province_id").where(in_reach).drop("since", "until"))
+        ends = reopened.select("province_id", F.explode(F.array("first_at", "last_at")).alias("date_time"))
+        affected = batch.select(*READINGS.key).unionByName(ends)
+
+        blocks = report_blocks(journal.read_from(affected)).join(_spans(affected), "province_id")
+        rebuilt = episodes_of(blocks.where("first_at BETWEEN since AND until")).withColumn("absorbed", F.lit(False))
+        candidates = rebuilt.unionByName(reopened.withColumn("absorbed", F.lit(True)))
+        episodes.upsert(keep_first(candidates, EPISODES.key, ["absorbed"]))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(EPISODES).read().where("NOT absorbed").drop("absorbed")

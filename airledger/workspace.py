@@ -3,9 +3,8 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -52,17 +51,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached inside a block. The lineage stays, so lost blocks are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder as a checkpoint, which Spark can clean up when it is unused.
+
+    It is quicker than :func:`materialize`, but tells later joins nothing about its size.
+    """
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
