@@ -45,7 +45,7 @@ def forecast_next_month_index(spark: SparkSession, data_dir: str) -> DataFrame:
     for place, wave in enumerate(waves(F.col("target_no"), MONTHS_PER_YEAR)):
         inputs += [wave - known_season[place], wave - F.col("usual_season")[place]]
     training = history.withColumn("target_no", F.col("next_month_no")).where(F.col("target_no") < first_target)
-    change = fit_linear(training, inputs, F.col("next_index") - F.col("baseline"), ridge=0.01)
+    change = fit_linear(training, inputs, F.col("next_index") - F.col("baseline"))
 
     # A month is the latest known one for every target after it, up to the province's next month with a mean.
     return (
@@ -102,7 +102,6 @@ def forecast_next_day_pm2_5(spark: SparkSession, data_dir: str, test_from: str =
         evenings.where(~is_tested),
         [F.col("inputs")[place] for place in range(len(inputs))],
         F.log1p("actual") - F.log1p("baseline"),
-        ridge=0.01,
     )
     forecast = F.when(change == 0, F.col("baseline")).otherwise(concentration_from_log(F.log1p("baseline") + change))
     return evenings.where(is_tested).select("province_id", "target_day", "baseline", "actual", forecast.alias("forecast"))

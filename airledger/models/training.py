@@ -17,14 +17,16 @@ _ROWS_PER_PARTITION = 1_000_000
 _FEWEST_PARTITIONS = 8
 
 
-def fit_linear(training: DataFrame, inputs: Sequence[Column], target: Column, ridge: float = 1e-4) -> Column:
+def fit_linear(training: DataFrame, inputs: Sequence[Column], target: Column) -> Column:
     """Fit a ridge regression in one pass and return its prediction as an expression; zero without training rows.
 
-    Inputs must not be null. ``ridge`` applies to standardised inputs, and a constant input gets no weight.
+    Inputs must not be null. The penalty weighs as much as one row per input, so it reins in a model
+    of few rows and vanishes with many. A constant input gets no weight.
     """
     moments = column_moments(training, [*inputs, target])
     between_inputs, with_target = moments.covariances[:-1, :-1], moments.covariances[:-1, -1]
-    weights = np.linalg.lstsq(between_inputs + ridge * np.diag(between_inputs.diagonal()), with_target)[0]
+    penalty = np.diag(between_inputs.diagonal()) * len(inputs) / max(moments.rows, 1)
+    weights = np.linalg.lstsq(between_inputs + penalty, with_target)[0]
     intercept = moments.means[-1] - weights @ moments.means[:-1]
     return sum((weight * value for weight, value in zip(weights.tolist(), inputs, strict=True)), F.lit(float(intercept)))
 

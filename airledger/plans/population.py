@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from airledger.operators.latest import keep_last
 from airledger.schemas import POPULATION, POPULATION_SHEET, PROVINCES, WORKBOOKS
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.cross_tab import ALL_AGES, YEAR_IN_HEADER, province_rows, unpivot_years
+from airledger.sources.cross_tab import ALL_AGES, province_rows, unpivot_years, year_in
 from airledger.sources.tables import read_table, read_undeclared_table
-from airledger.sources.workbooks import decode_workbooks
+from airledger.sources.workbooks import accept_workbooks
 from airledger.workspace import materialize
 
 # The workbooks' headers over the three label columns.
@@ -30,7 +30,7 @@ def workbook_counts(sheet_rows: DataFrame) -> DataFrame:
         province_rows(labelled, "workbook_id")
         .where(F.col("age_group") == ALL_AGES)
         .select("province_name", "modified_at", "workbook_id", "sheet_row", F.inline("cells"))
-        .withColumn("year", F.regexp_substr("header", F.lit(YEAR_IN_HEADER)).try_cast("int"))
+        .withColumn("year", year_in(F.col("header")))
         .where("year IS NOT NULL")
     )
     latest = keep_last(cells, ["province_name", "year"], ["modified_at", "workbook_id", "sheet_row", "sheet_column"])
@@ -42,9 +42,14 @@ def sheet_counts(sheet: DataFrame) -> DataFrame:
     return unpivot_years(province_rows(sheet).where(F.col("age_group") == ALL_AGES), "row_order", "province_name")
 
 
+def final_sheet_counts(sheet: DataFrame) -> DataFrame:
+    """All-ages head counts per province name and year, from the last cross-tab row that states each."""
+    return keep_last(sheet_counts(sheet), ["province_name", "year"], ["row_order"])
+
+
 def load_population(warehouse: Warehouse, workbooks: DataFrame, provinces: DataFrame) -> DataFrame:
     """Upsert the workbooks' head counts, setting aside those of unknown provinces; returns all of them."""
-    counts = workbook_counts(decode_workbooks(workbooks, warehouse.rejects))
+    counts = workbook_counts(accept_workbooks(workbooks, warehouse.rejects))
     matched = materialize(with_province_ids(counts, provinces))
     warehouse.table(POPULATION).upsert(_set_aside_unmatched(warehouse, matched))
     return matched.select("province_name", "year", "province_id", "num_population")
@@ -68,8 +73,7 @@ def upsert_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a new edition of the cross-tab into the stored population, showing each count before and after."""
     sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
     warehouse = Warehouse.copy_of(spark, data_dir, POPULATION)
-    restated = keep_last(sheet_counts(sheet), ["province_name", "year"], ["row_order"])
-    matched = with_province_ids(restated, read_table(spark, data_dir, PROVINCES))
+    matched = with_province_ids(final_sheet_counts(sheet), read_table(spark, data_dir, PROVINCES))
     merged = warehouse.table(POPULATION).upsert_with_audit(_set_aside_unmatched(warehouse, matched))
     return merged.select(*POPULATION.columns, F.col("previous.num_population").alias("previous_population"), "action")
 

@@ -1,13 +1,19 @@
-"""Checks on the population cross-tab: do its totals add up, and which provinces do its odd labels mean?"""
+"""Checks on the population inputs: their totals, their odd labels, their files, and how their editions differ."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airledger.functions.measures import positive
 from airledger.operators.latest import keep_first, keep_last
 from airledger.operators.similar_names import folded, similar_pairs
-from airledger.schemas import POPULATION_SHEET, PROVINCES
-from airledger.sources.cross_tab import ALL_AGES, province_rows, unpivot_years
+from airledger.plans.population import final_sheet_counts, workbook_counts
+from airledger.schemas import POPULATION, POPULATION_SHEET, PROVINCES, WORKBOOKS
+from airledger.sinks.rejects import Rejects
+from airledger.sources.cross_tab import ALL_AGES, province_rows, unpivot_years, year_in
 from airledger.sources.tables import read_table, read_undeclared_table
+from airledger.sources.workbooks import accept_workbooks, decode_workbooks
 from airledger.workspace import materialize
 
 # Totals may be off by this many people before they are reported.
@@ -58,3 +64,52 @@ def match_province_names(spark: SparkSession, data_dir: str, max_edits: int = MA
     close = similar_pairs(misses.select("wanted"), candidates.select("known"), max_edits).join(candidates, "known")
     suggestions = keep_first(close, ["wanted"], ["distance", "province_id"])
     return misses.join(suggestions, "wanted", "left").select("sheet_name", "province_id", "province_name", "distance")
+
+
+def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per workbook: the earlier one it is an exact copy of, its data rows and years, and why it is unreadable."""
+    workbooks = read_table(spark, data_dir, WORKBOOKS)
+    years = F.transform("cells", lambda cell: year_in(cell["header"]))
+    contents = (
+        decode_workbooks(workbooks)
+        .groupBy("workbook_id")
+        .agg(
+            F.count("sheet_row").alias("data_rows"),
+            F.min(F.array_min(years)).alias("first_year"),
+            F.max(F.array_max(years)).alias("last_year"),
+            F.max("error").alias("error"),
+        )
+    )
+    files = materialize(workbooks.withColumn("digest", F.sha2("content", 256)).drop("content"))
+    originals = materialize(files.groupBy("digest").agg(F.min("workbook_id").alias("original")))
+    return (
+        files.join(originals, "digest")
+        .select("workbook_id", "file_path", "modified_at", F.nullif("original", "workbook_id").alias("copy_of"))
+        .join(contents, "workbook_id", "left")
+        .fillna(0, ["data_rows"])
+    )
+
+
+def compare_population_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each province's yearly head count as stored, in the cross-tab and in the workbooks.
+
+    ``disagreement`` is the range of the positive counts as a share of the largest; it needs two of them.
+    """
+    provinces = read_table(spark, data_dir, PROVINCES)
+    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
+    workbook_rows = accept_workbooks(read_table(spark, data_dir, WORKBOOKS), Rejects.scratch(spark))
+    editions = {
+        "stored_count": read_table(spark, data_dir, POPULATION),
+        "sheet_count": final_sheet_counts(sheet).join(provinces, "province_name"),
+        "workbook_count": workbook_counts(workbook_rows).join(provinces, "province_name"),
+    }
+    labelled = (counts.select(*POPULATION.columns, F.lit(name).alias("edition")) for name, counts in editions.items())
+    people = positive("num_population")
+    return (
+        reduce(DataFrame.unionByName, labelled)
+        .groupBy("province_id", "year")
+        .agg(
+            *(F.max(F.when(F.col("edition") == name, F.col("num_population"))).alias(name) for name in editions),
+            F.when(F.count(people) > 1, (F.max(people) - F.min(people)) / F.max(people)).alias("disagreement"),
+        )
+    )

@@ -5,13 +5,11 @@ from pyspark.sql import functions as F
 
 from airledger.functions.evaluation import computed_once
 from airledger.functions.measures import exceeds, finite, positive, usable, valid_index
-from airledger.functions.times import SECONDS_PER_HOUR, floor_div, hour_number, hour_start, year_and_month
+from airledger.functions.times import floor_div, hour_number, year_and_month
 from airledger.operators.order_statistics import high_outliers
 from airledger.operators.series import row_per_measure, usable_values
 from airledger.operators.streaks import run_number
-from airledger.plans.fetching import FetchWindow
-from airledger.schemas import INDEX, MEASURES, POLLUTANTS, PROVINCE_MONTH, PROVINCES, READINGS
-from airledger.settings import END_DATE, START_DATE
+from airledger.schemas import INDEX, MEASURES, POLLUTANTS, PROVINCE_MONTH, READINGS
 from airledger.sources.tables import read_table
 from airledger.workspace import materialize
 
@@ -44,35 +42,6 @@ def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, READINGS).groupBy("province_id").agg(row_per_measure("measure", MEASURES, profile))
 
 
-def find_coverage_gaps(
-    spark: SparkSession, data_dir: str, start_date: str = START_DATE, end_date: str = END_DATE
-) -> DataFrame:
-    """The stretches of hours in a date range for which a province has no reading, ready to be fetched again."""
-    window = FetchWindow.between(start_date, end_date)
-    first_hour, end_hour = (F.lit(epoch // SECONDS_PER_HOUR) for epoch in (window.start_epoch, window.end_epoch))
-    ids = read_table(spark, data_dir, PROVINCES).select("province_id")
-    covered = (
-        read_table(spark, data_dir, READINGS)
-        .where((F.col("date_time") >= hour_start(first_hour)) & (F.col("date_time") < hour_start(end_hour)))
-        .select("province_id", hour_number().alias("hour"))
-        .distinct()
-    )
-    # The hour after the range counts as covered, which closes every province's last gap.
-    closed = covered.unionByName(ids.withColumn("hour", end_hour))
-    after_previous = F.lag("hour").over(Window.partitionBy("province_id").orderBy("hour")) + 1
-    return (
-        closed.withColumn("first_missing", F.coalesce(after_previous, first_hour))
-        .where("first_missing < hour")
-        .join(ids, "province_id")
-        .select(
-            "province_id",
-            hour_start(F.col("first_missing")).alias("gap_start"),
-            hour_start(F.col("hour")).alias("gap_end"),
-            (F.col("hour") - F.col("first_missing")).alias("missing_hours"),
-        )
-    )
-
-
 def flag_pollutant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values far above the median of their province, month and pollutant, measured in median distances from it."""
     values = usable_values(read_table(spark, data_dir, READINGS)).select(*READINGS.key, *year_and_month(), *POLLUTANTS)

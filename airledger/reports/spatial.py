@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import correlation, weighted_mean
-from airledger.functions.text import strip_white_space
 from airledger.functions.times import HOURS_PER_DAY
 from airledger.operators.components import connected_components
 from airledger.operators.geometric_median import geometric_medians
@@ -12,7 +11,7 @@ from airledger.operators.harmonic import fill_from_neighbours
 from airledger.operators.proximity import join_within
 from airledger.operators.series import monthly_index, pm2_5_by_hour_of_day, yearly_pm2_5
 from airledger.schemas import GAZETTEER, INDEX, PROVINCES, READINGS
-from airledger.sources.gazetteer import typed_places
+from airledger.sources.gazetteer import located_places, typed_places
 from airledger.sources.tables import read_table
 from airledger.workspace import materialize, spread
 
@@ -34,23 +33,21 @@ def neighbours(provinces: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) ->
 def province_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean position of each province's sub-districts. As in the province table, a name is trimmed last."""
     return (
-        _named_points(read_table(spark, data_dir, GAZETTEER))
-        .groupBy("changwat_e")
+        located_places(read_table(spark, data_dir, GAZETTEER))
+        .groupBy("changwat_e", "province_name")
         .agg(
             F.min("row_order").alias("first_row"),
-            strip_white_space(F.col("changwat_e")).alias("province_name"),
             F.count("*").alias("points"),
             F.avg("lat").alias("lat"),
             F.avg("long").alias("long"),
         )
-        .drop("changwat_e")
+        .select("first_row", "province_name", "points", "lat", "long")
     )
 
 
 def province_median_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometric median of each province's sub-districts: a query point that stray coordinates cannot drag away."""
-    points = _named_points(read_table(spark, data_dir, GAZETTEER))
-    return geometric_medians(points.withColumn("province_name", strip_white_space(F.col("changwat_e"))), "province_name")
+    return geometric_medians(located_places(read_table(spark, data_dir, GAZETTEER)), "province_name")
 
 
 def subdistrict_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +148,5 @@ def estimate_unmonitored_provinces(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
-def _named_points(gazetteer: DataFrame) -> DataFrame:
-    return typed_places(gazetteer).na.drop(subset=["changwat_e", "lat", "long"])
-
-
 def _links(provinces: DataFrame) -> DataFrame:
     return neighbours(provinces).toDF("node", "neighbour")

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.text import province_name_of
@@ -14,6 +14,11 @@ ALL_AGES = "Total"
 YEAR_IN_HEADER = "[0-9]+"
 
 
+def year_in(header: Column) -> Column:
+    """The year that a header names, else null."""
+    return F.regexp_substr(header, F.lit(YEAR_IN_HEADER)).try_cast("int")
+
+
 def year_columns(sheet: DataFrame) -> dict[str, int]:
     """The year of each year column, by column name."""
     found = {name: re.search(YEAR_IN_HEADER, name) for name in sheet.columns}

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from airledger.functions.evaluation import computed_once
 from airledger.functions.geo import on_globe
-from airledger.functions.text import decimal_number, null_if_missing
+from airledger.functions.text import decimal_number, null_if_missing, strip_white_space
 from airledger.operators.numbering import number_rows
 from airledger.schemas import GAZETTEER
 from airledger.sources.tables import SchemaMismatch, read_table
-from airledger.workspace import new_folder
+from airledger.workspace import new_folder, split_count
 
 # Headers of the sub-district, district, province, latitude and longitude columns, in any letter case.
 PLACE_COLUMNS = ("tambon_e", "amphoe_e", "changwat_e", "lat", "long")
@@ -26,7 +26,7 @@ _FEWEST_FILES = 4
 
 def write_gazetteer(cells: DataFrame, folder: str) -> None:
     """Write gazetteer rows as several CSV files. Cells may hold line breaks, so one file is one read task."""
-    if cells.rdd.getNumPartitions() < _FEWEST_FILES:
+    if split_count(cells) < _FEWEST_FILES:
         cells = cells.repartition(_FEWEST_FILES, "row_order")
     cells.write.options(**_CSV_DIALECT, quoteAll="true").csv(folder)
 
@@ -72,6 +72,12 @@ def typed_places(cells: DataFrame) -> DataFrame:
     return parsed.select("row_order", *PLACE_COLUMNS, status.alias("coordinate_status"))
 
 
+def located_places(cells: DataFrame) -> DataFrame:
+    """The typed rows that have a province and both coordinates, with the trimmed ``province_name`` added."""
+    places = typed_places(cells).na.drop(subset=["changwat_e", "lat", "long"])
+    return places.withColumn("province_name", strip_white_space(F.col("changwat_e")))
+
+
 def land_gazetteer(spark: SparkSession, data_dir: str) -> str:
     """Export a data folder's gazetteer as CSV files, the form in which loads take it; returns the folder."""
     folder = new_folder(spark, "gazetteer")

@@ -50,14 +50,19 @@ def write_workbooks(workbooks: DataFrame, folder: str) -> None:
     workbooks.select("workbook_id", "content").foreachPartition(partial(_write_files, uri))
 
 
-def decode_workbooks(workbooks: DataFrame, rejects: Rejects) -> DataFrame:
-    """One row per data row of each first sheet; unreadable files go to ``rejects`` and stop nothing.
+def decode_workbooks(workbooks: DataFrame) -> DataFrame:
+    """One row per data row of each first sheet, and one with an ``error`` for each unreadable file.
 
     ``cells`` has an entry for every column with a header or a value, so a blank count is still there.
     """
     schema = StructType.fromDDL(_SHEET_ROWS)
     files = spread(workbooks.select("workbook_id", "modified_at", "content"), "workbook_id")
-    decoded = materialize(files.mapInArrow(partial(_decode_batches, to_arrow_schema(schema)), schema))
+    return files.mapInArrow(partial(_decode_batches, to_arrow_schema(schema)), schema)
+
+
+def accept_workbooks(workbooks: DataFrame, rejects: Rejects) -> DataFrame:
+    """The decoded rows of the readable workbooks. The others go to ``rejects`` and stop nothing."""
+    decoded = materialize(decode_workbooks(workbooks))
     unreadable = decoded.where("error IS NOT NULL").select("workbook_id", F.col("error").alias("reason"))
     rejects.add("workbooks", unreadable.join(workbooks.select("workbook_id", "file_path"), "workbook_id"))
     return decoded.where("error IS NULL").drop("error")
@@ -70,7 +75,7 @@ def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     id_in_name = F.regexp_extract("file_path", r"/(-?[0-9]+)\.xlsx$", 1).cast("bigint")
     files = _workbook_files(spark, folder).withColumn("workbook_id", id_in_name)
     return (
-        decode_workbooks(files, Rejects.scratch(spark))
+        accept_workbooks(files, Rejects.scratch(spark))
         .select("workbook_id", "sheet_row", F.inline("cells"))
         .where("text_value IS NOT NULL OR number_value IS NOT NULL")
     )

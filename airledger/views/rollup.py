@@ -81,6 +81,11 @@ def refresh_rollup(warehouse: Warehouse, changed: DataFrame) -> None:
     warehouse.table(MONTHLY_ROLLUP).upsert(months.join(touched_months(changed), list(PROVINCE_MONTH), "left_semi"))
 
 
+def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, means, index extremes and totals per province and month: everything the monthly views are made of."""
+    return rollup_by_month(read_table(spark, data_dir, READINGS))
+
+
 def refresh_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rollup, upsert the feed, and bring the rollup up to date; ``refreshed`` marks what was redone."""
     warehouse = Warehouse.copy_of(spark, data_dir, READINGS)
