@@ -39,7 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     commands["query"].add_argument("name", choices=all_queries(), metavar="name", help="one of those in the list")
     commands["query"].add_argument("data_dir", help="a warehouse, or any folder of <table>.parquet")
     for name in ("sql", "query"):
-        commands[name].add_argument("--output", help="new folder for the result as Parquet; otherwise a preview is shown")
+        commands[name].add_argument("--output", help="new folder for the result as Parquet, instead of a preview")
     return parser
 
 

@@ -39,7 +39,8 @@ _SHARES = f"province_id bigint, year int, month int, source string, share double
 
 def learn_source_profiles(levels: DataFrame) -> np.ndarray:
     """A row per source that sums to 1 over the pollutants. ``levels`` has them on a common scale; nulls are skipped."""
-    profiles = np.array([[1.0 if name in markers else 0.05 for name in POLLUTANTS] for markers in SOURCE_MARKERS.values()])
+    is_marker = [np.isin(POLLUTANTS, markers) for markers in SOURCE_MARKERS.values()]
+    profiles = np.where(is_marker, 1.0, 0.05)
     size = len(profiles) + 1
     unexplained = np.inf
     for _ in range(_MAX_PASSES):

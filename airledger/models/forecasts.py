@@ -104,4 +104,4 @@ def forecast_next_day_pm2_5(spark: SparkSession, data_dir: str, test_from: str =
         F.log1p("actual") - F.log1p("baseline"),
     )
     forecast = F.when(change == 0, F.col("baseline")).otherwise(concentration_from_log(F.log1p("baseline") + change))
-    return evenings.where(is_tested).select("province_id", "target_day", "baseline", "actual", forecast.alias("forecast"))
+    return evenings.where(is_tested).withColumn("forecast", forecast).drop("day", "inputs")

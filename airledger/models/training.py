@@ -28,7 +28,8 @@ def fit_linear(training: DataFrame, inputs: Sequence[Column], target: Column) ->
     penalty = np.diag(between_inputs.diagonal()) * len(inputs) / max(moments.rows, 1)
     weights = np.linalg.lstsq(between_inputs + penalty, with_target)[0]
     intercept = moments.means[-1] - weights @ moments.means[:-1]
-    return sum((weight * value for weight, value in zip(weights.tolist(), inputs, strict=True)), F.lit(float(intercept)))
+    terms = [weight * value for weight, value in zip(weights.tolist(), inputs, strict=True)]
+    return sum(terms, F.lit(float(intercept)))
 
 
 def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:

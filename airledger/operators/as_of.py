@@ -21,13 +21,10 @@ def nearest_event(
     """
     clock = -F.col(time) if forward else F.col(time)
     span = floor_div(clock, reach)
-    offers = events.select(
-        *keys, time, F.struct(clock.alias("clock"), "event").alias("_offer"), F.explode(F.array(span, span + 1)).alias("_span")
-    )
+    offer = F.struct(clock.alias("clock"), "event")
+    offers = events.select(*keys, time, offer.alias("_offer"), F.explode(F.array(span, span + 1)).alias("_span"))
     timeline = probes.withColumn("_span", span).unionByName(offers, allowMissingColumns=True)
     nearest = F.max("_offer").over(Window.partitionBy(*keys, "_span").orderBy(clock))
-    return (
-        timeline.withColumn("_nearest", nearest)
-        .where("_offer IS NULL")
-        .select(*probes.columns, F.when(clock - F.col("_nearest.clock") <= reach, F.col("_nearest.event")).alias("event"))
-    )
+    in_reach = F.when(clock - F.col("_nearest.clock") <= reach, F.col("_nearest.event"))
+    matched = timeline.withColumn("_nearest", nearest).where("_offer IS NULL")
+    return matched.select(*probes.columns, in_reach.alias("event"))

@@ -49,7 +49,8 @@ def _solve_in_task(links: pd.DataFrame) -> pd.DataFrame:
     nodes = by_node.size().index
     degree, residual = by_node.size().to_numpy(), by_node.sum().to_numpy()
     inner = links[links["known"].isna()]
-    source, target = (nodes.get_indexer(pd.MultiIndex.from_frame(inner[["layer", end]])) for end in ("neighbour", "node"))
+    source = nodes.get_indexer(pd.MultiIndex.from_frame(inner[["layer", "neighbour"]]))
+    target = nodes.get_indexer(pd.MultiIndex.from_frame(inner[_NODE]))
 
     estimate, direction = np.zeros(len(nodes)), residual / degree
     error = residual @ direction

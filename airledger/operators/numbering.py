@@ -15,9 +15,8 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], we
     by itself, and only one subtotal per group and range passes through a group-wide window.
     ``keys`` must not be null, and ``order`` must be unique within a group.
     """
-    ranges = materialize(
-        rows.withColumn("_weight", weight).repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
+    weighted = rows.withColumn("_weight", weight)
+    ranges = materialize(weighted.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranges.groupBy(*keys, "_range")

@@ -54,7 +54,8 @@ def pm2_5_by_hour_of_day(readings: DataFrame) -> DataFrame:
     """
     hours = ", ".join(f"avg(pm2_5) FILTER (WHERE hour = {hour})" for hour in range(HOURS_PER_DAY))
     return (
-        readings.withColumns({"pm2_5": usable("pm2_5"), "day": F.col("date_time").cast("date"), "hour": F.hour("date_time")})
+        usable_values(readings)
+        .withColumns({"day": F.col("date_time").cast("date"), "hour": F.hour("date_time")})
         .where("pm2_5 IS NOT NULL")
         .groupBy("province_id", "day")
         .agg(F.expr(f"array({hours})").alias("hours"))

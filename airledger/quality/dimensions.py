@@ -44,7 +44,8 @@ def dimension_violations(provinces: DataFrame, population: DataFrame, readings:
 
 def check_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the violations of eight rules. A missing table, or one with other columns than declared, is an error."""
-    return dimension_violations(*(read_verified_table(spark, data_dir, spec) for spec in (PROVINCES, POPULATION, READINGS)))
+    tables = [read_verified_table(spark, data_dir, spec) for spec in (PROVINCES, POPULATION, READINGS)]
+    return dimension_violations(*tables)
 
 
 def _marked(rows: DataFrame, mark: str) -> DataFrame:
@@ -57,8 +58,9 @@ def _tally(rows: DataFrame, weight: str = "1", **broken: Column) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.expr(weight))), F.lit(0))
 
+    violations = [rows_where(test).alias(name) for name, test in broken.items()]
     return (
-        rows.agg(rows_where(F.lit(True)).alias("checked"), *(rows_where(test).alias(name) for name, test in broken.items()))
+        rows.agg(rows_where(F.lit(True)).alias("checked"), *violations)
         .unpivot("checked", list(broken), "check_name", "violations")
         .select("check_name", "checked", "violations")
     )

@@ -63,7 +63,7 @@ def daily_fetch_summaries(feed: DataFrame) -> DataFrame:
 
 
 def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of upserting the feed: which readings are new, unchanged or corrected, and what values would be lost."""
+    """A dry run of upserting the feed: which readings are new, unchanged or corrected, and what would be lost."""
     incoming = newest_readings(feed_readings(read_table(spark, data_dir, FEED)))
     return pending_changes(incoming, read_table(spark, data_dir, READINGS))
 
@@ -123,7 +123,9 @@ def _versions_by_numbering(deliveries: DataFrame) -> DataFrame:
     previous = placed.selectExpr(*_KEY, "place + 1 AS place", "content AS previous")
     changes = placed.join(previous, [*_KEY, "place"], "left").where(_changes(F.col("previous"))).drop("previous")
     versions = number_rows(changes, ["place"], "version_no", _KEY)
-    successors = versions.selectExpr(*_KEY, "version_no - 1 AS version_no", "place AS next_place", "valid_from AS valid_to")
+    successors = versions.selectExpr(
+        *_KEY, "version_no - 1 AS version_no", "place AS next_place", "valid_from AS valid_to"
+    )
     return (
         versions.join(successors, [*_KEY, "version_no"], "left")
         .join(placed.groupBy(*_KEY).count(), _KEY)

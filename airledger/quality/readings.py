@@ -39,7 +39,8 @@ def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
             "last_valid_at": F.max(F.when(valid.isNotNull(), F.col("date_time"))),
         }
 
-    return read_table(spark, data_dir, READINGS).groupBy("province_id").agg(row_per_measure("measure", MEASURES, profile))
+    readings = read_table(spark, data_dir, READINGS)
+    return readings.groupBy("province_id").agg(row_per_measure("measure", MEASURES, profile))
 
 
 def flag_pollutant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,8 @@ def flag_pollutant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
         high_outliers(values, PROVINCE_MONTH, POLLUTANTS, SPIKE_SCORE)
         .withColumn("score", F.try_divide(F.col("value") - F.col("median"), "spread"))
         .where((F.col("n") >= FEWEST_VALUES_FOR_SPIKES) & exceeds(F.col("score"), SPIKE_SCORE))
-        .selectExpr(*READINGS.key, "measure AS pollutant", "value AS concentration", "median AS median_value", "spread", "score")
+        .withColumnsRenamed({"measure": "pollutant", "value": "concentration", "median": "median_value"})
+        .select(*READINGS.key, "pollutant", "concentration", "median_value", "spread", "score")
     )
 
 
@@ -103,7 +105,8 @@ def _around_constant_blocks(readings: DataFrame) -> DataFrame:
         .distinct()
     )
     concentration = F.coalesce(*(F.when(F.col("pollutant") == name, F.col(name)) for name in POLLUTANTS))
-    return values.join(suspects, ["province_id", "block"]).select(*_SERIES, "date_time", concentration.alias("concentration"))
+    near_suspects = values.join(suspects, ["province_id", "block"])
+    return near_suspects.select(*_SERIES, "date_time", concentration.alias("concentration"))
 
 
 def _repeats_within_days(values: DataFrame) -> DataFrame:

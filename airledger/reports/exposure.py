@@ -68,7 +68,7 @@ def exceedance_days(spark: SparkSession, data_dir: str, limit: float = DAILY_PM2
         F.lead("year").over(Window.partitionBy("province_id").orderBy("year")).alias("recounted_in"),
         "num_population",
     )
-    in_force = F.expr("province_id = counted_id AND year >= counted_in AND (year < recounted_in OR recounted_in IS NULL)")
+    in_force = F.expr("province_id = counted_id AND year BETWEEN counted_in AND coalesce(recounted_in - 1, year)")
     return years.join(counts, in_force, "left").select(
         *years.columns, "num_population", (F.col("days_over") * F.col("num_population")).alias("person_days")
     )

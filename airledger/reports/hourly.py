@@ -19,7 +19,8 @@ TRAILING_MEANS = (("pm2_5", 24, HOURS_FOR_VALID_DAY), ("pm10", 24, HOURS_FOR_VAL
 def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each province's day: hours covered, means of hourly means, highest index, and the pm2_5 peak with its time."""
     day = ["province_id", "reading_day"]
-    values = usable_values(read_table(spark, data_dir, READINGS)).withColumn("reading_day", F.col("date_time").cast("date"))
+    readings = read_table(spark, data_dir, READINGS)
+    values = usable_values(readings).withColumn("reading_day", F.col("date_time").cast("date"))
     peaks = keep_first(values.where("pm2_5 IS NOT NULL"), day, [F.desc("pm2_5"), "date_time"])
     return (
         values.groupBy(*day, F.hour("date_time"))
@@ -104,6 +105,7 @@ def index_level_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"bit_count(bit_or(if({INDEX} >= {level}, hour_bit, 0)))")
 
     hours = {level: F.col(f"hours_{level}") for level in levels}
+    by_hours_then_level = [F.struct(hours[level].alias("hours"), F.lit(level).alias("level")) for level in levels]
     shares = (
         read_table(spark, data_dir, READINGS)
         .where(valid_index().isNotNull())
@@ -113,9 +115,6 @@ def index_level_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("province_id", F.year("day").alias("year"))
         .agg(*(F.sum(hours[level]).cast("int").alias(f"hours_{level}") for level in levels))
         .withColumn("poor_share", sum(hours[level] for level in levels if level >= POOR_INDEX) / sum(hours.values()))
-        .withColumn(
-            "usual_level",
-            F.greatest(*(F.struct(hours[level].alias("hours"), F.lit(level).alias("level")) for level in levels))["level"],
-        )
+        .withColumn("usual_level", F.greatest(*by_hours_then_level)["level"])
     )
     return with_province_name(shares, read_table(spark, data_dir, PROVINCES))

@@ -97,7 +97,7 @@ class KeyedTable:
         return self.read().isEmpty()
 
     def actions_for(self, rows: DataFrame) -> DataFrame:
-        """Per key in ``rows``: the ``action`` of an upsert, ``inserted`` or ``updated``, and the ``previous`` values."""
+        """Per key in ``rows``: an upsert's ``action``, ``inserted`` or ``updated``, and the ``previous`` values."""
         stored = self.read_near(rows).select(*self._key, F.struct(*self.spec.values).alias("previous"))
         action = F.expr("if(previous IS NULL, 'inserted', 'updated')")
         return rows.select(*self._key).join(stored, self._key, "left").withColumn("action", action)

@@ -62,8 +62,9 @@ class PollutionAlerts(StreamJob):
         alerts.upsert(judged.join(raised_before, key, "left").where("standing OR was_standing"))
 
     def result(self) -> DataFrame:
-        people = latest_head_counts(self.warehouse.table(POPULATION).read()).withColumnRenamed("num_population", "people")
-        return self.warehouse.table(ALERTS).read().where("standing").drop("standing").join(people, "province_id", "left")
+        people = latest_head_counts(self.warehouse.table(POPULATION).read()).toDF("province_id", "people")
+        standing = self.warehouse.table(ALERTS).read().where("standing").drop("standing")
+        return standing.join(people, "province_id", "left")
 
 
 def stream_pollution_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def _readings(chance: random.Random) -> list[dict]:
             if province_id == 5 and start > "2023-06":
                 index = None
             stored_at = at("2024-03-10 02:00") + timedelta(minutes=15 * chance.randrange(12))
-            rows.append(reading(province_id, time, air_quality_index=index, created_at=stored_at, **values | shown | quirks))
+            concentrations = values | shown | quirks
+            rows.append(reading(province_id, time, air_quality_index=index, created_at=stored_at, **concentrations))
             time += timedelta(minutes=chance.choices([60, 20, 61, 120, 240, 300, 1500], [85, 6, 2, 3, 2, 1, 1])[0])
     return rows
 
@@ -99,7 +100,8 @@ def _feed(chance: random.Random) -> list[dict]:
     for record_id in range(900):
         busy = record_id % 2 == 0
         start = "2022-12-31" if busy else chance.choice([*STRETCH_STARTS, "2024-06-01"])
-        components = {"pm2_5": chance.choice([10.0, 25.0, 25.0, 45.0, 45.0, chance.choice(ODD_CONCENTRATIONS)]), "co": 1.5}
+        pm2_5 = chance.choice([10.0, 25.0, 25.0, 45.0, 45.0, chance.choice(ODD_CONCENTRATIONS)])
+        components = {"pm2_5": pm2_5, "co": 1.5}
         rows.append(
             {
                 "record_id": record_id,
@@ -138,8 +140,10 @@ def _responses(chance: random.Random) -> list[dict]:
 
 
 def _run_log(chance: random.Random) -> list[tuple]:
-    configs = [None, "null", "{}", '{"province_ids": [1, 2', *(json.dumps({"province_ids": REPORTING_IDS[n:]}) for n in (0, 3))]
-    logs = [None, "", "t - j - INFO - fine\n", "t - j - ERROR - \n", "t - j - ERROR - Gave 503 - try 12\nt - j - ERROR - Later\n"]
+    configs = [None, "null", "{}", '{"province_ids": [1, 2']
+    configs += [json.dumps({"province_ids": ids}) for ids in (REPORTING_IDS, REPORTING_IDS[3:])]
+    logs = [None, "", "t - j - INFO - fine\n", "t - j - ERROR - \n"]
+    logs += ["t - j - ERROR - Gave 503 - try 12\nt - j - ERROR - Later\n"]
     rows = {}
     for _ in range(260):
         time = datetime.fromtimestamp(epoch("2024-03-10 01:30") + 900 * chance.randrange(10), UTC)
@@ -153,11 +157,12 @@ def _run_log(chance: random.Random) -> list[tuple]:
 
 
 def _gazetteer(chance: random.Random) -> list[tuple]:
-    names = ["Alpha", "Alpha ", "　Béta ", "\tALPHA", 'Comma, "quoted"', "Two\nlines", "a\r\nb", "back\\", " ", "NA", None]
+    names = ["Alpha", "Alpha ", "\N{IDEOGRAPHIC SPACE}Béta\N{NO-BREAK SPACE}", "\tALPHA"]
+    names += ['Comma, "quoted"', "Two\nlines", "a\r\nb", "back\\", " ", "NA", None]
     lats = ["10.0", "10.25", " 10.5 ", "+1e1", "-20.1", "89.95", "91", "10,5", "inf", "1d", "N/A", "", None]
     longs = ["100.0", "100.05", "100.", "179.95", "-180", "181", "null", None]
     rows = [(0, None, "only a local name", None, "", "NaN", "NULL", "a remark")]
-    rows += [(place, "First", None, "District", name, "10.0", "100.0", None) for place, name in ((1, "Twin"), (2, "Other twin"))]
+    rows += [(place, "First", None, "District", f"Twin {place}", "10.0", "100.0", None) for place in (1, 2)]
     for place in range(1, 160):
         texts = [chance.choice(names) for _ in range(4)]
         rows.append((place * 10**10, *texts, chance.choice(lats), chance.choice(longs), chance.choice(names)))
@@ -166,11 +171,13 @@ def _gazetteer(chance: random.Random) -> list[tuple]:
 
 
 def _sheet(chance: random.Random) -> list[tuple]:
-    labels = ["Alpha Province", " Alpha Province Province\t", "Béta Province", "Béta Province", "POLAR", "Plr Province"]
+    labels = ["Alpha Province", " Alpha Province Province\t", "POLAR", "Plr Province"]
+    labels += ["Béta Province", "Be\N{COMBINING ACUTE ACCENT}ta Province"]
     labels += ["North", "North Province", "South", "Unheard of Province", " Province", None]
     rows = []
     for row_order in range(220):
-        region, age_group = chance.choice(["North", "South", None]), chance.choice(["Total"] * 3 + ["total", "Total ", "0-4", None])
+        region = chance.choice(["North", "South", None])
+        age_group = chance.choice(["Total"] * 3 + ["total", "Total ", "0-4", None])
         counts = [chance.choice([None, -1.0, 0.0, 100.0, 100.5, 200.0]) for _ in range(3)]
         rows.append((row_order * 3, region, chance.choice(labels), age_group, *counts, None))
     return rows

@@ -42,7 +42,8 @@ def test_distinct_readings_are_estimated_closely(spark, data):
     result = approx_feed_redundancy(spark, data).collect()
     assert sorted(row.fetch_day for row in result) == sorted(set(days))
     for row in result:
-        that_day, to_date = (feed[chosen][["province_id", "dt"]] for chosen in (days == row.fetch_day, days <= row.fetch_day))
+        that_day = feed.loc[days == row.fetch_day, ["province_id", "dt"]]
+        to_date = feed.loc[days <= row.fetch_day, ["province_id", "dt"]]
         assert (row.deliveries, row.deliveries_to_date) == (len(that_day), len(to_date))
         assert row.distinct_readings == pytest.approx(len(that_day.drop_duplicates()), rel=0.03, abs=2)
         assert row.distinct_to_date == pytest.approx(len(to_date.drop_duplicates()), rel=0.03, abs=2)
@@ -59,7 +60,8 @@ def test_sample_covers_and_stands_for_every_month(spark, data):
     assert np.allclose(strata.weight.sum(), sizes)
     assert len(sample.merge(readings, on=["province_id", "date_time", INDEX])) == len(sample)
     rated = sample.dropna(subset=[INDEX])
-    assert np.average(rated[INDEX], weights=rated.weight) == pytest.approx(readings[INDEX].mean(), abs=5 / len(rated) ** 0.5)
+    estimate = np.average(rated[INDEX], weights=rated.weight)
+    assert estimate == pytest.approx(readings[INDEX].mean(), abs=5 / len(rated) ** 0.5)
 
 
 def test_sample_depends_on_the_seed_alone(spark, small_data, set_option):
@@ -80,7 +82,8 @@ def test_unmonitored_provinces_equal_the_mean_of_their_neighbours(spark, data):
     result = {(row.province_id, row.year): row for row in estimate_unmonitored_provinces(spark, data).collect()}
     assert set(result) == {(province_id, year) for province_id in places for year in set(readings.year)}
     for (province_id, year), row in result.items():
-        near = [other for other in places if other != province_id and great_circle_km(places[other], places[province_id]) <= 50]
+        others = places.keys() - {province_id}
+        near = [other for other in others if great_circle_km(places[other], places[province_id]) <= 50]
         around = [result[other, year].pm2_5 for other in near]
         if (province_id, year) in measured:
             assert (row.basis, row.pm2_5) == ("measured", pytest.approx(measured[province_id, year]))

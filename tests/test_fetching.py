@@ -1,6 +1,7 @@
 """Planning requests and sending them. No test opens a connection."""
 
 import time
+from dataclasses import replace
 from datetime import UTC, datetime
 
 import pytest
@@ -63,7 +64,7 @@ def test_retries_wait_longer_each_time_and_never_show_the_key(pauses, statuses,
 
 
 def test_rate_limit_is_shared_between_tasks(spark, pauses):
-    transport = HttpTransport(SERVICE_URL, max_concurrent_requests=3, max_requests_per_second=0.1, open_url=daily_service)
+    transport = replace(TRANSPORT, max_concurrent_requests=3, max_requests_per_second=0.1)
     shares, channel = transport.dispatch(spark.range(100).toDF("request_id"))
     for _ in range(2):
         channel.send(REQUEST, 1, ACCESS_KEY)

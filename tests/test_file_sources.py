@@ -64,7 +64,12 @@ def test_scan_keeps_places_and_attaches_headers(spark, data_folder):
     files = [(1, content), (2**40, content), (3, content[:100]), (4, population_workbook(["Province"]))]
     folder = data_folder(workbooks=[(number, "same name.xlsx", at("2023-01-01"), data) for number, data in files])
 
-    cells = [(5, 1, "Province", "A", None), (5, 2, "2012", None, 5.0), (5, 3, None, "stray", None), (7, 4, "2013", "-", None)]
+    cells = [
+        (5, 1, "Province", "A", None),
+        (5, 2, "2012", None, 5.0),
+        (5, 3, None, "stray", None),
+        (7, 4, "2013", "-", None),
+    ]
     assert tuples(scan_workbooks(spark, folder)) == [(number, *cell) for number in (1, 2**40) for cell in cells]
 
 
@@ -73,7 +78,7 @@ def test_latest_workbook_wins_year_by_year(spark, data_folder):
         [*LABELS, 2021, "2022", "Note"],
         ["North", "North", "Total", 305, 116],
         ["North", "Alpha Province", "Total", 90, 90],
-        ["North", " Alpha Province Province", "Total", 100, 110, "restated"],
+        ["North", "\N{NO-BREAK SPACE}Alpha Province Province", "Total", 100, 110, "restated"],
         ["North", "Alpha Province", "0-4", 10, 11],
         ["North", "Alpha Province", "total", 1, 1],
         [None, "North Province", "Total", 200, None],

@@ -43,6 +43,7 @@ def settings(warehouse, tmp_path):
 
 def test_first_load_matches_responses_by_position(spark, data_folder):
     counts = population_workbook(HEADER, ["R", "Alpha Province", "Total", 10, 20], ["R", "Hidden", "Total", 1, 1])
+    january = [element("2019-01-01", 4, pm2_5=-2), element("2019-01-02", 2)]
     folder = data_folder(
         gazetteer=[
             {"row_order": 5, "changwat_e": "Hidden", "lat": "10", "long": "100"},
@@ -51,7 +52,7 @@ def test_first_load_matches_responses_by_position(spark, data_folder):
         ],
         workbooks=[(1, "counts.xlsx", at("2023-01-01"), counts)],
         api_responses=[
-            response(1, body(element("2019-01-01", 4, pm2_5=-2), element("2019-01-02", 2)), "2024-06-02", province_id=None),
+            response(1, body(*january), "2024-06-02", province_id=None),
             response(2, body(element("2019-01-01", 5, pm2_5=99)), "2024-06-01"),
             response(3, body(element("2024-02-01", 1), element("2024-02-01", 3, pm2_5=7)), lat=11.0),
             response(4, body(element("2024-02-01")), lat=12.0),

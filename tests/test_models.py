@@ -144,7 +144,8 @@ def test_principal_components_equal_a_singular_value_decomposition(spark, reques
     assert len({(row.component, row.pollutant) for row in result}) == 24
     for row in result:
         axis = axes[row.component - 1]
-        assert row.loading == pytest.approx(axis[POLLUTANTS.index(row.pollutant)] * np.sign(max(axis, key=abs)), abs=1e-8)
+        sign = np.sign(max(axis, key=abs))
+        assert row.loading == pytest.approx(sign * axis[POLLUTANTS.index(row.pollutant)], abs=1e-8)
         assert row.explained_share == pytest.approx(sizes[row.component - 1] ** 2 / logs.size)
         assert row.readings == len(logs)
 
@@ -155,7 +156,7 @@ def test_constant_pollutant_gives_no_components(spark, data_folder):
 
 
 def test_levels_solve_the_full_least_squares_problem(spark, awkward_data):
-    means = usable_readings(awkward_data).groupby(["province_id", "year", "month"], as_index=False)[INDEX].mean().dropna()
+    means = usable_readings(awkward_data).groupby(["province_id", "year", "month"])[INDEX].mean().dropna().reset_index()
     provinces, months = pd.get_dummies(means.province_id), pd.get_dummies(means.year * 12 + means.month)
     effects_average_zero = [0] * provinces.shape[1] + [1] * months.shape[1]
     design = np.vstack([np.hstack([provinces, months]), effects_average_zero])

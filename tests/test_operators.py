@@ -111,7 +111,8 @@ def test_nearest_event(spark, forward):
     )
 
     def nearest(key, time):
-        waits = [(moment - time if forward else time - moment, -event) for owner, moment, event in events if owner == key]
+        direction = 1 if forward else -1
+        waits = [(direction * (moment - time), -event) for owner, moment, event in events if owner == key]
         in_reach = [candidate for candidate in waits if 0 <= candidate[0] <= 4]
         return -min(in_reach)[1] if in_reach else None
 
@@ -160,7 +161,7 @@ def test_unknown_values_settle_between_known_ones(spark, limit):
         for node, neighbour in (pair, pair[::-1])
         if node not in known
     ]
-    rows = spark.createDataFrame(links, "layer int, node bigint, neighbour bigint, lat double, long double, known double")
+    rows = spark.createDataFrame(links, "layer int, node long, neighbour long, lat double, long double, known double")
 
     estimates = dict(tuples(fill_from_neighbours(rows, limit), "node", "estimate"))
     assert estimates == pytest.approx({1: 20, 2: 30, 3: 40, 4: 50, 6: 30}, rel=1e-9)
@@ -179,7 +180,8 @@ def test_geometric_medians_reach_the_minimum(spark, limit):
         "two camps": np.vstack([chance.normal([10, 100], 0.05, (50, 2)), chance.normal([100, 10], 0.05, (50, 2))]),
     }
     rows = [(name, *point) for name, points in groups.items() for point in points.tolist()]
-    found = geometric_medians(spark.createDataFrame(rows, "name string, lat double, long double"), "name", limit).collect()
+    places = spark.createDataFrame(rows, "name string, lat double, long double")
+    found = geometric_medians(places, "name", limit).collect()
 
     assert {row.name: row.points for row in found} == {name: len(points) for name, points in groups.items()}
     for row in found:
@@ -206,7 +208,7 @@ def test_similar_pairs_miss_nothing_at_any_length(spark):
 
 
 def test_folding_ignores_case_and_either_form_of_accents(spark):
-    names = spark.createDataFrame([("KÉNO",), ("Kéno",), (None,)], "name string")
+    names = spark.createDataFrame([("KÉNO",), ("Ke\N{COMBINING ACUTE ACCENT}no",), (None,)], "name string")
     assert tuples(names.select(folded(F.col("name")))) == [(None,), ("keno",), ("keno",)]
 
 

@@ -59,7 +59,14 @@ def test_rank_limits_apply_before_the_shuffle(plan_of, query):
 
 @pytest.mark.parametrize(
     "query",
-    [subdistrict_estimates, neighbour_lag_correlation, match_province_names, readings_by_run, run_outcomes, exceedance_days],
+    [
+        subdistrict_estimates,
+        neighbour_lag_correlation,
+        match_province_names,
+        readings_by_run,
+        run_outcomes,
+        exceedance_days,
+    ],
 )
 def test_no_step_forms_all_pairs_or_gathers_all_rows(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Broadcast", plan_of(query))

@@ -56,7 +56,8 @@ def test_correction_replaces_a_value_in_the_monthly_mean(warehouse, deliver):
 
 def test_back_fill_does_not_displace_the_current_reading(warehouse, deliver):
     job = CurrentConditions(warehouse)
-    deliver(job, delivery(1, 1, "2024-06-02", aqi=2), delivery(2, 2, "2024-06-01"), delivery(3, 3, "2024-05-31 23:59:59"))
+    a_day_older, just_over_a_day_older = delivery(2, 2, "2024-06-01"), delivery(3, 3, "2024-05-31 23:59:59")
+    deliver(job, delivery(1, 1, "2024-06-02", aqi=2), a_day_older, just_over_a_day_older)
     board = deliver(job, delivery(4, 1, "2020-01-01", "2024-06-03", aqi=5), crash=True)
     assert tuples(board, "province_id", "air_quality_index", "stale") == [(1, 2, False), (2, 1, False), (3, 1, True)]
 
@@ -91,10 +92,11 @@ def test_response_repeated_in_a_later_batch_counts_once(warehouse, deliver):
 
 def test_end_finds_its_start_whichever_arrives_first(warehouse, deliver):
     job = OverdueRuns(warehouse)
-    runs = deliver(job, ("a", 1, "2020-01-01 10:00:00", "start"), ("b", 1, "2020-01-01 10:30:00", "fail"))
+    start, deadline = "2020-01-01 10:00:00", "2020-01-01 10:30:00"
+    runs = deliver(job, ("a", 1, start, "start"), ("b", 1, deadline, "fail"))
     assert tuples(runs, "job_name", "outcome") == [("a", "overdue")]
 
-    runs = deliver(job, ("a", 1, "2020-01-01 10:30:00", "success"), ("b", 1, "2020-01-01 10:00:00", "start"), crash=True)
+    runs = deliver(job, ("a", 1, deadline, "success"), ("b", 1, start, "start"), crash=True)
     assert tuples(runs, "job_name", "outcome") == [("a", "success"), ("b", "fail")]
 
 
@@ -124,5 +126,5 @@ def test_polling_a_recording_picks_up_corrections_within_the_look_back(spark, da
             response(3, body(element("2024-05-01", co=2), element("2024-05-07", co=2)), "2024-05-10 06:00"),
         ],
     )
-    readings = poll_live_service(spark, folder)
-    assert tuples(readings, "province_id", "date_time", "co") == [(7, at("2024-05-01"), 1.0), (7, at("2024-05-07"), 2.0)]
+    readings = tuples(poll_live_service(spark, folder), "province_id", "date_time", "co")
+    assert readings == [(7, at("2024-05-01"), 1.0), (7, at("2024-05-07"), 2.0)]

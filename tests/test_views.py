@@ -32,7 +32,8 @@ def in_order(rows, *columns):
 
 
 def test_means_are_listed_by_month_and_keep_unknown_provinces(spark, worked_case):
-    assert in_order(monthly.monthly_avg_pollutants_by_province(spark, worked_case), "province_name", "month", "avg_co") == [
+    means = monthly.monthly_avg_pollutants_by_province(spark, worked_case)
+    assert in_order(means, "province_name", "month", "avg_co") == [
         ("Alpha", 12, 20.0),
         ("Beta", 12, 40.0),
         ("Gamma", 12, None),
@@ -56,12 +57,13 @@ def test_extremes_are_listed_by_province(spark, worked_case):
 
 def test_null_totals_rank_first_and_ties_share_a_rank(spark, worked_case):
     december = monthly.monthly_rank_pollutants_by_provinces(spark, worked_case).where("month = 12")
-    assert tuples(december, "province_id", "total_co", "rank_co") == [(1, 40.0, 2), (2, 40.0, 2), (3, None, 1), (9, 8.0, 3)]
+    ranks = tuples(december, "province_id", "total_co", "rank_co")
+    assert ranks == [(1, 40.0, 2), (2, 40.0, 2), (3, None, 1), (9, 8.0, 3)]
 
 
 def test_totals_tie_as_decimals_do(spark, data_folder):
     values = {1: [0.1, 0.2], 2: [0.3], 3: [1e6, 0.3, -1e6], 4: [0.300000001], 5: [0.0], 6: [1.5, -1.5], 7: [-0.01]}
-    rows = [reading(key, f"2023-01-0{day + 1}", co=co) for key, series in values.items() for day, co in enumerate(series)]
+    rows = [reading(key, f"2023-01-0{day}", co=co) for key in values for day, co in enumerate(values[key], start=1)]
     ranks = monthly.monthly_rank_pollutants_by_provinces(spark, data_folder(air_pollution=rows))
     assert [row.rank_co for row in ranks.collect()] == [2, 2, 2, 1, 3, 3, 4]
 
@@ -73,7 +75,8 @@ def test_previous_month_reaches_over_a_gap(spark, worked_case):
 
 def test_exposure_needs_a_count_in_the_latest_year(spark, worked_case):
     exposure = monthly.exposure_pollutants_by_population(spark, worked_case)
-    assert in_order(exposure, "province_id", "total_population", "avg_co") == [(1, 100.0, 0.2), (3, 400.0, None), (1, 100.0, 0.5)]
+    per_head = in_order(exposure, "province_id", "total_population", "avg_co")
+    assert per_head == [(1, 100.0, 0.2), (3, 400.0, None), (1, 100.0, 0.5)]
 
 
 def test_checks_fail_on_a_missing_table_or_other_columns(spark, tmp_path):

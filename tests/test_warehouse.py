@@ -85,7 +85,8 @@ def test_another_application_finds_the_stored_rows(spark, warehouse, pairs):
 
 def test_correction_rewrites_one_bucket_however_the_warehouse_is_reopened(spark):
     created = Warehouse.scratch(spark, buckets=4)
-    created.table(READINGS).insert(frame(spark, READINGS, [reading(number, "2023-01-01", co=1.0) for number in range(40)]))
+    january = [reading(number, "2023-01-01", co=1.0) for number in range(40)]
+    created.table(READINGS).insert(frame(spark, READINGS, january))
     readings = Warehouse(spark, created.location, f"{created.database}_again", buckets=7).table(READINGS)
     files_before = set(readings.read().inputFiles())
 
@@ -151,6 +152,7 @@ def test_view_is_replaced_only_when_asked(warehouse, tmp_path):
 
 def test_storing_the_views_again_doubles_nothing(spark, warehouse):
     readings = frame(spark, READINGS, [reading(1, "2023-01-05", co=1.0)])
+    provinces, population = frame(spark, PROVINCES, []), frame(spark, POPULATION, [(1, 2022, 5.0)])
     for _ in range(2):
-        tables = store_views(warehouse, readings, frame(spark, PROVINCES, []), frame(spark, POPULATION, [(1, 2022, 5.0)]))
+        tables = store_views(warehouse, readings, provinces, population)
     assert [table.count() for table in tables.values()] == [1] * 5
