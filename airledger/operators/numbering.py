@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airledger.workspace import materialize
 
 
-def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str) -> DataFrame:
-    """Add the sum of ``weight`` over each group's rows up to and including this one.
+def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    """Add ``so_far``, the sum of ``weight`` over the group's rows up to this one, and the group's ``total``.
 
     Rows are cut into sorted ranges of similar size, however large a group is. Each range is summed
     by itself, and only one subtotal per group and range passes through a group-wide window.
@@ -17,18 +17,16 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Sequence[str], we
     """
     weighted = rows.withColumn("_weight", weight)
     ranges = materialize(weighted.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    earlier_ranges = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranges.groupBy(*keys, "_range")
-        .agg(F.sum("_weight").alias("_subtotal"))
-        .select(*keys, "_range", F.coalesce(F.sum("_subtotal").over(earlier_ranges), F.lit(0)).alias("_offset"))
-    )
-    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.join(offsets, [*keys, "_range"]).select(
-        *rows.columns, (F.col("_offset") + F.sum("_weight").over(so_far)).alias(name)
+    group, subtotal = Window.partitionBy(*keys), F.sum("_weight")
+    offsets = ranges.groupBy(*keys, "_range").agg(
+        (F.sum(subtotal).over(group.orderBy("_range")) - subtotal).alias("_offset"),
+        F.sum(subtotal).over(group).alias("total"),
     )
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.col("_offset") + subtotal.over(in_range)
+    return ranges.join(offsets, [*keys, "_range"]).select(*rows.columns, so_far.alias("so_far"), "total")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group, or of the whole frame, 1..N without gaps."""
-    return running_total(rows, keys, order, F.lit(1), name)
+    return running_total(rows, keys, order, F.lit(1)).withColumnRenamed("so_far", name).drop("total")

@@ -109,7 +109,6 @@ def _value_counts(rows: DataFrame, keys: Sequence[str], measures: Sequence[str])
 
 
 def _pick_from_counts(counts: DataFrame, group: list[str], positions: Mapping[str, str]) -> DataFrame:
-    sizes = counts.groupBy(*group).agg(F.sum("count").alias("n"))
-    picks = [F.expr(f"min(if(reached >= {position}, value, NULL))").alias(name) for name, position in positions.items()]
-    reached = running_total(counts, group, ["value"], F.col("count"), "reached")
-    return reached.join(sizes, group).groupBy(*group, "n").agg(*picks)
+    picks = [F.expr(f"min(if(so_far >= {position}, value, NULL))").alias(name) for name, position in positions.items()]
+    reached = running_total(counts, group, ["value"], F.col("count")).withColumnRenamed("total", "n")
+    return reached.groupBy(*group, "n").agg(*picks)

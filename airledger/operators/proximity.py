@@ -1,45 +1,85 @@
 """Joining places that lie near each other, through a grid instead of by comparing all pairs."""
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector
 from airledger.functions.measures import finite
+from airledger.workspace import materialize
 
 _AXES = ("_x", "_y", "_z")
+_CUBE = [f"_cube{axis}" for axis in _AXES]
 _ROUNDING_MARGIN = 1e-9
+# A search for nearest sites starts on a grid whose fullest cube holds about this many of them.
+_SITES_PER_CUBE = 128
 
 
-def join_within(places: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """Pair each place with every site at most ``radius_km`` away, adding ``distance_km``.
+def join_within(places: DataFrame, sites: DataFrame, radius_km: float, on: Sequence[str] = ()) -> DataFrame:
+    """Pair each place with every site at most ``radius_km`` away and equal in ``on``, adding ``distance_km``.
 
     Both sides have ``lat`` and ``long``, which are dropped; their other columns must differ in name.
     The grid is made of cubes in space, so the poles and the date line need no special care. A place
     lies in one cube and a site is copied to the eight it can reach, so let ``sites`` be the smaller side.
     """
-    chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + _ROUNDING_MARGIN
-    side = 2 * chord
-    cube = [f"_cube{axis}" for axis in _AXES]
-
-    gridded = _in_space(places).withColumns({f"_cube{axis}": F.floor(F.col(axis) / side) for axis in _AXES})
+    chord = _chord(radius_km)
     reaching = _in_space(sites)
-    for axis in _AXES:
-        touched = F.sequence(F.floor((F.col(axis) - chord) / side), F.floor((F.col(axis) + chord) / side))
-        reaching = reaching.withColumn(f"_cube{axis}", F.explode(touched))
+    for axis, cube in zip(_AXES, _CUBE, strict=True):
+        first, last = (F.floor((F.col(axis) + reach) / (2 * chord)) for reach in (-chord, chord))
+        reaching = reaching.withColumn(cube, F.explode(F.sequence(first, last)))
     reaching = reaching.withColumnsRenamed({name: f"site_{name}" for name in ("lat", "long", *_AXES)})
 
     squared_chord = F.expr(" + ".join(f"({axis} - site_{axis}) * ({axis} - site_{axis})" for axis in _AXES))
-    kept = [name for name in (*places.columns, *sites.columns) if name not in ("lat", "long")]
+    kept = [name for name in dict.fromkeys(places.columns + sites.columns) if name not in ("lat", "long")]
     return (
-        gridded.join(reaching, cube)
+        _in_cubes(places, radius_km)
+        .join(reaching, [*_CUBE, *on])
         .where(squared_chord <= chord**2)
         .select(*kept, distance_km("lat", "long", "site_lat", "site_long").alias("distance_km"))
         .where(F.col("distance_km") <= radius_km)
     )
 
 
+def nearest_sites(
+    places: DataFrame, sites: DataFrame, count: int, radius_km: float, on: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`join_within`, but only each place's ``count`` nearest sites, with their ``nearness`` from 1.
+
+    The columns ``place`` and ``site`` identify the rows, and the lower ``site`` wins a tie. Where sites
+    are dense, the full radius would pair a place with very many. The search therefore starts small and
+    doubles its radius, each time for only those places that have not found enough yet.
+    """
+    sites = materialize(sites)
+    fullest = _in_cubes(sites, radius_km).groupBy(*_CUBE, *on).count().agg(F.max("count")).first()[0] or 1
+    halvings = math.ceil(math.log(fullest / _SITES_PER_CUBE, 4))
+    key = ["place", *on]
+    nearness = F.row_number().over(Window.partitionBy(*key).orderBy("distance_km", "site"))
+
+    def nearest_within(searching: DataFrame, km: float) -> DataFrame:
+        return join_within(searching, sites, km, on).withColumn("nearness", nearness).where(F.col("nearness") <= count)
+
+    settled = []
+    for halving in range(halvings, 0, -1):
+        found = materialize(nearest_within(places, radius_km / 2**halving))
+        served = found.where(F.col("nearness") == count).select(*key)
+        settled.append(found.join(served, key, "left_semi"))
+        places = materialize(places.join(served, key, "left_anti"))
+    return reduce(DataFrame.unionByName, settled, nearest_within(places, radius_km))
+
+
+def _chord(radius_km: float) -> float:
+    """The straight-line length on the unit sphere of a great-circle distance."""
+    return 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2) + _ROUNDING_MARGIN
+
+
 def _in_space(places: DataFrame) -> DataFrame:
     located = places.where(finite("lat").isNotNull() & finite("long").isNotNull())
     return located.withColumns(dict(zip(_AXES, unit_vector(), strict=True)))
+
+
+def _in_cubes(places: DataFrame, radius_km: float) -> DataFrame:
+    cubes = [F.floor(F.col(axis) / (2 * _chord(radius_km))) for axis in _AXES]
+    return _in_space(places).withColumns(dict(zip(_CUBE, cubes, strict=True)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import floor_div
 
-_BLOCK_LENGTH = 65_536
+_BLOCK_LENGTH = 4_096
 
 
 def run_label(keys: Sequence[str], period: str) -> Column:

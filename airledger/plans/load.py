@@ -80,7 +80,7 @@ def run_load(
         mirror = Database(spark, settings.mirror_url, secrets.mirror_login) if settings.mirror_url else None
         provinces = warehouse.table(PROVINCES)
         if _should_fill(provinces, settings.gazetteer, run):
-            load_provinces(warehouse, read_gazetteer(spark, settings.gazetteer))
+            load_provinces(warehouse, read_gazetteer(spark, settings.gazetteer), settings.provinces_at_centroid)
 
         def seed_population() -> None:
             if _should_fill(warehouse.table(POPULATION), settings.workbooks, run):

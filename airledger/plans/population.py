@@ -9,7 +9,7 @@ from airledger.sinks.warehouse import Warehouse
 from airledger.sources.cross_tab import ALL_AGES, province_rows, unpivot_years, year_in
 from airledger.sources.tables import read_table, read_undeclared_table
 from airledger.sources.workbooks import accept_workbooks
-from airledger.workspace import materialize
+from airledger.workspace import checkpoint
 
 # The workbooks' headers over the three label columns.
 LABEL_HEADERS = {"region": "Region", "province": "Province", "age_group": "Age group"}
@@ -50,7 +50,7 @@ def final_sheet_counts(sheet: DataFrame) -> DataFrame:
 def load_population(warehouse: Warehouse, workbooks: DataFrame, provinces: DataFrame) -> DataFrame:
     """Upsert the workbooks' head counts, setting aside those of unknown provinces; returns all of them."""
     counts = workbook_counts(accept_workbooks(workbooks, warehouse.rejects))
-    matched = materialize(with_province_ids(counts, provinces))
+    matched = checkpoint(with_province_ids(counts, provinces))
     warehouse.table(POPULATION).upsert(_set_aside_unmatched(warehouse, matched))
     return matched.select("province_name", "year", "province_id", "num_population")
 

@@ -10,22 +10,24 @@ from airledger.schemas import GAZETTEER, PROVINCES
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.gazetteer import land_gazetteer, read_gazetteer, typed_places
 from airledger.sources.tables import read_table
-from airledger.workspace import materialize
+from airledger.workspace import checkpoint
 
 _LOCATED = "lat IS NOT NULL AND long IS NOT NULL"
 
 
-def first_places(gazetteer: DataFrame) -> DataFrame:
-    """The first sub-district of each province name. Names are compared as written, before any trimming."""
-    return keep_first(typed_places(gazetteer), ["changwat_e"], ["row_order"])
+def numbered_provinces(gazetteer: DataFrame, at_centroid: bool = False) -> DataFrame:
+    """One province per name, numbered 1..N in order of appearance. Names are compared before they are trimmed.
 
-
-def numbered_provinces(gazetteer: DataFrame) -> DataFrame:
-    """One province per name, at its first sub-district's position, numbered 1..N in order of appearance."""
-    provinces = first_places(gazetteer).select(
-        "row_order", strip_white_space(F.col("changwat_e")).alias("province_name"), "lat", "long"
-    )
-    return number_rows(provinces, ["row_order"], "province_id").select(*PROVINCES.columns)
+    A province lies at its first sub-district, or with ``at_centroid`` at the mean of all its located ones.
+    """
+    places = typed_places(gazetteer)
+    if at_centroid:
+        means = [F.expr(f"avg({axis}) FILTER (WHERE {_LOCATED})").alias(axis) for axis in ("lat", "long")]
+        provinces = places.groupBy("changwat_e").agg(F.min("row_order").alias("row_order"), *means)
+    else:
+        provinces = keep_first(places, ["changwat_e"], ["row_order"])
+    named = provinces.select("row_order", strip_white_space(F.col("changwat_e")).alias("province_name"), "lat", "long")
+    return number_rows(named, ["row_order"], "province_id").select(*PROVINCES.columns)
 
 
 def storable_provinces(provinces: DataFrame) -> DataFrame:
@@ -33,9 +35,9 @@ def storable_provinces(provinces: DataFrame) -> DataFrame:
     return keep_last(provinces.where(_LOCATED), PROVINCES.key, ["province_id"])
 
 
-def load_provinces(warehouse: Warehouse, gazetteer: DataFrame) -> DataFrame:
+def load_provinces(warehouse: Warehouse, gazetteer: DataFrame, at_centroid: bool = False) -> DataFrame:
     """Upsert a gazetteer's provinces, setting aside those without a position; returns all of them."""
-    provinces = materialize(numbered_provinces(gazetteer))
+    provinces = checkpoint(numbered_provinces(gazetteer, at_centroid))
     warehouse.table(PROVINCES).upsert(storable_provinces(provinces))
     warehouse.rejects.add("provinces", provinces.where(f"NOT ({_LOCATED})").withColumn("reason", F.lit("no position")))
     return provinces

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from airledger.functions.measures import nan_as_null
 from airledger.operators.groups import GROUP_ROW_LIMIT, by_group_size
 from airledger.operators.latest import newest_readings
-from airledger.operators.numbering import number_rows
+from airledger.operators.numbering import number_rows, running_total
 from airledger.schemas import FEED, INDEX, MEASURES, POLLUTANTS, READINGS, TableSpec
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.feed import feed_readings
 from airledger.sources.tables import read_table
+from airledger.workspace import materialize
 
 DAILY_FETCHES = TableSpec(
     name="daily_fetches",
@@ -77,6 +78,7 @@ def approx_feed_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries against estimated distinct readings, per fetch day and to date, from stored daily summaries."""
     summaries = Warehouse.scratch(spark).table(DAILY_FETCHES)
     summaries.upsert(daily_fetch_summaries(read_table(spark, data_dir, FEED)))
+    # The window is not partitioned, because there is only one row per calendar day.
     to_date = Window.orderBy("fetch_day")
     return summaries.read().select(
         "fetch_day",
@@ -119,7 +121,8 @@ def _versions_by_window(deliveries: DataFrame) -> DataFrame:
 
 def _versions_by_numbering(deliveries: DataFrame) -> DataFrame:
     """The same for a reading delivered very often: rows are numbered in parallel and meet their neighbours by joins."""
-    placed = number_rows(deliveries.dropDuplicates(["record_id"]), _DELIVERY_ORDER, "place", _KEY)
+    counted = running_total(deliveries.dropDuplicates(["record_id"]), _KEY, _DELIVERY_ORDER, F.lit(1))
+    placed = materialize(counted.withColumnsRenamed({"so_far": "place", "total": "count"}))
     previous = placed.selectExpr(*_KEY, "place + 1 AS place", "content AS previous")
     changes = placed.join(previous, [*_KEY, "place"], "left").where(_changes(F.col("previous"))).drop("previous")
     versions = number_rows(changes, ["place"], "version_no", _KEY)
@@ -128,7 +131,6 @@ def _versions_by_numbering(deliveries: DataFrame) -> DataFrame:
     )
     return (
         versions.join(successors, [*_KEY, "version_no"], "left")
-        .join(placed.groupBy(*_KEY).count(), _KEY)
         .withColumn("deliveries", F.expr("coalesce(next_place, count + 1) - place"))
         .select(*_VERSION_COLUMNS)
     )

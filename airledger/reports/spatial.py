@@ -1,6 +1,6 @@
 """Where the provinces are, and what neighbouring provinces say about each other's air."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import correlation, weighted_mean
@@ -8,7 +8,7 @@ from airledger.functions.times import HOURS_PER_DAY
 from airledger.operators.components import connected_components
 from airledger.operators.geometric_median import geometric_medians
 from airledger.operators.harmonic import fill_from_neighbours
-from airledger.operators.proximity import join_within
+from airledger.operators.proximity import join_within, nearest_sites
 from airledger.operators.series import monthly_index, pm2_5_by_hour_of_day, yearly_pm2_5
 from airledger.schemas import GAZETTEER, INDEX, PROVINCES, READINGS
 from airledger.sources.gazetteer import located_places, typed_places
@@ -52,27 +52,25 @@ def province_median_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subdistrict_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly pm2_5 of every sub-district, from the nearest provinces with readings by inverse squared distance."""
-    places = typed_places(spread(read_table(spark, data_dir, GAZETTEER), "row_order")).where("coordinate_status = 'ok'")
-    sources = (
-        yearly_pm2_5(read_table(spark, data_dir, READINGS))
-        .where("pm2_5 IS NOT NULL")
-        .groupBy("province_id")
-        .agg(F.collect_list(F.struct("year", "pm2_5")).alias("years"))
-        .join(read_table(spark, data_dir, PROVINCES).drop("province_name"), "province_id")
+    means = materialize(yearly_pm2_5(read_table(spark, data_dir, READINGS)).where("pm2_5 IS NOT NULL"))
+    sources = means.join(read_table(spark, data_dir, PROVINCES), "province_id").selectExpr(
+        "province_id AS site", "year", "pm2_5", "lat", "long"
+    )
+    places = (
+        typed_places(spread(read_table(spark, data_dir, GAZETTEER), "row_order"))
+        .where("coordinate_status = 'ok'")
+        .select(F.col("row_order").alias("place"), "lat", "long", _each_year(means, "year"))
     )
-    nearest_first = Window.partitionBy("row_order", "year").orderBy("distance_km", "province_id")
     return (
-        join_within(places.select("row_order", "lat", "long"), materialize(sources), SOURCE_RADIUS_KM)
-        .select("row_order", "province_id", "distance_km", F.inline("years"))
-        .withColumn("place", F.row_number().over(nearest_first))
-        .where(F.col("place") <= NEAREST_SOURCES)
+        nearest_sites(places, sources, NEAREST_SOURCES, SOURCE_RADIUS_KM, on=["year"])
         .withColumn("weight", F.pow(F.greatest("distance_km", F.lit(1.0)), -2))
-        .groupBy("row_order", "year")
+        .groupBy("place", "year")
         .agg(
             F.count("*").cast("int").alias("sources"),
-            F.min_by("province_id", "place").alias("nearest_province_id"),
+            F.min_by("site", "nearness").alias("nearest_province_id"),
             weighted_mean("pm2_5", "weight").alias("pm2_5"),
         )
+        .withColumnRenamed("place", "row_order")
     )
 
 
@@ -130,10 +128,8 @@ def estimate_unmonitored_provinces(spark: SparkSession, data_dir: str) -> DataFr
     """Yearly pm2_5 of every province: measured, else the settled mean of its neighbours, else unreachable."""
     provinces = read_table(spark, data_dir, PROVINCES)
     means = materialize(yearly_pm2_5(read_table(spark, data_dir, READINGS)).toDF("node", "layer", "pm2_5"))
-    years = F.lit(means.agg(F.collect_set("layer")).first()[0]).cast("array<int>")
-    nodes = provinces.select(F.col("province_id").alias("node"), "lat", "long", F.explode(years).alias("layer")).join(
-        means, ["layer", "node"], "left"
-    )
+    province_years = provinces.select(F.col("province_id").alias("node"), "lat", "long", _each_year(means, "layer"))
+    nodes = province_years.join(means, ["layer", "node"], "left")
     links = (
         nodes.where("pm2_5 IS NULL")
         .join(_links(provinces), "node")
@@ -148,5 +144,11 @@ def estimate_unmonitored_provinces(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def _each_year(rows: DataFrame, name: str) -> Column:
+    """A generator of the few years that occur in a column."""
+    years = rows.agg(F.collect_set(name)).first()[0]
+    return F.explode(F.lit(sorted(years)).cast("array<int>")).alias(name)
+
+
 def _links(provinces: DataFrame) -> DataFrame:
     return neighbours(provinces).toDF("node", "neighbour")

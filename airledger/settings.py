@@ -33,6 +33,7 @@ class LoadSettings:
         database: catalog database for its tables and views.
         buckets: how many ways a new warehouse splits each month of readings by province.
         gazetteer: CSV file or folder; needed while the province table is empty.
+        provinces_at_centroid: place a province at the mean of its sub-districts instead of at the first.
         workbooks: .xlsx file, folder or Parquet archive; needed while the population table is empty.
         responses: Parquet folder of landed responses. Without it the service is asked.
         match_by: how a landed response finds its province: by its ``province_id`` tag or its ``position``.
@@ -49,6 +50,7 @@ class LoadSettings:
     database: str = "air_quality"
     buckets: int = 1
     gazetteer: str | None = None
+    provinces_at_centroid: bool = False
     workbooks: str | None = None
     responses: str | None = None
     match_by: str = "province_id"

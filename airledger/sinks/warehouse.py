@@ -10,7 +10,7 @@ from airledger.schemas import TableSpec
 from airledger.sinks.keyed_table import KeyedTable
 from airledger.sinks.rejects import Rejects
 from airledger.sources.tables import read_table, table_path
-from airledger.workspace import concurrently, path_exists, shared_folder, split_count, unique_name
+from airledger.workspace import absolute_path, concurrently, path_exists, shared_folder, split_count, unique_name
 
 # With splits of 128 MB this makes a bucket 64 GB, or about 1 GB a month over five years.
 _SPLITS_PER_BUCKET = 512
@@ -28,7 +28,7 @@ class Warehouse:
         if not database.isidentifier():
             raise ValueError(f"Not a valid database name: {database!r}")
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = absolute_path(spark, location)
         self.database = database
         self.buckets = self._fix_buckets(buckets)
         self.rejects = Rejects(spark, f"{self.location}/rejects")
@@ -75,7 +75,7 @@ class Warehouse:
     def _fix_buckets(self, wanted: int) -> int:
         """Store the number of buckets, or read the stored one: under another, upserts would miss stored keys."""
         layout = f"{self.location}/layout"
-        if path_exists(self.spark, layout):
-            return self.spark.read.schema("buckets int").json(layout).first().buckets
-        self.spark.sql("SELECT ? AS buckets", [wanted]).write.json(layout)
+        if path_exists(self.spark, layout) and (stored := self.spark.read.schema("buckets int").json(layout).first()):
+            return stored.buckets
+        self.spark.sql("SELECT ? AS buckets", [wanted]).write.mode("append").json(layout)
         return wanted

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.text import province_name_of
 from airledger.sources.tables import SchemaMismatch
+from airledger.workspace import checkpoint
 
 # The age group of the rows that count all ages.
 ALL_AGES = "Total"
@@ -43,7 +44,8 @@ def province_rows(sheet: DataFrame, *scope: str) -> DataFrame:
     A subtotal repeats a region's label in the province column. Labels are compared before cleaning,
     so a province named like its region survives. ``scope`` confines the comparison, say to one file.
     """
-    regions = sheet.select(*scope, F.col("region").alias("province")).distinct()
+    # Spark splits a hot label in the join below only if no aggregation feeds that join directly.
+    regions = checkpoint(sheet.select(*scope, F.col("region").alias("province")).distinct())
     return (
         sheet.where("province IS NOT NULL")
         .join(regions, [*scope, "province"], "left_anti")

@@ -29,6 +29,9 @@ def test_provinces_are_numbered_in_file_order(spark, warehouse, tmp_path):
     assert tuples(warehouse.table(PROVINCES).read()) == located
     assert tuples(warehouse.rejects.read("provinces"), "province_id", "reason") == [(3, "no position")]
 
+    centred = numbered_provinces(read_gazetteer(spark, str(tmp_path)), at_centroid=True)
+    assert tuples(centred) == [(1, "Beta", 11.0, 101.0), (2, "Alpha", 15.0, 99.0), (3, "Beta", None, None)]
+
 
 def test_ids_do_not_depend_on_how_a_file_is_split(spark, tmp_path, set_option):
     lines = [f"t,a,P{number * 37 % 77},1,{number}\n" for number in range(500)]

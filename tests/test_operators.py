@@ -17,7 +17,7 @@ from airledger.operators.groups import map_whole_groups
 from airledger.operators.harmonic import fill_from_neighbours
 from airledger.operators.numbering import number_rows
 from airledger.operators.order_statistics import high_outliers, values_at
-from airledger.operators.proximity import join_within
+from airledger.operators.proximity import join_within, nearest_sites
 from airledger.operators.similar_names import folded, similar_pairs
 from airledger.operators.streaks import trailing_streak
 from tests.support.brute_force import edit_distance, great_circle_km, least_total_distance
@@ -135,6 +135,22 @@ def test_places_are_joined_across_poles_and_date_line(spark):
     ]
 
 
+def test_nearest_sites_are_found_in_dense_and_in_sparse_areas(spark):
+    chance = np.random.default_rng(8)
+    sites = [*chance.normal([10, 100], 0.01, (2_000, 2)).tolist(), *chance.normal([10, 100], 1, (20, 2)).tolist()]
+    places = [*chance.normal([10, 100], 0.1, (10, 2)).tolist(), *chance.normal([10, 100], 1.5, (30, 2)).tolist()]
+    frames = [
+        spark.createDataFrame([(number, *point) for number, point in enumerate(points)], [name, "lat", "long"])
+        for name, points in (("place", places), ("site", sites))
+    ]
+
+    expected = []
+    for place, point in enumerate(places):
+        nearest = sorted((great_circle_km(point, other), site) for site, other in enumerate(sites))[:3]
+        expected += [(place, nearness, site) for nearness, (km, site) in enumerate(nearest, start=1) if km <= 100]
+    assert tuples(nearest_sites(*frames, count=3, radius_km=100), "place", "nearness", "site") == expected
+
+
 def test_components_span_many_tiles(spark):
     nodes = random.Random(5).sample(range(2**53, 2**53 + 1000), 300)
     breaks = {0: [], 1: [40, 41, 200]}

@@ -1,6 +1,7 @@
 """Keyed tables, the run log and the views."""
 
 import json
+import os
 from datetime import datetime
 
 import pytest
@@ -98,6 +99,12 @@ def test_correction_rewrites_one_bucket_however_the_warehouse_is_reopened(spark)
     assert readings.read_near(correction).count() < readings.read_from(correction).count() == 40
 
 
+def test_relative_location_with_odd_characters(spark, tmp_path):
+    pairs = Warehouse(spark, os.path.relpath(tmp_path / "it's here"), "relative_location").table(PAIRS)
+    pairs.replace(frame(spark, PAIRS, [(1, "a")]))
+    assert tuples(pairs.read()) == [(1, "a")]
+
+
 def test_existing_table_with_other_columns_is_an_error(spark, warehouse, pairs):
     with pytest.raises(SchemaMismatch):
         Warehouse(spark, warehouse.location, warehouse.database).table(TableSpec("pairs", {"id": "int"}, ("id",)))
