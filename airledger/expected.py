@@ -1,6 +1,6 @@
 """Plain DuckDB SQL that states what each query must return, for tests to compare with.
 
-A query's statement is ``expected/<query name>.sql`` beside its module. The statements are written for
+A query's statement is ``expected/<query name>.sql`` in its package. The statements are written for
 clarity, not for scale. They share building blocks, which ``{{name}}`` pulls in from ``sources/expected``.
 """
 

@@ -10,14 +10,13 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import year_and_month
 from airledger.operators.matrix_sums import sum_over_batches
 from airledger.operators.series import pollutant_means
-from airledger.schemas import CONCENTRATIONS, POLLUTANTS, PROVINCE_MONTH, READINGS, as_ddl
-from airledger.sources.tables import read_table
+from airledger.schemas import CONCENTRATIONS, POLLUTANTS, PROVINCE_MONTH, as_ddl
 from airledger.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -57,13 +56,13 @@ def learn_source_profiles(levels: DataFrame) -> np.ndarray:
     return profiles
 
 
-def apportion_pollution_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def apportion_pollution_sources(readings: DataFrame) -> DataFrame:
     """Per province, month and source: its ``share`` of the pollution and the concentrations it accounts for.
 
     Shares sum to 1 in a province's month. Each pollutant counts relative to its overall mean, so that
     carbon monoxide does not outweigh the rest by its unit alone.
     """
-    monthly = pollutant_means(read_table(spark, data_dir, READINGS), *year_and_month())
+    monthly = pollutant_means(readings, *year_and_month())
     means = materialize(monthly.na.drop("all", subset=list(POLLUTANTS)))
     scales = [mean or 1.0 for mean in means.agg(*map(F.avg, POLLUTANTS)).first()]
     levels = means.withColumns({name: F.col(name) / scale for name, scale in zip(POLLUTANTS, scales, strict=True)})

@@ -3,14 +3,13 @@
 Both models learn the change from the latest known value, so with nothing to learn from they predict none.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOURS_PER_DAY, MONTHS_PER_YEAR, month_start
 from airledger.models.training import TEST_PERIOD_START, clipped, concentration_from_log, fit_linear, waves
 from airledger.operators.series import array_mean, monthly_index, valid_pm2_5_days
-from airledger.schemas import BEST_INDEX, READINGS, WORST_INDEX
-from airledger.sources.tables import read_table
+from airledger.schemas import BEST_INDEX, WORST_INDEX
 from airledger.workspace import materialize
 
 TESTED_MONTHS = 12
@@ -19,7 +18,7 @@ _DAYS_PER_YEAR = 365.25
 _SATURDAY = 5
 
 
-def forecast_next_month_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_month_index(readings: DataFrame) -> DataFrame:
     """Each province's mean index for the month after the latest, and for the last twelve months as a test.
 
     The model is trained on the months before the tested ones. Its inputs are what was known before the
@@ -28,7 +27,7 @@ def forecast_next_month_index(spark: SparkSession, data_dir: str) -> DataFrame:
     calendar = Window.partitionBy("province_id").orderBy("month_no")
     known_season = waves(F.col("month_no"), MONTHS_PER_YEAR)
     history = materialize(
-        monthly_index(read_table(spark, data_dir, READINGS)).select(
+        monthly_index(readings).select(
             "province_id",
             "month_no",
             F.col("mean_index").alias("baseline"),
@@ -62,7 +61,7 @@ def forecast_next_month_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_next_day_pm2_5(spark: SparkSession, data_dir: str, test_from: str = TEST_PERIOD_START) -> DataFrame:
+def forecast_next_day_pm2_5(readings: DataFrame, test_from: str = TEST_PERIOD_START) -> DataFrame:
     """Mean pm2_5 of every valid day from ``test_from`` on that follows a valid day, as forecast the evening before.
 
     The model works on logarithms. It sees how the previous day ended, how that day compares with the
@@ -86,7 +85,7 @@ def forecast_next_day_pm2_5(spark: SparkSession, data_dir: str, test_from: str =
         tomorrow_off - today_off,
     ]
     evenings = materialize(
-        valid_pm2_5_days(read_table(spark, data_dir, READINGS))
+        valid_pm2_5_days(readings)
         .select(
             "province_id",
             "day",

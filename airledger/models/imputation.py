@@ -6,7 +6,7 @@ period, which the model has not seen, so that its accuracy can be read off the r
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import valid_index
@@ -21,17 +21,16 @@ from airledger.models.training import (
 )
 from airledger.operators.series import usable_values
 from airledger.schemas import BEST_INDEX, POLLUTANTS, READINGS, WORST_INDEX
-from airledger.sources.tables import read_table
 
 # No concentration is negative, so a tree can tell this stand-in from every real value.
 _MISSING_INPUT = -1.0
 
 
-def predict_missing_index(spark: SparkSession, data_dir: str, test_from: str = TEST_PERIOD_START) -> DataFrame:
+def predict_missing_index(readings: DataFrame, test_from: str = TEST_PERIOD_START) -> DataFrame:
     """The index that a reading's concentrations imply. The service sets it by thresholds, which a tree recovers."""
     inputs = F.array(*(F.coalesce(name, F.lit(_MISSING_INPUT)) for name in POLLUTANTS))
     readings = (
-        usable_values(read_table(spark, data_dir, READINGS))
+        usable_values(readings)
         .where("pm2_5 IS NOT NULL")
         .select(*READINGS.key, valid_index().alias("actual"), inputs.alias("inputs"))
     )
@@ -52,12 +51,12 @@ def predict_missing_index(spark: SparkSession, data_dir: str, test_from: str = T
     return predictions.select(*READINGS.key, "actual", F.col("prediction").cast("int").alias("predicted"))
 
 
-def impute_missing_pm2_5(spark: SparkSession, data_dir: str, test_from: str = TEST_PERIOD_START) -> DataFrame:
+def impute_missing_pm2_5(readings: DataFrame, test_from: str = TEST_PERIOD_START) -> DataFrame:
     """pm2_5 as predicted from the logarithms of the other pollutants and the season.
 
     pm10 says by far the most about it, so readings with and without pm10 get separate coefficients.
     """
-    readings = usable_values(read_table(spark, data_dir, READINGS)).withColumnRenamed("pm2_5", "actual")
+    readings = usable_values(readings).withColumnRenamed("pm2_5", "actual")
     training, wanted = readings.where(_is_training(test_from)), readings.where(~_is_training(test_from))
 
     inputs = waves(F.month("date_time"), MONTHS_PER_YEAR, harmonics=1)

@@ -4,26 +4,24 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.matrix_sums import sum_over_batches
 from airledger.operators.series import array_mean, monthly_index
-from airledger.schemas import READINGS
-from airledger.sources.tables import read_table
 from airledger.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 
-def coverage_adjusted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_adjusted_levels(readings: DataFrame) -> DataFrame:
     """Fit monthly mean index = province level + month effect by least squares, and return the levels.
 
     A level is the province's mean less the mean effect of its months. Substituting that leaves one
     equation per month, however many provinces there are, so one pass and a small solve are exact.
     """
     provinces = materialize(
-        monthly_index(read_table(spark, data_dir, READINGS))
+        monthly_index(readings)
         .groupBy("province_id")
         .agg(F.avg("mean_index").alias("raw_level"), F.collect_list(F.struct("month_no", "mean_index")).alias("series"))
         .select("province_id", "raw_level", "series.month_no", "series.mean_index")

@@ -4,14 +4,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.models.training import SEED, in_fixed_layout
 from airledger.operators.matrix_sums import column_moments
 from airledger.operators.series import pollutant_means, usable_values
-from airledger.schemas import POLLUTANTS, READINGS
-from airledger.sources.tables import read_table
+from airledger.schemas import POLLUTANTS
 from airledger.workspace import materialize
 
 _COMPONENT_SCHEMA = "component int, pollutant string, loading double, explained_share double, readings bigint"
@@ -34,9 +33,9 @@ def province_profiles(readings: DataFrame) -> DataFrame:
     return logs.select("province_id", F.array(*standardised).alias("profile"))
 
 
-def cluster_province_profiles(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
+def cluster_province_profiles(readings: DataFrame, clusters: int = 4) -> DataFrame:
     """Group provinces with a similar mix of pollutants by k-means. A cluster is named after its lowest id."""
-    profiles = province_profiles(read_table(spark, data_dir, READINGS))
+    profiles = province_profiles(readings)
     size = profiles.count()
     if size == 0:
         return profiles.select("province_id", F.col("province_id").alias("cluster_id"), F.lit(0.0).alias("distance"))
@@ -54,13 +53,13 @@ def cluster_province_profiles(spark: SparkSession, data_dir: str, clusters: int
     )
 
 
-def pollutant_principal_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
+def pollutant_principal_components(readings: DataFrame, components: int = 3) -> DataFrame:
     """The leading eigenvectors of the correlations between the pollutants' logarithms, over complete readings."""
-    complete = usable_values(read_table(spark, data_dir, READINGS)).select(*POLLUTANTS).na.drop()
+    complete = usable_values(readings).select(*POLLUTANTS).na.drop()
     moments = column_moments(complete, [F.log1p(name) for name in POLLUTANTS])
     deviations = np.sqrt(moments.covariances.diagonal())
     if not deviations.all():
-        return spark.createDataFrame([], _COMPONENT_SCHEMA)
+        return readings.sparkSession.createDataFrame([], _COMPONENT_SCHEMA)
 
     eigenvalues, eigenvectors = np.linalg.eigh(moments.covariances / np.outer(deviations, deviations))
     loadings = eigenvectors.T[::-1][:components]
@@ -72,7 +71,7 @@ def pollutant_principal_components(spark: SparkSession, data_dir: str, component
         "explained_share": np.repeat(eigenvalues[::-1][:components], len(POLLUTANTS)) / len(POLLUTANTS),
         "readings": np.full(loadings.size, moments.rows),
     }
-    return spark.createDataFrame(pa.table(table), _COMPONENT_SCHEMA)
+    return readings.sparkSession.createDataFrame(pa.table(table), _COMPONENT_SCHEMA)
 
 
 def _fit_clusters(points: DataFrame, clusters: int, size: int) -> KMeansModel:

@@ -74,9 +74,7 @@ def array_mean(values: Column) -> Column:
     return F.try_divide(F.aggregate(present, F.lit(0.0), lambda total, value: total + value), F.size(present))
 
 
-def row_per_measure(
-    label: str, measures: Sequence[str], columns_of: Callable[[str], dict[str, Column]]
-) -> Column:
+def row_per_measure(label: str, measures: Sequence[str], columns_of: Callable[[str], dict[str, Column]]) -> Column:
     """A generator of one row per measure: its name under ``label``, and the columns that ``columns_of`` gives it."""
     rows = [
         F.struct(F.lit(measure).alias(label), *(value.alias(name) for name, value in columns_of(measure).items()))

@@ -6,17 +6,16 @@ from datetime import UTC, datetime
 from typing import Self
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import SECONDS_PER_DAY, from_epoch_seconds
 from airledger.operators.latest import keep_last
-from airledger.schemas import POLLUTANTS, PROVINCES, RESPONSES, ROW_VERSION
+from airledger.schemas import ROW_VERSION
 from airledger.settings import DATE_FORMAT, END_DATE, SLICE_DAYS, START_DATE
 from airledger.sources.responses import parse_bodies
 from airledger.sources.service import ReadingsService, RecordedService
-from airledger.sources.tables import read_table
-from airledger.sources.transport import RecordedTransport, send_requests
+from airledger.sources.transport import Transport, send_requests
 
 
 @dataclass(frozen=True)
@@ -93,28 +92,9 @@ def fetch_records(
     return keep_last(records, ["province_id", "endpoint", "dt"], [ROW_VERSION])
 
 
-def recording_until(responses: DataFrame, epoch: int) -> RecordedService:
-    """The service as it would have answered at a past instant."""
-    return RecordedService(responses.where(F.col("fetched_at") <= from_epoch_seconds(F.lit(epoch))))
-
-
-def plan_fetch_requests(
-    spark: SparkSession,
-    data_dir: str,
-    start_date: str = START_DATE,
-    end_date: str = END_DATE,
-    province_ids: Sequence[int] | None = None,
-) -> DataFrame:
-    """The history requests for a date range: one per province and 30-day slice."""
-    places = locations(read_table(spark, data_dir, PROVINCES), province_ids)
-    return history_slices(places, FetchWindow.between(start_date, end_date))
-
-
-def fetch_with_retries(spark: SparkSession, data_dir: str, access_key: str | None = "recording") -> DataFrame:
-    """Send every recorded request again under the retry rule, and report how each one ended."""
-    recording = read_table(spark, data_dir, RESPONSES)
-    answers = send_requests(recording.select("request_id").distinct(), RecordedTransport(recording), access_key)
-    return parse_bodies(answers).select(
+def request_outcomes(requests: DataFrame, transport: Transport, access_key: str | None) -> DataFrame:
+    """Send the requests and report each one's tries, last status, outcome and number of records."""
+    return parse_bodies(send_requests(requests, transport, access_key)).select(
         "request_id",
         F.col("attempt").alias("tries"),
         "status_code",
@@ -123,28 +103,9 @@ def fetch_with_retries(spark: SparkSession, data_dir: str, access_key: str | Non
     )
 
 
-def fetch_history(spark: SparkSession, data_dir: str, service: ReadingsService | None = None) -> DataFrame:
-    """Every province's history over the configured range. Without a ``service`` the recording answers."""
-    service = service or RecordedService(read_table(spark, data_dir, RESPONSES))
-    records = fetch_records(service, locations(read_table(spark, data_dir, PROVINCES)), FetchWindow.between())
-    return records.select("province_id", "dt", "aqi", *POLLUTANTS)
-
-
-def fetch_current(spark: SparkSession, data_dir: str, service: ReadingsService | None = None) -> DataFrame:
-    """Every province's current reading. Without a ``service`` the recording answers."""
-    service = service or RecordedService(read_table(spark, data_dir, RESPONSES))
-    records = service.records(current_requests(locations(read_table(spark, data_dir, PROVINCES))))
-    return records.select("province_id", "dt", "aqi", *POLLUTANTS)
-
-
-def fetch_history_and_current(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2024, 6, 3, 12, tzinfo=UTC)
-) -> DataFrame:
-    """What a fetch up to today returned at ``run_time``: history and the current reading, overlap and all."""
-    window = FetchWindow.between(end_date=run_time.strftime(DATE_FORMAT), now=run_time)
-    service = recording_until(read_table(spark, data_dir, RESPONSES), window.end_epoch)
-    records = fetch_records(service, locations(read_table(spark, data_dir, PROVINCES)), window)
-    return records.select("province_id", "endpoint", "dt", "aqi", *POLLUTANTS)
+def recording_until(responses: DataFrame, epoch: int) -> RecordedService:
+    """The service as it would have answered at a past instant."""
+    return RecordedService(responses.where(F.col("fetched_at") <= from_epoch_seconds(F.lit(epoch))))
 
 
 def _as_requests(ranges: DataFrame, endpoint: str) -> DataFrame:

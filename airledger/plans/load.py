@@ -12,25 +12,14 @@ from airledger.plans.fetching import FetchWindow, locations, window_requests
 from airledger.plans.population import load_population
 from airledger.plans.provinces import load_provinces
 from airledger.plans.readings import accept_responses
-from airledger.schemas import (
-    INDEX,
-    POPULATION,
-    PROVINCE_MONTH,
-    PROVINCES,
-    READINGS,
-    RESPONSES,
-    RUN_LOG,
-    WORKBOOKS,
-    TableSpec,
-)
-from airledger.settings import END_DATE, MATCH_COLUMNS, START_DATE, LoadSettings, Secrets
+from airledger.schemas import INDEX, POPULATION, PROVINCE_MONTH, PROVINCES, READINGS, RESPONSES, RUN_LOG, TableSpec
+from airledger.settings import MATCH_COLUMNS, LoadSettings, Secrets
 from airledger.sinks.database import Database
 from airledger.sinks.keyed_table import KeyedTable
 from airledger.sinks.run_log import Run, logged_run
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.gazetteer import land_gazetteer, read_gazetteer
+from airledger.sources.gazetteer import read_gazetteer
 from airledger.sources.service import RemoteService
-from airledger.sources.tables import table_path
 from airledger.sources.transport import HttpTransport, Transport
 from airledger.sources.workbooks import read_workbooks
 from airledger.views.publishing import publish
@@ -51,14 +40,6 @@ LOAD_COUNTS = TableSpec(
     key=("job_name", "run_id", *PROVINCE_MONTH),
 )
 
-FIRST_LOAD_SUMMARY_SQL = """
-    SELECT province_id, means.province_name, year, month,
-           means.avg_air_quality_index, extremes.highest_air_quality_index, means.avg_pm2_5, exposure.total_population
-    FROM monthly_avg_pollutants_by_province AS means
-    JOIN monthly_regulation_by_province AS extremes USING (province_id, year, month)
-    LEFT JOIN exposure_pollutants_by_population AS exposure USING (province_id, year, month)
-"""
-
 
 def run_load(
     spark: SparkSession,
@@ -99,6 +80,17 @@ def run_load(
     return run
 
 
+def run_report(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Every stored province-month with its size and means, and the readings that ``run`` inserted and updated."""
+    of_run = (F.col("job_name") == run.job_name) & (F.col("run_id") == run.run_id)
+    return (
+        rollup_by_month(warehouse.table(READINGS).read())
+        .join(warehouse.table(LOAD_COUNTS).read().where(of_run), list(PROVINCE_MONTH), "left")
+        .select(*PROVINCE_MONTH, "readings", "inserted", "updated", f"avg_{INDEX}", "avg_pm2_5")
+        .fillna(0, ["inserted", "updated"])
+    )
+
+
 def open_warehouse(spark: SparkSession, settings: LoadSettings) -> Warehouse:
     """The configured warehouse, with its three data tables and the run log created where they are missing."""
     warehouse = Warehouse(spark, settings.warehouse, settings.database, settings.buckets)
@@ -123,46 +115,6 @@ def remote_service(settings: LoadSettings, secrets: Secrets, transport: Transpor
     return RemoteService(transport, secrets.access_key)
 
 
-def run_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty warehouse from the raw inputs, and summarise it by province and month through its views.
-
-    The gazetteer numbers the provinces anew, so responses are matched by position and not by their old tag.
-    """
-    warehouse = Warehouse.scratch(spark)
-    settings = LoadSettings(
-        job_name="first load",
-        warehouse=warehouse.location,
-        database=warehouse.database,
-        gazetteer=land_gazetteer(spark, data_dir),
-        workbooks=table_path(data_dir, WORKBOOKS.name),
-        responses=table_path(data_dir, RESPONSES.name),
-        match_by="position",
-    )
-    run_load(spark, settings)
-    return warehouse.sql(FIRST_LOAD_SUMMARY_SQL)
-
-
-def run_scheduled_refresh(spark: SparkSession, data_dir: str, job_name: str = "scheduled refresh") -> DataFrame:
-    """Refresh the configured range in a filled warehouse; shows every province-month and what the run did to it."""
-    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, PROVINCES, POPULATION, RUN_LOG)
-    settings = LoadSettings(
-        job_name=job_name,
-        warehouse=warehouse.location,
-        database=warehouse.database,
-        responses=table_path(data_dir, RESPONSES.name),
-        start_date=START_DATE,
-        end_date=END_DATE,
-    )
-    run = run_load(spark, settings)
-    counts = warehouse.table(LOAD_COUNTS).read().where(F.col("run_id") == run.run_id)
-    return (
-        rollup_by_month(warehouse.table(READINGS).read())
-        .join(counts, list(PROVINCE_MONTH), "left")
-        .select(*PROVINCE_MONTH, "readings", "inserted", "updated", f"avg_{INDEX}", "avg_pm2_5")
-        .fillna(0, ["inserted", "updated"])
-    )
-
-
 def _should_fill(dimension: KeyedTable, source: str | None, run: Run) -> bool:
     """A dimension is loaded only while it is empty, so that the ids under which readings are stored never shift."""
     if not dimension.is_empty():

@@ -1,13 +1,12 @@
 """The population table, built from workbooks or from a cross-tab that was already read."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.latest import keep_last
-from airledger.schemas import POPULATION, POPULATION_SHEET, PROVINCES, WORKBOOKS
+from airledger.schemas import POPULATION
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.cross_tab import ALL_AGES, province_rows, unpivot_years, year_in
-from airledger.sources.tables import read_table, read_undeclared_table
 from airledger.sources.workbooks import accept_workbooks
 from airledger.workspace import checkpoint
 
@@ -55,25 +54,9 @@ def load_population(warehouse: Warehouse, workbooks: DataFrame, provinces: DataF
     return matched.select("province_name", "year", "province_id", "num_population")
 
 
-def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode the workbooks and write the population table; returns every count, matched to an id or not."""
-    workbooks, provinces = read_table(spark, data_dir, WORKBOOKS), read_table(spark, data_dir, PROVINCES)
-    return load_population(Warehouse.scratch(spark), workbooks, provinces)
-
-
-def unpivot_population_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-tab as one row per province and year, without age bands and regional subtotals."""
-    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
-    counts = sheet_counts(sheet)
-    matched = with_province_ids(counts, read_table(spark, data_dir, PROVINCES))
-    return matched.select("row_order", "year", "province_id", "province_name", "num_population")
-
-
-def upsert_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a new edition of the cross-tab into the stored population, showing each count before and after."""
-    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
-    warehouse = Warehouse.copy_of(spark, data_dir, POPULATION)
-    matched = with_province_ids(final_sheet_counts(sheet), read_table(spark, data_dir, PROVINCES))
+def merge_sheet_edition(warehouse: Warehouse, sheet: DataFrame, provinces: DataFrame) -> DataFrame:
+    """Upsert a cross-tab's head counts; returns the table with each row's ``action`` and its count before."""
+    matched = with_province_ids(final_sheet_counts(sheet), provinces)
     merged = warehouse.table(POPULATION).upsert_with_audit(_set_aside_unmatched(warehouse, matched))
     return merged.select(*POPULATION.columns, F.col("previous.num_population").alias("previous_population"), "action")
 

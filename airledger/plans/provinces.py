@@ -1,15 +1,14 @@
 """The province table, built from the sub-district gazetteer."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.text import strip_white_space
 from airledger.operators.latest import keep_first, keep_last
 from airledger.operators.numbering import number_rows
-from airledger.schemas import GAZETTEER, PROVINCES
+from airledger.schemas import PROVINCES
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.gazetteer import land_gazetteer, read_gazetteer, typed_places
-from airledger.sources.tables import read_table
+from airledger.sources.gazetteer import typed_places
 from airledger.workspace import checkpoint
 
 _LOCATED = "lat IS NOT NULL AND long IS NOT NULL"
@@ -43,19 +42,14 @@ def load_provinces(warehouse: Warehouse, gazetteer: DataFrame, at_centroid: bool
     return provinces
 
 
-def build_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the gazetteer from CSV and write the province table; returns every numbered province."""
-    return load_provinces(Warehouse.scratch(spark), read_gazetteer(spark, land_gazetteer(spark, data_dir)))
-
-
-def upsert_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a new gazetteer edition over the stored provinces, and show what that does to their ids.
+def merge_gazetteer_edition(warehouse: Warehouse, gazetteer: DataFrame) -> DataFrame:
+    """Upsert a gazetteer's provinces over the stored ones; returns the table with each row's ``action``.
 
     The table is keyed by position and ids follow file order, so a new edition can renumber a province
     (``previous_id``) or leave two provinces with one id (``id_shared``).
     """
-    table = Warehouse.copy_of(spark, data_dir, PROVINCES).table(PROVINCES)
-    merged = table.upsert_with_audit(storable_provinces(numbered_provinces(read_table(spark, data_dir, GAZETTEER))))
+    table = warehouse.table(PROVINCES)
+    merged = table.upsert_with_audit(storable_provinces(numbered_provinces(gazetteer)))
     id_use = table.read().groupBy("province_id").agg((F.count("*") > 1).alias("id_shared"))
     previous_id = F.col("previous.province_id").alias("previous_id")
     return merged.join(id_use, "province_id").select(

@@ -1,19 +1,16 @@
 """The readings table: from responses to rows, and the ways of writing them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import nan_as_null
 from airledger.functions.times import from_epoch_seconds, whole_seconds, year_and_month
-from airledger.operators.latest import newest_readings
-from airledger.schemas import FEED, INDEX, POLLUTANTS, READINGS, RESPONSES
-from airledger.sinks.database import Database
+from airledger.schemas import INDEX, POLLUTANTS, READINGS
 from airledger.sinks.rejects import Rejects
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.feed import feed_readings, feed_records
 from airledger.sources.responses import parse_bodies, response_records, unusable_responses
-from airledger.sources.tables import read_table
-from airledger.workspace import materialize, spread
+from airledger.workspace import materialize
 
 
 def as_readings(records: DataFrame) -> DataFrame:
@@ -42,6 +39,15 @@ def stored_readings(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(READINGS).read().withColumns({name: nan_as_null(name) for name in POLLUTANTS})
 
 
+def monthly_load_status(readings: DataFrame) -> DataFrame:
+    """Per province and month: the number of readings, their mean index, and when the latest was fetched."""
+    return readings.groupBy("province_id", *year_and_month()).agg(
+        F.count("*").alias("readings"),
+        F.avg(INDEX).alias(f"avg_{INDEX}"),
+        F.max("created_at").alias("last_created_at"),
+    )
+
+
 def judge_batches(records: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch of distinct feed records: its size and whether an insert accepts it, or else the first reason why not.
 
@@ -82,49 +88,3 @@ def insert_batches(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     table.insert(judged.where("reason = 'inserted'"))
     warehouse.rejects.add("batches", judged.where("reason <> 'inserted'"))
     return verdicts
-
-
-def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed reading per usable list element of each distinct response. Rereads of an hour all stay."""
-    responses = spread(read_table(spark, data_dir, RESPONSES), "response_id").dropDuplicates(["response_id"])
-    return accept_responses(responses, Rejects.scratch(spark)).select("response_id", "position", *READINGS.columns)
-
-
-def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the stored readings, corrections of any age included; returns the whole table."""
-    warehouse = Warehouse.copy_of(spark, data_dir, READINGS)
-    warehouse.table(READINGS).upsert(newest_readings(feed_readings(read_table(spark, data_dir, FEED))))
-    return stored_readings(warehouse)
-
-
-def overwrite_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored readings with the feed's newest version of each; returns the whole table."""
-    warehouse = Warehouse.copy_of(spark, data_dir, READINGS)
-    warehouse.table(READINGS).replace(newest_readings(feed_readings(read_table(spark, data_dir, FEED))))
-    return stored_readings(warehouse)
-
-
-def insert_reading_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the feed's batches to the stored readings without changing any row; one bad key rejects a batch."""
-    return insert_batches(Warehouse.copy_of(spark, data_dir, READINGS), read_table(spark, data_dir, FEED))
-
-
-def load_database_in_chunks(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """Upsert the feed into a relational database, and summarise by month what the database then holds.
-
-    The load is made twice, as overlapping refreshes would make it. Without a ``database`` an embedded
-    one is used, which works on a single machine only.
-    """
-    database = database or Database.embedded(spark)
-    readings = newest_readings(feed_readings(read_table(spark, data_dir, FEED)))
-    database.load(readings, READINGS)
-    database.load(readings, READINGS)
-    return (
-        database.read_table(READINGS.name, split_by="province_id")
-        .groupBy("province_id", *year_and_month())
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg(INDEX).alias(f"avg_{INDEX}"),
-            F.max("created_at").alias("last_created_at"),
-        )
-    )

@@ -1,13 +1,11 @@
 """Which hours of the configured range are missing, and the requests that would fetch them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOURS_PER_DAY, SECONDS_PER_HOUR, hour_number, hour_start
 from airledger.plans.fetching import FetchWindow, locations
-from airledger.schemas import PROVINCES, READINGS
 from airledger.settings import END_DATE, SLICE_DAYS, START_DATE
-from airledger.sources.tables import read_table
 
 
 def coverage_gaps(places: DataFrame, readings: DataFrame, window: FetchWindow) -> DataFrame:
@@ -30,10 +28,10 @@ def coverage_gaps(places: DataFrame, readings: DataFrame, window: FetchWindow) -
 
 
 def find_coverage_gaps(
-    spark: SparkSession, data_dir: str, start_date: str = START_DATE, end_date: str = END_DATE
+    readings: DataFrame, provinces: DataFrame, start_date: str = START_DATE, end_date: str = END_DATE
 ) -> DataFrame:
     """The stretches of hours in a date range for which a province has no reading."""
-    places, readings = locations(read_table(spark, data_dir, PROVINCES)), read_table(spark, data_dir, READINGS)
+    places, readings = locations(provinces), readings
     return coverage_gaps(places, readings, FetchWindow.between(start_date, end_date)).select(
         "province_id",
         hour_start(F.col("gap_start")).alias("gap_start"),
@@ -43,10 +41,10 @@ def find_coverage_gaps(
 
 
 def plan_backfill_requests(
-    spark: SparkSession, data_dir: str, start_date: str = START_DATE, end_date: str = END_DATE
+    readings: DataFrame, provinces: DataFrame, start_date: str = START_DATE, end_date: str = END_DATE
 ) -> DataFrame:
     """History requests for the missing hours only: one per province and 30-day slice with gaps, trimmed to them."""
-    places, readings = locations(read_table(spark, data_dir, PROVINCES)), read_table(spark, data_dir, READINGS)
+    places, readings = locations(provinces), readings
     window = FetchWindow.between(start_date, end_date)
     origin, length = window.start_epoch // SECONDS_PER_HOUR, SLICE_DAYS * HOURS_PER_DAY
     slices = F.expr(f"sequence(int((gap_start - {origin}) DIV {length}), int((gap_end - 1 - {origin}) DIV {length}))")

@@ -1,16 +1,13 @@
 """What the reading feed would change, what it has revised, and how much of it is repetition."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import nan_as_null
 from airledger.operators.groups import GROUP_ROW_LIMIT, by_group_size
-from airledger.operators.latest import newest_readings
 from airledger.operators.numbering import number_rows, running_total
-from airledger.schemas import FEED, INDEX, MEASURES, POLLUTANTS, READINGS, TableSpec
-from airledger.sinks.warehouse import Warehouse
+from airledger.schemas import INDEX, MEASURES, POLLUTANTS, READINGS, TableSpec
 from airledger.sources.feed import feed_readings
-from airledger.sources.tables import read_table
 from airledger.workspace import materialize
 
 DAILY_FETCHES = TableSpec(
@@ -63,24 +60,11 @@ def daily_fetch_summaries(feed: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_feed_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of upserting the feed: which readings are new, unchanged or corrected, and what would be lost."""
-    incoming = newest_readings(feed_readings(read_table(spark, data_dir, FEED)))
-    return pending_changes(incoming, read_table(spark, data_dir, READINGS))
-
-
-def reading_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each reading in the feed, which upserts would overwrite without a trace."""
-    return reading_versions(read_table(spark, data_dir, FEED))
-
-
-def approx_feed_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries against estimated distinct readings, per fetch day and to date, from stored daily summaries."""
-    summaries = Warehouse.scratch(spark).table(DAILY_FETCHES)
-    summaries.upsert(daily_fetch_summaries(read_table(spark, data_dir, FEED)))
+def redundancy_to_date(summaries: DataFrame) -> DataFrame:
+    """Deliveries and estimated distinct readings of each fetch day and of all days up to it."""
     # The window is not partitioned, because there is only one row per calendar day.
     to_date = Window.orderBy("fetch_day")
-    return summaries.read().select(
+    return summaries.select(
         "fetch_day",
         "deliveries",
         F.sum("deliveries").over(to_date).alias("deliveries_to_date"),

@@ -1,25 +1,23 @@
 """Checks on the gazetteer's coordinates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.geo import distance_km
 from airledger.operators.geometric_median import geometric_medians
-from airledger.schemas import GAZETTEER
 from airledger.sources.gazetteer import located_places
-from airledger.sources.tables import read_table
 from airledger.workspace import materialize
 
 # No sub-district lies this far from the middle of its province.
 STRAY_KM = 200.0
 
 
-def find_stray_subdistricts(spark: SparkSession, data_dir: str, stray_km: float = STRAY_KM) -> DataFrame:
+def find_stray_subdistricts(gazetteer: DataFrame, stray_km: float = STRAY_KM) -> DataFrame:
     """Gazetteer rows far from their province's median centre, and whether swapping their coordinates mends them.
 
     A province takes the position of its first row, so one stray can send all its requests to the wrong place.
     """
-    places = located_places(read_table(spark, data_dir, GAZETTEER))
+    places = located_places(gazetteer)
     centres = materialize(
         geometric_medians(places, "province_name").selectExpr("province_name", "lat AS mid_lat", "long AS mid_long")
     )

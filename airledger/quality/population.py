@@ -2,17 +2,16 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import positive
 from airledger.operators.latest import keep_first, keep_last
 from airledger.operators.similar_names import folded, similar_pairs
 from airledger.plans.population import final_sheet_counts, workbook_counts
-from airledger.schemas import POPULATION, POPULATION_SHEET, PROVINCES, WORKBOOKS
+from airledger.schemas import POPULATION
 from airledger.sinks.rejects import Rejects
 from airledger.sources.cross_tab import ALL_AGES, province_rows, unpivot_years, year_in
-from airledger.sources.tables import read_table, read_undeclared_table
 from airledger.sources.workbooks import accept_workbooks, decode_workbooks
 from airledger.workspace import materialize
 
@@ -21,9 +20,8 @@ TOTAL_TOLERANCE = 0.5
 MAX_NAME_EDITS = 2
 
 
-def reconcile_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_population_totals(sheet: DataFrame) -> DataFrame:
     """The cross-tab's totals that are missing, or differ from the sum of their age bands or of their provinces."""
-    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
     labelled = sheet.na.drop(subset=["province", "age_group"])
     latest = keep_last(labelled, ["province", "age_group"], ["row_order"])
     cells = unpivot_years(latest, "region", "province", "age_group")
@@ -47,10 +45,9 @@ def reconcile_population_totals(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def match_province_names(spark: SparkSession, data_dir: str, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
+def match_province_names(sheet: DataFrame, provinces: DataFrame, max_edits: int = MAX_NAME_EDITS) -> DataFrame:
     """For each cross-tab name that matches no province exactly, the closest one once case and accents are ignored."""
-    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
-    provinces = read_table(spark, data_dir, PROVINCES).select("province_id", "province_name").na.drop()
+    provinces = provinces.select("province_id", "province_name").na.drop()
     misses = materialize(
         province_rows(sheet)
         .select("province_name")
@@ -66,9 +63,8 @@ def match_province_names(spark: SparkSession, data_dir: str, max_edits: int = MA
     return misses.join(suggestions, "wanted", "left").select("sheet_name", "province_id", "province_name", "distance")
 
 
-def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_workbooks(workbooks: DataFrame) -> DataFrame:
     """Per workbook: the earlier one it is an exact copy of, its data rows and years, and why it is unreadable."""
-    workbooks = read_table(spark, data_dir, WORKBOOKS)
     years = F.transform("cells", lambda cell: year_in(cell["header"]))
     contents = (
         decode_workbooks(workbooks)
@@ -90,16 +86,16 @@ def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def compare_population_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_population_editions(
+    sheet: DataFrame, workbooks: DataFrame, provinces: DataFrame, population: DataFrame
+) -> DataFrame:
     """Each province's yearly head count as stored, in the cross-tab and in the workbooks.
 
     ``disagreement`` is the range of the positive counts as a share of the largest; it needs two of them.
     """
-    provinces = read_table(spark, data_dir, PROVINCES)
-    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
-    workbook_rows = accept_workbooks(read_table(spark, data_dir, WORKBOOKS), Rejects.scratch(spark))
+    workbook_rows = accept_workbooks(workbooks, Rejects.scratch(workbooks.sparkSession))
     editions = {
-        "stored_count": read_table(spark, data_dir, POPULATION),
+        "stored_count": population,
         "sheet_count": final_sheet_counts(sheet).join(provinces, "province_name"),
         "workbook_count": workbook_counts(workbook_rows).join(provinces, "province_name"),
     }

@@ -1,6 +1,6 @@
 """Finding missing, impossible and suspicious values in the stored readings."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.evaluation import computed_once
@@ -10,7 +10,6 @@ from airledger.operators.order_statistics import high_outliers
 from airledger.operators.series import row_per_measure, usable_values
 from airledger.operators.streaks import run_number
 from airledger.schemas import INDEX, MEASURES, POLLUTANTS, PROVINCE_MONTH, READINGS
-from airledger.sources.tables import read_table
 from airledger.workspace import materialize
 
 # A spike lies this many median distances above the median of a month with enough values.
@@ -23,7 +22,7 @@ _LONGEST_PAUSE = "INTERVAL 1 HOUR"
 _LONG_ENOUGH = f"last_at >= first_at + INTERVAL {STUCK_HOURS} HOURS"
 
 
-def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_readings(readings: DataFrame) -> DataFrame:
     """Per province and measure: how many values are null, non-finite, out of range and valid, and the valid range."""
 
     def profile(measure: str) -> dict[str, Column]:
@@ -39,13 +38,12 @@ def profile_readings(spark: SparkSession, data_dir: str) -> DataFrame:
             "last_valid_at": F.max(F.when(valid.isNotNull(), F.col("date_time"))),
         }
 
-    readings = read_table(spark, data_dir, READINGS)
     return readings.groupBy("province_id").agg(row_per_measure("measure", MEASURES, profile))
 
 
-def flag_pollutant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_pollutant_spikes(readings: DataFrame) -> DataFrame:
     """Values far above the median of their province, month and pollutant, measured in median distances from it."""
-    values = usable_values(read_table(spark, data_dir, READINGS)).select(*READINGS.key, *year_and_month(), *POLLUTANTS)
+    values = usable_values(readings).select(*READINGS.key, *year_and_month(), *POLLUTANTS)
     return (
         high_outliers(values, PROVINCE_MONTH, POLLUTANTS, SPIKE_SCORE)
         .withColumn("score", F.try_divide(F.col("value") - F.col("median"), "spread"))
@@ -55,7 +53,7 @@ def flag_pollutant_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def find_stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_stuck_values(readings: DataFrame) -> DataFrame:
     """Stretches of six hours or more in which a province repeated one concentration, with no pause above an hour.
 
     An aggregation first narrows the search to the few hours that can hold such a stretch. Their readings
@@ -69,7 +67,7 @@ def find_stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
         & (F.col("first_at") <= F.lag("last_at").over(in_order) + F.expr(_LONGEST_PAUSE))
     )
     return (
-        _repeats_within_days(_around_constant_blocks(read_table(spark, data_dir, READINGS)))
+        _repeats_within_days(_around_constant_blocks(readings))
         .withColumn("stretch", run_number(continues, in_order))
         .groupBy(*_SERIES, "stretch")
         .agg(

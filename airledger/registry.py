@@ -1,27 +1,19 @@
 """Finding the queries by name, for the command line."""
 
 import inspect
-import pkgutil
 from collections.abc import Callable
 from importlib import import_module
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGES = ("plans", "sources", "sinks", "views", "quality", "reports", "streaming", "models")
 
 
-def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that needs only ``spark`` and ``data_dir`` and returns a DataFrame."""
-    queries = {}
-    for package in (import_module(f"airledger.{name}") for name in _PACKAGES):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(import_module(found.name), inspect.isfunction)
-            queries |= {name: query for name, query in functions if query.__module__ == found.name and _is_query(query)}
-    return queries
-
-
-def _is_query(function: Callable) -> bool:
-    signature = inspect.signature(function)
-    required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
-    is_public = not function.__name__.startswith("_")
-    return is_public and required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's ``queries`` module."""
+    return {
+        name: member
+        for module in (import_module(f"airledger.{package}.queries") for package in _PACKAGES)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

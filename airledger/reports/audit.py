@@ -1,16 +1,14 @@
 """What the run log says about past loads."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.text import json_object
 from airledger.functions.times import MICROS_PER_SECOND, epoch_micros, log_time
 from airledger.operators.as_of import nearest_event
 from airledger.operators.streaks import trailing_streak
-from airledger.schemas import READINGS, RUN_LOG
 from airledger.settings import REFRESH_SECONDS
 from airledger.sinks.run_log import FAIL, START, SUCCESS
-from airledger.sources.tables import read_table
 
 _FIRST_ERROR = r" - ERROR - ([^\n]*)"
 
@@ -21,13 +19,13 @@ def run_events(log: DataFrame) -> DataFrame:
     return known.withColumn("logged_time", log_time(F.col("logged_at"))).where("logged_time IS NOT NULL")
 
 
-def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_outcomes(log: DataFrame) -> DataFrame:
     """Each run's start, end, duration and outcome, and how many of the job's runs had failed in a row by then."""
     status, time = F.col("status"), F.col("logged_time")
     started_at, ended_at = F.min(F.when(status == START, time)), F.max(F.when(status != START, time))
     outcome = F.when(F.bool_or(status == FAIL), FAIL).when(F.bool_or(status == SUCCESS), SUCCESS).otherwise("open")
     runs = (
-        run_events(read_table(spark, data_dir, RUN_LOG))
+        run_events(log)
         .groupBy("job_name", "run_id")
         .agg(
             started_at.alias("started_at"),
@@ -41,12 +39,11 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks.withColumn("failures_running", F.col("failures_running").cast("int"))
 
 
-def run_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_failure_causes(log: DataFrame) -> DataFrame:
     """Failed runs grouped by their first error message, with its numbers masked so that like causes meet."""
     message = F.regexp_replace(F.regexp_extract("logs", _FIRST_ERROR, 1), "[0-9]+", "#")
     return (
-        read_table(spark, data_dir, RUN_LOG)
-        .where(F.col("status") == FAIL)
+        log.where(F.col("status") == FAIL)
         .groupBy(F.when(F.col("logs").rlike(_FIRST_ERROR), message).otherwise("unknown").alias("cause"))
         .agg(
             F.count("*").alias("failures"),
@@ -57,13 +54,12 @@ def run_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def readings_by_run(spark: SparkSession, data_dir: str, run_seconds: int = REFRESH_SECONDS) -> DataFrame:
+def readings_by_run(readings: DataFrame, log: DataFrame, run_seconds: int = REFRESH_SECONDS) -> DataFrame:
     """Trace stored readings to the run that loaded them, to find the rows that failed runs left behind.
 
     A reading belongs to the latest run that covered its province and started at most ``run_seconds``
     before the reading was stored. Readings without such a run share one row with a null job.
     """
-    log = read_table(spark, data_dir, RUN_LOG)
     covered_ids = json_object(F.col("config"), "province_ids array<string>")["province_ids"]
     starts = (
         run_events(log)
@@ -76,8 +72,7 @@ def readings_by_run(spark: SparkSession, data_dir: str, run_seconds: int = REFRE
         )
     )
     writes = (
-        read_table(spark, data_dir, READINGS)
-        .groupBy("province_id", "created_at")
+        readings.groupBy("province_id", "created_at")
         .agg(F.count("*").alias("readings"), F.min("date_time").alias("first"), F.max("date_time").alias("last"))
         .withColumn("micros", epoch_micros(F.col("created_at")))
     )

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import correlation, nan_as_null
@@ -10,7 +10,6 @@ from airledger.functions.times import year_and_month
 from airledger.operators.order_statistics import values_at
 from airledger.operators.series import row_per_measure, usable_values
 from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH, READINGS
-from airledger.sources.tables import read_table
 
 PERCENTILES = (50, 90, 98)
 # A KLL sketch of this size misplaces a quantile by less than 0.001 of the ranks, 99 times in 100.
@@ -19,16 +18,16 @@ SKETCH_SIZE = 4_096
 _SATURDAY = 5
 
 
-def yearly_pollutant_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_pollutant_percentiles(readings: DataFrame) -> DataFrame:
     """The exact nearest-rank :data:`PERCENTILES` and the maximum of each pollutant, per province and year."""
     positions = {**{f"p{rank}": f"({rank} * n + 99) DIV 100" for rank in PERCENTILES}, "highest": "n"}
-    values = usable_values(read_table(spark, data_dir, READINGS)).withColumn("year", F.year("date_time"))
+    values = usable_values(readings).withColumn("year", F.year("date_time"))
     return values_at(values, ["province_id", "year"], POLLUTANTS, positions).withColumnsRenamed(
         {"measure": "pollutant", "n": "readings"}
     )
 
 
-def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_pollutant_quantiles(readings: DataFrame) -> DataFrame:
     """Estimated :data:`PERCENTILES` of each pollutant over all provinces, by month, by year and overall.
 
     The readings are sketched once, by month; the longer periods merge those sketches.
@@ -36,7 +35,7 @@ def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = F.expr("array(format_string('%04d-%02d', year, month), format_string('%04d', year), 'all')")
     quantiles = F.kll_sketch_get_quantile_double("sketch", F.lit([rank / 100 for rank in PERCENTILES]))
     return (
-        usable_values(read_table(spark, data_dir, READINGS))
+        usable_values(readings)
         .groupBy(*year_and_month())
         .agg(*(F.kll_sketch_agg_double(name, SKETCH_SIZE).alias(name) for name in POLLUTANTS))
         .unpivot(["year", "month"], list(POLLUTANTS), "pollutant", "sketch")
@@ -50,13 +49,13 @@ def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def weekly_cycle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_cycle_profile(readings: DataFrame) -> DataFrame:
     """Each pollutant's mean by hour of day, on weekdays and weekends, also relative to the province's overall mean."""
     whole_week = Window.partitionBy("province_id", "pollutant")
     overall_mean = F.sum("total").over(whole_week) / F.sum("readings").over(whole_week)
     mean_value = F.col("total") / F.col("readings")
     return (
-        usable_values(read_table(spark, data_dir, READINGS))
+        usable_values(readings)
         .withColumns({"weekend": F.weekday("date_time") >= _SATURDAY, "hour_of_day": F.hour("date_time")})
         .groupBy("province_id", "weekend", "hour_of_day")
         .agg(row_per_measure("pollutant", POLLUTANTS, lambda name: {"readings": F.count(name), "total": F.sum(name)}))
@@ -73,13 +72,13 @@ def weekly_cycle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pollutant_correlations(spark: SparkSession, data_dir: str, fewest_readings: int = 3) -> DataFrame:
+def pollutant_correlations(readings: DataFrame, fewest_readings: int = 3) -> DataFrame:
     """Pearson's coefficient of all 28 pairs of pollutants in each province, over the readings that have both."""
     pairs = list(combinations(POLLUTANTS, 2))
     stacked = ", ".join(f"{number}, `{first}`, `{second}`" for number, (first, second) in enumerate(pairs))
     first_names, second_names = (F.lit(list(names)) for names in zip(*pairs, strict=True))
     return (
-        usable_values(read_table(spark, data_dir, READINGS))
+        usable_values(readings)
         .selectExpr("province_id", f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
         .selectExpr("province_id", "pair", "if(b IS NULL, NULL, a) AS a", "if(a IS NULL, NULL, b) AS b")
         .groupBy("province_id", "pair")
@@ -94,13 +93,13 @@ def pollutant_correlations(spark: SparkSession, data_dir: str, fewest_readings:
     )
 
 
-def sample_readings_by_month(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 42) -> DataFrame:
+def sample_readings_by_month(readings: DataFrame, size: int = 10, seed: int = 42) -> DataFrame:
     """Up to ``size`` random readings of every province and month, weighted to stand for the rest.
 
     The draw hashes the seed with each reading's key, so it does not depend on how the input is stored.
     """
     stratum = Window.partitionBy(*PROVINCE_MONTH)
-    readings = read_table(spark, data_dir, READINGS).select(
+    readings = readings.select(
         "province_id", *year_and_month(), "date_time", INDEX, nan_as_null("pm2_5").alias("pm2_5")
     )
     lot = F.xxhash64(F.lit(seed), *READINGS.key)

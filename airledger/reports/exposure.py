@@ -1,6 +1,6 @@
 """What the people who live in the provinces breathe."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import exceeds, positive, weighted_mean
@@ -8,9 +8,8 @@ from airledger.functions.times import year_and_month
 from airledger.operators.dimensions import latest_head_counts
 from airledger.operators.latest import keep_last
 from airledger.operators.series import pollutant_means, valid_pm2_5_days, yearly_pm2_5
-from airledger.schemas import POLLUTANTS, POPULATION, POPULATION_SHEET, PROVINCES, READINGS
+from airledger.schemas import POLLUTANTS
 from airledger.sources.cross_tab import ALL_AGES, province_rows, unpivot_years
-from airledger.sources.tables import read_table, read_undeclared_table
 
 # Health limits for pm2_5, in micrograms per cubic metre.
 DAILY_PM2_5_LIMIT = 37.5
@@ -18,7 +17,7 @@ YEARLY_PM2_5_LIMIT = 25.0
 
 
 def population_weighted_exposure(
-    spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2020
+    readings: DataFrame, population: DataFrame, first_year: int = 2018, last_year: int = 2020
 ) -> DataFrame:
     """Each pollutant's mean concentration weighted by that year's population, by year and over all the years.
 
@@ -29,8 +28,8 @@ def population_weighted_exposure(
     )
     periods = F.array(F.col("year").cast("string"), F.lit(f"{first_year}-{last_year}"))
     return (
-        pollutant_means(read_table(spark, data_dir, READINGS).where(in_years), F.year("date_time").alias("year"))
-        .join(_counted(read_table(spark, data_dir, POPULATION)), ["province_id", "year"])
+        pollutant_means(readings.where(in_years), F.year("date_time").alias("year"))
+        .join(_counted(population), ["province_id", "year"])
         .unpivot(["year", "num_population"], list(POLLUTANTS), "pollutant", "mean_value")
         .where("mean_value IS NOT NULL")
         .withColumn("period", F.explode(periods))
@@ -43,14 +42,14 @@ def population_weighted_exposure(
     )
 
 
-def exceedance_days(spark: SparkSession, data_dir: str, limit: float = DAILY_PM2_5_LIMIT) -> DataFrame:
+def exceedance_days(readings: DataFrame, population: DataFrame, limit: float = DAILY_PM2_5_LIMIT) -> DataFrame:
     """Per province and year: the days with mean pm2_5 above ``limit``, their longest streak and the person-days.
 
     A year without a head count of its own uses the latest earlier one.
     """
     days_over_so_far = F.count_if("is_over").over(Window.partitionBy("province_id", "year").orderBy("day"))
     years = (
-        valid_pm2_5_days(read_table(spark, data_dir, READINGS))
+        valid_pm2_5_days(readings)
         .select("province_id", F.year("day").alias("year"), "day", exceeds(F.col("pm2_5"), limit).alias("is_over"))
         .withColumn("streak", F.unix_date("day") - days_over_so_far)
         .groupBy("province_id", "year", "streak")
@@ -62,7 +61,7 @@ def exceedance_days(spark: SparkSession, data_dir: str, limit: float = DAILY_PM2
             F.max("days_over").cast("int").alias("longest_streak"),
         )
     )
-    counts = _counted(read_table(spark, data_dir, POPULATION)).select(
+    counts = _counted(population).select(
         F.col("province_id").alias("counted_id"),
         F.col("year").alias("counted_in"),
         F.lead("year").over(Window.partitionBy("province_id").orderBy("year")).alias("recounted_in"),
@@ -74,25 +73,24 @@ def exceedance_days(spark: SparkSession, data_dir: str, limit: float = DAILY_PM2
     )
 
 
-def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def regional_rollup(readings: DataFrame, sheet: DataFrame, provinces: DataFrame, population: DataFrame) -> DataFrame:
     """Monthly pm2_5 by region and for the whole territory, as plain and as population-weighted means of provinces.
 
     A province's region is the one on its first row in the population cross-tab.
     """
-    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
     regions = (
         province_rows(sheet)
         .where("region IS NOT NULL")
         .groupBy("province_name")
         .agg(F.min_by("region", "row_order").alias("region"))
-        .join(read_table(spark, data_dir, PROVINCES), "province_name")
+        .join(provinces, "province_name")
         .select("province_id", "region")
     )
     means = (
-        pollutant_means(read_table(spark, data_dir, READINGS), *year_and_month())
+        pollutant_means(readings, *year_and_month())
         .where("pm2_5 IS NOT NULL")
         .join(regions, "province_id", "left")
-        .join(_counted(latest_head_counts(read_table(spark, data_dir, POPULATION))), "province_id", "left")
+        .join(_counted(latest_head_counts(population)), "province_id", "left")
         .fillna({"region": "Unassigned"})
     )
     return (
@@ -108,15 +106,14 @@ def regional_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def age_group_exposure(spark: SparkSession, data_dir: str, limit: float = YEARLY_PM2_5_LIMIT) -> DataFrame:
+def age_group_exposure(
+    readings: DataFrame, sheet: DataFrame, provinces: DataFrame, limit: float = YEARLY_PM2_5_LIMIT
+) -> DataFrame:
     """Yearly pm2_5 exposure of each age band in the cross-tab, and how many of its people live above ``limit``."""
-    sheet = read_undeclared_table(spark, data_dir, POPULATION_SHEET)
-    age_bands = province_rows(sheet).where(
-        F.lower(F.trim("age_group")) != ALL_AGES.lower()
-    )
-    ids = read_table(spark, data_dir, PROVINCES).groupBy("province_name").agg(F.min("province_id").alias("province_id"))
+    age_bands = province_rows(sheet).where(F.lower(F.trim("age_group")) != ALL_AGES.lower())
+    ids = provinces.groupBy("province_name").agg(F.min("province_id").alias("province_id"))
     latest = keep_last(age_bands, ["province_name", "age_group"], ["row_order"]).join(ids, "province_name")
-    means = yearly_pm2_5(read_table(spark, data_dir, READINGS)).where("pm2_5 IS NOT NULL")
+    means = yearly_pm2_5(readings).where("pm2_5 IS NOT NULL")
     over_limit = F.when(exceeds(F.col("pm2_5"), limit), F.col("num_population")).otherwise(0.0)
     return (
         _counted(unpivot_years(latest, "province_id", "age_group"))

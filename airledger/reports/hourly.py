@@ -1,6 +1,6 @@
 """Reports built on clock hours, in which every hour weighs the same however often it was polled."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import usable, valid_index
@@ -9,17 +9,15 @@ from airledger.operators.dimensions import with_province_name
 from airledger.operators.latest import keep_first
 from airledger.operators.series import HOURS_FOR_VALID_DAY, hourly_means, usable_values
 from airledger.operators.streaks import run_label
-from airledger.schemas import BEST_INDEX, INDEX, POLLUTANTS, POOR_INDEX, PROVINCES, READINGS, WORST_INDEX
-from airledger.sources.tables import read_table
+from airledger.schemas import BEST_INDEX, INDEX, POLLUTANTS, POOR_INDEX, WORST_INDEX
 
 # The means that health limits refer to: pollutant, hours spanned, and hourly values needed.
 TRAILING_MEANS = (("pm2_5", 24, HOURS_FOR_VALID_DAY), ("pm10", 24, HOURS_FOR_VALID_DAY), ("o3", 8, 6))
 
 
-def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_air_quality(readings: DataFrame) -> DataFrame:
     """Each province's day: hours covered, means of hourly means, highest index, and the pm2_5 peak with its time."""
     day = ["province_id", "reading_day"]
-    readings = read_table(spark, data_dir, READINGS)
     values = usable_values(readings).withColumn("reading_day", F.col("date_time").cast("date"))
     peaks = keep_first(values.where("pm2_5 IS NOT NULL"), day, [F.desc("pm2_5"), "date_time"])
     return (
@@ -35,7 +33,7 @@ def daily_air_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rolling_pollutant_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_pollutant_means(readings: DataFrame) -> DataFrame:
     """For every hour with a reading, the :data:`TRAILING_MEANS`. Spans are measured in time, not in rows."""
     calendar = Window.partitionBy("province_id").orderBy("hour")
 
@@ -44,17 +42,17 @@ def rolling_pollutant_means(spark: SparkSession, data_dir: str) -> DataFrame:
         count = F.count(pollutant).over(span)
         return F.when(count >= needed, F.sum(pollutant).over(span) / count).alias(f"{pollutant}_{hours}h")
 
-    return hourly_means(read_table(spark, data_dir, READINGS)).select(
+    return hourly_means(readings).select(
         "province_id", hour_start(F.col("hour")).alias("hour_start"), *(trailing_mean(*mean) for mean in TRAILING_MEANS)
     )
 
 
-def fill_short_gaps(spark: SparkSession, data_dir: str, longest_gap: int = 3) -> DataFrame:
+def fill_short_gaps(readings: DataFrame, longest_gap: int = 3) -> DataFrame:
     """Hourly pm2_5 per province, with gaps of up to ``longest_gap`` hours bridged by a straight line."""
     calendar = Window.partitionBy("province_id").orderBy("hour")
     bridged_hours = F.when(F.col("stride") <= longest_gap + 1, F.col("stride") - 1).otherwise(0)
     return (
-        hourly_means(read_table(spark, data_dir, READINGS).where(usable("pm2_5").isNotNull()))
+        hourly_means(readings.where(usable("pm2_5").isNotNull()))
         .withColumn("stride", F.lead("hour").over(calendar) - F.col("hour"))
         .withColumn("rise", F.lead("pm2_5").over(calendar) - F.col("pm2_5"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), bridged_hours)))
@@ -67,12 +65,11 @@ def fill_short_gaps(spark: SparkSession, data_dir: str, longest_gap: int = 3) ->
     )
 
 
-def pollution_episodes(spark: SparkSession, data_dir: str, shortest_hours: int = 3) -> DataFrame:
+def pollution_episodes(readings: DataFrame, shortest_hours: int = 3) -> DataFrame:
     """Unbroken runs of poor hours per province, with their peaks and whether the air, or only the data, ended them."""
     calendar = Window.partitionBy("province_id").orderBy("hour")
     rated_hours = (
-        read_table(spark, data_dir, READINGS)
-        .groupBy("province_id", hour_number().alias("hour"))
+        readings.groupBy("province_id", hour_number().alias("hour"))
         .agg(F.max(INDEX).alias(INDEX), F.max(usable("pm2_5")).alias("pm2_5"))
         .where(F.col(INDEX).isNotNull())
         .withColumn("next_is_rated", F.lead("hour").over(calendar).eqNullSafe(F.col("hour") + 1))
@@ -94,7 +91,7 @@ def pollution_episodes(spark: SparkSession, data_dir: str, shortest_hours: int =
     )
 
 
-def index_level_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_level_shares(readings: DataFrame, provinces: DataFrame) -> DataFrame:
     """The hours each province spent at each index level per year; an hour takes the level of its worst reading.
 
     A day's hours are gathered as bits, one mask per level, so a day crosses the shuffle as one row.
@@ -107,8 +104,7 @@ def index_level_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     hours = {level: F.col(f"hours_{level}") for level in levels}
     by_hours_then_level = [F.struct(hours[level].alias("hours"), F.lit(level).alias("level")) for level in levels]
     shares = (
-        read_table(spark, data_dir, READINGS)
-        .where(valid_index().isNotNull())
+        readings.where(valid_index().isNotNull())
         .withColumn("hour_bit", F.expr("shiftleft(1, hour(date_time))"))
         .groupBy("province_id", F.col("date_time").cast("date").alias("day"))
         .agg(*((hours_from(level) - hours_from(level + 1)).alias(f"hours_{level}") for level in levels))
@@ -117,4 +113,4 @@ def index_level_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("poor_share", sum(hours[level] for level in levels if level >= POOR_INDEX) / sum(hours.values()))
         .withColumn("usual_level", F.greatest(*by_hours_then_level)["level"])
     )
-    return with_province_name(shares, read_table(spark, data_dir, PROVINCES))
+    return with_province_name(shares, provinces)

@@ -1,6 +1,6 @@
 """Where the provinces are, and what neighbouring provinces say about each other's air."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import correlation, weighted_mean
@@ -10,9 +10,8 @@ from airledger.operators.geometric_median import geometric_medians
 from airledger.operators.harmonic import fill_from_neighbours
 from airledger.operators.proximity import join_within, nearest_sites
 from airledger.operators.series import monthly_index, pm2_5_by_hour_of_day, yearly_pm2_5
-from airledger.schemas import GAZETTEER, INDEX, PROVINCES, READINGS
+from airledger.schemas import INDEX
 from airledger.sources.gazetteer import located_places, typed_places
-from airledger.sources.tables import read_table
 from airledger.workspace import materialize, spread
 
 NEIGHBOUR_RADIUS_KM = 50.0
@@ -30,10 +29,10 @@ def neighbours(provinces: DataFrame, radius_km: float = NEIGHBOUR_RADIUS_KM) ->
     return pairs.where("province_id <> neighbour_id").drop("distance_km")
 
 
-def province_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_centroids(gazetteer: DataFrame) -> DataFrame:
     """The mean position of each province's sub-districts. As in the province table, a name is trimmed last."""
     return (
-        located_places(read_table(spark, data_dir, GAZETTEER))
+        located_places(gazetteer)
         .groupBy("changwat_e", "province_name")
         .agg(
             F.min("row_order").alias("first_row"),
@@ -45,19 +44,17 @@ def province_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def province_median_centres(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_median_centres(gazetteer: DataFrame) -> DataFrame:
     """The geometric median of each province's sub-districts: a query point that stray coordinates cannot drag away."""
-    return geometric_medians(located_places(read_table(spark, data_dir, GAZETTEER)), "province_name")
+    return geometric_medians(located_places(gazetteer), "province_name")
 
 
-def subdistrict_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def subdistrict_estimates(readings: DataFrame, gazetteer: DataFrame, provinces: DataFrame) -> DataFrame:
     """Yearly pm2_5 of every sub-district, from the nearest provinces with readings by inverse squared distance."""
-    means = materialize(yearly_pm2_5(read_table(spark, data_dir, READINGS)).where("pm2_5 IS NOT NULL"))
-    sources = means.join(read_table(spark, data_dir, PROVINCES), "province_id").selectExpr(
-        "province_id AS site", "year", "pm2_5", "lat", "long"
-    )
+    means = materialize(yearly_pm2_5(readings).where("pm2_5 IS NOT NULL"))
+    sources = means.join(provinces, "province_id").selectExpr("province_id AS site", "year", "pm2_5", "lat", "long")
     places = (
-        typed_places(spread(read_table(spark, data_dir, GAZETTEER), "row_order"))
+        typed_places(spread(gazetteer, "row_order"))
         .where("coordinate_status = 'ok'")
         .select(F.col("row_order").alias("place"), "lat", "long", _each_year(means, "year"))
     )
@@ -74,12 +71,12 @@ def subdistrict_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def neighbour_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_lag_correlation(readings: DataFrame, provinces: DataFrame) -> DataFrame:
     """Correlation of a province's hourly pm2_5 with each neighbour's 0, 3 and 6 hours later.
 
     Whole days are joined, and opened into hours only afterwards, so no single hour is shuffled.
     """
-    days = materialize(pm2_5_by_hour_of_day(read_table(spark, data_dir, READINGS)))
+    days = materialize(pm2_5_by_hour_of_day(readings))
     # A neighbour's day is also offered to the day before, whose last hours reach into its morning.
     neighbour_days = days.withColumn("days_ahead", F.explode(F.lit([0, 1]))).selectExpr(
         "province_id AS neighbour_id",
@@ -88,7 +85,7 @@ def neighbour_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
         f"if(days_ahead = 0, hours, slice(hours, 1, {max(LAGS_IN_HOURS)})) AS neighbour_hours",
     )
     return (
-        days.join(neighbours(read_table(spark, data_dir, PROVINCES)), "province_id")
+        days.join(neighbours(provinces), "province_id")
         .join(neighbour_days, ["neighbour_id", "day"])
         .withColumn("lag_hours", F.explode(F.lit(list(LAGS_IN_HOURS))))
         .select("*", F.posexplode("neighbour_hours").alias("hour", "later"))
@@ -100,11 +97,10 @@ def neighbour_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def pollution_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def pollution_hotspots(readings: DataFrame, provinces: DataFrame) -> DataFrame:
     """Each month's polluted provinces, joined with their polluted neighbours into hotspots of any extent."""
-    provinces = read_table(spark, data_dir, PROVINCES)
     polluted = materialize(
-        monthly_index(read_table(spark, data_dir, READINGS))
+        monthly_index(readings)
         .where(F.col("mean_index") >= POLLUTED_MEAN_INDEX)
         .join(provinces.drop("province_name"), "province_id")
         .withColumnsRenamed({"month_no": "layer", "province_id": "node"})
@@ -124,10 +120,9 @@ def pollution_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.join(sizes, hotspot).select(*members.columns, "hotspot_size")
 
 
-def estimate_unmonitored_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_unmonitored_provinces(readings: DataFrame, provinces: DataFrame) -> DataFrame:
     """Yearly pm2_5 of every province: measured, else the settled mean of its neighbours, else unreachable."""
-    provinces = read_table(spark, data_dir, PROVINCES)
-    means = materialize(yearly_pm2_5(read_table(spark, data_dir, READINGS)).toDF("node", "layer", "pm2_5"))
+    means = materialize(yearly_pm2_5(readings).toDF("node", "layer", "pm2_5"))
     province_years = provinces.select(F.col("province_id").alias("node"), "lat", "long", _each_year(means, "layer"))
     nodes = province_years.join(means, ["layer", "node"], "left")
     links = (

@@ -1,6 +1,6 @@
 """How air quality moves from month to month and year to year."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import finite
@@ -8,16 +8,15 @@ from airledger.functions.times import local_time, month_number, month_start, yea
 from airledger.operators.dimensions import with_province_name
 from airledger.operators.series import monthly_index, pollutant_means
 from airledger.operators.streaks import run_label
-from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH, PROVINCES, READINGS
-from airledger.sources.tables import read_table
+from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH
 
 FEWEST_MONTHS_FOR_TREND = 3
 
 
-def best_and_worst_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_and_worst_month(readings: DataFrame, provinces: DataFrame) -> DataFrame:
     """The months with the highest and the lowest mean index in each province and year; ties go to the earlier."""
     extremes = (
-        monthly_index(read_table(spark, data_dir, READINGS))
+        monthly_index(readings)
         .groupBy("province_id", "year")
         .agg(
             F.count("*").cast("int").alias("months"),
@@ -27,10 +26,10 @@ def best_and_worst_month(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("mean_index").alias("best_index"),
         )
     )
-    return with_province_name(extremes, read_table(spark, data_dir, PROVINCES))
+    return with_province_name(extremes, provinces)
 
 
-def regulation_priority_provinces(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+def regulation_priority_provinces(readings: DataFrame, provinces: DataFrame, places: int = 5) -> DataFrame:
     """Each month's provinces with the ``places`` highest mean indexes, and their unbroken months on that list.
 
     Spark applies the rank limit before the shuffle too, so a month's provinces never meet in one task.
@@ -38,7 +37,7 @@ def regulation_priority_provinces(spark: SparkSession, data_dir: str, places: in
     worst_first = Window.partitionBy("month_no").orderBy(F.desc("mean_index"))
     stay = Window.partitionBy("province_id", "stay").orderBy("month_no")
     listed = (
-        monthly_index(read_table(spark, data_dir, READINGS))
+        monthly_index(readings)
         .withColumn("priority", F.dense_rank().over(worst_first))
         .where(F.col("priority") <= places)
         .withColumn("stay", run_label(["province_id"], "month_no"))
@@ -49,12 +48,11 @@ def regulation_priority_provinces(spark: SparkSession, data_dir: str, places: in
             F.row_number().over(stay).alias("months_running"),
         )
     )
-    return with_province_name(listed, read_table(spark, data_dir, PROVINCES))
+    return with_province_name(listed, provinces)
 
 
-def project_next_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def project_next_month_trend(readings: DataFrame) -> DataFrame:
     """Extend each province's least-squares line of monthly mean indexes to the month after the latest reading."""
-    readings = read_table(spark, data_dir, READINGS)
     latest = readings.agg(F.max("date_time").alias("date_time")).select(*year_and_month())
     next_month_no = latest.select(month_number() + 1).scalar()
     lines = (
@@ -78,12 +76,12 @@ def project_next_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def national_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_monthly_trend(readings: DataFrame) -> DataFrame:
     """The mean index over all provinces by month, and how those that also reported the month before changed."""
     calendar = Window.partitionBy("province_id").orderBy("month_no")
     follows_directly = F.lag("month_no").over(calendar) == F.col("month_no") - 1
     return (
-        monthly_index(read_table(spark, data_dir, READINGS))
+        monthly_index(readings)
         .withColumn("change", F.when(follows_directly, F.col("mean_index") - F.lag("mean_index").over(calendar)))
         .groupBy("year", "month")
         .agg(
@@ -97,7 +95,7 @@ def national_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year_change(readings: DataFrame) -> DataFrame:
     """Each monthly mean concentration against the same month one year before, and against all earlier years."""
     same_month = Window.partitionBy("province_id", "pollutant", "month").orderBy("year")
     earlier_years = same_month.rowsBetween(Window.unboundedPreceding, -1)
@@ -105,7 +103,7 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = F.when(has_year_before, F.lag("mean_value").over(same_month))
     norm = F.avg("mean_value").over(earlier_years)
     return (
-        pollutant_means(read_table(spark, data_dir, READINGS), *year_and_month())
+        pollutant_means(readings, *year_and_month())
         .unpivot(list(PROVINCE_MONTH), list(POLLUTANTS), "pollutant", "mean_value")
         .where("mean_value IS NOT NULL")
         .select(
@@ -123,11 +121,10 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def monthly_avg_local_time(spark: SparkSession, data_dir: str, zone: str = "+07:00") -> DataFrame:
+def monthly_avg_local_time(readings: DataFrame, zone: str = "+07:00") -> DataFrame:
     """Monthly means by the calendar of ``zone``, an offset or a zone name, and how many readings change month."""
     return (
-        read_table(spark, data_dir, READINGS)
-        .withColumn("local_time", local_time(F.col("date_time"), zone))
+        readings.withColumn("local_time", local_time(F.col("date_time"), zone))
         .groupBy("province_id", *year_and_month("local_time"))
         .agg(
             F.count("*").alias("readings"),

@@ -29,6 +29,7 @@ class TableSpec:
         bucket_by: the key column whose hash splits each period further in a large warehouse.
         version: SQL type of the ``row_version`` bookkeeping column, for tables whose writers can
             deliver rows out of order.
+        has_more_columns: whether files add columns of their own, as a cross-tab does for each year.
     """
 
     name: str
@@ -37,6 +38,7 @@ class TableSpec:
     period: str = "0"
     bucket_by: str | None = None
     version: str | None = None
+    has_more_columns: bool = False
 
     @property
     def ddl(self) -> str:
@@ -141,8 +143,12 @@ GAZETTEER = TableSpec(
     key=("row_order",),
 )
 
-# The cross-tab has no declaration, because its year columns vary by edition.
-POPULATION_SHEET = "population_sheet"
+POPULATION_SHEET = TableSpec(
+    name="population_sheet",
+    columns={"row_order": "bigint", "region": "string", "province": "string", "age_group": "string"},
+    key=("row_order",),
+    has_more_columns=True,
+)
 
 WORKBOOKS = TableSpec(
     name="workbooks",

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.measures import nan_as_null
 from airledger.functions.times import from_epoch_seconds
+from airledger.operators.latest import newest_readings
 from airledger.schemas import INDEX, POLLUTANTS, READINGS, ROW_VERSION
 
 
@@ -25,3 +26,8 @@ def feed_records(feed: DataFrame) -> DataFrame:
 def feed_readings(feed: DataFrame) -> DataFrame:
     """The deliveries that have a province and a time. One reading may be delivered many times."""
     return feed_records(feed).where(" AND ".join(f"{name} IS NOT NULL" for name in READINGS.key))
+
+
+def newest_in_feed(feed: DataFrame) -> DataFrame:
+    """The newest delivery of each reading."""
+    return newest_readings(feed_readings(feed))

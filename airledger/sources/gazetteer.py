@@ -7,8 +7,7 @@ from airledger.functions.evaluation import computed_once
 from airledger.functions.geo import on_globe
 from airledger.functions.text import decimal_number, null_if_missing, strip_white_space
 from airledger.operators.numbering import number_rows
-from airledger.schemas import GAZETTEER
-from airledger.sources.tables import SchemaMismatch, read_table
+from airledger.sources.tables import SchemaMismatch
 from airledger.workspace import new_folder, split_count
 
 # Headers of the sub-district, district, province, latitude and longitude columns, in any letter case.
@@ -24,11 +23,16 @@ _CSV_DIALECT = {
 _FEWEST_FILES = 4
 
 
-def write_gazetteer(cells: DataFrame, folder: str) -> None:
-    """Write gazetteer rows as several CSV files. Cells may hold line breaks, so one file is one read task."""
+def land_gazetteer(cells: DataFrame) -> str:
+    """Write gazetteer rows as CSV files into a new folder, and return it.
+
+    Cells may hold line breaks, so each file is read by one task; there are therefore always several.
+    """
+    folder = new_folder(cells.sparkSession, "gazetteer")
     if split_count(cells) < _FEWEST_FILES:
         cells = cells.repartition(_FEWEST_FILES, "row_order")
     cells.write.options(**_CSV_DIALECT, quoteAll="true").csv(folder)
+    return folder
 
 
 def read_gazetteer(spark: SparkSession, path: str, line_breaks_in_cells: bool = True) -> DataFrame:
@@ -76,15 +80,3 @@ def located_places(cells: DataFrame) -> DataFrame:
     """The typed rows that have a province and both coordinates, with the trimmed ``province_name`` added."""
     places = typed_places(cells).na.drop(subset=["changwat_e", "lat", "long"])
     return places.withColumn("province_name", strip_white_space(F.col("changwat_e")))
-
-
-def land_gazetteer(spark: SparkSession, data_dir: str) -> str:
-    """Export a data folder's gazetteer as CSV files, the form in which loads take it; returns the folder."""
-    folder = new_folder(spark, "gazetteer")
-    write_gazetteer(read_table(spark, data_dir, GAZETTEER), folder)
-    return folder
-
-
-def scan_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every non-blank gazetteer row, read from CSV and typed, with a verdict on its coordinates."""
-    return typed_places(read_gazetteer(spark, land_gazetteer(spark, data_dir)))

@@ -17,17 +17,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table with its declared schema. A missing table is an error."""
-    return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec.name))
+    reader = spark.read if spec.has_more_columns else spark.read.schema(spec.ddl)
+    return reader.parquet(table_path(data_dir, spec.name))
 
 
-def read_undeclared_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the schema in its files."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
+    """Read several tables."""
+    return [read_table(spark, data_dir, spec) for spec in specs]
 
 
 def read_verified_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table, and fail unless the schema in its files is the declared one."""
-    rows = read_undeclared_table(spark, data_dir, spec.name)
+    rows = spark.read.parquet(table_path(data_dir, spec.name))
     require_columns(rows, spec.ddl, spec.name)
     return rows
 

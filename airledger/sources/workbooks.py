@@ -1,9 +1,8 @@
 """Population workbooks: spreadsheet files decoded in parallel, one file per call."""
 
-import os
 from collections.abc import Iterable, Iterator
 from functools import partial
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -16,9 +15,8 @@ from airledger.functions.times import from_epoch_micros
 from airledger.operators.numbering import number_rows
 from airledger.schemas import WORKBOOKS
 from airledger.sinks.rejects import Rejects
-from airledger.sources.tables import read_table
 from airledger.sources.xlsx import CellValue, UnreadableWorkbook, first_sheet
-from airledger.workspace import materialize, new_folder, ship_with_tasks, spread
+from airledger.workspace import absolute_path, materialize, new_folder, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -42,12 +40,23 @@ def read_workbooks(spark: SparkSession, path: str) -> DataFrame:
     return number_rows(_workbook_files(spark, path), ["file_path"], "workbook_id").transform(materialize)
 
 
-def write_workbooks(workbooks: DataFrame, folder: str) -> None:
-    """Unpack an archive into ``<workbook_id>.xlsx`` files. A repeated task writes the same files again."""
-    uri = folder if urlparse(folder).scheme else os.path.abspath(folder)
+def land_workbooks(workbooks: DataFrame) -> str:
+    """Unpack an archive into a new folder of ``<workbook_id>.xlsx`` files, and return it.
+
+    Tasks write the files, and a repeated task writes the same ones again.
+    """
+    folder = absolute_path(workbooks.sparkSession, new_folder(workbooks.sparkSession, "workbooks"))
+    uri = quote(folder, safe=":/@")
     file_system, root = FileSystem.from_uri(uri)
     file_system.create_dir(root)
     workbooks.select("workbook_id", "content").foreachPartition(partial(_write_files, uri))
+    return folder
+
+
+def read_landed_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Read a folder made by :func:`land_workbooks`, whose file names carry the ids."""
+    id_in_name = F.regexp_extract("file_path", r"/(-?[0-9]+)\.xlsx$", 1).cast("bigint")
+    return _workbook_files(spark, folder).withColumn("workbook_id", id_in_name)
 
 
 def decode_workbooks(workbooks: DataFrame) -> DataFrame:
@@ -68,17 +77,10 @@ def accept_workbooks(workbooks: DataFrame, rejects: Rejects) -> DataFrame:
     return decoded.where("error IS NULL").drop("error")
 
 
-def scan_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack the workbooks into a folder and read every non-blank data cell back with its header."""
-    folder = new_folder(spark, "workbooks")
-    write_workbooks(read_table(spark, data_dir, WORKBOOKS), folder)
-    id_in_name = F.regexp_extract("file_path", r"/(-?[0-9]+)\.xlsx$", 1).cast("bigint")
-    files = _workbook_files(spark, folder).withColumn("workbook_id", id_in_name)
-    return (
-        accept_workbooks(files, Rejects.scratch(spark))
-        .select("workbook_id", "sheet_row", F.inline("cells"))
-        .where("text_value IS NOT NULL OR number_value IS NOT NULL")
-    )
+def filled_cells(sheet_rows: DataFrame) -> DataFrame:
+    """One row per non-blank cell of decoded workbooks, with its position and header."""
+    cells = sheet_rows.select("workbook_id", "sheet_row", F.inline("cells"))
+    return cells.where("text_value IS NOT NULL OR number_value IS NOT NULL")
 
 
 def _workbook_files(spark: SparkSession, path: str) -> DataFrame:

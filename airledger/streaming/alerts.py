@@ -1,6 +1,6 @@
 """Alerts on sliding 24-hour pm2_5 means, which later corrections can revise or withdraw."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import exceeds, usable
@@ -9,7 +9,7 @@ from airledger.operators.latest import newest_readings
 from airledger.schemas import FEED, POPULATION, READINGS, TableSpec
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.feed import feed_readings
-from airledger.streaming.runner import StreamJob, replay
+from airledger.streaming.runner import StreamJob
 
 ALERTS = TableSpec(
     name="pollution_alerts",
@@ -67,11 +67,6 @@ class PollutionAlerts(StreamJob):
         return standing.join(people, "province_id", "left")
 
 
-def stream_pollution_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into alerts; returns those still standing at the end, with the people they concern."""
-    return replay(PollutionAlerts(Warehouse.copy_of(spark, data_dir, POPULATION)), data_dir, F.col("record_id"))
-
-
 def _in_windows(readings: DataFrame) -> DataFrame:
     """Each reading once for every window that holds it."""
     windowed = readings.select("province_id", "pm2_5", F.window("date_time", WINDOW_LENGTH, WINDOW_STEP))

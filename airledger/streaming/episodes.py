@@ -1,15 +1,14 @@
 """Episodes of reported poor air, extended and merged as late records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import floor_div, hour_number
 from airledger.operators.latest import keep_first
 from airledger.operators.streaks import run_number
 from airledger.schemas import FEED, INDEX, POOR_INDEX, READINGS, TableSpec
-from airledger.sinks.warehouse import Warehouse
 from airledger.sources.feed import feed_readings
-from airledger.streaming.runner import StreamJob, replay
+from airledger.streaming.runner import StreamJob
 from airledger.workspace import checkpoint
 
 POOR_AIR_REPORTS = TableSpec(
@@ -99,10 +98,5 @@ class PollutionEpisodes(StreamJob):
         return self.warehouse.table(EPISODES).read().where("NOT absorbed").drop("absorbed")
 
 
-def stream_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into episodes of poor air; returns them all, the open ones included."""
-    return replay(PollutionEpisodes(Warehouse.scratch(spark)), data_dir, F.col("record_id"))
-
-
 def _spans(times: DataFrame) -> DataFrame:
     return times.groupBy("province_id").agg(F.min("date_time").alias("since"), F.max("date_time").alias("until"))

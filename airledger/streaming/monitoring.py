@@ -1,6 +1,6 @@
 """Streams that watch the readings service and the load jobs themselves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.times import (
@@ -10,7 +10,6 @@ from airledger.functions.times import (
     from_epoch_micros,
     hour_number,
     hour_start,
-    log_time,
 )
 from airledger.operators.as_of import nearest_event
 from airledger.reports.audit import run_events
@@ -19,7 +18,7 @@ from airledger.settings import REFRESH_SECONDS
 from airledger.sinks.run_log import FAIL, START
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.responses import OUTCOMES, parse_bodies
-from airledger.streaming.runner import StreamJob, replay
+from airledger.streaming.runner import StreamJob
 
 SERVICE_HEALTH = TableSpec(
     name="service_health",
@@ -131,13 +130,3 @@ class OverdueRuns(StreamJob):
         span = floor_div(F.col("micros"), self.reach)
         touched = batch.select(*_RUN, F.explode(F.sequence(span - 1, span + spans_after)).alias("span")).distinct()
         return events.withColumn("span", span).join(touched, [*_RUN, "span"], "left_semi").drop("span")
-
-
-def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed responses into hourly counts of the service's errors and yield."""
-    return replay(ServiceHealth(Warehouse.scratch(spark)), data_dir, F.col("response_id"))
-
-
-def stream_overdue_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the run log, and give each start its end within the refresh interval or the outcome ``overdue``."""
-    return replay(OverdueRuns(Warehouse.scratch(spark)), data_dir, epoch_micros(log_time(F.col("logged_at"))))

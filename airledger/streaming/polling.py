@@ -2,21 +2,21 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros, floor_div
 from airledger.operators.latest import newest_readings
 from airledger.plans.fetching import FetchWindow, locations, recording_until, window_requests
-from airledger.plans.readings import as_readings, stored_readings
-from airledger.schemas import PROVINCES, READINGS, RESPONSES
+from airledger.plans.readings import as_readings
+from airledger.schemas import PROVINCES, READINGS
 from airledger.settings import LOOK_BACK_SECONDS, REFRESH_SECONDS, SLICE_DAYS
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.poll_clock import PollClock
 from airledger.sources.service import ReadingsService
-from airledger.sources.tables import read_table
 from airledger.streaming.runner import REPLAY_DELIVERIES, progress_folder
 
 
@@ -69,16 +69,13 @@ class Poller:
         self.warehouse.table(READINGS).upsert(readings, only_newer=True)
 
 
-def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the poller over the days that the recording covers, as if after an outage; returns the readings gathered.
+def poll_recording(warehouse: Warehouse, responses: DataFrame, polls: int = REPLAY_DELIVERIES) -> None:
+    """Catch up on the days that landed responses cover in a few polls, as if after an outage.
 
-    The recording stands in for the live service, and tells each poll only what had been fetched by then.
+    The responses stand in for the live service, and tell each poll only what had been fetched by then.
     """
-    recording = read_table(spark, data_dir, RESPONSES)
     fetched = floor_div(epoch_micros(F.col("fetched_at")), MICROS_PER_SECOND)
-    since, until = recording.agg(F.min(fetched), F.max(fetched) + 1).first()
-    warehouse = Warehouse.copy_of(spark, data_dir, PROVINCES)
+    since, until = responses.agg(F.min(fetched), F.max(fetched) + 1).first()
     if since is not None:
-        span = (until - since) // REPLAY_DELIVERIES + 1
-        Poller(warehouse, lambda epoch: recording_until(recording, epoch), longest_span=span).catch_up(since, until)
-    return stored_readings(warehouse)
+        poller = Poller(warehouse, partial(recording_until, responses), longest_span=(until - since) // polls + 1)
+        poller.catch_up(since, until)

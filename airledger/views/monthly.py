@@ -1,18 +1,18 @@
-"""The five monthly views as queries, and as stored result tables.
+"""The five monthly views as DataFrames, and as stored result tables.
 
 Each view is defined once, by its file in ``definitions/``. The same text is published in a warehouse
 and evaluated here over any DataFrames.
 """
 
+from collections.abc import Mapping
 from functools import partial, reduce
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.schemas import POPULATION, PROVINCES, READINGS, TableSpec
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.tables import read_table, table_path
+from airledger.sources.tables import table_path
 from airledger.views.rollup import ROLLUP_VIEW, rollup_by_month
 from airledger.workspace import concurrently, materialize
 
@@ -54,47 +54,14 @@ def store_views(
     return {name: warehouse.spark.table(warehouse.qualified(name)) for name in CONTROL_COLUMNS}
 
 
-def _query_view(spark: SparkSession, data_dir: str, name: str, dimension: TableSpec) -> DataFrame:
-    rollup = rollup_by_month(read_table(spark, data_dir, READINGS))
-    return evaluate_view(name, rollup, **{dimension.name: read_table(spark, data_dir, dimension)})
-
-
-def monthly_avg_pollutants_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean index and concentrations per province and calendar month."""
-    return _query_view(spark, data_dir, "monthly_avg_pollutants_by_province", PROVINCES)
-
-
-def monthly_regulation_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, highest and lowest index per province and calendar month."""
-    return _query_view(spark, data_dir, "monthly_regulation_by_province", PROVINCES)
-
-
-def monthly_rank_pollutants_by_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each province's monthly total of every pollutant and its rank. More readings make a larger total."""
-    return _query_view(spark, data_dir, "monthly_rank_pollutants_by_provinces", PROVINCES)
-
-
-def air_quality_trend_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each province's monthly mean index beside that of its previous month with readings; no forecast."""
-    return _query_view(spark, data_dir, "air_quality_trend_next_month", PROVINCES)
-
-
-def exposure_pollutants_by_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly mean concentrations divided by each province's head count in the latest population year."""
-    return _query_view(spark, data_dir, "exposure_pollutants_by_population", POPULATION)
-
-
-def materialize_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all five views as tables, and report each table's row count and control total by month."""
-    inputs = (read_table(spark, data_dir, spec) for spec in (READINGS, PROVINCES, POPULATION))
+def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per stored view and month: its row count and the sum of its control column."""
     controls = [
-        table.select(
-            F.lit(name).alias("table_name"), "year", "month", F.col(CONTROL_COLUMNS[name]).cast("double").alias("value")
-        )
-        for name, table in store_views(Warehouse.scratch(spark), *inputs).items()
+        table.selectExpr(f"'{name}' AS table_name", "year", "month", f"double({CONTROL_COLUMNS[name]}) AS control")
+        for name, table in tables.items()
     ]
     return (
         reduce(DataFrame.unionByName, controls)
         .groupBy("table_name", "year", "month")
-        .agg(F.count("*").alias("row_count"), F.sum("value").alias("control_total"))
+        .agg(F.count("*").alias("row_count"), F.sum("control").alias("control_total"))
     )

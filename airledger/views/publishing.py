@@ -2,23 +2,10 @@
 
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from airledger.schemas import POPULATION, PROVINCES, READINGS
 from airledger.sinks.warehouse import Warehouse
 from airledger.views.monthly import DEFINITIONS
 from airledger.views.rollup import ROLLUP_SQL, ROLLUP_VIEW
 
-MONTHLY_OVERVIEW_SQL = """
-    SELECT province_id, means.province_name, year, month,
-           means.avg_air_quality_index, extremes.highest_air_quality_index, trend.air_quality_prev_month,
-           means.avg_pm2_5, exposure.avg_pm2_5 AS pm2_5_per_head
-    FROM monthly_avg_pollutants_by_province AS means
-    JOIN monthly_regulation_by_province AS extremes USING (province_id, year, month)
-    JOIN air_quality_trend_next_month AS trend USING (province_id, year, month)
-    LEFT JOIN exposure_pollutants_by_population AS exposure USING (province_id, year, month)
-"""
-
 
 def publish(warehouse: Warehouse, folder: str | None = None, replace: bool = False) -> list[str]:
     """Publish one view per ``.sql`` file in ``folder``, named by the file's stem; returns their names.
@@ -37,10 +24,3 @@ def publish(warehouse: Warehouse, folder: str | None = None, replace: bool = Fal
     for name, definition in {ROLLUP_VIEW: ROLLUP_SQL, **definitions}.items():
         warehouse.sql(f"{create} {warehouse.qualified(name)} AS\n{definition}")
     return list(definitions)
-
-
-def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the three tables, publish the monthly views, and answer a query that joins four of them."""
-    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, PROVINCES, POPULATION)
-    publish(warehouse)
-    return warehouse.sql(MONTHLY_OVERVIEW_SQL)

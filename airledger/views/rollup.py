@@ -4,16 +4,13 @@ It is the only step that touches single readings, and it aggregates before it sh
 the columns that a view does not use, so each view reads only the measures it needs.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import finite_sql
 from airledger.functions.times import year_and_month
-from airledger.operators.latest import newest_readings
-from airledger.schemas import FEED, INDEX, POLLUTANTS, PROVINCE_MONTH, READINGS, TableSpec
+from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH, READINGS, TableSpec
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.feed import feed_readings
-from airledger.sources.tables import read_table
 
 MONTHLY_ROLLUP = TableSpec(
     name="stored_monthly_rollup",
@@ -81,30 +78,8 @@ def refresh_rollup(warehouse: Warehouse, changed: DataFrame) -> None:
     warehouse.table(MONTHLY_ROLLUP).upsert(months.join(touched_months(changed), list(PROVINCE_MONTH), "left_semi"))
 
 
-def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, means, index extremes and totals per province and month: everything the monthly views are made of."""
-    return rollup_by_month(read_table(spark, data_dir, READINGS))
-
-
-def refresh_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rollup, upsert the feed, and bring the rollup up to date; ``refreshed`` marks what was redone."""
-    warehouse = Warehouse.copy_of(spark, data_dir, READINGS)
-    readings, rollup = warehouse.table(READINGS), warehouse.table(MONTHLY_ROLLUP)
-    rollup.append(rollup_by_month(readings.read()))
-
-    deliveries = feed_readings(read_table(spark, data_dir, FEED))
-    readings.upsert(newest_readings(deliveries))
-    refresh_rollup(warehouse, deliveries)
-
-    marks = touched_months(deliveries).withColumn("touched", F.lit(True))
-    return (
-        rollup.read()
-        .join(marks, list(PROVINCE_MONTH), "left")
-        .select(
-            *PROVINCE_MONTH,
-            "readings",
-            *(f"{statistic}_{INDEX}" for statistic in ("avg", "highest", "lowest")),
-            *(f"total_{name}" for name in POLLUTANTS),
-            F.col("touched").isNotNull().alias("refreshed"),
-        )
-    )
+def refresh_report(warehouse: Warehouse, changed: DataFrame) -> DataFrame:
+    """The stored rollup's counts, index figures and totals, with ``refreshed`` set where ``changed`` fell."""
+    marks = touched_months(changed).withColumn("refreshed", F.lit(True))
+    rollup = warehouse.table(MONTHLY_ROLLUP).read().drop(*(f"avg_{name}" for name in POLLUTANTS))
+    return rollup.join(marks, list(PROVINCE_MONTH), "left").fillna({"refreshed": False})

@@ -11,17 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airledger.schemas import (
-    FEED,
-    GAZETTEER,
-    POPULATION,
-    PROVINCES,
-    READINGS,
-    RESPONSES,
-    RUN_LOG,
-    WORKBOOKS,
-    TableSpec,
-)
+from airledger.schemas import FEED, GAZETTEER, POPULATION, PROVINCES, READINGS, RESPONSES, RUN_LOG, WORKBOOKS, TableSpec
 
 SHEET = TableSpec(
     name="population_sheet",

@@ -5,11 +5,17 @@ import pandas as pd
 import pytest
 
 from airledger.expected import expected_sql
-from airledger.quality.feed import approx_feed_redundancy
-from airledger.reports.distributions import approx_pollutant_quantiles, sample_readings_by_month
-from airledger.reports.spatial import estimate_unmonitored_provinces, province_median_centres
-from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH
-from airledger.sources.gazetteer import scan_gazetteer
+from airledger.quality.queries import approx_feed_redundancy
+from airledger.reports import distributions
+from airledger.reports.queries import (
+    approx_pollutant_quantiles,
+    estimate_unmonitored_provinces,
+    province_median_centres,
+    sample_readings_by_month,
+)
+from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH, READINGS
+from airledger.sources.queries import scan_gazetteer
+from airledger.sources.tables import read_table
 from tests.support.brute_force import great_circle_km, least_total_distance, usable_readings
 from tests.support.comparison import run_sql
 from tests.support.tables import tuples
@@ -66,7 +72,8 @@ def test_sample_covers_and_stands_for_every_month(spark, data):
 
 def test_sample_depends_on_the_seed_alone(spark, small_data, set_option):
     def drawn(seed):
-        return tuples(sample_readings_by_month(spark, small_data, seed=seed), "province_id", "date_time")
+        sample = distributions.sample_readings_by_month(read_table(spark, small_data, READINGS), seed=seed)
+        return tuples(sample, "province_id", "date_time")
 
     first = drawn(1)
     set_option("spark.sql.shuffle.partitions", "3")

@@ -6,7 +6,8 @@ from datetime import UTC, datetime
 
 import pytest
 
-from airledger.plans.fetching import FetchWindow, fetch_history, fetch_records, locations, plan_fetch_requests
+from airledger.plans.fetching import FetchWindow, fetch_records, locations
+from airledger.plans.queries import fetch_history, plan_fetch_requests
 from airledger.schemas import PROVINCES
 from airledger.sources.service import RemoteService, ServiceError
 from airledger.sources.transport import HttpChannel, HttpTransport, send_requests, send_with_retries

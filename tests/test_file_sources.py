@@ -4,12 +4,14 @@ import os
 
 import pytest
 
-from airledger.plans.population import build_population, load_population
+from airledger.plans.population import load_population
 from airledger.plans.provinces import load_provinces, numbered_provinces
+from airledger.plans.queries import build_population
 from airledger.schemas import POPULATION, PROVINCES
 from airledger.sources.gazetteer import read_gazetteer
+from airledger.sources.queries import scan_workbooks
 from airledger.sources.tables import SchemaMismatch
-from airledger.sources.workbooks import read_workbooks, scan_workbooks
+from airledger.sources.workbooks import read_workbooks
 from airledger.sources.xlsx import UnreadableWorkbook, first_sheet
 from tests.support.spreadsheets import population_workbook, workbook
 from tests.support.tables import at, frame, tuples

@@ -6,7 +6,8 @@ from datetime import UTC, date, datetime
 import pytest
 
 from airledger.cli import main
-from airledger.plans.load import LOAD_COUNTS, run_first_load, run_load
+from airledger.plans.load import LOAD_COUNTS, run_load
+from airledger.plans.queries import run_first_load
 from airledger.plans.readings import insert_batches
 from airledger.plans.recovery import COMMITTED_CHUNKS, chunk_report, load_in_chunks
 from airledger.quality.dimensions import dimension_violations

@@ -6,11 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from airledger.models.apportionment import apportion_pollution_sources
-from airledger.models.forecasts import forecast_next_day_pm2_5, forecast_next_month_index
-from airledger.models.imputation import impute_missing_pm2_5, predict_missing_index
-from airledger.models.levels import coverage_adjusted_levels
-from airledger.models.patterns import cluster_province_profiles, pollutant_principal_components
+from airledger.models.queries import (
+    apportion_pollution_sources,
+    cluster_province_profiles,
+    coverage_adjusted_levels,
+    forecast_next_day_pm2_5,
+    forecast_next_month_index,
+    impute_missing_pm2_5,
+    pollutant_principal_components,
+    predict_missing_index,
+)
 from airledger.schemas import INDEX, POLLUTANTS
 from tests.support.brute_force import usable_readings
 from tests.support.comparison import assert_same_rows

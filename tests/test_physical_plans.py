@@ -4,18 +4,22 @@ import re
 
 import pytest
 
-from airledger.plans.readings import normalize_readings
-from airledger.quality.coverage import find_coverage_gaps
-from airledger.quality.feed import reconcile_feed_with_store
-from airledger.quality.population import match_province_names
-from airledger.reports.audit import readings_by_run, run_outcomes
-from airledger.reports.distributions import sample_readings_by_month
-from airledger.reports.exposure import exceedance_days, population_weighted_exposure
-from airledger.reports.spatial import neighbour_lag_correlation, subdistrict_estimates
-from airledger.reports.trends import regulation_priority_provinces
-from airledger.views import monthly
+from airledger.plans.queries import normalize_readings
+from airledger.quality.queries import find_coverage_gaps, match_province_names, reconcile_feed_with_store
+from airledger.reports.queries import (
+    exceedance_days,
+    neighbour_lag_correlation,
+    population_weighted_exposure,
+    readings_by_run,
+    regulation_priority_provinces,
+    run_outcomes,
+    sample_readings_by_month,
+    subdistrict_estimates,
+)
+from airledger.views import queries as views
+from airledger.views.monthly import CONTROL_COLUMNS
 
-VIEWS = [getattr(monthly, name) for name in monthly.CONTROL_COLUMNS]
+VIEWS = [getattr(views, name) for name in CONTROL_COLUMNS]
 
 
 @pytest.fixture
@@ -44,7 +48,7 @@ def test_hot_paths_stay_in_the_jvm(plan_of, query):
 
 def test_view_reads_only_its_own_measures(plan_of):
     schema = "struct<province_id:bigint,air_quality_index:int,date_time:timestamp_ntz>"
-    assert f"ReadSchema: {schema}" in plan_of(monthly.monthly_regulation_by_province)
+    assert f"ReadSchema: {schema}" in plan_of(views.monthly_regulation_by_province)
 
 
 @pytest.mark.parametrize("query", [population_weighted_exposure, find_coverage_gaps])

@@ -3,10 +3,14 @@
 from datetime import timedelta
 
 from airledger.expected import expected_sql
-from airledger.quality.feed import reading_revision_history, reading_versions
-from airledger.quality.gazetteer import find_stray_subdistricts
-from airledger.quality.population import audit_workbooks, compare_population_editions
-from airledger.quality.readings import find_stuck_values
+from airledger.quality.feed import reading_versions
+from airledger.quality.queries import (
+    audit_workbooks,
+    compare_population_editions,
+    find_stray_subdistricts,
+    find_stuck_values,
+    reading_revision_history,
+)
 from airledger.schemas import FEED
 from airledger.sources.tables import read_table
 from tests.support.comparison import assert_same_rows, run_sql

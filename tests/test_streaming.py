@@ -9,7 +9,8 @@ from airledger.sources.transport import HttpTransport
 from airledger.streaming.alerts import ALERTS, PollutionAlerts
 from airledger.streaming.episodes import PollutionEpisodes
 from airledger.streaming.monitoring import OverdueRuns, ServiceHealth
-from airledger.streaming.polling import Poller, poll_live_service
+from airledger.streaming.polling import Poller
+from airledger.streaming.queries import poll_live_service
 from airledger.streaming.readings import CurrentConditions, MonthlyAverages, RefreshReadings
 from tests.support.service import ACCESS_KEY, SERVICE_URL, daily_service
 from tests.support.tables import at, body, delivery, element, epoch, frame, response, tuples

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.errors import AnalysisException
 
-from airledger.quality.dimensions import check_dimensions
+from airledger.quality.queries import check_dimensions
 from airledger.sources.tables import SchemaMismatch
-from airledger.views import monthly
+from airledger.views import queries as views
 from tests.support.tables import reading, tuples
 
 
@@ -32,7 +32,7 @@ def in_order(rows, *columns):
 
 
 def test_means_are_listed_by_month_and_keep_unknown_provinces(spark, worked_case):
-    means = monthly.monthly_avg_pollutants_by_province(spark, worked_case)
+    means = views.monthly_avg_pollutants_by_province(spark, worked_case)
     assert in_order(means, "province_name", "month", "avg_co") == [
         ("Alpha", 12, 20.0),
         ("Beta", 12, 40.0),
@@ -44,7 +44,7 @@ def test_means_are_listed_by_month_and_keep_unknown_provinces(spark, worked_case
 
 
 def test_extremes_are_listed_by_province(spark, worked_case):
-    extremes = monthly.monthly_regulation_by_province(spark, worked_case)
+    extremes = views.monthly_regulation_by_province(spark, worked_case)
     assert in_order(extremes, "province_id", "highest_air_quality_index", "lowest_air_quality_index") == [
         (1, 4, 2),
         (1, 5, 5),
@@ -56,7 +56,7 @@ def test_extremes_are_listed_by_province(spark, worked_case):
 
 
 def test_null_totals_rank_first_and_ties_share_a_rank(spark, worked_case):
-    december = monthly.monthly_rank_pollutants_by_provinces(spark, worked_case).where("month = 12")
+    december = views.monthly_rank_pollutants_by_provinces(spark, worked_case).where("month = 12")
     ranks = tuples(december, "province_id", "total_co", "rank_co")
     assert ranks == [(1, 40.0, 2), (2, 40.0, 2), (3, None, 1), (9, 8.0, 3)]
 
@@ -64,17 +64,17 @@ def test_null_totals_rank_first_and_ties_share_a_rank(spark, worked_case):
 def test_totals_tie_as_decimals_do(spark, data_folder):
     values = {1: [0.1, 0.2], 2: [0.3], 3: [1e6, 0.3, -1e6], 4: [0.300000001], 5: [0.0], 6: [1.5, -1.5], 7: [-0.01]}
     rows = [reading(key, f"2023-01-0{day}", co=co) for key in values for day, co in enumerate(values[key], start=1)]
-    ranks = monthly.monthly_rank_pollutants_by_provinces(spark, data_folder(air_pollution=rows))
+    ranks = views.monthly_rank_pollutants_by_provinces(spark, data_folder(air_pollution=rows))
     assert [row.rank_co for row in ranks.collect()] == [2, 2, 2, 1, 3, 3, 4]
 
 
 def test_previous_month_reaches_over_a_gap(spark, worked_case):
-    trend = monthly.air_quality_trend_next_month(spark, worked_case)
+    trend = views.air_quality_trend_next_month(spark, worked_case)
     assert in_order(trend, "province_id", "air_quality_prev_month")[3:] == [(9, None), (2, 1.0), (1, 3.0)]
 
 
 def test_exposure_needs_a_count_in_the_latest_year(spark, worked_case):
-    exposure = monthly.exposure_pollutants_by_population(spark, worked_case)
+    exposure = views.exposure_pollutants_by_population(spark, worked_case)
     per_head = in_order(exposure, "province_id", "total_population", "avg_co")
     assert per_head == [(1, 100.0, 0.2), (3, 400.0, None), (1, 100.0, 0.5)]
 

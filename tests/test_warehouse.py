@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from airledger.reports.audit import run_events
-from airledger.reports.trends import national_monthly_trend
+from airledger.reports.queries import national_monthly_trend
 from airledger.schemas import POPULATION, PROVINCES, READINGS, RUN_LOG, TableSpec
 from airledger.sinks.keyed_table import KeyViolation
 from airledger.sinks.run_log import logged_run
