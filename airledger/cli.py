@@ -5,10 +5,11 @@ import inspect
 import logging
 import time
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from airledger.plans.load import open_warehouse, remote_service, run_load
+from airledger.plans.load import open_warehouse, own_responses, remote_service, run_load
 from airledger.registry import all_queries
 from airledger.session import build_session
 from airledger.settings import LoadSettings, Secrets
@@ -45,14 +46,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _load(options: argparse.Namespace) -> None:
     """Fill or refresh the warehouse once."""
-    run_load(build_session(), LoadSettings.from_file(options.settings), Secrets.from_environment())
+    settings = LoadSettings.from_file(options.settings)
+    run_load(build_session(), settings, Secrets.from_environment())
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Keep upserting responses as they land."""
     settings = LoadSettings.from_file(options.settings)
     interval = None if options.once else settings.refresh_seconds
-    job = RefreshReadings(open_warehouse(build_session(), settings))
+    warehouse = open_warehouse(build_session(), settings)
+    job = RefreshReadings(warehouse, partial(own_responses, warehouse, settings))
     job.start(settings.required("responses"), interval).awaitTermination()
 
 

@@ -2,7 +2,8 @@
 
 Links are short, so most of a component lies inside one map tile. Each tile is solved in a task. Nodes
 that several tiles share then link those tiles' parts, which is a far smaller problem of the same
-kind, solved on larger tiles. Three levels span the globe, however long a chain of links is.
+kind, solved on larger tiles. Three levels span the globe, however long a chain of links is. A tile
+with too many links for a task is solved in pieces, which are then linked in the same way.
 """
 
 import numpy as np
@@ -10,33 +11,32 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.groups import map_whole_groups
+from airledger.operators.groups import GROUP_ROW_LIMIT, map_whole_groups
 from airledger.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-TILE_DEGREES = 4.0
-
+_TILE_DEGREES = 4.0
 _TILE_GROWTH = 10
 _TILE = ["layer", "tile_row", "tile_column"]
 _PARTS = "layer bigint, tile_row bigint, tile_column bigint, node bigint, part bigint"
 
 
-def connected_components(links: DataFrame, tile_degrees: float = TILE_DEGREES) -> DataFrame:
+def connected_components(links: DataFrame, limit: int = GROUP_ROW_LIMIT) -> DataFrame:
     """Label each linked ``node`` with its ``component``, the lowest node it can reach within its ``layer``.
 
     ``links`` has the whole numbers ``layer``, ``node`` and ``neighbour``, and the link's rough position
     as ``lat`` and ``long``. Layers, such as months, are independent graphs. One direction is enough.
     """
     tile = {
-        name: F.floor(F.pmod(F.col(degrees), F.lit(360.0)) / tile_degrees)
+        name: F.floor(F.pmod(F.col(degrees), F.lit(360.0)) / _TILE_DEGREES)
         for name, degrees in (("tile_row", "lat"), ("tile_column", "long"))
     }
-    return _components(links.withColumns(tile).select(*_TILE, "node", "neighbour"))
+    return _components(links.withColumns(tile).select(*_TILE, "node", "neighbour"), limit)
 
 
-def _components(links: DataFrame) -> DataFrame:
-    parts = map_whole_groups(links, _TILE, _parts_in_tiles, _PARTS)
+def _components(links: DataFrame, limit: int) -> DataFrame:
+    parts = map_whole_groups(links, _TILE, _parts_in_tiles, _PARTS, split_above=limit)
     parts = materialize(parts.withColumn("lowest", F.min("part").over(Window.partitionBy("layer", "node"))))
     labels = parts.select("layer", "node", "lowest").distinct()
     bridges = parts.where("part <> lowest").selectExpr(
@@ -48,7 +48,7 @@ def _components(links: DataFrame) -> DataFrame:
     )
     if bridges.isEmpty():
         return labels.withColumnRenamed("lowest", "component")
-    merged = _components(bridges.distinct()).withColumnRenamed("node", "lowest")
+    merged = _components(bridges.distinct(), limit).withColumnRenamed("node", "lowest")
     return labels.join(merged, ["layer", "lowest"], "left").select(
         "layer", "node", F.coalesce("component", "lowest").alias("component")
     )
@@ -61,6 +61,7 @@ def _parts_in_tiles(links: pd.DataFrame) -> pd.DataFrame:
     nodes = by_node.size().index.to_frame(index=False)
     one_end, other_end = by_node.ngroup().to_numpy().reshape(2, -1)
 
+    # Nodes are numbered in rising order. Hang the higher root of each link under the lower, flatten, and repeat.
     root = np.arange(len(nodes))
     while (root[one_end] != root[other_end]).any():
         roots = np.stack([root[one_end], root[other_end]])

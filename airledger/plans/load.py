@@ -115,6 +115,14 @@ def remote_service(settings: LoadSettings, secrets: Secrets, transport: Transpor
     return RemoteService(transport, secrets.access_key)
 
 
+def own_responses(warehouse: Warehouse, settings: LoadSettings, landed: DataFrame) -> DataFrame:
+    """The landed responses that belong to a configured province, tagged with its id in this warehouse."""
+    places = locations(warehouse.table(PROVINCES).read(), settings.province_ids)
+    match = list(MATCH_COLUMNS[settings.match_by])
+    superseded = [name for name in places.columns if name not in match]
+    return landed.drop(*superseded).join(places, match).select(*RESPONSES.columns)
+
+
 def _should_fill(dimension: KeyedTable, source: str | None, run: Run) -> bool:
     """A dimension is loaded only while it is empty, so that the ids under which readings are stored never shift."""
     if not dimension.is_empty():
@@ -130,23 +138,16 @@ def _incoming_readings(
     warehouse: Warehouse, settings: LoadSettings, window: FetchWindow | None, service: RemoteService | None
 ) -> DataFrame:
     """The newest version of each wanted reading, from the service or else from the landed responses."""
-    places = locations(warehouse.table(PROVINCES).read(), settings.province_ids)
     if service:
+        places = locations(warehouse.table(PROVINCES).read(), settings.province_ids)
         responses = service.responses(window_requests(places, window, settings.slice_days))
     else:
-        responses = _landed_responses(settings, places)
+        landed = warehouse.spark.read.schema(RESPONSES.ddl).parquet(settings.responses)
+        responses = own_responses(warehouse, settings, spread(landed, "response_id"))
     readings = accept_responses(responses, warehouse.rejects)
     return newest_readings(readings.where(window.covers_record()) if window else readings)
 
 
-def _landed_responses(settings: LoadSettings, places: DataFrame) -> DataFrame:
-    """The landed responses that belong to one of the places, tagged with that place's province."""
-    landed = places.sparkSession.read.schema(RESPONSES.ddl).parquet(settings.responses)
-    match = list(MATCH_COLUMNS[settings.match_by])
-    superseded = [name for name in places.columns if name not in match]
-    return spread(landed, "response_id").drop(*superseded).join(places, match).select(*RESPONSES.columns)
-
-
 def _store_readings(warehouse: Warehouse, readings: DataFrame, run: Run) -> None:
     """Note how many readings are new and how many replace stored ones, then upsert them."""
     table = warehouse.table(READINGS)

@@ -12,7 +12,10 @@ BEST_INDEX = 1
 POOR_INDEX = 4
 WORST_INDEX = 5
 
+# The bookkeeping columns that a warehouse stores beside a table's declared ones.
+PARTITION = "part"
 ROW_VERSION = "row_version"
+
 PROVINCE_MONTH = ("province_id", "year", "month")
 
 

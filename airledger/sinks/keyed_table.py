@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airledger.functions.text import sql_literal
-from airledger.schemas import ROW_VERSION, TableSpec, as_ddl
+from airledger.schemas import PARTITION, ROW_VERSION, TableSpec, as_ddl
 from airledger.sources.tables import require_columns
-from airledger.workspace import checkpoint, materialize, path_exists
+from airledger.workspace import checkpoint, make_folder, materialize, path_exists
 
-PARTITION = "part"
 # About 50 MB as a hash table.
 BROADCAST_KEY_LIMIT = 500_000
 
@@ -70,11 +69,13 @@ class KeyedTable:
         if self.spark.catalog.tableExists(self.name):
             require_columns(self.spark.table(self.name), ddl, self.name)
             return
+        has_files = path_exists(self.spark, self.location)
+        make_folder(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE {self.name} ({ddl}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
             f" PARTITIONED BY ({PARTITION}) LOCATION {sql_literal(self.location)}"
         )
-        if path_exists(self.spark, self.location):
+        if has_files:
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airledger.schemas import TableSpec
+from airledger.schemas import PARTITION, ROW_VERSION, TableSpec
 
 
 class SchemaMismatch(ValueError):
@@ -18,7 +18,7 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table with its declared schema. A missing table is an error."""
     reader = spark.read if spec.has_more_columns else spark.read.schema(spec.ddl)
-    return reader.parquet(table_path(data_dir, spec.name))
+    return reader.parquet(table_path(data_dir, spec.name)).drop(PARTITION)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
@@ -28,7 +28,7 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
 
 def read_verified_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table, and fail unless the schema in its files is the declared one."""
-    rows = spark.read.parquet(table_path(data_dir, spec.name))
+    rows = spark.read.parquet(table_path(data_dir, spec.name)).drop(PARTITION, ROW_VERSION)
     require_columns(rows, spec.ddl, spec.name)
     return rows
 

@@ -29,7 +29,8 @@ BACKOFF_FACTOR = 1.0
 MAX_TRIES = MAX_RETRIES + 1
 
 _LAST_TRY = "attempt int, fetched_at timestamp_ntz, status_code int, body string"
-_ANSWERS_PER_BATCH = 256
+# An answer can run to megabytes, so a task holds only this many at a time.
+_ANSWERS_PER_BATCH = 64
 
 Request = dict[str, Any]
 

@@ -16,7 +16,7 @@ from airledger.operators.numbering import number_rows
 from airledger.schemas import WORKBOOKS
 from airledger.sinks.rejects import Rejects
 from airledger.sources.xlsx import CellValue, UnreadableWorkbook, first_sheet
-from airledger.workspace import absolute_path, materialize, new_folder, ship_with_tasks, spread
+from airledger.workspace import absolute_path, make_folder, materialize, new_folder, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -45,11 +45,10 @@ def land_workbooks(workbooks: DataFrame) -> str:
 
     Tasks write the files, and a repeated task writes the same ones again.
     """
-    folder = absolute_path(workbooks.sparkSession, new_folder(workbooks.sparkSession, "workbooks"))
-    uri = quote(folder, safe=":/@")
-    file_system, root = FileSystem.from_uri(uri)
-    file_system.create_dir(root)
-    workbooks.select("workbook_id", "content").foreachPartition(partial(_write_files, uri))
+    spark = workbooks.sparkSession
+    folder = absolute_path(spark, new_folder(spark, "workbooks"))
+    make_folder(spark, folder)
+    workbooks.select("workbook_id", "content").foreachPartition(partial(_write_files, quote(folder, safe=":/@")))
     return folder
 
 

@@ -1,7 +1,8 @@
 """Polling the readings service for all provinces, as a stream with saved offsets."""
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from airledger.plans.fetching import FetchWindow, locations, recording_until, wi
 from airledger.plans.readings import as_readings
 from airledger.schemas import PROVINCES, READINGS
 from airledger.settings import LOOK_BACK_SECONDS, REFRESH_SECONDS, SLICE_DAYS
+from airledger.sinks.run_log import logged_run
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.poll_clock import PollClock
 from airledger.sources.service import ReadingsService
@@ -24,6 +26,8 @@ from airledger.streaming.runner import REPLAY_DELIVERIES, progress_folder
 class Poller:
     """Asks for each province's current reading and its history since the last poll, and upserts the answers.
 
+    Each poll is a run in the run log. A failed one stops the stream, and is repeated when that is restarted.
+
     Attributes:
         service_at: the service to ask in a poll that ends at a given epoch second. Its transport
             limits the rate. A live service is the same at all times; a recording is not.
@@ -36,6 +40,7 @@ class Poller:
     province_ids: Sequence[int] | None = None
     look_back_seconds: int = LOOK_BACK_SECONDS
     longest_span: int = SLICE_DAYS * SECONDS_PER_DAY
+    job_name: str = "poll"
 
     def start(self, since: int, until: int | None = None, refresh_seconds: int = REFRESH_SECONDS) -> StreamingQuery:
         """Poll every ``refresh_seconds``, from the saved offset or, the first time, from the epoch second ``since``."""
@@ -63,10 +68,12 @@ class Poller:
         start, end = spans.agg(F.min("start_epoch"), F.max("end_epoch")).first()
         if start is None:
             return
-        places = locations(self.warehouse.table(PROVINCES).read(), self.province_ids)
-        requests = window_requests(places, FetchWindow(start - self.look_back_seconds, end, with_current=True))
-        readings = newest_readings(as_readings(self.service_at(end).records(requests)))
-        self.warehouse.table(READINGS).upsert(readings, only_newer=True)
+        window = FetchWindow(start - self.look_back_seconds, end, with_current=True)
+        with logged_run(self.warehouse, self.job_name, json.dumps(asdict(window))) as run:
+            requests = window_requests(locations(self.warehouse.table(PROVINCES).read(), self.province_ids), window)
+            readings = newest_readings(as_readings(self.service_at(end).records(requests)))
+            self.warehouse.table(READINGS).upsert(readings, only_newer=True)
+            run.log("Readings upserted")
 
 
 def poll_recording(warehouse: Warehouse, responses: DataFrame, polls: int = REPLAY_DELIVERIES) -> None:

@@ -41,6 +41,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, where they are missing."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path with its scheme and root. The catalog would read a relative one differently than readers do."""
     file_system, location = _locate(spark, path)

@@ -11,7 +11,7 @@ from airledger.plans.queries import run_first_load
 from airledger.plans.readings import insert_batches
 from airledger.plans.recovery import COMMITTED_CHUNKS, chunk_report, load_in_chunks
 from airledger.quality.dimensions import dimension_violations
-from airledger.schemas import FEED, POPULATION, PROVINCES, READINGS, RUN_LOG
+from airledger.schemas import FEED, POPULATION, PROVINCES, READINGS, RESPONSES, RUN_LOG
 from airledger.settings import LoadSettings, Secrets
 from airledger.sinks.database import Database
 from airledger.sinks.warehouse import Warehouse
@@ -126,19 +126,27 @@ def test_chunk_that_was_stored_but_not_marked_is_repeated_harmlessly(spark, ware
     assert statuses == [(1, "fail"), (1, "start"), (2, "start"), (2, "success")]
 
 
-def test_command_line_loads_and_queries(spark, settings, data_folder, tmp_path, capsys):
-    landed = data_folder(api_responses=[response(1, body(element("2023-01-01", 4)))])
+def test_command_line_loads_refreshes_and_queries(spark, settings, tmp_path, capsys):
+    def land(response_id, time, index):
+        mistagged = response(response_id, body(element(time, index)), province_id=999, lat=0.0, long=0.0)
+        frame(spark, RESPONSES, [mistagged]).write.mode("append").parquet(str(tmp_path / "landed"))
+
     values = {name: getattr(settings, name) for name in ("job_name", "warehouse", "database", "gazetteer", "workbooks")}
-    values["responses"] = f"{landed}/api_responses.parquet"
+    values |= {"responses": tmp_path / "landed", "match_by": "position"}
     file = tmp_path / "load.toml"
     file.write_text("".join(f'{name} = "{value}"\n' for name, value in values.items()))
 
+    land(1, "2023-01-01", 4)
     main(["load", str(file)])
+    land(2, "2023-02-01", 2)
+    main(["refresh", str(file), "--once"])
     main(["sql", str(file), "SELECT province_name FROM monthly_regulation_by_province"])
+    main(["query", "check_dimensions", settings.warehouse])
     main(["query", "best_and_worst_month", settings.warehouse, "--output", str(tmp_path / "result")])
 
-    assert "P0" in capsys.readouterr().out
-    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(1, "P0", 2023, 1, 1, 4.0, 1, 4.0)]
+    shown = capsys.readouterr().out
+    assert "P0" in shown and "readings_missing" in shown
+    assert tuples(spark.read.parquet(str(tmp_path / "result"))) == [(1, "P0", 2023, 2, 1, 4.0, 2, 2.0)]
 
 
 @pytest.mark.parametrize("flaw", [{"match_by": "name"}, {"start_date": "2023-01-01"}])

@@ -167,6 +167,16 @@ def test_components_span_many_tiles(spark):
     )
 
 
+def test_crowded_tile_is_solved_in_pieces(spark, set_option):
+    set_option("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    pairs = [(node, node + 3 * stride) for node in range(300) for stride in (1, 2) if node + 3 * stride < 300]
+    random.Random(9).shuffle(pairs)
+    links = [(0, *pair, 1.0, 1.0) for pair in pairs]
+    rows = spark.createDataFrame(links, "layer bigint, node bigint, neighbour bigint, lat double, long double")
+
+    assert tuples(connected_components(rows, limit=60)) == [(0, node, node % 3) for node in range(300)]
+
+
 @pytest.mark.parametrize("limit", [1_000, 3])
 def test_unknown_values_settle_between_known_ones(spark, limit):
     known = {0: 10.0, 5: 60.0, 7: 0.0}

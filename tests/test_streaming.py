@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airledger.schemas import PROVINCES, READINGS
+from airledger.schemas import PROVINCES, READINGS, RUN_LOG
 from airledger.sources.service import RemoteService
 from airledger.sources.transport import HttpTransport
 from airledger.streaming.alerts import ALERTS, PollutionAlerts
@@ -114,6 +114,7 @@ def test_poller_resumes_from_its_saved_offset_with_a_look_back(spark, warehouse)
         poller.catch_up(since=epoch("2024-06-01 01:00"), until=epoch(until))
 
     assert polled_until == [epoch("2024-06-01 12:00"), epoch("2024-06-02 12:00")]
+    assert tuples(warehouse.table(RUN_LOG).read().where("status = 'success'"), "run_id") == [(1,), (2,)]
     stored_times = tuples(warehouse.table(READINGS).read(), "date_time")
     assert stored_times == [(at("2024-06-01"),), (at("2024-06-02"),), (at("2024-06-03 12:00"),)]
 
