@@ -63,6 +63,11 @@ def hour_number(name: str = "date_time") -> Column:
     return F.expr(f"unix_date(CAST(`{name}` AS DATE)) * {HOURS_PER_DAY} + hour(`{name}`)")
 
 
+def hour_bit(name: str = "date_time") -> Column:
+    """The bit that stands for a timestamp's hour in a mask of one day's hours."""
+    return F.expr(f"shiftleft(1, hour(`{name}`))")
+
+
 def hour_start(number: Column) -> Column:
     """The start of a numbered hour; the inverse of :func:`hour_number`."""
     return F.timestamp_add("HOUR", number, F.expr(_EPOCH))

@@ -1 +1 @@
-"""General DataFrame operators that stay distributed when one key holds much of the data."""
+"""Shared DataFrame operators, which stay distributed when one key holds much of the data."""

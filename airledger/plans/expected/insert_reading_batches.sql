@@ -2,7 +2,10 @@ WITH records AS (
     SELECT batch_id,
            province_id IS NULL OR dt IS NULL AS null_key,
            count(*) OVER (PARTITION BY batch_id, province_id, dt) > 1 AS repeated_key,
-           EXISTS (FROM air_pollution AS a WHERE a.province_id = r.province_id AND a.date_time = make_timestamp(dt * 1000000))
+           EXISTS (
+               FROM air_pollution AS a
+               WHERE a.province_id = r.province_id AND a.date_time = make_timestamp(dt * 1000000)
+           )
                AS stored_key,
            min(batch_id) OVER (PARTITION BY province_id, dt) < batch_id AS earlier_batch
     FROM (SELECT DISTINCT record_id, batch_id, province_id, dt FROM reading_feed) AS r

@@ -4,7 +4,8 @@ WITH incoming AS (
     WHERE date_time BETWEEN TIMESTAMP '2023-01-01' AND TIMESTAMP '2024-06-03'
 ),
 merged AS (
-    SELECT province_id, date_time, kept.created_at IS NOT NULL AS was_stored, incoming.created_at IS NOT NULL AS is_loaded,
+    SELECT province_id, date_time, kept.created_at IS NOT NULL AS was_stored,
+           incoming.created_at IS NOT NULL AS is_loaded,
            if(is_loaded, incoming.air_quality_index, kept.air_quality_index) AS air_quality_index,
            if(is_loaded, incoming.pm2_5, kept.pm2_5) AS pm2_5
     FROM air_pollution AS kept

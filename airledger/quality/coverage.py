@@ -3,26 +3,38 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.functions.times import HOURS_PER_DAY, SECONDS_PER_HOUR, hour_number, hour_start
+from airledger.functions.times import HOURS_PER_DAY, SECONDS_PER_HOUR, hour_bit, hour_start
 from airledger.plans.fetching import FetchWindow, locations
 from airledger.settings import END_DATE, SLICE_DAYS, START_DATE
 
 
 def coverage_gaps(places: DataFrame, readings: DataFrame, window: FetchWindow) -> DataFrame:
-    """Each place's longest runs of hours without a reading, from hour number ``gap_start`` up to ``gap_end``."""
+    """Each place's longest runs of hours without a reading, from hour number ``gap_start`` up to ``gap_end``.
+
+    A day's hours are gathered as bits, and only those that begin or end a covered run are then sorted.
+    """
     first_hour, end_hour = (F.lit(epoch // SECONDS_PER_HOUR) for epoch in (window.start_epoch, window.end_epoch))
-    covered = (
+    edges = (
         readings.where((F.col("date_time") >= hour_start(first_hour)) & (F.col("date_time") < hour_start(end_hour)))
-        .select("province_id", hour_number().alias("hour"))
-        .distinct()
+        .groupBy("province_id", F.unix_date(F.col("date_time").cast("date")).alias("day"))
+        .agg(F.bit_or(hour_bit()).alias("covered"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+        .selectExpr(
+            "province_id",
+            f"day * {HOURS_PER_DAY} + bit AS hour",
+            "getbit(covered & ~shiftleft(covered, 1), bit) = 1 AS begins_run",
+            "getbit(covered & ~shiftright(covered, 1), bit) = 1 AS ends_run",
+        )
+        .where("begins_run OR ends_run")
+        .drop("ends_run")
     )
     # The hour after the range counts as covered, which closes every province's last gap.
-    closed = covered.unionByName(places.select("province_id", end_hour.alias("hour")))
+    closed = edges.union(places.select("province_id", end_hour, F.lit(True)))
     after_previous = F.lag("hour").over(Window.partitionBy("province_id").orderBy("hour")) + 1
     return (
         closed.withColumn("gap_start", F.coalesce(after_previous, first_hour))
-        .withColumnRenamed("hour", "gap_end")
-        .where("gap_start < gap_end")
+        .where("begins_run AND gap_start < hour")
+        .selectExpr("province_id", "gap_start", "hour AS gap_end")
         .join(places, "province_id")
     )
 

@@ -7,6 +7,7 @@ scaled AS (
     FROM centred
     WINDOW peers AS (PARTITION BY province_id, year, month, pollutant)
 )
-SELECT province_id, date_time, pollutant, concentration, median_value, spread, (concentration - median_value) / spread AS score
+SELECT province_id, date_time, pollutant, concentration, median_value, spread,
+       (concentration - median_value) / spread AS score
 FROM scaled
 WHERE n >= 12 AND spread > 0 AND round(score, 6) > 10

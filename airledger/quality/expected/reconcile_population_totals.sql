@@ -9,7 +9,8 @@ parts(check_name, province, year, part) AS (
     UNION ALL
     SELECT 'provinces', region, year, num_population FROM cells WHERE age_group = 'Total' AND province <> region
 )
-SELECT check_name, province AS label, year, num_population AS stated, coalesce(sum(part), 0) AS summed, stated - summed AS difference
+SELECT check_name, province AS label, year, num_population AS stated, coalesce(sum(part), 0) AS summed,
+       stated - summed AS difference
 FROM cells
 JOIN parts USING (province, year)
 WHERE age_group = 'Total'

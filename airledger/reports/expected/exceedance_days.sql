@@ -6,10 +6,15 @@ WITH days AS (
 ),
 streaks AS (
     SELECT province_id, year, count(*) AS length
-    FROM (SELECT *, day - row_number() OVER (PARTITION BY province_id ORDER BY day)::INT AS streak FROM days WHERE is_over)
+    FROM (
+        SELECT *, day - row_number() OVER (PARTITION BY province_id ORDER BY day)::INT AS streak FROM days WHERE is_over
+    )
     GROUP BY province_id, year, streak
 ),
-years AS (SELECT province_id, year, count(*)::INT AS valid_days, (count(*) FILTER (is_over))::INT AS days_over FROM days GROUP BY ALL)
+years AS (
+    SELECT province_id, year, count(*)::INT AS valid_days, (count(*) FILTER (is_over))::INT AS days_over
+    FROM days GROUP BY ALL
+)
 SELECT years.*, coalesce(longest, 0)::INT AS longest_streak, num_population, days_over * num_population AS person_days
 FROM years
 LEFT JOIN (SELECT province_id, year, max(length) AS longest FROM streaks GROUP BY ALL) USING (province_id, year)

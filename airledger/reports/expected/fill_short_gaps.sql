@@ -6,7 +6,8 @@ holes AS (
 )
 SELECT *, false AS filled FROM observed
 UNION ALL
-SELECT holes.*, a.pm2_5 + (b.pm2_5 - a.pm2_5) * epoch(holes.hour_start - a.hour_start) / epoch(b.hour_start - a.hour_start), true
+SELECT holes.*, a.pm2_5
+           + (b.pm2_5 - a.pm2_5) * epoch(holes.hour_start - a.hour_start) / epoch(b.hour_start - a.hour_start), true
 FROM holes
 ASOF JOIN observed AS a ON holes.province_id = a.province_id AND holes.hour_start > a.hour_start
 ASOF JOIN observed AS b ON holes.province_id = b.province_id AND holes.hour_start < b.hour_start

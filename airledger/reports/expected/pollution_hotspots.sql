@@ -8,7 +8,8 @@ links AS MATERIALIZED (
 reached(month_no, province_id, origin) AS (
     SELECT month_no, province_id, province_id FROM polluted
     UNION
-    SELECT month_no, neighbour_id, origin FROM reached JOIN links USING (month_no, province_id) WHERE origin < neighbour_id
+    SELECT month_no, neighbour_id, origin
+    FROM reached JOIN links USING (month_no, province_id) WHERE origin < neighbour_id
 )
 SELECT year, month, province_id, mean_index AS avg_air_quality_index, hotspot_id,
        count(*) OVER (PARTITION BY month_no, hotspot_id) AS hotspot_size

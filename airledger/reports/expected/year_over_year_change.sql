@@ -1,4 +1,6 @@
-WITH means AS (SELECT province_id, pollutant, year, month, avg(concentration) AS mean_value FROM {{concentrations}} GROUP BY ALL),
+WITH means AS (
+    SELECT province_id, pollutant, year, month, avg(concentration) AS mean_value FROM {{concentrations}} GROUP BY ALL
+),
 compared AS (
     SELECT this.*, max(earlier.mean_value) FILTER (earlier.year = this.year - 1) AS previous_year_value,
            count(earlier.year)::INT AS norm_years, avg(earlier.mean_value) AS seasonal_norm

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import usable, valid_index
-from airledger.functions.times import hour_number, hour_start
+from airledger.functions.times import hour_bit, hour_number, hour_start
 from airledger.operators.dimensions import with_province_name
 from airledger.operators.latest import keep_first
 from airledger.operators.series import HOURS_FOR_VALID_DAY, hourly_means, usable_values
@@ -105,7 +105,7 @@ def index_level_shares(readings: DataFrame, provinces: DataFrame) -> DataFrame:
     by_hours_then_level = [F.struct(hours[level].alias("hours"), F.lit(level).alias("level")) for level in levels]
     shares = (
         readings.where(valid_index().isNotNull())
-        .withColumn("hour_bit", F.expr("shiftleft(1, hour(date_time))"))
+        .withColumn("hour_bit", hour_bit())
         .groupBy("province_id", F.col("date_time").cast("date").alias("day"))
         .agg(*((hours_from(level) - hours_from(level + 1)).alias(f"hours_{level}") for level in levels))
         .groupBy("province_id", F.year("day").alias("year"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airledger.reports import audit, distributions, exposure, hourly, spatial, trends
 from airledger.schemas import GAZETTEER, POPULATION, POPULATION_SHEET, PROVINCES, READINGS, RUN_LOG
 from airledger.sources.tables import read_table, read_tables
+from airledger.workspace import spread
 
 
 def best_and_worst_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def weekly_cycle_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollutant_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province and pair of pollutants: how closely they move together."""
-    return distributions.pollutant_correlations(read_table(spark, data_dir, READINGS))
+    return distributions.pollutant_correlations(spread(read_table(spark, data_dir, READINGS), "date_time"))
 
 
 def sample_readings_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,8 @@ def province_median_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subdistrict_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sub-district and year: pm2_5 estimated from the three nearest provinces."""
-    return spatial.subdistrict_estimates(*read_tables(spark, data_dir, READINGS, GAZETTEER, PROVINCES))
+    readings, gazetteer, provinces = read_tables(spark, data_dir, READINGS, GAZETTEER, PROVINCES)
+    return spatial.subdistrict_estimates(readings, spread(gazetteer, "row_order"), provinces)
 
 
 def neighbour_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

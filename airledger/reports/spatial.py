@@ -12,7 +12,7 @@ from airledger.operators.proximity import join_within, nearest_sites
 from airledger.operators.series import monthly_index, pm2_5_by_hour_of_day, yearly_pm2_5
 from airledger.schemas import INDEX
 from airledger.sources.gazetteer import located_places, typed_places
-from airledger.workspace import materialize, spread
+from airledger.workspace import materialize
 
 NEIGHBOUR_RADIUS_KM = 50.0
 SOURCE_RADIUS_KM = 100.0
@@ -54,7 +54,7 @@ def subdistrict_estimates(readings: DataFrame, gazetteer: DataFrame, provinces:
     means = materialize(yearly_pm2_5(readings).where("pm2_5 IS NOT NULL"))
     sources = means.join(provinces, "province_id").selectExpr("province_id AS site", "year", "pm2_5", "lat", "long")
     places = (
-        typed_places(spread(gazetteer, "row_order"))
+        typed_places(gazetteer)
         .where("coordinate_status = 'ok'")
         .select(F.col("row_order").alias("place"), "lat", "long", _each_year(means, "year"))
     )

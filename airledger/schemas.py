@@ -29,7 +29,8 @@ class TableSpec:
         key: the columns that identify a row.
         period: integer SQL expression by which stored rows are partitioned. It uses key columns only,
             so a key never moves and an upsert can leave all other partitions alone.
-        bucket_by: the key column whose hash splits each period further in a large warehouse.
+        position: SQL expression over key columns, from 0 up to 1, by which a large warehouse cuts
+            each period into buckets.
         version: SQL type of the ``row_version`` bookkeeping column, for tables whose writers can
             deliver rows out of order.
         has_more_columns: whether files add columns of their own, as a cross-tab does for each year.
@@ -39,7 +40,7 @@ class TableSpec:
     columns: Mapping[str, str]
     key: tuple[str, ...]
     period: str = "0"
-    bucket_by: str | None = None
+    position: str = "0"
     version: str | None = None
     has_more_columns: bool = False
 
@@ -59,6 +60,11 @@ def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
 
 
+def scattered(column: str) -> str:
+    """SQL for a position from 0 up to 1 that spreads a column's values evenly."""
+    return f"pmod(xxhash64({column}), 1048576) / 1048576"
+
+
 CONCENTRATIONS = dict.fromkeys(POLLUTANTS, "double")
 
 READINGS = TableSpec(
@@ -72,7 +78,8 @@ READINGS = TableSpec(
     },
     key=("province_id", "date_time"),
     period="year(date_time) * 100 + month(date_time)",
-    bucket_by="province_id",
+    # By day first and by province second, because most loads bring the last few hours of all provinces.
+    position=f"(day(date_time) - 1 + {scattered('province_id')}) / 31",
     version="struct<fetched_at: timestamp_ntz, landing_id: bigint, position: int>",
 )
 
@@ -80,7 +87,7 @@ PROVINCES = TableSpec(
     name="province",
     columns={"province_id": "bigint", "province_name": "string", "lat": "double", "long": "double"},
     key=("lat", "long"),
-    bucket_by="lat",
+    position=scattered("lat"),
 )
 
 POPULATION = TableSpec(
@@ -88,7 +95,7 @@ POPULATION = TableSpec(
     columns={"province_id": "bigint", "year": "int", "num_population": "double"},
     key=("year", "province_id"),
     period="year",
-    bucket_by="province_id",
+    position=scattered("province_id"),
 )
 
 RUN_LOG = TableSpec(

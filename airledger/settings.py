@@ -31,7 +31,7 @@ class LoadSettings:
         job_name: the name under which runs are numbered and logged.
         warehouse: folder of the warehouse, reachable from all executors.
         database: catalog database for its tables and views.
-        buckets: how many ways a new warehouse splits each month of readings by province.
+        buckets: into how many partitions a new warehouse cuts each month of readings.
         gazetteer: CSV file or folder; needed while the province table is empty.
         provinces_at_centroid: place a province at the mean of its sub-districts instead of at the first.
         workbooks: .xlsx file, folder or Parquet archive; needed while the population table is empty.

@@ -48,7 +48,7 @@ def _broadcast_if_few(keys: DataFrame, keys_by_partition: dict[int, int]) -> Dat
 def _partition_of(spec: TableSpec, buckets: int) -> Column:
     """One number for a row's period and bucket, rising with the period."""
     period = F.expr(spec.period).cast("bigint") * buckets
-    return period + F.pmod(F.xxhash64(spec.bucket_by), F.lit(buckets)) if buckets > 1 else period
+    return period + F.floor(F.expr(spec.position) * buckets) if buckets > 1 else period
 
 
 class KeyedTable:
@@ -59,7 +59,7 @@ class KeyedTable:
         self.spec = spec
         self.name = name
         self.location = location
-        self._buckets = buckets if spec.bucket_by else 1
+        self._buckets = buckets
         self._key = list(spec.key)
         self._stored_columns = {**spec.columns, **({ROW_VERSION: spec.version} if spec.version else {})}
 

@@ -1,5 +1,6 @@
 """The warehouse: a catalog database of keyed tables and views, stored under one folder."""
 
+import threading
 from functools import partial
 from typing import Self
 
@@ -14,14 +15,17 @@ from airledger.workspace import absolute_path, concurrently, path_exists, shared
 
 # With splits of 128 MB this makes a bucket 64 GB, or about 1 GB a month over five years.
 _SPLITS_PER_BUCKET = 512
+# All threads of a session share its current database.
+_CURRENT_DATABASE_LOCK = threading.Lock()
 
 
 class Warehouse:
     """Tables, views and rejected rows. Its folder is also a data folder that every report can read.
 
-    ``buckets`` splits each period of a table by province, so that a late correction rewrites one bucket
-    of its month instead of the whole month. Aim at about 1 GB of readings per month and bucket. The
-    number is fixed when the warehouse is created; after that the stored one applies.
+    ``buckets`` cuts each period of a table into that many partitions; a month of readings is cut by day
+    and then by province. A refresh or a late correction then rewrites only a small part of its month.
+    Aim at about 1 GB of readings per month and bucket. The number is fixed when the warehouse is
+    created; after that the stored one applies.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str, buckets: int = 1) -> None:
@@ -65,12 +69,13 @@ class Warehouse:
 
     def sql(self, statement: str) -> DataFrame:
         """Run a statement in which plain names mean this warehouse's tables and views."""
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(statement)
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        with _CURRENT_DATABASE_LOCK:
+            previous = self.spark.catalog.currentDatabase()
+            self.spark.catalog.setCurrentDatabase(self.database)
+            try:
+                return self.spark.sql(statement)
+            finally:
+                self.spark.catalog.setCurrentDatabase(previous)
 
     def _fix_buckets(self, wanted: int) -> int:
         """Store the number of buckets, or read the stored one: under another, upserts would miss stored keys."""

@@ -1,4 +1,4 @@
 -- Stored readings in which only finite, non-negative concentrations are left.
 SELECT province_id, date_time, year, month, air_quality_index,
-       if(COLUMNS('^(co|no|no2|o3|so2|pm2_5|nh3|pm10)$') >= 0, COLUMNS('^(co|no|no2|o3|so2|pm2_5|nh3|pm10)$'), NULL)
+       if({{each_pollutant}} >= 0, {{each_pollutant}}, NULL)
 FROM {{finite_readings}}

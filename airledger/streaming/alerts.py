@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.measures import exceeds, usable
 from airledger.operators.dimensions import latest_head_counts
 from airledger.operators.latest import newest_readings
-from airledger.schemas import FEED, POPULATION, READINGS, TableSpec
+from airledger.schemas import FEED, POPULATION, READINGS, TableSpec, scattered
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.feed import feed_readings
 from airledger.streaming.runner import StreamJob
@@ -22,7 +22,7 @@ ALERTS = TableSpec(
     },
     key=("province_id", "window_start"),
     period="year(window_start)",
-    bucket_by="province_id",
+    position=scattered("province_id"),
 )
 
 ALERT_PM2_5_LIMIT = 25.0

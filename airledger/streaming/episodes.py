@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from airledger.functions.times import floor_div, hour_number
 from airledger.operators.latest import keep_first
 from airledger.operators.streaks import run_number
-from airledger.schemas import FEED, INDEX, POOR_INDEX, READINGS, TableSpec
+from airledger.schemas import FEED, INDEX, POOR_INDEX, READINGS, TableSpec, scattered
 from airledger.sources.feed import feed_readings
 from airledger.streaming.runner import StreamJob
 from airledger.workspace import checkpoint
@@ -16,7 +16,7 @@ POOR_AIR_REPORTS = TableSpec(
     columns={"province_id": "bigint", "date_time": "timestamp_ntz", INDEX: "int"},
     key=("province_id", "date_time", INDEX),
     period="year(date_time)",
-    bucket_by="province_id",
+    position=scattered("province_id"),
 )
 EPISODES = TableSpec(
     name="poor_air_episodes",
@@ -30,7 +30,7 @@ EPISODES = TableSpec(
     },
     key=("province_id", "first_at"),
     period="year(first_at)",
-    bucket_by="province_id",
+    position=scattered("province_id"),
 )
 
 # A pause this long between two reports separates their episodes.

@@ -1,5 +1,4 @@
 SELECT province_id, year(date_time)::INT AS year, month(date_time)::INT AS month, count(*) AS readings,
-       avg(if(isfinite(COLUMNS('^(air_quality_index|co|no|no2|o3|so2|pm2_5|nh3|pm10)$')),
-              COLUMNS('^(air_quality_index|co|no|no2|o3|so2|pm2_5|nh3|pm10)$'), NULL)) AS "avg_\1"
+       avg(if(isfinite({{each_measure}}), {{each_measure}}, NULL)) AS "avg_\1"
 FROM {{newest_deliveries}}
 GROUP BY ALL

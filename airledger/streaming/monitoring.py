@@ -13,7 +13,7 @@ from airledger.functions.times import (
 )
 from airledger.operators.as_of import nearest_event
 from airledger.reports.audit import run_events
-from airledger.schemas import RESPONSES, RUN_LOG, TableSpec
+from airledger.schemas import RESPONSES, RUN_LOG, TableSpec, scattered
 from airledger.settings import REFRESH_SECONDS
 from airledger.sinks.run_log import FAIL, START
 from airledger.sinks.warehouse import Warehouse
@@ -46,7 +46,7 @@ RUN_ENDINGS = TableSpec(
     },
     key=("job_name", "run_id", "started_at"),
     period="year(started_at)",
-    bucket_by="run_id",
+    position=scattered("run_id"),
 )
 
 _RUN = ["job_name", "run_id"]

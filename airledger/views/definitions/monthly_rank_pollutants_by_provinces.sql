@@ -34,7 +34,8 @@ ranked AS (
            max(if(pollutant = 'no2', rank, NULL)) AS rank_no2, max(if(pollutant = 'no2', total, NULL)) AS total_no2,
            max(if(pollutant = 'o3', rank, NULL)) AS rank_o3, max(if(pollutant = 'o3', total, NULL)) AS total_o3,
            max(if(pollutant = 'so2', rank, NULL)) AS rank_so2, max(if(pollutant = 'so2', total, NULL)) AS total_so2,
-           max(if(pollutant = 'pm2_5', rank, NULL)) AS rank_pm2_5, max(if(pollutant = 'pm2_5', total, NULL)) AS total_pm2_5,
+           max(if(pollutant = 'pm2_5', rank, NULL)) AS rank_pm2_5,
+           max(if(pollutant = 'pm2_5', total, NULL)) AS total_pm2_5,
            max(if(pollutant = 'nh3', rank, NULL)) AS rank_nh3, max(if(pollutant = 'nh3', total, NULL)) AS total_nh3,
            max(if(pollutant = 'pm10', rank, NULL)) AS rank_pm10, max(if(pollutant = 'pm10', total, NULL)) AS total_pm10,
            year, month

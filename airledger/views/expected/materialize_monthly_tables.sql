@@ -4,7 +4,8 @@ controls(table_name, year, month, control) AS (
     UNION ALL
     SELECT 'monthly_regulation_by_province', year, month, highest_air_quality_index FROM months
     UNION ALL
-    SELECT 'monthly_rank_pollutants_by_provinces', year, month, place FROM {{ranked_monthly_totals}} WHERE pollutant = 'nh3'
+    SELECT 'monthly_rank_pollutants_by_provinces', year, month, place
+    FROM {{ranked_monthly_totals}} WHERE pollutant = 'nh3'
     UNION ALL
     SELECT 'air_quality_trend_next_month', year, month, air_quality_prev_month FROM months
     UNION ALL

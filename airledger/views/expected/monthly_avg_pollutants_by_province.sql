@@ -1,5 +1,5 @@
 SELECT province_id, province_name, year, month,
-       avg(COLUMNS('^(air_quality_index|co|no|no2|o3|so2|pm2_5|nh3|pm10)$')) AS "avg_\1"
+       avg({{each_measure}}) AS "avg_\1"
 FROM {{finite_readings}}
 LEFT JOIN province USING (province_id)
 GROUP BY ALL

@@ -1,6 +1,6 @@
 SELECT province_id, year, month, count(*) AS readings, avg(air_quality_index) AS avg_air_quality_index,
        max(air_quality_index) AS highest_air_quality_index, min(air_quality_index) AS lowest_air_quality_index,
-       avg(COLUMNS('^(co|no|no2|o3|so2|pm2_5|nh3|pm10)$')) AS "avg_\1",
-       sum(COLUMNS('^(co|no|no2|o3|so2|pm2_5|nh3|pm10)$')) AS "total_\1"
+       avg({{each_pollutant}}) AS "avg_\1",
+       sum({{each_pollutant}}) AS "total_\1"
 FROM {{finite_readings}}
 GROUP BY ALL

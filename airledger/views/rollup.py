@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.measures import finite_sql
 from airledger.functions.times import year_and_month
-from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH, READINGS, TableSpec
+from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH, READINGS, TableSpec, scattered
 from airledger.sinks.warehouse import Warehouse
 
 MONTHLY_ROLLUP = TableSpec(
@@ -26,7 +26,7 @@ MONTHLY_ROLLUP = TableSpec(
     },
     key=PROVINCE_MONTH,
     period="year",
-    bucket_by="province_id",
+    position=scattered("province_id"),
 )
 
 
@@ -74,8 +74,11 @@ def refresh_rollup(warehouse: Warehouse, changed: DataFrame) -> None:
     They are aggregated afresh rather than adjusted, because a correction can lower a maximum. Only the
     touched months are read, and Spark moves the join before the aggregation if it needs no shuffle there.
     """
-    months = rollup_by_month(warehouse.table(READINGS).read_near(changed))
-    warehouse.table(MONTHLY_ROLLUP).upsert(months.join(touched_months(changed), list(PROVINCE_MONTH), "left_semi"))
+    touched = touched_months(changed)
+    days = F.expr("explode(sequence(make_date(year, month, 1), last_day(make_date(year, month, 1))))")
+    whole_months = warehouse.table(READINGS).read_near(touched.select("province_id", days.alias("date_time")))
+    rollup = rollup_by_month(whole_months).join(touched, list(PROVINCE_MONTH), "left_semi")
+    warehouse.table(MONTHLY_ROLLUP).upsert(rollup)
 
 
 def refresh_report(warehouse: Warehouse, changed: DataFrame) -> DataFrame:

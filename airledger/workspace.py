@@ -92,7 +92,7 @@ def split_count(scan: DataFrame) -> int:
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a file scan whose rows are costly to decode.
+    """Give every core a share of a file scan whose rows are costly to process.
 
     A scan that already has enough splits, as any large one does, is not shuffled.
     """

@@ -58,8 +58,8 @@ def data_folder(spark: SparkSession, tmp_path: Path) -> Callable[..., str]:
 
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse."""
-    return Warehouse.scratch(spark)
+    """An empty warehouse, partitioned as finely as a large one."""
+    return Warehouse.scratch(spark, buckets=40)
 
 
 @pytest.fixture

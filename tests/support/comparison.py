@@ -1,14 +1,10 @@
 """Comparing a Spark result with what DuckDB or plain Python expects."""
 
 import math
-from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import SparkSession
-
-from airledger.expected import expected_sql
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -20,11 +16,6 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(spark: SparkSession, query: Callable, data_dir: str) -> None:
-    """Check a query against its statement in the library."""
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(data_dir, expected_sql(query)))
-
-
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same names, types and rows in any order; floating-point values may differ in their last digits."""
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"

@@ -1,11 +1,13 @@
 """Every query whose result SQL can state is compared with its statement, on generated and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
 
+from airledger.expected import expected_sql
 from airledger.registry import all_queries
-from tests.support.comparison import assert_matches_sql
+from tests.support.comparison import assert_same_rows, run_sql
 
 STATED = {
     name: query
@@ -14,11 +16,24 @@ STATED = {
 }
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_generated_data(spark, small_data, name):
-    assert_matches_sql(spark, STATED[name], small_data)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The pending result of every selected case. Small Spark jobs mostly wait, so several run side by side."""
+
+    def run(name, folder):
+        return STATED[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): threads.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    threads.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_awkward_data(spark, awkward_data, name):
-    assert_matches_sql(spark, STATED[name], awkward_data)
+@pytest.mark.parametrize("data", ["small_data", "awkward_data"])
+def test_query_equals_its_statement(request, results, name, data):
+    expected = run_sql(request.getfixturevalue(data), expected_sql(STATED[name]))
+    assert_same_rows(results[name, data].result(), expected)

@@ -50,8 +50,8 @@ def test_older_fetch_that_lands_later_changes_nothing(warehouse, deliver):
 
 def test_correction_replaces_a_value_in_the_monthly_mean(warehouse, deliver):
     job = MonthlyAverages(warehouse)
-    deliver(job, delivery(1, 1, "2023-01-01", co=10.0), delivery(2, 1, "2023-01-02", co=20.0))
-    means = deliver(job, delivery(3, 1, "2023-01-02", co=40.0), crash=True)
+    deliver(job, delivery(1, 1, "2023-01-01", co=10.0), delivery(2, 1, "2023-01-31", co=20.0))
+    means = deliver(job, delivery(3, 1, "2023-01-31", co=40.0), crash=True)
     assert tuples(means, "readings", "avg_co") == [(2, 25.0)]
 
 

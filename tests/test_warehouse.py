@@ -36,7 +36,7 @@ def test_upsert_replaces_whole_rows_and_only_in_touched_partitions(spark, pairs)
         pairs.upsert(frame(spark, PAIRS, [(2, None), (3, "d")]))
         assert tuples(pairs.read()) == [(1, "a"), (2, None), (3, "d"), (11, "c")]
 
-    assert [file.split("/")[-2] for file in files_before & set(pairs.read().inputFiles())] == ["part=1"]
+    assert [file.split("/")[-2] for file in files_before & set(pairs.read().inputFiles())] == ["part=40"]
 
 
 def test_empty_batch_writes_nothing(spark, pairs):
@@ -85,18 +85,19 @@ def test_another_application_finds_the_stored_rows(spark, warehouse, pairs):
 
 
 def test_correction_rewrites_one_bucket_however_the_warehouse_is_reopened(spark):
-    created = Warehouse.scratch(spark, buckets=4)
-    january = [reading(number, "2023-01-01", co=1.0) for number in range(40)]
-    created.table(READINGS).insert(frame(spark, READINGS, january))
+    created = Warehouse.scratch(spark, buckets=2 * 31)
+    two_days = [reading(number, day, co=1.0) for number in range(20) for day in ("2023-01-01", "2023-01-31")]
+    created.table(READINGS).insert(frame(spark, READINGS, two_days))
     readings = Warehouse(spark, created.location, f"{created.database}_again", buckets=7).table(READINGS)
     files_before = set(readings.read().inputFiles())
 
-    correction = frame(spark, READINGS, [reading(5, "2023-01-01", co=2.0)])
+    correction = frame(spark, READINGS, [reading(5, "2023-01-31", co=2.0)])
     readings.upsert(correction)
 
     assert (len(files_before), len(files_before - set(readings.read().inputFiles()))) == (4, 1)
     assert tuples(readings.read().groupBy("co").count()) == [(1.0, 39), (2.0, 1)]
-    assert readings.read_near(correction).count() < readings.read_from(correction).count() == 40
+    assert readings.read_near(correction).count() < 20
+    assert readings.read_from(correction).count() == 40
 
 
 def test_relative_location_with_odd_characters(spark, tmp_path):
