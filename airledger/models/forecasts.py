@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOURS_PER_DAY, MONTHS_PER_YEAR, month_start
-from airledger.models.training import TEST_PERIOD_START, clipped, concentration_from_log, fit_linear, waves
+from airledger.models.training import (
+    TEST_PERIOD_START,
+    clipped,
+    concentration_from_log,
+    fit_linear,
+    fit_linear_as_of,
+    waves,
+)
 from airledger.operators.series import array_mean, monthly_index, valid_pm2_5_days
 from airledger.schemas import BEST_INDEX, WORST_INDEX
 from airledger.workspace import materialize
@@ -21,8 +28,8 @@ _SATURDAY = 5
 def forecast_next_month_index(readings: DataFrame) -> DataFrame:
     """Each province's mean index for the month after the latest, and for the last twelve months as a test.
 
-    The model is trained on the months before the tested ones. Its inputs are what was known before the
-    target month: the latest mean, the province's mean so far, and the seasons in which both were measured.
+    Every target month has its own model, trained on the months before it. The inputs are what was known
+    by then: the latest mean, the province's mean so far, and the seasons in which both were measured.
     """
     calendar = Window.partitionBy("province_id").orderBy("month_no")
     known_season = waves(F.col("month_no"), MONTHS_PER_YEAR)
@@ -43,8 +50,9 @@ def forecast_next_month_index(readings: DataFrame) -> DataFrame:
     inputs = [F.col("baseline"), F.col("usual_index") - F.col("baseline")]
     for place, wave in enumerate(waves(F.col("target_no"), MONTHS_PER_YEAR)):
         inputs += [wave - known_season[place], wave - F.col("usual_season")[place]]
-    training = history.withColumn("target_no", F.col("next_month_no")).where(F.col("target_no") < first_target)
-    change = fit_linear(training, inputs, F.col("next_index") - F.col("baseline"))
+    training = history.withColumn("target_no", F.col("next_month_no")).where("target_no IS NOT NULL")
+    targets = range(first_target, last_target + 1)
+    change = fit_linear_as_of(training, inputs, F.col("next_index") - F.col("baseline"), F.col("target_no"), targets)
 
     # A month is the latest known one for every target after it, up to the province's next month with a mean.
     return (

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airledger.operators.matrix_sums import column_moments
+from airledger.operators.matrix_sums import Moments, column_moments, cumulative_moments
 
 # Readings before this day train the models; those from it on test them.
 TEST_PERIOD_START = "2024-01-01"
@@ -15,21 +15,28 @@ SEED = 42
 
 _ROWS_PER_PARTITION = 1_000_000
 _FEWEST_PARTITIONS = 8
+# Gives an input that never varies no weight.
+_LEAST_PENALTY = 1e-6
 
 
 def fit_linear(training: DataFrame, inputs: Sequence[Column], target: Column) -> Column:
-    """Fit a ridge regression in one pass and return its prediction as an expression; zero without training rows.
+    """Fit a ridge regression in one pass, and return its prediction as an expression. Inputs must not be null."""
+    intercept, *weights = _coefficients(column_moments(training, [*inputs, target]))
+    return sum((weight * value for weight, value in zip(weights, inputs, strict=True)), F.lit(intercept))
 
-    Inputs must not be null. The penalty weighs as much as one row per input, so it reins in a model
-    of few rows and vanishes with many. A constant input gets no weight.
+
+def fit_linear_as_of(
+    training: DataFrame, inputs: Sequence[Column], target: Column, period: Column, periods: range
+) -> Column:
+    """Like :func:`fit_linear`, with a model for each of ``periods`` that is fitted on earlier periods only.
+
+    All models come from one pass. The prediction for a row uses the model of its own ``period``.
     """
-    moments = column_moments(training, [*inputs, target])
-    between_inputs, with_target = moments.covariances[:-1, :-1], moments.covariances[:-1, -1]
-    penalty = np.diag(between_inputs.diagonal()) * len(inputs) / max(moments.rows, 1)
-    weights = np.linalg.lstsq(between_inputs + penalty, with_target)[0]
-    intercept = moments.means[-1] - weights @ moments.means[:-1]
-    terms = [weight * value for weight, value in zip(weights.tolist(), inputs, strict=True)]
-    return sum(terms, F.lit(float(intercept)))
+    first_model_to_see_it = F.greatest(period - periods.start + 1, F.lit(0))
+    moments = cumulative_moments(training, [*inputs, target], first_model_to_see_it, len(periods))
+    by_term = zip(*map(_coefficients, moments), strict=True)
+    intercept, *weights = (F.lit(list(values))[period - periods.start] for values in by_term)
+    return sum((weight * value for weight, value in zip(weights, inputs, strict=True)), intercept)
 
 
 def in_fixed_layout(rows: DataFrame, key: Sequence[str], row_count: int) -> DataFrame:
@@ -55,3 +62,16 @@ def clipped(value: Column, lowest: float, highest: float) -> Column:
 def concentration_from_log(log_value: Column) -> Column:
     """Undo ``log1p`` so that the result is always finite and non-negative."""
     return F.expm1(clipped(log_value, 0, 700))
+
+
+def _coefficients(moments: Moments) -> list[float]:
+    """The intercept and weights that predict the last column from the others; zeros without enough rows.
+
+    The penalty weighs as much as one row per input, so it reins in a model of few rows and vanishes with many.
+    """
+    between_inputs, with_target = moments.covariances[:-1, :-1], moments.covariances[:-1, -1]
+    if moments.rows <= len(with_target):
+        return [0.0] * len(moments.means)
+    penalty = between_inputs.diagonal() * len(with_target) / moments.rows + _LEAST_PENALTY
+    weights = np.linalg.solve(between_inputs + np.diag(penalty), with_target)
+    return [float(moments.means[-1] - weights @ moments.means[:-1]), *weights.tolist()]

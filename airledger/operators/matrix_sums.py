@@ -37,22 +37,34 @@ def sum_over_batches(rows: DataFrame, batch_sum: BatchSum, shape: tuple[int, ...
 
 
 def column_moments(rows: DataFrame, columns: Sequence[Column]) -> Moments:
-    """Count, means and population covariances of non-null columns; all zero without rows.
+    """Count, means and population covariances of non-null columns; all zero without rows."""
+    return cumulative_moments(rows, columns, F.lit(0), stages=1)[0]
+
+
+def cumulative_moments(rows: DataFrame, columns: Sequence[Column], stage: Column, stages: int) -> list[Moments]:
+    """For each stage from 0, the moments of the rows whose ``stage`` is that one or lower, all in one pass.
 
     Values are measured from those of one row. That keeps the sums precise, and makes the variance of a
     constant column exactly zero.
     """
-    values = rows.select(*(column.cast("double").alias(f"x{place}") for place, column in enumerate(columns)))
-    origin = np.array(values.first() or [0.0] * len(columns))
-    sums = sum_over_batches(values, partial(_products, origin), (len(columns) + 1, len(columns) + 1))
-    averages = sums / max(sums[0, 0], 1.0)
-    offsets = averages[0, 1:]
-    return Moments(int(sums[0, 0]), origin + offsets, averages[1:, 1:] - np.outer(offsets, offsets))
-
-
-def _products(origin: np.ndarray, batch: pd.DataFrame) -> np.ndarray:
+    values = [column.cast("double").alias(f"x{place}") for place, column in enumerate(columns)]
+    origin = np.array(rows.select(*values).first() or [0.0] * len(columns))
+    staged = rows.select(*values, stage.alias("stage"))
+    by_stage = sum_over_batches(staged, partial(_products, origin, stages), (stages, len(values) + 1, len(values) + 1))
+
+    moments = []
+    for sums in by_stage.cumsum(axis=0):
+        averages = sums / max(sums[0, 0], 1.0)
+        offsets = averages[0, 1:]
+        means = averages[0, 0] * origin + offsets
+        moments.append(Moments(int(sums[0, 0]), means, averages[1:, 1:] - np.outer(offsets, offsets)))
+    return moments
+
+
+def _products(origin: np.ndarray, stages: int, batch: pd.DataFrame) -> np.ndarray:
+    stage = batch.pop("stage").to_numpy()
     terms = np.column_stack([np.ones(len(batch)), batch.to_numpy() - origin])
-    return terms.T @ terms
+    return np.stack([rows.T @ rows for rows in (terms[stage == number] for number in range(stages))])
 
 
 def _subtotals(batch_sum: BatchSum, shape: tuple[int, ...], batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

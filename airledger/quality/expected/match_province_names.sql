@@ -1,3 +1,4 @@
+-- DuckDB counts edits in bytes, so this holds for names that are ASCII once their accents are gone.
 WITH misses AS (
     SELECT province_name AS sheet_name FROM {{sheet_province_cells}}
     EXCEPT

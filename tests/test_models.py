@@ -61,6 +61,15 @@ def test_forecast_ignores_its_target_and_what_follows(spark, medium_data, tmp_pa
     assert_same_rows(after, before)
 
 
+def test_tested_month_has_the_forecast_that_was_made_for_it_at_the_time(spark, medium_data, tmp_path):
+    until_march = rewritten(medium_data, tmp_path, lambda rows: rows[rows.date_time < pd.Timestamp("2024-03-01")])
+    in_hindsight, at_the_time = (
+        forecast_next_month_index(spark, folder).where("target_month = DATE '2024-03-01'").drop("actual").toArrow()
+        for folder in (medium_data, until_march)
+    )
+    assert_same_rows(in_hindsight, at_the_time)
+
+
 def test_monthly_targets_carry_the_latest_mean_over_gaps(spark, data_folder):
     months = [(1, "2020-01-05", 0), (1, "2023-11-05", 3), (1, "2023-12-05", None), (2, "2024-01-05", 2)]
     folder = data_folder(air_pollution=[reading(*key, air_quality_index=index) for *key, index in months])
