@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.workspace import never_broadcast
+
 _LONGEST_SHORT_NAME = 32
 
 
@@ -38,10 +40,9 @@ def similar_pairs(wanted: DataFrame, known: DataFrame, max_edits: int) -> DataFr
     wanted_signatures = _after_deletions(wanted.where(length <= _LONGEST_SHORT_NAME + max_edits), max_edits).union(
         _pieces(wanted, max_edits + 1, slack=max_edits)
     )
-    # Spark's size estimate ignores how many signatures a name has, so it must not choose a broadcast.
     return (
         wanted_signatures.toDF("wanted", "signature")
-        .join(known_signatures.toDF("known", "signature").hint("merge"), "signature")
+        .join(never_broadcast(known_signatures.toDF("known", "signature")), "signature")
         .select("wanted", "known")
         .distinct()
         .withColumn("distance", F.levenshtein("wanted", "known", max_edits))

@@ -15,7 +15,7 @@ from airledger.plans.readings import accept_responses
 from airledger.schemas import INDEX, POPULATION, PROVINCE_MONTH, PROVINCES, READINGS, RESPONSES, RUN_LOG, TableSpec
 from airledger.settings import MATCH_COLUMNS, LoadSettings, Secrets
 from airledger.sinks.database import Database
-from airledger.sinks.keyed_table import KeyedTable
+from airledger.sinks.keyed_table import CheckedBatch, KeyedTable
 from airledger.sinks.run_log import Run, logged_run
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.gazetteer import read_gazetteer
@@ -24,7 +24,7 @@ from airledger.sources.transport import HttpTransport, Transport
 from airledger.sources.workbooks import read_workbooks
 from airledger.views.publishing import publish
 from airledger.views.rollup import rollup_by_month
-from airledger.workspace import checkpoint, concurrently, spread
+from airledger.workspace import concurrently, spread
 
 LOAD_COUNTS = TableSpec(
     name="load_counts",
@@ -68,10 +68,10 @@ def run_load(
                 load_population(warehouse, read_workbooks(spark, settings.workbooks), provinces.read())
 
         def load_readings() -> None:
-            readings = checkpoint(_incoming_readings(warehouse, settings, window, service))
-            _store_readings(warehouse, readings, run)
+            batch = warehouse.table(READINGS).check(_incoming_readings(warehouse, settings, window, service))
+            _store_readings(warehouse, batch, run)
             if mirror:
-                mirror.load(readings, READINGS, chunk_size=settings.chunk_size)
+                mirror.load(batch.rows, READINGS, chunk_size=settings.chunk_size)
 
         concurrently(spark, seed_population, load_readings)
         if mirror:
@@ -148,7 +148,7 @@ def _incoming_readings(
     return newest_readings(readings.where(window.covers_record()) if window else readings)
 
 
-def _store_readings(warehouse: Warehouse, readings: DataFrame, run: Run) -> None:
+def _store_readings(warehouse: Warehouse, readings: CheckedBatch, run: Run) -> None:
     """Note how many readings are new and how many replace stored ones, then upsert them."""
     table = warehouse.table(READINGS)
     counts = (

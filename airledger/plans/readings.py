@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from airledger.functions.measures import nan_as_null
 from airledger.functions.times import from_epoch_seconds, whole_seconds, year_and_month
-from airledger.schemas import INDEX, POLLUTANTS, READINGS
+from airledger.schemas import INDEX, POLLUTANTS, READINGS, ROW_VERSION
 from airledger.sinks.rejects import Rejects
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.feed import feed_readings, feed_records
-from airledger.sources.responses import parse_bodies, response_records, unusable_responses
-from airledger.workspace import materialize
+from airledger.sources.feed import feed_records
+from airledger.sources.responses import parse_bodies, reject_reason, response_records
+from airledger.workspace import checkpoint, materialize, never_broadcast
 
 
 def as_readings(records: DataFrame) -> DataFrame:
@@ -28,9 +28,10 @@ def as_readings(records: DataFrame) -> DataFrame:
 
 
 def accept_responses(responses: DataFrame, rejects: Rejects) -> DataFrame:
-    """The readings in landed responses, without a shuffle. What cannot be loaded goes to ``rejects``."""
-    parsed = parse_bodies(responses)
-    rejects.add("responses", unusable_responses(parsed))
+    """The readings in landed responses, each of which is parsed once. What cannot be loaded goes to ``rejects``."""
+    judged = parse_bodies(responses).withColumn("reason", reject_reason())
+    parsed = checkpoint(judged.withColumn("body", F.expr("if(reason IS NULL, NULL, body)")))
+    rejects.add("responses", parsed.where("reason IS NOT NULL").drop("elements", "outcome"))
     return as_readings(response_records(parsed))
 
 
@@ -55,7 +56,7 @@ def judge_batches(records: DataFrame, stored: DataFrame) -> DataFrame:
     judged at once instead of one after another.
     """
     key = list(READINGS.key)
-    offers = records.groupBy("batch_id", *key).agg(F.count("*").alias("records"))
+    offers = materialize(records.groupBy("batch_id", *key).agg(F.count("*").alias("records")))
     batches = offers.groupBy("batch_id").agg(
         F.sum("records").alias("records"),
         F.count("*").alias("keys"),
@@ -63,7 +64,11 @@ def judge_batches(records: DataFrame, stored: DataFrame) -> DataFrame:
     )
     owners = offers.groupBy(*key).agg(F.min("batch_id").alias("batch_id"))
     owned = owners.groupBy("batch_id").agg(F.count("*").alias("owned_keys"))
-    clashes = offers.join(stored, key, "left_semi").groupBy("batch_id").agg(F.count("*").alias("stored_keys"))
+    clashes = (
+        offers.join(never_broadcast(stored), key, "left_semi")
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("stored_keys"))
+    )
     outcome = (
         F.when(F.col("has_null_key"), "null_key")
         .when(F.col("keys") < F.col("records"), "repeated_key")
@@ -82,8 +87,8 @@ def judge_batches(records: DataFrame, stored: DataFrame) -> DataFrame:
 def insert_batches(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Insert each batch of the feed wholly or set it aside wholly; returns the verdict on every batch."""
     table = warehouse.table(READINGS)
-    records = feed_records(feed).select("record_id", "batch_id", *READINGS.columns).dropDuplicates(["record_id"])
-    verdicts = materialize(judge_batches(records, table.read_near(feed_readings(feed))))
+    records = materialize(feed_records(feed).drop(ROW_VERSION).dropDuplicates(["record_id"]))
+    verdicts = materialize(judge_batches(records, table.read_near(records)))
     judged = records.join(verdicts.select("batch_id", F.col("outcome").alias("reason")), "batch_id")
     table.insert(judged.where("reason = 'inserted'"))
     warehouse.rejects.add("batches", judged.where("reason <> 'inserted'"))

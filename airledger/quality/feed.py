@@ -8,7 +8,7 @@ from airledger.operators.groups import GROUP_ROW_LIMIT, by_group_size
 from airledger.operators.numbering import number_rows, running_total
 from airledger.schemas import INDEX, MEASURES, POLLUTANTS, READINGS, TableSpec
 from airledger.sources.feed import feed_readings
-from airledger.workspace import materialize
+from airledger.workspace import materialize, never_broadcast
 
 DAILY_FETCHES = TableSpec(
     name="daily_fetches",
@@ -28,13 +28,13 @@ def pending_changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     before = F.struct(INDEX, *(nan_as_null(name).alias(name) for name in POLLUTANTS))
     differing = F.concat_ws(",", *(F.when(~F.col(name).eqNullSafe(F.col(f"before.{name}")), name) for name in MEASURES))
     lost = F.expr(" + ".join(f"int(before.`{name}` IS NOT NULL AND `{name}` IS NULL)" for name in MEASURES))
+    change = F.when(F.isnull("differing"), "new").when(F.col("differing") == "", "unchanged").otherwise("corrected")
     return (
-        incoming.join(stored.select(*_KEY, before.alias("before")), _KEY, "left")
+        incoming.join(never_broadcast(stored.select(*_KEY, before.alias("before"))), _KEY, "left")
         .withColumn("differing", F.when(F.col("before").isNotNull(), differing))
         .select(
             *_KEY,
-            F.expr("CASE WHEN differing IS NULL THEN 'new' WHEN differing = '' THEN 'unchanged' ELSE 'corrected' END")
-            .alias("change"),
+            change.alias("change"),
             F.nullif("differing", F.lit("")).alias("changed_columns"),
             lost.alias("values_lost"),
         )

@@ -12,7 +12,7 @@ from airledger.operators.proximity import join_within, nearest_sites
 from airledger.operators.series import monthly_index, pm2_5_by_hour_of_day, yearly_pm2_5
 from airledger.schemas import INDEX
 from airledger.sources.gazetteer import located_places, typed_places
-from airledger.workspace import materialize
+from airledger.workspace import materialize, never_broadcast
 
 NEIGHBOUR_RADIUS_KM = 50.0
 SOURCE_RADIUS_KM = 100.0
@@ -86,7 +86,7 @@ def neighbour_lag_correlation(readings: DataFrame, provinces: DataFrame) -> Data
     )
     return (
         days.join(neighbours(provinces), "province_id")
-        .join(neighbour_days, ["neighbour_id", "day"])
+        .join(never_broadcast(neighbour_days), ["neighbour_id", "day"])
         .withColumn("lag_hours", F.explode(F.lit(list(LAGS_IN_HOURS))))
         .select("*", F.posexplode("neighbour_hours").alias("hour", "later"))
         .withColumn("own", F.expr("get(hours, first_hour + hour - lag_hours)"))

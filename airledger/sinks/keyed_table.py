@@ -6,6 +6,7 @@ or a failed job leaves the table as it was. Each table has one writer at a time.
 """
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,18 @@ class KeyViolation(ValueError):
     """Rows offered to a table have a null or repeated key, or one that an insert found stored."""
 
 
+@dataclass(frozen=True)
+class CheckedBatch:
+    """Rows that were computed once, in a table's stored form, and whose keys are sound."""
+
+    rows: DataFrame
+    keys_by_partition: dict[int, int]
+
+    def broadcast_if_few(self, keys: DataFrame) -> DataFrame:
+        """Send some of a small batch's keys to the stored rows, which spares those a shuffle."""
+        return F.broadcast(keys) if sum(self.keys_by_partition.values()) <= BROADCAST_KEY_LIMIT else keys
+
+
 def check_keys(rows: DataFrame, spec: TableSpec, buckets: int = 1) -> dict[int, int]:
     """Raise :class:`KeyViolation` on a null or repeated key; otherwise count the keys that fall in each partition."""
     has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in spec.key))
@@ -40,11 +53,6 @@ def check_keys(rows: DataFrame, spec: TableSpec, buckets: int = 1) -> dict[int,
     return {partition[PARTITION]: partition.keys for partition in partitions}
 
 
-def _broadcast_if_few(keys: DataFrame, keys_by_partition: dict[int, int]) -> DataFrame:
-    """Send a small batch's keys to the stored rows, which spares those a shuffle. A large batch is joined by one."""
-    return F.broadcast(keys) if sum(keys_by_partition.values()) <= BROADCAST_KEY_LIMIT else keys
-
-
 def _partition_of(spec: TableSpec, buckets: int) -> Column:
     """One number for a row's period and bucket, rising with the period."""
     period = F.expr(spec.period).cast("bigint") * buckets
@@ -97,11 +105,16 @@ class KeyedTable:
         """Whether the table has no rows."""
         return self.read().isEmpty()
 
-    def actions_for(self, rows: DataFrame) -> DataFrame:
-        """Per key in ``rows``: an upsert's ``action``, ``inserted`` or ``updated``, and the ``previous`` values."""
-        stored = self.read_near(rows).select(*self._key, F.struct(*self.spec.values).alias("previous"))
+    def check(self, rows: DataFrame) -> CheckedBatch:
+        """Compute rows for this table; raises :class:`KeyViolation` if a key is null or repeated."""
+        incoming = checkpoint(self._as_stored(rows))
+        return CheckedBatch(incoming, check_keys(incoming, self.spec, self._buckets))
+
+    def actions_for(self, batch: CheckedBatch) -> DataFrame:
+        """Per key of a batch: an upsert's ``action``, ``inserted`` or ``updated``, and the ``previous`` values."""
+        stored = self._stored_under(batch).select(*self._key, F.struct(*self.spec.values).alias("previous"))
         action = F.expr("if(previous IS NULL, 'inserted', 'updated')")
-        return rows.select(*self._key).join(stored, self._key, "left").withColumn("action", action)
+        return batch.rows.select(*self._key).join(stored, self._key, "left").withColumn("action", action)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or checking anything. The caller answers for their keys."""
@@ -109,41 +122,39 @@ class KeyedTable:
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows, or none of them if any key is null, repeated or already stored."""
-        incoming = checkpoint(self._as_stored(rows))
-        partitions = check_keys(incoming, self.spec, self._buckets)
-        if not partitions:
-            return
-        if self._scan(partitions).join(_broadcast_if_few(incoming, partitions), self._key, "left_semi").count() > 0:
+        batch = self.check(rows)
+        if self._stored_under(batch).count() > 0:
             raise KeyViolation(f"A row for {self.spec.name} has a key that is already stored")
-        self._write(incoming)
+        if batch.keys_by_partition:
+            self._write(batch.rows)
 
-    def upsert(self, rows: DataFrame, only_newer: bool = False) -> None:
+    def upsert(self, rows: DataFrame | CheckedBatch, only_newer: bool = False) -> None:
         """Insert new keys and replace the whole row of stored ones, nulls included. No rows, no write.
 
         With ``only_newer``, a stored row stays if its ``row_version`` is at least the incoming one.
         The outcome is then the same in whatever order, and however often, batches are applied.
         """
-        incoming = checkpoint(self._as_stored(rows))
-        partitions = check_keys(incoming, self.spec, self._buckets)
-        if not partitions:
+        batch = rows if isinstance(rows, CheckedBatch) else self.check(rows)
+        if not batch.keys_by_partition:
             return
-        stored, offers = self._scan(partitions).alias("old"), _broadcast_if_few(incoming, partitions).alias("new")
+        stored = self._scan(batch.keys_by_partition).alias("old")
+        accepted, offers = batch.rows, batch.broadcast_if_few(batch.rows).alias("new")
         replaces = same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in self._key))
         if only_newer:
             is_outdated = F.expr(f"new.{ROW_VERSION} <= old.{ROW_VERSION}")
             outdated = stored.join(offers, same_key & is_outdated, "left_semi")
-            incoming = incoming.join(_broadcast_if_few(outdated, partitions), self._key, "left_anti")
+            accepted = accepted.join(batch.broadcast_if_few(outdated), self._key, "left_anti")
             replaces = same_key & ~is_outdated.eqNullSafe(True)
-        self._write(stored.join(offers, replaces, "left_anti").unionByName(incoming), overwrite=True)
+        self._write(stored.join(offers, replaces, "left_anti").unionByName(accepted), overwrite=True)
 
     def upsert_with_audit(self, rows: DataFrame) -> DataFrame:
         """Upsert, and return the whole table with each row's ``action`` and its ``previous`` values.
 
         The action is ``inserted``, ``updated`` (whether or not a value changed) or ``kept``.
         """
-        incoming = checkpoint(rows)
-        actions = materialize(self.actions_for(incoming))
-        self.upsert(incoming)
+        batch = self.check(rows)
+        actions = materialize(self.actions_for(batch))
+        self.upsert(batch)
         audited = self.read().join(actions, self._key, "left").fillna({"action": "kept"})
         unchanged = F.when(F.col("action") == "kept", F.struct(*self.spec.values))
         return audited.withColumn("previous", F.coalesce("previous", unchanged))
@@ -167,6 +178,9 @@ class KeyedTable:
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {self._stored_columns[name]}) AS `{name}`" for name in columns))
         return typed.withColumn(PARTITION, _partition_of(self.spec, self._buckets))
 
+    def _stored_under(self, batch: CheckedBatch) -> DataFrame:
+        return self._scan(batch.keys_by_partition).join(batch.broadcast_if_few(batch.rows), self._key, "left_semi")
+
     def _scan(self, partitions: Collection[int]) -> DataFrame:
         wanted = f"{PARTITION} IN ({', '.join(map(str, partitions))})" if partitions else "false"
         return self.spark.table(self.name).where(wanted)

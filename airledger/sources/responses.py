@@ -33,14 +33,13 @@ def parse_bodies(responses: DataFrame) -> DataFrame:
     return responses.withColumn("elements", computed_once(elements)).withColumn("outcome", outcome)
 
 
-def unusable_responses(parsed: DataFrame) -> DataFrame:
-    """The parsed responses that cannot be loaded in full, with the ``reason``: their outcome or a missing key."""
-    reason = (
+def reject_reason() -> Column:
+    """Why a parsed response cannot be loaded in full, which is its outcome or a missing key; else null."""
+    return (
         F.when(F.col("outcome") != "ok", F.col("outcome"))
         .when(F.isnull("province_id"), "no province")
         .when(F.exists("elements", lambda element: _time_of(element).isNull()), "element without time")
     )
-    return parsed.withColumn("reason", reason).where("reason IS NOT NULL").drop("elements", "outcome")
 
 
 def response_records(parsed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from airledger.schemas import FEED, POPULATION, READINGS, TableSpec, scattered
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.feed import feed_readings
 from airledger.streaming.runner import StreamJob
+from airledger.workspace import checkpoint
 
 ALERTS = TableSpec(
     name="pollution_alerts",
@@ -48,7 +49,7 @@ class PollutionAlerts(StreamJob):
         readings, alerts, key = self.warehouse.table(READINGS), self.warehouse.table(ALERTS), list(ALERTS.key)
         readings.upsert(newest_readings(batch), only_newer=True)
 
-        touched = _in_windows(batch).select(*key, "window_end").distinct()
+        touched = checkpoint(_in_windows(batch).select(*key, "window_end").distinct())
         edges = touched.select("province_id", F.explode(F.array("window_start", "window_end")).alias("date_time"))
         standing = (F.col("readings") >= FEWEST_READINGS) & exceeds(F.col("avg_pm2_5"), self.limit)
         judged = (

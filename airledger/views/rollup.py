@@ -11,6 +11,7 @@ from airledger.functions.measures import finite_sql
 from airledger.functions.times import year_and_month
 from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH, READINGS, TableSpec, scattered
 from airledger.sinks.warehouse import Warehouse
+from airledger.workspace import checkpoint
 
 MONTHLY_ROLLUP = TableSpec(
     name="stored_monthly_rollup",
@@ -74,7 +75,7 @@ def refresh_rollup(warehouse: Warehouse, changed: DataFrame) -> None:
     They are aggregated afresh rather than adjusted, because a correction can lower a maximum. Only the
     touched months are read, and Spark moves the join before the aggregation if it needs no shuffle there.
     """
-    touched = touched_months(changed)
+    touched = checkpoint(touched_months(changed))
     days = F.expr("explode(sequence(make_date(year, month, 1), last_day(make_date(year, month, 1))))")
     whole_months = warehouse.table(READINGS).read_near(touched.select("province_id", days.alias("date_time")))
     rollup = rollup_by_month(whole_months).join(touched, list(PROVINCE_MONTH), "left_semi")

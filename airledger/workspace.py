@@ -100,6 +100,14 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan if split_count(scan) >= cores else scan.repartition(cores, key)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark a join side that Spark would take for much smaller than it is.
+
+    Spark judges by the size of the files read, which misleads for well-compressed keys and exploded rows.
+    """
+    return rows.hint("merge")
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
