@@ -1,9 +1,11 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import json
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +19,14 @@ from tokenizers import Tokenizer
 from airledger.llm.texts import Texts, bounds_of, byte_kinds, ranges, whole_text
 
 _REMEMBERED_IDS = 4_000_000
-_PARTS_PER_CALL = 10_000
-# Printable ASCII, a space or line feed, and the first byte of a two-byte character that is never white space.
-_VISIBLE, _BLANK, _LETTER_LEAD = 1, 2, 3
-_CUT_BYTES = byte_kinds(rb"[!-~]", rb"[ \n]", rb"[\xc3-\xdf]")
+_WORDS_PER_CALL = 32
+# ASCII letters and digits, sentence marks, other printable ASCII, the space and line feed, and the first byte of
+# a two-byte character that is never white space.
+_ALPHANUMERIC, _MARK, _SYMBOL, _BLANK, _LEAD = range(1, 6)
+_CUT_BYTES = byte_kinds(rb"[0-9A-Za-z]", rb"[.,;:!?]", rb"[!-~]", rb"[ \n]", rb"[\xc3-\xdf]")
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-Ρα-ωЀ-џ]+\z"
+# The zero byte, and its spelling in a byte-level vocabulary.
+_SEPARATOR, _SEPARATOR_TOKEN = "\0", "Ā"
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, piece_tokens: int, end_id: int) -> DataFrame:
@@ -45,26 +51,62 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, piece_tokens: int, e
     )
 
 
-class Encoder:
-    """Gives a tokenizer's own ids, but asks it only once for each distinct word where that is known to be safe.
+def encoder_for(definition: str) -> "Encoder":
+    """The quickest encoder that gives the same ids as the tokenizer with this JSON definition."""
+    parts = json.loads(definition)
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    is_plain_byte_level = (
+        parts["normalizer"] is None
+        and splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")))
+        and [token for token in model["vocab"] if _SEPARATOR_TOKEN in token] == [_SEPARATOR_TOKEN]
+        and all(re.fullmatch(r"<[\w|/]+>", token["content"]) and not token["rstrip"] for token in parts["added_tokens"])
+    )
+    return WordwiseEncoder(definition) if is_plain_byte_level else Encoder(definition)
 
-    The byte-level splitter never joins a visible character to the white space after it, so texts can be cut there
-    and the parts encoded apart. Other tokenizers are given whole texts.
-    """
+
+class Encoder:
+    """Gives whole texts to a tokenizer."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts_words = _splits_at_spaces(json.loads(definition))
+
+    def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and how many each text has."""
+        return self._encode_each(texts[number] for number in range(len(texts)))
+
+    def _encode_each(self, strings: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = array("I"), []
+        for string in strings:
+            own = self._tokenizer.encode_batch_fast([string], add_special_tokens=False)[0].ids
+            ids.extend(own)
+            lengths.append(len(own))
+        return np.array(ids, "<u4"), np.array(lengths, np.int64)
+
+
+class WordwiseEncoder(Encoder):
+    """Asks a byte-level tokenizer only once for each distinct word, which is several times quicker.
+
+    Its splitter never joins a visible character to the white space after it, nor a letter or digit to a sentence
+    mark. Texts can therefore be cut at those places and the parts encoded apart.
+    """
+
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and how many each text has."""
         kinds = texts.kinds(_CUT_BYTES)
-        ends_character = kinds == _VISIBLE
-        ends_character[1:] |= kinds[:-1] == _LETTER_LEAD
-        parts = texts.cut(ends_character[:-1] & (kinds[1:] == _BLANK) & self._cuts_words)
+        ends_visible = (kinds >= _ALPHANUMERIC) & (kinds <= _SYMBOL)
+        ends_visible[1:] |= kinds[:-1] == _LEAD
+        before_blank = ends_visible[:-1] & (kinds[1:] == _BLANK)
+        parts = texts.cut(before_blank | (kinds[:-1] == _ALPHANUMERIC) & (kinds[1:] == _MARK))
 
         if len(self._ids) > _REMEMBERED_IDS:
             self._forget()
@@ -75,37 +117,32 @@ class Encoder:
     def _learn(self, vocabulary: pa.Array) -> np.ndarray:
         """Encode the parts that are new, and give the place of each part among the known ones."""
         places = pc.index_in(vocabulary, self._parts).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        places[is_new] = len(self._parts) + np.arange(is_new.sum())
-        new_parts, ids, lengths = vocabulary.filter(is_new), [self._ids], [self._lengths]
-        for first in range(0, len(new_parts), _PARTS_PER_CALL):
-            spellings = new_parts.slice(first, _PARTS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoded = [part.ids for part in self._tokenizer.encode_batch_fast(spellings, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self._parts = pa.concat_arrays([self._parts, new_parts])
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
+        new = np.flatnonzero(places < 0)
+        is_word = pc.match_substring_regex(vocabulary.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for chosen, encode in ((new[is_word], self._encode_words), (new[~is_word], self._encode_each)):
+            parts = vocabulary.take(chosen)
+            ids, lengths = encode(parts.to_numpy(zero_copy_only=False).tolist())
+            places[chosen] = len(self._parts) + np.arange(len(parts))
+            self._parts = pa.concat_arrays([self._parts, parts])
+            self._ids, self._lengths = np.append(self._ids, ids), np.append(self._lengths, lengths)
         return places
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Plain words need no splitting, so many share a call, kept apart by a byte that merges with nothing."""
+        self._tokenizer.pre_tokenizer.use_regex = False
+        ids, _ = self._encode_each(_SEPARATOR.join([*group, ""]) for group in batched(words, _WORDS_PER_CALL))
+        self._tokenizer.pre_tokenizer.use_regex = True
+        separates = ids == self._tokenizer.token_to_id(_SEPARATOR_TOKEN)
+        return ids[~separates], np.diff(np.flatnonzero(separates), prepend=-1) - 1
+
     def _forget(self) -> None:
         self._parts, self._ids, self._lengths = pa.array([], pa.large_string()), np.empty(0, "<u4"), np.empty(0, int)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
-    return (
-        definition.get("normalizer") is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(token["rstrip"] or set(token["content"]) & set(" \n") for token in definition["added_tokens"])
-    )
-
-
 def _cut_documents(
     definition: Broadcast, piece_tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = Encoder(definition.value)
+    encoder = encoder_for(definition.value)
     for batch in batches:
         first = 0
         for texts in Texts.slices(batch["text"]):
