@@ -50,7 +50,7 @@ def iban_remainder(compact: str) -> int:
 
 
 def _is_email(span: str) -> bool:
-    return re.search(r"(\.|[\[(]dot[\])] ?)[^\W\d_]{2,}$", span) is not None
+    return "@" in span or re.search(r"(\.|[\[(]dot[\])] ?)[^\W\d_]{2,}$", span) is not None
 
 
 def _is_ip(span: str) -> bool:
