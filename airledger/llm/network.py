@@ -4,14 +4,16 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_STEPS, _BATCH_ROWS, _LEARNING_RATE, _WEIGHT_DECAY = 2000, 128, 0.01, 1e-3
+_STEPS, _BATCH_ROWS, _LEARNING_RATE = 4000, 128, 0.02
+# The precision of a normal prior on the weights, which counts for less the more rows there are.
+_WEIGHT_PRIOR = 0.3
 _CALIBRATION_SHARE = 0.2
 _TEMPERATURES = np.geomspace(0.05, 20, 241)
 
 
 @dataclass(frozen=True)
 class Network:
-    """Standardised features, a hidden layer of rectifiers, and one logit that is divided by the temperature."""
+    """Standardised features, a hidden tanh layer, and one logit that is divided by the temperature."""
 
     centre: np.ndarray
     scale: np.ndarray
@@ -74,7 +76,7 @@ def _descend(inputs: np.ndarray, labels: np.ndarray, hidden_units: int, random:
     means, squares = ([np.zeros_like(layer) for layer in layers] for _ in range(2))
     for step in range(1, _STEPS + 1):
         rows = random.integers(len(labels), size=_BATCH_ROWS)
-        gradients = _gradients(layers, inputs[rows], labels[rows])
+        gradients = _gradients(layers, inputs[rows], labels[rows], _WEIGHT_PRIOR / len(labels))
         rate = _LEARNING_RATE * (1 - step / _STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
         for layer, gradient, mean, square in zip(layers, gradients, means, squares, strict=True):
             mean += 0.1 * (gradient - mean)
@@ -85,19 +87,19 @@ def _descend(inputs: np.ndarray, labels: np.ndarray, hidden_units: int, random:
 
 def _forward(layers: tuple, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     hidden_weights, hidden_bias, output_weights, output_bias = layers
-    hidden = np.maximum(inputs @ hidden_weights + hidden_bias, 0)
+    hidden = np.tanh(inputs @ hidden_weights + hidden_bias)
     return hidden, hidden @ output_weights + output_bias
 
 
-def _gradients(layers: tuple, inputs: np.ndarray, labels: np.ndarray) -> tuple:
+def _gradients(layers: tuple, inputs: np.ndarray, labels: np.ndarray, decay: float) -> tuple:
     hidden_weights, _, output_weights, _ = layers
     hidden, logits = _forward(layers, inputs)
     errors = (_sigmoid(logits) - labels) / len(labels)
-    hidden_errors = np.outer(errors, output_weights) * (hidden > 0)
+    hidden_errors = np.outer(errors, output_weights) * (1 - hidden**2)
     return (
-        inputs.T @ hidden_errors + _WEIGHT_DECAY * hidden_weights,
+        inputs.T @ hidden_errors + decay * hidden_weights,
         hidden_errors.sum(axis=0),
-        errors @ hidden + _WEIGHT_DECAY * output_weights,
+        errors @ hidden + decay * output_weights,
         errors.sum(keepdims=True),
     )
 
