@@ -1,7 +1,8 @@
 """An exact Jaccard join on word shingles, by token-combination prefixes.
 
 Documents become sets of weighted tokens (:mod:`shingles`), sets meet under the signatures of their prefixes
-(:mod:`prefix_signatures`), and pairs that pass the bounds on size and position are verified by their exact overlap.
+(:mod:`prefix_signatures`), and pairs that pass the bounds from size, position and a parity sketch are verified by
+their exact overlap.
 
 Grouping does not need every link. In each round, a few *pivots* of every signature are verified against its other
 sets and then retire from it, and sets that are already connected are not compared again. A signature is finished
@@ -23,7 +24,7 @@ from airledger.workspace import materialize, never_broadcast
 
 THRESHOLD, SHINGLE_WORDS = 0.8, 5
 CLASS_LIMITS = (64, 64**2)
-_FIRST_PIVOTS, _PIVOT_GROWTH = 4, 16
+_FIRST_PIVOTS, _PIVOT_GROWTH = 16, 16
 
 
 class JaccardJoin:
@@ -55,7 +56,10 @@ class JaccardJoin:
         shares_enough = _total(F.col("tokens.weight")) * self._whole >= F.col("size") * self._part
         self._members = sets.members
         self._sets = materialize(sets.shared.where(shares_enough))
-        self._entries = materialize(self._sets.mapInArrow(scheme.sign, SIGNATURE_COLUMNS))
+        # Two sets can link only if the shared shingles that just one of them holds fit into their joint slack.
+        slack = F.expr(f"shared - size * {2 * self._part} DIV {self._part + self._whole}")
+        entries = self._sets.mapInArrow(scheme.sign, SIGNATURE_COLUMNS)
+        self._entries = materialize(entries.withColumns({"slack": slack, "label": F.col("set_id")}))
 
     def groups(self) -> DataFrame:
         """One row per document: doc_id, n_shingles, component_id and set_id.
@@ -77,16 +81,15 @@ class JaccardJoin:
 
         The result itself is quadratic in the size of a group of near copies. Use :meth:`groups` to deduplicate.
         """
-        entries = self._entries.withColumn("label", F.col("set_id"))
-        pairs = _pairs(entries, entries).where("set_id < other_id")
+        pairs = _pairs(self._entries.withColumn("is_pivot", F.lit(True)))
         return self._verify(pairs).select("set_id", "other_id", "similarity")
 
     def _label_sets(self) -> DataFrame:
         labels = self._sets.select("set_id", F.col("set_id").alias("label"))
-        entries, pivots = self._entries.withColumn("label", F.col("set_id")), _FIRST_PIVOTS
+        entries, pivots = self._entries, _FIRST_PIVOTS
         while not (unsettled := materialize(_unsettled_signatures(entries))).isEmpty():
             entries = materialize(_choose_pivots(entries, unsettled, pivots))
-            links = self._verify(_pairs(entries, entries.where("is_pivot"), unsettled))
+            links = self._verify(_pairs(entries, unsettled))
             merged = connected_components(links.selectExpr("label AS node", "other_label AS neighbour"))
             moved = join_evenly(labels, merged.withColumnRenamed("node", "label"), ["label"], ["set_id"], "left")
             labels = materialize(moved.select("set_id", F.coalesce("component", "label").alias("label")))
@@ -107,14 +110,23 @@ class JaccardJoin:
 
 
 def _unsettled_signatures(entries: DataFrame) -> DataFrame:
-    """The signatures held by sets of several labels: their ``count`` of sets, the commonest label, and the bounds."""
+    """The signatures held by sets of several labels, with their ``count`` of sets, commonest label and bounds.
+
+    The ``leader`` is the set with the fewest shingles of its own, which among near copies is nearest the original.
+    """
+    own_shingles = (F.col("size") - F.col("shared")).alias("own")
+    centrality = F.struct(own_shingles, (-F.col("largest_partner")).alias("narrowness"), "set_id")
     by_label = entries.groupBy("signature", "label").agg(
-        F.count("*").alias("count"), F.min("size").alias("smallest"), F.max("largest_partner").alias("largest")
+        F.count("*").alias("count"),
+        F.min(centrality).alias("central"),
+        F.min("size").alias("smallest"),
+        F.max("largest_partner").alias("largest"),
     )
     signatures = by_label.groupBy("signature").agg(
         F.sum("count").alias("count"),
         (F.sum("count") - F.max("count")).alias("outsiders"),
         F.max_by("label", "count").alias("main_label"),
+        F.min("central")["set_id"].alias("leader"),
         F.min("smallest").alias("smallest"),
         F.max("largest").alias("largest"),
     )
@@ -122,14 +134,16 @@ def _unsettled_signatures(entries: DataFrame) -> DataFrame:
 
 
 def _choose_pivots(entries: DataFrame, unsettled: DataFrame, pivots: int) -> DataFrame:
-    """Mark about ``pivots`` sets of each signature with ``is_pivot``, and those left for later with ``waits``.
+    """Mark up to about ``pivots`` sets of each signature with ``is_pivot``, and those left for later with ``waits``.
 
     Every pair that matters includes a set outside the commonest label. If these are few, they are the pivots and
-    finish the signature. Otherwise pivots are drawn by a hash that favours the same sets under every signature.
+    finish the signature. Otherwise the leader is a pivot, and from the second round on so are sets drawn by a hash
+    that favours the same ones under every signature.
     """
     joined = join_evenly(entries, unsettled, ["signature"], ["set_id"], counts=unsettled)
     finishes = F.col("outsiders") <= pivots
-    is_drawn = F.shiftrightunsigned(F.xxhash64("set_id"), 11) / 2.0**53 * F.col("count") < pivots
+    lot = F.shiftrightunsigned(F.xxhash64("set_id", F.lit(pivots)), 11) / 2.0**53
+    is_drawn = (F.col("set_id") == F.col("leader")) | (lot * F.col("count") < pivots // _FIRST_PIVOTS - 1)
     return joined.where("smallest <= largest_partner AND size <= largest").select(
         *entries.columns,
         F.when(finishes, F.col("label") != F.col("main_label")).otherwise(is_drawn).alias("is_pivot"),
@@ -137,14 +151,17 @@ def _choose_pivots(entries: DataFrame, unsettled: DataFrame, pivots: int) -> Dat
     )
 
 
-def _pairs(entries: DataFrame, pivots: DataFrame, counts: DataFrame | None = None) -> DataFrame:
-    """The distinct pairs of a set and a pivot of another label that share a signature within their bounds."""
-    others = pivots.selectExpr(
-        "signature", "set_id AS other_id", "label AS other_label", "size AS other_size", "largest_partner AS other_limit"
+def _pairs(entries: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Each pair, once, of a set and a pivot of another label that share a signature and pass all bounds."""
+    pivots = entries.where("is_pivot").select("signature", F.struct("*").alias("other"))
+    met = join_evenly(entries, pivots, ["signature"], ["set_id"], counts=counts)
+    unlike = "bit_count(low_bits ^ other.low_bits) + bit_count(high_bits ^ other.high_bits)"
+    possible = (
+        met.where("label <> other.label AND (NOT is_pivot OR set_id < other.set_id)")
+        .where("other.size <= largest_partner AND size <= other.largest_partner")
+        .where(f"{unlike} <= slack + other.slack")
     )
-    met = join_evenly(entries, others, ["signature"], ["set_id"], counts=counts)
-    possible = met.where("label <> other_label AND other_size <= largest_partner AND size <= other_limit")
-    return possible.select("set_id", "label", "other_id", "other_label").distinct()
+    return possible.selectExpr("set_id", "label", "other.set_id AS other_id", "other.label AS other_label").distinct()
 
 
 def _total(weights: Column) -> Column:

@@ -20,9 +20,22 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from airledger.llm.texts import scramble
+from airledger.llm.texts import ranges, scramble
 
-SIGNATURE_COLUMNS = "set_id long, size long, signature long, largest_partner long"
+_ENTRY = ("set_id", "size", "shared", "low_bits", "high_bits", "signature", "largest_partner")
+SIGNATURE_COLUMNS = ", ".join(f"{name} long" for name in _ENTRY)
+_SKETCH_BITS = 128
+
+
+def parity_sketch(tokens: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Two 64-bit words in which every shared shingle flips one bit, up to a limit per token.
+
+    Two sets differ in at least as many shared shingles as their sketches differ in bits.
+    """
+    flips = np.minimum(weights, _SKETCH_BITS)
+    places = scramble(scramble(tokens).repeat(flips) + ranges(np.zeros_like(flips), flips).astype(np.uint64))
+    parities = np.bincount((places % _SKETCH_BITS).astype(np.int64), minlength=_SKETCH_BITS) % 2
+    return np.packbits(parities).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -35,13 +48,14 @@ class PrefixScheme:
     def sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn rows of set_id, size and tokens into rows of ``SIGNATURE_COLUMNS``."""
         for batch in batches:
-            rows = [np.empty((4, 0), np.int64)]
-            for set_id, size, tokens in zip(batch["set_id"], batch["size"], batch["tokens"], strict=True):
-                signed = self.signatures(size.as_py(), *(field.to_numpy() for field in tokens.values.flatten()))
-                owner = np.repeat([[set_id.as_py()], [size.as_py()]], len(signed), axis=1)
-                values = np.fromiter(signed, np.uint64).view(np.int64)
-                rows.append(np.vstack([owner, values, np.fromiter(signed.values(), np.int64)]))
-            yield pa.record_batch(list(np.hstack(rows)), names=["set_id", "size", "signature", "largest_partner"])
+            rows = [np.empty((len(_ENTRY), 0), np.int64)]
+            for set_id, size, listed in zip(batch["set_id"], batch["size"], batch["tokens"], strict=True):
+                frequencies, tokens, weights = (field.to_numpy() for field in listed.values.flatten())
+                signed = self.signatures(size.as_py(), frequencies, tokens, weights)
+                owner = np.array([set_id.as_py(), size.as_py(), weights.sum(), *parity_sketch(tokens, weights)])
+                values, limits = np.fromiter(signed, np.uint64).view(np.int64), np.fromiter(signed.values(), np.int64)
+                rows.append(np.vstack([owner[:, None].repeat(len(signed), axis=1), values, limits]))
+            yield pa.record_batch(list(np.hstack(rows)), names=list(_ENTRY))
 
     def signatures(self, size: int, frequencies: np.ndarray, tokens: np.ndarray, weights: np.ndarray) -> dict[int, int]:
         """Map each signature to the size of the largest set that can be similar if this is the first they share.
