@@ -102,7 +102,7 @@ class JaccardJoin:
         sets = self._sets.select("set_id", "size", F.map_from_arrays("tokens.token", "tokens.weight").alias("weights"))
         others = sets.toDF("other_id", "other_size", "other_weights")
         with_other = join_evenly(materialize(pairs), others, ["other_id"], ["set_id"])
-        common = F.map_zip_with("weights", "other_weights", lambda _, own, other: F.when(own == other, own).otherwise(0))
+        common = F.map_zip_with("weights", "other_weights", lambda _, one, two: F.when(one == two, one).otherwise(0))
         compared = with_other.join(never_broadcast(sets), "set_id").withColumn("overlap", _total(F.map_values(common)))
         union = F.col("size") + F.col("other_size") - F.col("overlap")
         reaches = F.col("overlap") * (self._whole + self._part) >= (F.col("size") + F.col("other_size")) * self._part

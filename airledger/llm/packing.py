@@ -108,8 +108,8 @@ def _pack_in_rounds(pieces: DataFrame, capacity: int, partition_pieces: int) ->
     pool_pieces = pool_sequences = pool.count()
     final = []
     for exchange in count():
-        partition = _deal(math.ceil(pool_pieces / partition_pieces), exchange)
-        packed = materialize(pool.withColumn("partition", partition).groupBy("partition").applyInPandas(repack, _PACKED))
+        dealt = pool.withColumn("partition", _deal(math.ceil(pool_pieces / partition_pieces), exchange))
+        packed = materialize(dealt.groupBy("partition").applyInPandas(repack, _PACKED))
         opens = F.col("offset") == 0
         sequences, pool_pieces, open_sequences = packed.agg(
             F.count_if(opens), F.count_if("is_open"), F.count_if(opens & F.col("is_open"))

@@ -28,6 +28,7 @@ MAX_HOT_SHINGLES = 1_000_000
 _LEAST_REPEATS_IN_SLICE = 4
 _WORD_BYTES = byte_kinds(rb"[^\x20\x09-\x0D]")
 _MULTIPLIER = np.uint64(0x9FB21C651E98DF25)
+_HELD_TOKENS = "set_id long, frequency long, token long, weight long"
 _CENSUS = pa.schema(
     {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "shingle": pa.int64(), "count": pa.int64()}
 )
@@ -68,7 +69,7 @@ def shingle_sets(documents: DataFrame, words: int, bucket_postings: int = BUCKET
     packed = without_ids(texts, members.where("doc_id <> set_id")).mapInArrow(
         partial(_pack_postings, words, buckets, hot), "bucket long, shingles array<long>, id_steps array<long>"
     )
-    parts = packed.groupBy("bucket").applyInArrow(merge_shingles, "set_id long, frequency long, token long, weight long")
+    parts = packed.groupBy("bucket").applyInArrow(merge_shingles, _HELD_TOKENS)
     tokens = parts.groupBy("set_id", "frequency", "token").agg(F.sum("weight").alias("weight"))
     in_order = F.sort_array(F.collect_list(F.struct("frequency", "token", "weight")))
     return ShingleSets(members, tokens.groupBy("set_id").agg(in_order.alias("tokens")).join(sizes, "set_id"))

@@ -16,7 +16,8 @@ from tests.support.tables import tuples
 @pytest.mark.parametrize(("partitions", "levels_per_round"), [(1, 4), (13, 1), (19, 2)])
 def test_equals_grouping_by_text_for_any_shape_of_tree(spark, partitions, levels_per_round):
     draw = random.Random(8)
-    texts = ["".join(draw.choices("aA \t\n\x0b\xa0", k=draw.randint(0, 4))) for _ in range(600)] + ["hot"] * 300 + [None]
+    texts = ["".join(draw.choices("aA \t\n\x0b\xa0", k=draw.randint(0, 4))) for _ in range(600)]
+    texts += ["hot"] * 300 + [None]
     draw.shuffle(texts)
     groups = defaultdict(list)
     for number, text in enumerate(texts):

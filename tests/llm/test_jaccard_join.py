@@ -70,13 +70,14 @@ def test_similar_sets_share_a_signature_within_their_bounds(threshold, class_lim
     draw, scheme, checked = random.Random(11), PrefixScheme(Fraction(threshold), class_limits), 0
     for _ in range(400):
         pool = sorted((draw.randint(2, 9), draw.getrandbits(63), draw.choice([1, 1, 1, 2, 5])) for _ in range(150))
-        pool, dropped = [token for token in pool if draw.random() < draw.choice([0.03, 0.9])], draw.choice([0, 0.1, 0.4])
+        pool = [token for token in pool if draw.random() < draw.choice([0.03, 0.9])]
+        dropped = draw.choice([0, 0.1, 0.4])
         pool = pool[draw.randrange(len(pool)) :]
         one, other = ([token for token in pool if draw.random() >= dropped] for _ in range(2))
         overlap = sum(weight for _, _, weight in set(one) & set(other))
         sizes = [sum(weight for _, _, weight in own) + draw.choice([0, 0, 3]) for own in (one, other)]
         if overlap and overlap >= scheme.threshold * (sum(sizes) - overlap):
-            left, right = (scheme.signatures(size, *np.array(own).T) for size, own in zip(sizes, (one, other), strict=True))
+            left, right = scheme.signatures(sizes[0], *np.array(one).T), scheme.signatures(sizes[1], *np.array(other).T)
             assert any(left[shared] >= sizes[1] and right[shared] >= sizes[0] for shared in left.keys() & right.keys())
             checked += 1
     assert checked > 40

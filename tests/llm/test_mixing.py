@@ -18,7 +18,8 @@ def sized(spark, sizes_by_source):
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
-    weights = cyclic_weights(sized(spark, {source: [1, 1] for source in (None, "😀", "\uff21", "a", "B", "")}), (5, 2, 1))
+    corpus = sized(spark, {source: [1, 1] for source in (None, "😀", "\uff21", "a", "B", "")})
+    weights = cyclic_weights(corpus, (5, 2, 1))
     assert dict(weights.collect()) == {"": 5, "B": 2, "a": 1, "\uff21": 5, "😀": 2, None: 1}
 
 

@@ -102,5 +102,6 @@ def test_every_document_can_be_read_back_from_the_sequences(spark):
 
 
 def test_lengths_that_fit_no_sequence_get_no_place(spark):
-    pieces = table(spark, "length long, key string, offset string", [(None, "a"), (0, "b"), (11, "c"), (10, "d", "old")])
+    rows = [(None, "a"), (0, "b"), (11, "c"), (10, "d", "old")]
+    pieces = table(spark, "length long, key string, offset string", rows)
     assert tuples(pack_pieces(pieces, 10), "key", "offset") == [("a", None), ("b", None), ("c", None), ("d", 0)]

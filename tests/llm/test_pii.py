@@ -42,7 +42,8 @@ def standard_spans(text):
 
 def test_standard_spellings_equal_plain_patterns(model):
     draw = random.Random(6)
-    parts = ["a@b.c", "_d", "@", "e.f", "10.0.0.1", ".256", "007", "4111 1111 1111 1111", "+1 (555) 555-0100", "+", "é😀"]
+    parts = ["a@b.c", "_d", "@", "e.f", "10.0.0.1", ".256", "007"]
+    parts += ["4111 1111 1111 1111", "+1 (555) 555-0100", "+", "é😀"]
     for _ in range(1500):
         text = "".join(draw.choice(parts) + draw.choice(["", "", " ", "-", ", "]) for _ in range(draw.randint(1, 7)))
         assert [span[:3] for span in spans_in(text, model) if span.standard] == standard_spans(text), text
@@ -91,7 +92,10 @@ def test_model_alone_is_accurate_on_unseen_sentences(model):
         ("or jo [at] example [dot] org.", [("email", "jo [at] example [dot] org")]),
         ("+1 (555) 555-0100 4111111111111111", [("phone", "+1 (555) 555-0100"), ("card", "4111111111111111")]),
         ("IBAN DE89 3704 0044 0532 0130 00, please", [("iban", "DE89 3704 0044 0532 0130 00")]),
-        ("from 2001:db8::1f00 with password=0a1b2c3d4e5f6a7b", [("ip", "2001:db8::1f00"), ("secret", "0a1b2c3d4e5f6a7b")]),
+        (
+            "from 2001:db8::1f00 with password=0a1b2c3d4e5f6a7b",
+            [("ip", "2001:db8::1f00"), ("secret", "0a1b2c3d4e5f6a7b")],
+        ),
         ("Version 2.0 of 2021-03-14 sold 1,250,000 copies at 19.99 (commit 0a1b2c3d4e5f6a7b) in 1999-2004.", []),
     ],
 )

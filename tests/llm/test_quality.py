@@ -29,7 +29,8 @@ def model(spark):
 
 
 def test_unseen_texts_are_told_apart(spark, model):
-    scores = by_id(score_quality(documents(spark, [(number, sample_text(number)) for number in range(300, 500)]), model))
+    unseen = documents(spark, [(number, sample_text(number)) for number in range(300, 500)])
+    scores = by_id(score_quality(unseen, model))
     assert np.mean([(row.score > 0.5) == (number % 2 == 0) for number, row in scores.items()]) >= 0.97
 
 
@@ -65,7 +66,8 @@ def test_network_learns_what_no_line_separates_and_its_probabilities_are_calibra
     probabilities = fit_network(features[:8000], labels[:8000], 16, seed=0).probabilities(features[8000:])
 
     assert ((probabilities > 0.5) == truth[8000:]).mean() > 0.93
-    assert labels[8000:][probabilities > 0.5].mean() == pytest.approx(probabilities[probabilities > 0.5].mean(), abs=0.04)
+    likely = probabilities > 0.5
+    assert labels[8000:][likely].mean() == pytest.approx(probabilities[likely].mean(), abs=0.04)
 
 
 def test_temperature_undoes_overconfidence():
