@@ -7,6 +7,7 @@ the sums that they return give better profiles. Only those sums and the profiles
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,8 @@ SOURCE_MARKERS = {
     "photochemical": ("o3",),
 }
 
-_MAX_PASSES = 25
-# Fitting stops when a pass explains less than this further share of the variation.
+# Fitting stops when a pass explains less than this further share of the variation, which must happen.
 _LEAST_GAIN = 1e-3
-_SWEEPS = 40
 _SHARES = f"province_id bigint, year int, month int, source string, share double, {as_ddl(CONCENTRATIONS)}"
 
 
@@ -42,7 +41,7 @@ def learn_source_profiles(levels: DataFrame) -> np.ndarray:
     profiles = np.where(is_marker, 1.0, 0.05)
     size = len(profiles) + 1
     unexplained = np.inf
-    for _ in range(_MAX_PASSES):
+    while True:
         sums = sum_over_batches(levels, partial(_moment_sums, profiles), (len(POLLUTANTS), size, size))
         gram, target, variation = sums[:, :-1, :-1], sums[:, :-1, -1], sums[:, -1, -1].sum()
         fitted = _non_negative_solutions(gram, target)
@@ -51,9 +50,10 @@ def learn_source_profiles(levels: DataFrame) -> np.ndarray:
 
         explained = 2 * (fitted * target).sum() - np.einsum("pi,pij,pj->", fitted, gram, fitted)
         previous, unexplained = unexplained, variation - explained
+        if not np.isfinite(unexplained):
+            raise ArithmeticError("The source profiles did not settle")
         if previous - unexplained <= _LEAST_GAIN * variation:
-            break
-    return profiles
+            return profiles
 
 
 def apportion_pollution_sources(readings: DataFrame) -> DataFrame:
@@ -71,13 +71,17 @@ def apportion_pollution_sources(readings: DataFrame) -> DataFrame:
 
 
 def _non_negative_solutions(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve many small non-negative least-squares problems, given as normal equations, by coordinate descent."""
-    solutions = np.zeros_like(target)
-    for _ in range(_SWEEPS):
-        for unknown in range(target.shape[1]):
-            shortfall = target[:, unknown] - np.einsum("nk,nk->n", gram[:, unknown], solutions)
-            step = shortfall / np.maximum(gram[:, unknown, unknown], 1e-12)
-            solutions[:, unknown] = np.maximum(0.0, solutions[:, unknown] + step)
+    """Solve many small non-negative least-squares problems, given as normal equations, exactly.
+
+    There are few unknowns, so every choice of those that may be positive is tried, and the best feasible one kept.
+    """
+    solutions, best = np.zeros_like(target), np.zeros(len(target))
+    ridge = 1e-12 * (1 + np.trace(gram, axis1=1, axis2=2))[:, None, None] * np.eye(target.shape[1])
+    for free in product((0, 1), repeat=target.shape[1]):
+        trial = np.linalg.solve(gram * np.outer(free, free) + ridge, (target * free)[:, :, None])[:, :, 0]
+        explained = (trial * target).sum(axis=1)
+        is_better = (trial >= 0).all(axis=1) & (explained > best)
+        solutions[is_better], best[is_better] = trial[is_better], explained[is_better]
     return solutions
 
 

@@ -15,10 +15,12 @@ from airledger.models.training import (
     SEED,
     TEST_PERIOD_START,
     concentration_from_log,
-    fit_linear,
     in_fixed_layout,
+    linear,
+    ridge_coefficients,
     waves,
 )
+from airledger.operators.matrix_sums import cumulative_moments
 from airledger.operators.series import usable_values
 from airledger.schemas import BEST_INDEX, POLLUTANTS, READINGS, WORST_INDEX
 
@@ -54,7 +56,8 @@ def predict_missing_index(readings: DataFrame, test_from: str = TEST_PERIOD_STAR
 def impute_missing_pm2_5(readings: DataFrame, test_from: str = TEST_PERIOD_START) -> DataFrame:
     """pm2_5 as predicted from the logarithms of the other pollutants and the season.
 
-    pm10 says by far the most about it, so readings with and without pm10 get separate coefficients.
+    pm10 says by far the most about it, so readings with and without pm10 get separate coefficients. Those with
+    it start from those without, and depart from them as far as the training rows with pm10 justify.
     """
     readings = usable_values(readings).withColumnRenamed("pm2_5", "actual")
     training, wanted = readings.where(_is_training(test_from)), readings.where(~_is_training(test_from))
@@ -62,16 +65,15 @@ def impute_missing_pm2_5(readings: DataFrame, test_from: str = TEST_PERIOD_START
     inputs = waves(F.month("date_time"), MONTHS_PER_YEAR, harmonics=1)
     for gas in (name for name in POLLUTANTS if not name.startswith("pm")):
         inputs += [F.coalesce(F.log1p(gas), F.lit(0.0)), F.isnull(gas).cast("double")]
-    has_pm10 = F.col("pm10").isNotNull()
-    with_pm10 = fit_linear(training.where(has_pm10), [F.log1p("pm10"), *inputs], F.log1p("actual"))
-    without_pm10 = fit_linear(training, inputs, F.log1p("actual"))
+    log_pm10 = F.coalesce(F.log1p("pm10"), F.lit(0.0))
+    columns = [log_pm10, *inputs, F.log1p("actual"), F.col("actual")]
+    having_pm10, overall = cumulative_moments(training, columns, F.isnull("pm10").cast("int"), stages=2)
+    intercept, *weights = without_pm10 = ridge_coefficients(overall.of(slice(1, -1)))
+    with_pm10 = ridge_coefficients(having_pm10.of(slice(-1)), prior=[intercept, 0.0, *weights])
 
-    return wanted.select(
-        *READINGS.key,
-        "actual",
-        F.coalesce(training.agg(F.avg("actual")).scalar(), F.lit(0.0)).alias("baseline"),
-        concentration_from_log(F.when(has_pm10, with_pm10).otherwise(without_pm10)).alias("predicted"),
-    )
+    log_pm2_5 = F.when(F.isnull("pm10"), linear(without_pm10, inputs)).otherwise(linear(with_pm10, [log_pm10, *inputs]))
+    baseline = F.lit(float(overall.means[-1])).alias("baseline")
+    return wanted.select(*READINGS.key, "actual", baseline, concentration_from_log(log_pm2_5).alias("predicted"))
 
 
 def _is_training(test_from: str) -> Column:

@@ -15,6 +15,7 @@ from airledger.workspace import materialize
 
 _COMPONENT_SCHEMA = "component int, pollutant string, loading double, explained_share double, readings bigint"
 _CLUSTERING_STARTS = 5
+_MAX_CLUSTERING_STEPS = 10_000
 # A clustering is tight if it leaves at most this share of the profiles' variance within clusters.
 _TIGHT_SHARE = 0.5
 
@@ -75,12 +76,15 @@ def pollutant_principal_components(readings: DataFrame, components: int = 3) ->
 
 
 def _fit_clusters(points: DataFrame, clusters: int, size: int) -> KMeansModel:
-    """Try seeds until a fit fills every cluster and is tight enough; failing that, take the best one."""
-    fits = []
+    """The first fit that is tight, or else the tightest. Only fits that settle and fill all clusters count."""
+    fillable, fits = points.select("profile").distinct().limit(clusters).count(), []
     for seed in range(SEED, SEED + _CLUSTERING_STARTS):
-        model = KMeans(k=clusters, maxIter=100, seed=seed, solver="row").fit(points)
-        empty_clusters, cost = model.summary.clusterSizes.count(0), model.summary.trainingCost
-        if empty_clusters == 0 and cost <= _TIGHT_SHARE * size * len(POLLUTANTS):
+        model = KMeans(k=clusters, maxIter=_MAX_CLUSTERING_STEPS, seed=seed, solver="row").fit(points)
+        if np.count_nonzero(model.summary.clusterSizes) < fillable or model.summary.numIter == _MAX_CLUSTERING_STEPS:
+            continue
+        if model.summary.trainingCost <= _TIGHT_SHARE * size * len(POLLUTANTS):
             return model
-        fits.append((empty_clusters, cost, seed, model))
-    return min(fits)[-1]
+        fits.append(model)
+    if not fits:
+        raise ArithmeticError(f"No start settled on {fillable} clusters")
+    return min(fits, key=lambda model: model.summary.trainingCost)

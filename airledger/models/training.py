@@ -21,7 +21,12 @@ _LEAST_PENALTY = 1e-6
 
 def fit_linear(training: DataFrame, inputs: Sequence[Column], target: Column) -> Column:
     """Fit a ridge regression in one pass, and return its prediction as an expression. Inputs must not be null."""
-    intercept, *weights = _coefficients(column_moments(training, [*inputs, target]))
+    return linear(ridge_coefficients(column_moments(training, [*inputs, target])), inputs)
+
+
+def linear(coefficients: Sequence[float], inputs: Sequence[Column]) -> Column:
+    """The prediction of a model with this intercept and these weights."""
+    intercept, *weights = coefficients
     return sum((weight * value for weight, value in zip(weights, inputs, strict=True)), F.lit(intercept))
 
 
@@ -34,7 +39,7 @@ def fit_linear_as_of(
     """
     first_model_to_see_it = F.greatest(period - periods.start + 1, F.lit(0))
     moments = cumulative_moments(training, [*inputs, target], first_model_to_see_it, len(periods))
-    by_term = zip(*map(_coefficients, moments), strict=True)
+    by_term = zip(*map(ridge_coefficients, moments), strict=True)
     intercept, *weights = (F.lit(list(values))[period - periods.start] for values in by_term)
     return sum((weight * value for weight, value in zip(weights, inputs, strict=True)), intercept)
 
@@ -64,14 +69,17 @@ def concentration_from_log(log_value: Column) -> Column:
     return F.expm1(clipped(log_value, 0, 700))
 
 
-def _coefficients(moments: Moments) -> list[float]:
-    """The intercept and weights that predict the last column from the others; zeros without enough rows.
+def ridge_coefficients(moments: Moments, prior: Sequence[float] | None = None) -> list[float]:
+    """The intercept and weights that predict the last column from the others.
 
-    The penalty weighs as much as one row per input, so it reins in a model of few rows and vanishes with many.
+    The fit is drawn towards ``prior``, by default zeros, which is also the answer without rows. The prior weighs
+    as much as one row per input, so it reins in a model of few rows and vanishes with many.
     """
+    prior = np.zeros(len(moments.means)) if prior is None else np.array(prior)
+    if moments.rows == 0:
+        return prior.tolist()
     between_inputs, with_target = moments.covariances[:-1, :-1], moments.covariances[:-1, -1]
-    if moments.rows <= len(with_target):
-        return [0.0] * len(moments.means)
     penalty = between_inputs.diagonal() * len(with_target) / moments.rows + _LEAST_PENALTY
-    weights = np.linalg.solve(between_inputs + np.diag(penalty), with_target)
-    return [float(moments.means[-1] - weights @ moments.means[:-1]), *weights.tolist()]
+    weights = np.linalg.solve(between_inputs + np.diag(penalty), with_target + penalty * prior[1:])
+    fitted = [moments.means[-1] - weights @ moments.means[:-1], *weights]
+    return np.average([fitted, prior], axis=0, weights=[moments.rows, len(weights)]).tolist()

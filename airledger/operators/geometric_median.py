@@ -20,7 +20,7 @@ from airledger.workspace import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 _RELATIVE_ERROR = 1e-12
-_MAX_CUTS = 600
+_MAX_CUTS = 2_000
 _SETTLED_GAIN = 1e-11
 _MAX_PASSES = 50
 _SECTORS = 256
@@ -69,7 +69,10 @@ def _solve_groups(key: str, frame: pd.DataFrame) -> pd.DataFrame:
         cut = rise / np.where(unsettled, most_gain, np.inf)[:, None]
         radius = np.einsum("gij,gj->gi", axes, cut)
         centre = centre - radius / 3
-        axes = 2 / math.sqrt(3) * (axes + (1 / math.sqrt(3) - 1) * radius[:, :, None] * cut[:, None, :])
+        growth = np.where(unsettled, 2 / math.sqrt(3), 1)[:, None, None]
+        axes = growth * (axes + (1 / math.sqrt(3) - 1) * radius[:, :, None] * cut[:, None, :])
+    else:
+        raise ArithmeticError("The median centres did not settle")
 
     totals = {"weight": np.add.reduceat(weight, starts), "lat": best[:, 0], "long": best[:, 1], "total_distance": least}
     return pd.DataFrame({key: names, **totals})

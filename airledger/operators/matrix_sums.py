@@ -23,6 +23,10 @@ class Moments(NamedTuple):
     means: np.ndarray
     covariances: np.ndarray
 
+    def of(self, columns: slice) -> "Moments":
+        """The moments of some of the columns."""
+        return Moments(self.rows, self.means[columns], self.covariances[columns, columns])
+
 
 def sum_over_batches(rows: DataFrame, batch_sum: BatchSum, shape: tuple[int, ...]) -> np.ndarray:
     """Add up ``batch_sum`` of every batch of rows. The size of ``shape`` must not grow with the data.

@@ -5,7 +5,9 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from airledger.models import imputation
 from airledger.models.queries import (
     apportion_pollution_sources,
     cluster_province_profiles,
@@ -74,11 +76,14 @@ def test_monthly_targets_carry_the_latest_mean_over_gaps(spark, data_folder):
     months = [(1, "2020-01-05", 0), (1, "2023-11-05", 3), (1, "2023-12-05", None), (2, "2024-01-05", 2)]
     folder = data_folder(air_pollution=[reading(*key, air_quality_index=index) for *key, index in months])
 
+    # From December on, the one change seen so far, of 3, stands against a prior of no change that weighs ten rows.
+    learned = 3 / 11
+    after_the_change = (date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1))
     assert tuples(forecast_next_month_index(spark, folder)) == [
         *((1, date(2023, month, 1), 0.0, None, 1.0) for month in range(2, 11)),
         (1, date(2023, 11, 1), 0.0, 3.0, 1.0),
-        *((1, month, 3.0, None, 3.0) for month in (date(2023, 12, 1), date(2024, 1, 1), date(2024, 2, 1))),
-        (2, date(2024, 2, 1), 2.0, None, 2.0),
+        *((1, month, 3.0, None, pytest.approx(3 + learned)) for month in after_the_change),
+        (2, date(2024, 2, 1), 2.0, None, pytest.approx(2 + learned)),
     ]
 
 
@@ -107,6 +112,20 @@ def test_pm2_5_is_imputed_for_held_out_readings(spark, small_data):
     assert mean_error(result, "predicted") <= 0.4 * mean_error(result, "baseline")
 
 
+@pytest.mark.parametrize("rows_with_pm10", [0, 10])
+def test_pm2_5_is_imputed_when_training_rows_lack_pm10(spark, small_data, rows_with_pm10):
+    readings = spark.read.parquet(f"{small_data}/air_pollution.parquet")
+    place = F.expr("row_number() OVER (PARTITION BY date_time < '2024-01-01' ORDER BY hash(province_id, date_time))")
+    keeps_pm10 = (F.col("date_time") >= "2024-01-01") | (place <= rows_with_pm10)
+
+    def error(pm10):
+        imputed = imputation.impute_missing_pm2_5(readings.withColumn("pm10", pm10))
+        return imputed.selectExpr("avg(abs(predicted - actual))", "avg(abs(baseline - actual))").first()
+
+    (sparse, baseline), (without, _) = error(F.when(keeps_pm10, F.col("pm10"))), error(F.lit(None).cast("double"))
+    assert sparse <= 1.05 * without and sparse < baseline
+
+
 def test_unusable_inputs_drop_no_row(spark, awkward_data):
     readings = usable_readings(awkward_data)
     is_early, has_pm2_5 = readings.date_time < "2024-01-01", readings.pm2_5.notna()
