@@ -3,7 +3,7 @@
 Links are short, so most of a component lies inside one map tile. Each tile is solved in a task. Nodes
 that several tiles share then link those tiles' parts, which is a far smaller problem of the same
 kind, solved on larger tiles. Three levels span the globe, however long a chain of links is. A tile
-with too many links for a task is solved in pieces, which are then linked in the same way.
+with too many links for a task is solved in pieces by several tasks, which are then linked in the same way.
 """
 
 import numpy as np
@@ -11,14 +11,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airledger.operators.groups import GROUP_ROW_LIMIT, map_whole_groups
-from airledger.workspace import materialize, ship_with_tasks
+from airledger.operators.groups import GROUP_ROW_LIMIT, by_group_size, map_whole_groups
+from airledger.operators.numbering import number_rows
+from airledger.workspace import checkpoint, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _TILE_DEGREES = 4.0
 _TILE_GROWTH = 10
 _TILE = ["layer", "tile_row", "tile_column"]
+_PIECE = [*_TILE, "piece"]
 _PARTS = "layer bigint, tile_row bigint, tile_column bigint, node bigint, part bigint"
 
 
@@ -36,7 +38,17 @@ def connected_components(links: DataFrame, limit: int = GROUP_ROW_LIMIT) -> Data
 
 
 def _components(links: DataFrame, limit: int) -> DataFrame:
-    parts = map_whole_groups(links, _TILE, _parts_in_tiles, _PARTS, split_above=limit)
+    def solve(pieces: DataFrame) -> DataFrame:
+        return map_whole_groups(pieces, _PIECE, _parts_in_pieces, _PARTS)
+
+    def solve_whole(tiles: DataFrame) -> DataFrame:
+        return solve(tiles.withColumn("piece", F.lit(0)))
+
+    def solve_in_pieces(crowded: DataFrame) -> DataFrame:
+        numbered = number_rows(crowded.distinct(), ["node", "neighbour"], "piece", _TILE)
+        return solve(numbered.withColumn("piece", F.expr(f"piece DIV {limit}")))
+
+    parts = by_group_size(checkpoint(links), _TILE, solve_whole, solve_in_pieces, limit)
     parts = materialize(parts.withColumn("lowest", F.min("part").over(Window.partitionBy("layer", "node"))))
     labels = parts.select("layer", "node", "lowest").distinct()
     bridges = parts.where("part <> lowest").selectExpr(
@@ -54,10 +66,10 @@ def _components(links: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def _parts_in_tiles(links: pd.DataFrame) -> pd.DataFrame:
-    """For each node of each tile, the lowest node that the tile's own links connect it with."""
-    ends = pd.concat([links[[*_TILE, "node"]], links[[*_TILE, "neighbour"]].rename(columns={"neighbour": "node"})])
-    by_node = ends.groupby([*_TILE, "node"])
+def _parts_in_pieces(links: pd.DataFrame) -> pd.DataFrame:
+    """For each node of each piece of a tile, the lowest node that the piece's own links connect it with."""
+    ends = pd.concat([links[[*_PIECE, "node"]], links[[*_PIECE, "neighbour"]].rename(columns={"neighbour": "node"})])
+    by_node = ends.groupby([*_PIECE, "node"])
     nodes = by_node.size().index.to_frame(index=False)
     one_end, other_end = by_node.ngroup().to_numpy().reshape(2, -1)
 
@@ -68,4 +80,4 @@ def _parts_in_tiles(links: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
         while (root[root] != root).any():
             root = root[root]
-    return nodes.assign(part=nodes["node"].to_numpy()[root])
+    return nodes.assign(part=nodes["node"].to_numpy()[root]).drop(columns="piece")

@@ -1,6 +1,5 @@
 """Working on whole groups inside tasks, behind a check that they are small enough."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
@@ -37,27 +36,24 @@ def by_group_size(
     )
 
 
-def map_whole_groups(
-    rows: DataFrame, keys: Sequence[str], function: FrameFunction, schema: str, split_above: float = math.inf
-) -> DataFrame:
+def map_whole_groups(rows: DataFrame, keys: Sequence[str], function: FrameFunction, schema: str) -> DataFrame:
     """Like ``applyInPandas``, but ``function`` gets many whole groups at once, sorted by key.
 
     Millions of tiny groups then cost one vectorised call per Arrow batch instead of one call each.
-    The caller must either have bounded the size of a group, or accept that one of more than
-    ``split_above`` rows arrives in pieces.
+    The caller must have bounded the size of a group.
     """
     clustered = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return clustered.mapInPandas(partial(_apply_to_groups, list(keys), function, split_above), schema)
+    return clustered.mapInPandas(partial(_apply_to_groups, list(keys), function), schema)
 
 
 def _apply_to_groups(
-    keys: list[str], function: FrameFunction, split_above: float, batches: Iterable[pd.DataFrame]
+    keys: list[str], function: FrameFunction, batches: Iterable[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
     """The last group of a batch may go on in the next, so it waits."""
     waiting: list[pd.DataFrame] = []
     for batch in batches:
         in_last_group = np.logical_and.reduce([batch[key] == batch[key].iloc[-1] for key in keys])
-        if not in_last_group.all() or sum(map(len, waiting)) > split_above:
+        if not in_last_group.all():
             yield function(pd.concat([*waiting, batch[~in_last_group]], ignore_index=True))
             waiting = []
         waiting.append(batch[in_last_group])

@@ -2,16 +2,18 @@
 
 Unknown nodes that touch each other form a patch, and each patch is a linear system of its own. It
 is symmetric, and positive definite if the patch borders a known node, so conjugate gradients solve
-it. Small patches are solved inside tasks; for a large one every step is a join and an aggregation.
+it. Small patches are solved inside tasks. A large one is cut into compact tiles that are solved inside
+tasks too, and the tiles then agree on their borders by conjugate gradients over the border nodes alone.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airledger.operators.components import connected_components
 from airledger.operators.groups import by_group_size, map_whole_groups
+from airledger.operators.numbering import running_total
 from airledger.workspace import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,32 +24,44 @@ _PATCH = ["layer", "component"]
 _NODE = ["layer", "node"]
 # The squared residual must fall to this share of its starting value.
 _RESIDUAL_SHARE = 1e-24
-_MAX_STEPS = 100_000
+_BORDER_RESIDUAL_SHARE = 1e-20
+_MAX_STEPS = 1_000_000
+_MAX_ROUNDS = 10_000
+_GRID_BITS = 20
+_ESTIMATES = "layer bigint, node bigint, estimate double"
 
 
-def fill_from_neighbours(links: DataFrame, limit: int = PATCH_LINK_LIMIT) -> DataFrame:
+def fill_from_neighbours(
+    links: DataFrame, limit: int = PATCH_LINK_LIMIT, tile_links: int = PATCH_LINK_LIMIT
+) -> DataFrame:
     """The ``estimate`` for each unknown ``node`` and ``layer`` from which a known node can be reached.
 
     ``links`` has a row for every neighbour of every unknown node: ``layer``, ``node``, its ``lat`` and
-    ``long``, ``neighbour``, and ``known``, the neighbour's value or null if that is unknown too.
+    ``long``, ``neighbour``, and ``known``, the neighbour's value or null if that is unknown too. A patch of more than
+    ``limit`` links is solved in tiles of about ``tile_links``, with the same result.
     """
     links = materialize(links)
     inner_links = links.withColumn("neighbour", F.expr("if(known IS NULL, neighbour, node)")).where("node <= neighbour")
     patches = connected_components(inner_links)
     return by_group_size(
-        links.select(*_NODE, "neighbour", "known").join(patches, _NODE),
+        links.select(*_NODE, "neighbour", "known", _place_on_curve().alias("place")).join(patches, _NODE),
         _PATCH,
-        small=lambda rows: map_whole_groups(rows, _PATCH, _solve_in_task, "layer bigint, node bigint, estimate double"),
-        large=_solve_by_joins,
+        small=lambda rows: map_whole_groups(rows, _PATCH, _solve_patches, _ESTIMATES),
+        large=lambda rows: _solve_by_tiles(_in_tiles(rows, tile_links)),
         limit=limit,
     )
 
 
-def _solve_in_task(links: pd.DataFrame) -> pd.DataFrame:
-    links = links[links.groupby(_PATCH)["known"].transform("count") > 0]
-    by_node = links.groupby(_NODE)["known"]
-    nodes = by_node.size().index
-    degree, residual = by_node.size().to_numpy(), by_node.sum().to_numpy()
+def _solve_patches(links: pd.DataFrame) -> pd.DataFrame:
+    bordered = links[links.groupby(_PATCH)["known"].transform("count") > 0]
+    return _solve_in_task(bordered, bordered.rename(columns={"known": "pull"}))
+
+
+def _solve_in_task(links: pd.DataFrame, pulls: pd.DataFrame) -> pd.DataFrame:
+    """Solve for the nodes of ``links``. A node's ``pull`` rows sum to the values of its neighbours outside them."""
+    degrees = links.groupby(_NODE).size()
+    nodes, degree = degrees.index, degrees.to_numpy()
+    residual = pulls.groupby(_NODE)["pull"].sum().reindex(nodes, fill_value=0.0).to_numpy()
     inner = links[links["known"].isna()]
     source = nodes.get_indexer(pd.MultiIndex.from_frame(inner[["layer", "neighbour"]]))
     target = nodes.get_indexer(pd.MultiIndex.from_frame(inner[_NODE]))
@@ -66,38 +80,67 @@ def _solve_in_task(links: pd.DataFrame) -> pd.DataFrame:
     raise ArithmeticError("The estimates did not settle")
 
 
-def _solve_by_joins(links: DataFrame) -> DataFrame:
+def _place_on_curve() -> Column:
+    """A node's place on the Z-order curve, along which consecutive stretches are compact areas."""
+    cells = [f"bigint(nanvl(pmod(`{axis}`, 360), 0) / 360 * {1 << _GRID_BITS})" for axis in ("lat", "long")]
+    spread_out = [f"bigint(conv(bin({cell}), 4, 10))" for cell in cells]
+    return F.expr(f"2 * {spread_out[0]} + {spread_out[1]}")
+
+
+def _in_tiles(links: DataFrame, tile_links: int) -> DataFrame:
+    """Add each link's ``tile``, and whether it ``crosses`` into another. In its own tile it then counts as known."""
     bordered = links.where("known IS NOT NULL").select(*_PATCH).distinct()
-    links = materialize(links.join(bordered, _PATCH, "left_semi"))
-    inner = links.where("known IS NULL").select(*_NODE, "neighbour")
-    state = (
-        links.groupBy(*_NODE)
-        .agg(F.count("*").alias("degree"), F.coalesce(F.sum("known"), F.lit(0.0)).alias("residual"))
-        .withColumns({"estimate": F.lit(0.0), "direction": F.expr("residual / degree")})
-    )
-    error = _total(state, "residual * residual / degree")
-    goal = error * _RESIDUAL_SHARE
-    for _ in range(_MAX_STEPS):
+    nodes = links.join(bordered, _PATCH, "left_semi").groupBy(*_PATCH, "place", "node").count()
+    along_curve = running_total(nodes, ["layer"], ["component", "place", "node"], F.col("count"))
+    tiles = along_curve.selectExpr(*_NODE, f"so_far DIV {tile_links} AS tile")
+    placed = links.join(tiles, _NODE).join(tiles.toDF("layer", "neighbour", "far_tile"), ["layer", "neighbour"], "left")
+    crosses = F.expr("known IS NULL AND tile <> far_tile")
+    known = F.when(crosses, 0.0).otherwise(F.col("known"))
+    return materialize(placed.select(*_NODE, "neighbour", "tile", crosses.alias("crosses"), known.alias("known")))
+
+
+def _solve_by_tiles(links: DataFrame) -> DataFrame:
+    """Conjugate gradients with whole-tile solutions as the preconditioner, in Chronopoulos and Gear's order.
+
+    The unknown is the pull that other tiles exert on each border node, so a round moves only border values.
+    """
+    tile, crossings = ["layer", "tile"], links.where("crosses").select(*_NODE, "neighbour", "tile")
+    given = links.where("known IS NOT NULL").select(*_NODE, "tile", F.col("known").alias("pull"))
+
+    def solve(pulls: DataFrame) -> DataFrame:
+        # Fresh aliases keep the columns of the two sides apart, which stem from one table.
+        renamed = pulls.selectExpr(*(f"{name} AS {name}" for name in pulls.columns))
+        return links.groupBy(*tile).cogroup(renamed.groupBy(*tile)).applyInPandas(_solve_in_task, _ESTIMATES)
+
+    def respond(pulls: DataFrame) -> DataFrame:
+        """Each border node's ``estimate`` under these pulls, and the ``echo`` of other tiles' estimates on it."""
+        border = materialize(solve(pulls).join(crossings, _NODE, "left_semi"))
+        heard = crossings.join(border.withColumnRenamed("node", "neighbour"), ["layer", "neighbour"])
+        return heard.groupBy(*_NODE, "tile").agg(F.sum("estimate").alias("echo")).join(border, _NODE)
+
+    if crossings.isEmpty():
+        return solve(given)
+    zeros = (f"0D AS {name}" for name in ("pull", "direction", "effect"))
+    state = respond(given).selectExpr(*_NODE, "tile", "echo AS residual", *zeros)
+    goal, error, step = None, float("inf"), 1.0
+    for _ in range(_MAX_ROUNDS):
+        response = respond(state.selectExpr(*_NODE, "tile", "residual AS pull"))
+        state = materialize(state.join(response.drop("tile"), _NODE))
+        previous_error = error
+        error, curvature = state.selectExpr("sum(residual * estimate)", "sum((residual - echo) * estimate)").first()
+        goal = error * _BORDER_RESIDUAL_SHARE if goal is None else goal
         if error <= goal:
-            return state.select(*_NODE, "estimate")
-        pulls = (
-            inner.join(state.selectExpr("layer", "node AS neighbour", "direction"), ["layer", "neighbour"])
-            .groupBy(*_NODE)
-            .agg(F.sum("direction").alias("pull"))
+            return solve(given.union(state.select(*given.columns)))
+        carried = error / previous_error
+        step = error / (curvature - carried * error / step)
+        direction = F.col("residual") + carried * F.col("direction")
+        effect = F.col("residual") - F.col("echo") + carried * F.col("effect")
+        state = state.select(
+            *_NODE,
+            "tile",
+            (F.col("residual") - step * effect).alias("residual"),
+            (F.col("pull") + step * direction).alias("pull"),
+            direction.alias("direction"),
+            effect.alias("effect"),
         )
-        effect = F.expr("degree * direction - coalesce(pull, 0)")
-        state = materialize(state.join(pulls, _NODE, "left").withColumn("effect", effect).drop("pull"))
-        step = error / _total(state, "direction * effect")
-        state = state.withColumns(
-            {
-                "estimate": F.col("estimate") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("effect"),
-            }
-        )
-        previous_error, error = error, _total(state, "residual * residual / degree")
-        state = state.withColumn("direction", F.expr("residual / degree") + error / previous_error * F.col("direction"))
     raise ArithmeticError("The estimates did not settle")
-
-
-def _total(state: DataFrame, term: str) -> float:
-    return state.agg(F.sum(F.expr(term))).first()[0] or 0.0

@@ -3,8 +3,10 @@
 Each name gets signatures such that two names within the allowed distance always share one. Short
 names use what is left after deleting that many characters in every way. Long names would have too many
 of those, so they are cut into one piece more than there are edits, of which one must be untouched.
+Where so many names share a piece that pairing them would cost more than deleting, they use deletions too.
 """
 
+import math
 import unicodedata
 from functools import partial
 
@@ -33,13 +35,17 @@ def similar_pairs(wanted: DataFrame, known: DataFrame, max_edits: int) -> DataFr
     Each input has a single text column. Repeated names are reduced to one before anything is paired.
     """
     wanted, known = (names.toDF("name").na.drop().distinct() for names in (wanted, known))
-    length = F.length("name")
-    known_signatures = _after_deletions(known.where(length <= _LONGEST_SHORT_NAME), max_edits).union(
-        _pieces(known, max_edits + 1, slack=0)
-    )
-    wanted_signatures = _after_deletions(wanted.where(length <= _LONGEST_SHORT_NAME + max_edits), max_edits).union(
-        _pieces(wanted, max_edits + 1, slack=max_edits)
-    )
+    known_pieces = _pieces(known, max_edits + 1, slack=0)
+    deletions = F.pow(F.max(F.length("name")), max_edits) / math.factorial(max_edits)
+    crowded = known_pieces.groupBy("signature").agg((F.count("*") > deletions).alias("is_crowded")).where("is_crowded")
+
+    def signatures(names: DataFrame, pieces: DataFrame, longest_short_name: int) -> DataFrame:
+        in_crowds = pieces.join(crowded, "signature", "left_semi").select("name")
+        by_deletion = names.where(F.length("name") <= longest_short_name).union(in_crowds).distinct()
+        return _after_deletions(by_deletion, max_edits).unionByName(pieces.join(crowded, "signature", "left_anti"))
+
+    known_signatures = signatures(known, known_pieces, _LONGEST_SHORT_NAME)
+    wanted_signatures = signatures(wanted, _pieces(wanted, max_edits + 1, max_edits), _LONGEST_SHORT_NAME + max_edits)
     return (
         wanted_signatures.toDF("wanted", "signature")
         .join(never_broadcast(known_signatures.toDF("known", "signature")), "signature")
@@ -57,7 +63,7 @@ def _after_deletions(names: DataFrame, deletions: int) -> DataFrame:
         # The place after the last character deletes nothing.
         variants = variants.withColumn("place", F.expr("explode(sequence(place, length(variant) + 1))"))
         variants = variants.withColumn("variant", F.expr("overlay(variant PLACING '' FROM place FOR 1)"))
-    return variants.select("name", F.xxhash64("variant"))
+    return variants.select("name", F.xxhash64("variant").alias("signature"))
 
 
 def _pieces(names: DataFrame, count: int, slack: int) -> DataFrame:
@@ -71,4 +77,5 @@ def _pieces(names: DataFrame, count: int, slack: int) -> DataFrame:
         .withColumn("piece", F.explode(F.lit(list(range(count)))))
         .withColumn("shift", offsets)
         .selectExpr("name", f"xxhash64(size, piece, substring(name, int({start} + shift + 1), int({end} - {start})))")
+        .toDF("name", "signature")
     )

@@ -193,6 +193,16 @@ def test_unknown_values_settle_between_known_ones(spark, limit):
     assert estimates == pytest.approx({1: 20, 2: 30, 3: 40, 4: 50, 6: 30}, rel=1e-9)
 
 
+def test_long_chain_settles_in_a_few_rounds_between_its_tiles(spark, monkeypatch):
+    monkeypatch.setattr("airledger.operators.harmonic._MAX_ROUNDS", 6)
+    known = {0: 0.0, 500: 1000.0}
+    links = [(1, n, other, n / 10, 0.0, known.get(other)) for n in range(1, 500) for other in (n - 1, n + 1)]
+    rows = spark.createDataFrame(links, "layer int, node long, neighbour long, lat double, long double, known double")
+
+    estimates = dict(tuples(fill_from_neighbours(rows, limit=400, tile_links=400), "node", "estimate"))
+    assert estimates == pytest.approx({node: 2.0 * node for node in range(1, 500)}, rel=1e-8)
+
+
 @pytest.mark.parametrize("limit", [10_000, 1])
 def test_geometric_medians_reach_the_minimum(spark, limit):
     chance = np.random.default_rng(6)
@@ -233,6 +243,18 @@ def test_similar_pairs_miss_nothing_at_any_length(spark):
     assert tuples(similar_pairs(*frames, max_edits=2)) == sorted(pair for pair in distances if pair[2] <= 2)
 
 
+def test_long_names_that_share_most_of_their_text_are_not_all_paired(spark, monkeypatch):
+    chance = random.Random(10)
+    known = ["Autonomous Highland District of " + "".join(chance.choices("abcdefgh", k=8)) for _ in range(900)]
+    wanted = [f"{name[:-6]}z{name[-4:]}" for name in known[:40]]
+    frames = [spark.createDataFrame([(name,) for name in names], "name string") for names in (wanted, known)]
+    distances = [(one, other, edit_distance(one[30:], other[30:])) for one, other in product(wanted, known)]
+    assert tuples(similar_pairs(*frames, max_edits=2)) == sorted({pair for pair in distances if pair[2] <= 2})
+
+    monkeypatch.setattr(F, "levenshtein", lambda *_: F.lit(0))
+    assert similar_pairs(*frames, max_edits=2).count() < 10 * len(wanted)
+
+
 def test_folding_ignores_case_and_either_form_of_accents(spark):
     names = spark.createDataFrame([("KÉNO",), ("Ke\N{COMBINING ACUTE ACCENT}no",), (None,)], "name string")
     assert tuples(names.select(folded(F.col("name")))) == [(None,), ("keno",), ("keno",)]
