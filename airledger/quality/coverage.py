@@ -43,8 +43,7 @@ def find_coverage_gaps(
     readings: DataFrame, provinces: DataFrame, start_date: str = START_DATE, end_date: str = END_DATE
 ) -> DataFrame:
     """The stretches of hours in a date range for which a province has no reading."""
-    places, readings = locations(provinces), readings
-    return coverage_gaps(places, readings, FetchWindow.between(start_date, end_date)).select(
+    return coverage_gaps(locations(provinces), readings, FetchWindow.between(start_date, end_date)).select(
         "province_id",
         hour_start(F.col("gap_start")).alias("gap_start"),
         hour_start(F.col("gap_end")).alias("gap_end"),
@@ -56,14 +55,13 @@ def plan_backfill_requests(
     readings: DataFrame, provinces: DataFrame, start_date: str = START_DATE, end_date: str = END_DATE
 ) -> DataFrame:
     """History requests for the missing hours only: one per province and 30-day slice with gaps, trimmed to them."""
-    places, readings = locations(provinces), readings
     window = FetchWindow.between(start_date, end_date)
     origin, length = window.start_epoch // SECONDS_PER_HOUR, SLICE_DAYS * HOURS_PER_DAY
     slices = F.expr(f"sequence(int((gap_start - {origin}) DIV {length}), int((gap_end - 1 - {origin}) DIV {length}))")
     since = F.greatest("gap_start", origin + F.col("slice_no") * length).cast("bigint")
     until = F.least("gap_end", origin + (F.col("slice_no") + 1) * length).cast("bigint")
     return (
-        coverage_gaps(places, readings, window)
+        coverage_gaps(locations(provinces), readings, window)
         .withColumn("slice_no", F.explode(slices))
         .groupBy("province_id", "slice_no", "lat", "long")
         .agg(

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from airledger.functions.geo import on_globe
 from airledger.operators.dimensions import latest_head_counts
+from airledger.workspace import checkpoint
 
 
 def dimension_violations(provinces: DataFrame, population: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per check: the rows ``checked``, the ``violations`` among them, and whether it ``passed``."""
-    readings_per_id = readings.groupBy("province_id").agg(F.count("*").alias("readings"))
+    readings_per_id = checkpoint(readings.groupBy("province_id").agg(F.count("*").alias("readings")))
     known, counted = _marked(provinces, "is_known"), _marked(latest_head_counts(population), "is_counted")
 
     name_checks = _tally(

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from airledger.functions.measures import usable, valid_index
 from airledger.functions.times import hour_bit, hour_number, hour_start
 from airledger.operators.dimensions import with_province_name
-from airledger.operators.latest import keep_first
 from airledger.operators.series import HOURS_FOR_VALID_DAY, hourly_means, usable_values
 from airledger.operators.streaks import run_label
 from airledger.schemas import BEST_INDEX, INDEX, POLLUTANTS, POOR_INDEX, WORST_INDEX
@@ -19,17 +18,22 @@ def daily_air_quality(readings: DataFrame) -> DataFrame:
     """Each province's day: hours covered, means of hourly means, highest index, and the pm2_5 peak with its time."""
     day = ["province_id", "reading_day"]
     values = usable_values(readings).withColumn("reading_day", F.col("date_time").cast("date"))
-    peaks = keep_first(values.where("pm2_5 IS NOT NULL"), day, [F.desc("pm2_5"), "date_time"])
+    highest_then_earliest = F.expr("if(pm2_5 IS NULL, NULL, struct(-pm2_5 AS negated, date_time, pm2_5))")
     return (
         values.groupBy(*day, F.hour("date_time"))
-        .agg(*(F.avg(name).alias(name) for name in POLLUTANTS), F.max(INDEX).alias(INDEX))
+        .agg(
+            *(F.avg(name).alias(name) for name in POLLUTANTS),
+            F.max(INDEX).alias(INDEX),
+            F.min(highest_then_earliest).alias("peak"),
+        )
         .groupBy(*day)
         .agg(
             F.count("*").cast("int").alias("hours_covered"),
             *(F.avg(name).alias(f"avg_{name}") for name in POLLUTANTS),
             F.max(INDEX).alias(f"highest_{INDEX}"),
+            F.min("peak")["pm2_5"].alias("peak_pm2_5"),
+            F.min("peak")["date_time"].alias("peak_at"),
         )
-        .join(peaks.selectExpr(*day, "pm2_5 AS peak_pm2_5", "date_time AS peak_at"), day, "left")
     )
 
 

@@ -9,6 +9,7 @@ from airledger.operators.dimensions import with_province_name
 from airledger.operators.series import monthly_index, pollutant_means
 from airledger.operators.streaks import run_label
 from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH
+from airledger.workspace import checkpoint
 
 FEWEST_MONTHS_FOR_TREND = 3
 
@@ -53,10 +54,11 @@ def regulation_priority_provinces(readings: DataFrame, provinces: DataFrame, pla
 
 def project_next_month_trend(readings: DataFrame) -> DataFrame:
     """Extend each province's least-squares line of monthly mean indexes to the month after the latest reading."""
-    latest = readings.agg(F.max("date_time").alias("date_time")).select(*year_and_month())
-    next_month_no = latest.select(month_number() + 1).scalar()
+    means = readings.groupBy("province_id", *year_and_month()).agg(F.avg(INDEX).alias("mean_index"))
+    months = checkpoint(means.withColumn("month_no", month_number()))
+    next_month_no = months.agg(F.max("month_no") + 1).scalar()
     lines = (
-        monthly_index(readings)
+        months.where("mean_index IS NOT NULL")
         .groupBy("province_id")
         .agg(
             F.count("*").cast("int").alias("months"),
