@@ -9,13 +9,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from airledger.plans.load import open_warehouse, own_responses, remote_service, run_load
+from airledger.plans.load import open_mirror, open_warehouse, own_responses, remote_service, run_load
+from airledger.plans.maintenance import rebuild_mirror
 from airledger.registry import all_queries
+from airledger.schemas import READINGS
 from airledger.session import build_session
 from airledger.settings import LoadSettings, Secrets
-from airledger.streaming.polling import Poller
+from airledger.sinks.warehouse import Warehouse
+from airledger.streaming.polling import LivePolls, Poller
 from airledger.streaming.readings import RefreshReadings
-from airledger.views.publishing import publish
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -29,13 +31,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
-    runners = {"load": _load, "refresh": _refresh, "poll": _poll, "sql": _sql, "query": _query, "list": _list}
+    jobs = {"load": _load, "refresh": _refresh, "poll": _poll, "compact": _compact, "mirror": _mirror, "sql": _sql}
+    runners = jobs | {"query": _query, "list": _list}
     commands = {name: subparsers.add_parser(name, help=run.__doc__) for name, run in runners.items()}
     for name, run in runners.items():
         commands[name].set_defaults(run=run)
-    for name in ("load", "refresh", "poll", "sql"):
+    for name in jobs:
         commands[name].add_argument("settings", help="TOML file of load settings")
     commands["refresh"].add_argument("--once", action="store_true", help="take what has landed and stop")
+    commands["compact"].add_argument("--buckets", type=int, help="also rewrite each month in this many partitions")
     commands["sql"].add_argument("statement")
     commands["query"].add_argument("name", choices=all_queries(), metavar="name", help="one of those in the list")
     commands["query"].add_argument("data_dir", help="a warehouse, or any folder of <table>.parquet")
@@ -55,24 +59,48 @@ def _refresh(options: argparse.Namespace) -> None:
     settings = LoadSettings.from_file(options.settings)
     interval = None if options.once else settings.refresh_seconds
     warehouse = open_warehouse(build_session(), settings)
-    job = RefreshReadings(warehouse, partial(own_responses, warehouse, settings))
+    mirror = open_mirror(warehouse.spark, settings, Secrets.from_environment())
+    own = partial(own_responses, warehouse, settings)
+    job = RefreshReadings(warehouse, own, settings.job_name, settings.as_logged(), mirror)
     job.start(settings.required("responses"), interval).awaitTermination()
 
 
 def _poll(options: argparse.Namespace) -> None:
     """Keep asking the readings service for what is new."""
-    settings = LoadSettings.from_file(options.settings)
-    service = remote_service(settings, Secrets.from_environment())
+    settings, secrets = LoadSettings.from_file(options.settings), Secrets.from_environment()
     warehouse = open_warehouse(build_session(), settings)
-    poller = Poller(warehouse, lambda _: service, settings.province_ids, settings.look_back_seconds)
-    poller.start(since=int(time.time()), refresh_seconds=settings.refresh_seconds).awaitTermination()
+    poller = Poller(
+        warehouse,
+        LivePolls(remote_service(settings, secrets), warehouse.rejects),
+        settings.province_ids,
+        settings.refresh_seconds,
+        settings.look_back_seconds,
+        job_name=settings.job_name,
+        mirror=open_mirror(warehouse.spark, settings, secrets),
+    )
+    poller.start(since=int(time.time())).awaitTermination()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Fold pending changes into the readings table, which makes reading it cheaper."""
+    readings = open_warehouse(build_session(), LoadSettings.from_file(options.settings)).table(READINGS)
+    if options.buckets:
+        readings.reorganise(options.buckets)
+    else:
+        readings.fold()
+
+
+def _mirror(options: argparse.Namespace) -> None:
+    """Overwrite the relational database's tables with the warehouse's."""
+    settings = LoadSettings.from_file(options.settings)
+    settings.required("mirror_url")
+    rebuild_mirror(open_mirror(build_session(), settings, Secrets.from_environment()), settings.warehouse)
 
 
 def _sql(options: argparse.Namespace) -> None:
     """Run a statement over the warehouse's tables and views."""
     settings = LoadSettings.from_file(options.settings)
-    warehouse = open_warehouse(build_session(), settings)
-    publish(warehouse, settings.views)
+    warehouse = Warehouse.open(build_session(), settings.warehouse, settings.database)
     _deliver(warehouse.sql(options.statement), options.output)
 
 

@@ -44,8 +44,11 @@ def json_object(text: Column, fields: str) -> Column:
     """Parse ``fields`` (a schema string) from a text that is exactly one JSON object, else null.
 
     ``from_json`` alone returns part of a cut-off object and ignores whatever follows a whole one.
-    Here the text is embedded before a marker, which the parser reaches only if the text is sound.
+    Here the text opens an array that a seal closes. The seal is the second element only if the text is a single
+    sound value, and it holds the text's own hash, so that no text can bring a seal of its own.
     """
-    wrapped = F.concat(F.lit('{"object":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"array<struct<object: struct<{fields}>, complete: boolean>>", _STRICT_JSON)
-    return F.get(F.filter(parsed, lambda document: document["complete"]), 0)["object"]
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, f"array<struct<{fields}, seal bigint>>", _STRICT_JSON)
+    sound = F.filter(F.array(parsed), lambda parts: F.get(parts, 1)["seal"] == seal)
+    return F.get(F.get(sound, 0), 0)

@@ -16,14 +16,14 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-# Epoch seconds of the first instant of year 1 and the last of year 9999.
-_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+# A timestamp holds 2^63 microseconds to either side of the epoch. A year is left over for calendar arithmetic.
+_FURTHEST_SECONDS = 2**63 // MICROS_PER_SECOND - 366 * SECONDS_PER_DAY
 _LOG_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def on_calendar(seconds: Column) -> Column:
-    """Whether epoch seconds fall in the years 1 to 9999, and so can become a timestamp."""
-    return seconds.between(*_CALENDAR_SECONDS)
+    """Whether epoch seconds can become a timestamp, as all within some 290,000 years of the epoch can."""
+    return seconds.between(-_FURTHEST_SECONDS, _FURTHEST_SECONDS)
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

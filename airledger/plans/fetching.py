@@ -56,6 +56,20 @@ class FetchWindow:
         return (F.col("dt") >= self.start_epoch) & ((F.col("dt") <= self.end_epoch) | is_wanted_current)
 
 
+@dataclass(frozen=True)
+class Polls:
+    """The polls after ``after_epoch`` up to ``last_epoch``. Each asks for its own interval and the look-back before."""
+
+    after_epoch: int
+    last_epoch: int
+    interval: int
+    look_back_seconds: int
+
+    def window(self) -> FetchWindow:
+        """All that these polls ask for together."""
+        return FetchWindow(self.after_epoch - self.look_back_seconds, self.last_epoch, with_current=True)
+
+
 def locations(provinces: DataFrame, province_ids: Sequence[int] | None = None) -> DataFrame:
     """The places to ask about: those of the listed provinces, or of all without a list."""
     places = provinces.select("province_id", "lat", "long")
@@ -84,6 +98,15 @@ def window_requests(places: DataFrame, window: FetchWindow, slice_days: int = SL
     return history.unionByName(current_requests(places)) if window.with_current else history
 
 
+def poll_requests(places: DataFrame, polls: Polls) -> DataFrame:
+    """For every place and poll a history request and a current one, with the poll's time as ``asked_at``."""
+    times = (polls.after_epoch + polls.interval, polls.last_epoch, polls.interval)
+    polled = places.withColumn("end_epoch", F.explode(F.sequence(*(F.lit(time).cast("bigint") for time in times))))
+    ranges = polled.withColumn("start_epoch", F.col("end_epoch") - polls.interval - polls.look_back_seconds)
+    requests = _as_requests(ranges, "history").union(_as_requests(ranges, "current"))
+    return requests.withColumn("asked_at", F.col("end_epoch"))
+
+
 def fetch_records(
     service: ReadingsService, places: DataFrame, window: FetchWindow, slice_days: int = SLICE_DAYS
 ) -> DataFrame:

@@ -15,16 +15,16 @@ from airledger.plans.readings import accept_responses
 from airledger.schemas import INDEX, POPULATION, PROVINCE_MONTH, PROVINCES, READINGS, RESPONSES, RUN_LOG, TableSpec
 from airledger.settings import MATCH_COLUMNS, LoadSettings, Secrets
 from airledger.sinks.database import Database
-from airledger.sinks.keyed_table import CheckedBatch, KeyedTable
+from airledger.sinks.keyed_table import KeyedTable
 from airledger.sinks.run_log import Run, logged_run
-from airledger.sinks.warehouse import Warehouse
+from airledger.sinks.warehouse import Warehouse, buckets_for
 from airledger.sources.gazetteer import read_gazetteer
 from airledger.sources.service import RemoteService
 from airledger.sources.transport import HttpTransport, Transport
 from airledger.sources.workbooks import read_workbooks
 from airledger.views.publishing import publish
 from airledger.views.rollup import rollup_by_month
-from airledger.workspace import concurrently, spread
+from airledger.workspace import concurrently, path_exists, spread
 
 LOAD_COUNTS = TableSpec(
     name="load_counts",
@@ -54,11 +54,10 @@ def run_load(
     replaces HTTP when the service is asked, and ``now`` replaces the clock that dates are checked against.
     """
     secrets = secrets or Secrets()
-    warehouse = open_warehouse(spark, settings)
-    with logged_run(warehouse, settings.job_name, settings.as_logged()) as run:
+    warehouse, mirror = open_warehouse(spark, settings), open_mirror(spark, settings, secrets)
+    with logged_run(warehouse, settings.job_name, settings.as_logged(), mirror) as run:
         window = fetch_window(settings, now)
         service = None if settings.responses else remote_service(settings, secrets, transport)
-        mirror = Database(spark, settings.mirror_url, secrets.mirror_login) if settings.mirror_url else None
         provinces = warehouse.table(PROVINCES)
         if _should_fill(provinces, settings.gazetteer, run):
             load_provinces(warehouse, read_gazetteer(spark, settings.gazetteer), settings.provinces_at_centroid)
@@ -68,14 +67,15 @@ def run_load(
                 load_population(warehouse, read_workbooks(spark, settings.workbooks), provinces.read())
 
         def load_readings() -> None:
-            batch = warehouse.table(READINGS).check(_incoming_readings(warehouse, settings, window, service))
-            _store_readings(warehouse, batch, run)
+            stored = warehouse.table(READINGS).upsert(_incoming_readings(warehouse, settings, window, service))
+            run.log("Readings upserted")
+            warehouse.table(LOAD_COUNTS).append(_load_counts(stored, run))
             if mirror:
-                mirror.load(batch.rows, READINGS, chunk_size=settings.chunk_size)
+                mirror.load(stored, READINGS)
 
         concurrently(spark, seed_population, load_readings)
         if mirror:
-            _seed_mirror(warehouse, mirror, settings.chunk_size)
+            _seed_mirror(warehouse, mirror)
         run.log(f"Views in place: {', '.join(publish(warehouse, settings.views))}")
     return run
 
@@ -93,12 +93,21 @@ def run_report(warehouse: Warehouse, run: Run) -> DataFrame:
 
 def open_warehouse(spark: SparkSession, settings: LoadSettings) -> Warehouse:
     """The configured warehouse, with its three data tables and the run log created where they are missing."""
-    warehouse = Warehouse(spark, settings.warehouse, settings.database, settings.buckets)
+    has_landed = settings.responses and path_exists(spark, settings.responses)
+    buckets = settings.buckets or (buckets_for(_landed(spark, settings)) if has_landed else 1)
+    warehouse = Warehouse(spark, settings.warehouse, settings.database, buckets)
     for spec in (PROVINCES, POPULATION, READINGS, RUN_LOG):
         warehouse.table(spec)
     return warehouse
 
 
+def open_mirror(spark: SparkSession, settings: LoadSettings, secrets: Secrets) -> Database | None:
+    """The configured relational database, if there is one."""
+    if settings.mirror_url is None:
+        return None
+    return Database(spark, settings.mirror_url, secrets.mirror_login, settings.chunk_size)
+
+
 def fetch_window(settings: LoadSettings, now: datetime | None = None) -> FetchWindow | None:
     """The configured date range. Only a load of landed responses can do without one."""
     if settings.responses and settings.start_date is None:
@@ -140,30 +149,28 @@ def _incoming_readings(
     """The newest version of each wanted reading, from the service or else from the landed responses."""
     if service:
         places = locations(warehouse.table(PROVINCES).read(), settings.province_ids)
-        responses = service.responses(window_requests(places, window, settings.slice_days))
+        responses = service.responses(window_requests(places, window, settings.slice_days), warehouse.rejects)
     else:
-        landed = warehouse.spark.read.schema(RESPONSES.ddl).parquet(settings.responses)
-        responses = own_responses(warehouse, settings, spread(landed, "response_id"))
+        responses = own_responses(warehouse, settings, spread(_landed(warehouse.spark, settings), "response_id"))
     readings = accept_responses(responses, warehouse.rejects)
     return newest_readings(readings.where(window.covers_record()) if window else readings)
 
 
-def _store_readings(warehouse: Warehouse, readings: CheckedBatch, run: Run) -> None:
-    """Note how many readings are new and how many replace stored ones, then upsert them."""
-    table = warehouse.table(READINGS)
-    counts = (
-        table.actions_for(readings)
-        .groupBy("province_id", *year_and_month())
+def _landed(spark: SparkSession, settings: LoadSettings) -> DataFrame:
+    return spark.read.schema(RESPONSES.ddl).parquet(settings.responses)
+
+
+def _load_counts(upserted: DataFrame, run: Run) -> DataFrame:
+    """How many readings of each province-month were new, and how many replaced stored ones."""
+    return (
+        upserted.groupBy("province_id", *year_and_month())
         .agg(*(F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated")))
         .withColumns({"job_name": F.lit(run.job_name), "run_id": F.lit(run.run_id)})
     )
-    warehouse.table(LOAD_COUNTS).append(counts)
-    table.upsert(readings)
-    run.log("Readings upserted")
 
 
-def _seed_mirror(warehouse: Warehouse, mirror: Database, chunk_size: int) -> None:
+def _seed_mirror(warehouse: Warehouse, mirror: Database) -> None:
     for spec in (PROVINCES, POPULATION):
         mirror.create_table(spec)
         if mirror.count(spec.name) == 0:
-            mirror.load(warehouse.table(spec).read(), spec, chunk_size=chunk_size)
+            mirror.load(warehouse.table(spec).read(), spec)

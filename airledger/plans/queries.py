@@ -1,12 +1,14 @@
 """The load jobs, run on a data folder. Those that write do so in a scratch warehouse, so each is a dry run."""
 
+import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airledger.plans import fetching, load, population, provinces, readings, recovery
+from airledger.operators.latest import newest_readings
+from airledger.plans import fetching, load, maintenance, population, provinces, readings, recovery
 from airledger.schemas import (
     FEED,
     GAZETTEER,
@@ -21,15 +23,18 @@ from airledger.schemas import (
 )
 from airledger.settings import DATE_FORMAT, END_DATE, START_DATE, LoadSettings
 from airledger.sinks.database import Database
+from airledger.sinks.keyed_table import KeyViolation
 from airledger.sinks.rejects import Rejects
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.feed import newest_in_feed
 from airledger.sources.gazetteer import land_gazetteer, read_gazetteer
 from airledger.sources.service import ReadingsService, RecordedService
 from airledger.sources.tables import read_table, read_tables, table_path
 from airledger.sources.transport import RecordedTransport
+from airledger.views.publishing import query_views
 from airledger.workspace import spread
 
+logger = logging.getLogger(__name__)
+
 FIRST_LOAD_SUMMARY_SQL = """
     SELECT province_id, means.province_name, year, month,
            means.avg_air_quality_index, extremes.highest_air_quality_index, means.avg_pm2_5, exposure.total_population
@@ -55,12 +60,12 @@ def run_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
         match_by="position",
     )
     load.run_load(spark, settings)
-    return warehouse.sql(FIRST_LOAD_SUMMARY_SQL)
+    return query_views(warehouse, FIRST_LOAD_SUMMARY_SQL)
 
 
 def run_scheduled_refresh(spark: SparkSession, data_dir: str, job_name: str = "scheduled refresh") -> DataFrame:
     """Refresh the configured range in a filled warehouse; shows every province-month and what the run did to it."""
-    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, PROVINCES, POPULATION, RUN_LOG)
+    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, PROVINCES, POPULATION, RUN_LOG, fed_by=RESPONSES)
     settings = LoadSettings(
         job_name=job_name,
         warehouse=warehouse.location,
@@ -80,7 +85,7 @@ def resume_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
             raise recovery.LoadInterrupted(f"Stopped after {committed} of {planned} chunks")
 
     feed = read_table(spark, data_dir, FEED)
-    warehouse = Warehouse.copy_of(spark, data_dir, READINGS)
+    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, fed_by=FEED)
     with suppress(recovery.LoadInterrupted):
         recovery.load_in_chunks(warehouse, feed, guard=stop_halfway)
 
@@ -154,11 +159,14 @@ def fetch_current(spark: SparkSession, data_dir: str, service: ReadingsService |
 
 
 def fetch_history_and_current(
-    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2024, 6, 3, 12, tzinfo=UTC)
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = datetime(2024, 6, 3, 12, tzinfo=UTC),
+    service: ReadingsService | None = None,
 ) -> DataFrame:
     """What a fetch up to today returned at ``run_time``: history and the current reading, overlap and all."""
     window = fetching.FetchWindow.between(end_date=run_time.strftime(DATE_FORMAT), now=run_time)
-    service = fetching.recording_until(read_table(spark, data_dir, RESPONSES), window.end_epoch)
+    service = service or fetching.recording_until(read_table(spark, data_dir, RESPONSES), window.end_epoch)
     records = fetching.fetch_records(service, fetching.locations(read_table(spark, data_dir, PROVINCES)), window)
     return records.select("province_id", "endpoint", "dt", "aqi", *POLLUTANTS)
 
@@ -172,21 +180,29 @@ def normalize_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored readings, corrections of any age included; returns the whole table."""
-    warehouse = Warehouse.copy_of(spark, data_dir, READINGS)
-    warehouse.table(READINGS).upsert(newest_in_feed(read_table(spark, data_dir, FEED)))
+    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, fed_by=FEED)
+    warehouse.table(READINGS).upsert(_newest_deliveries(spark, data_dir, warehouse.rejects))
     return readings.stored_readings(warehouse)
 
 
 def overwrite_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored readings with the feed's newest version of each; returns the whole table."""
-    warehouse = Warehouse.copy_of(spark, data_dir, READINGS)
-    warehouse.table(READINGS).replace(newest_in_feed(read_table(spark, data_dir, FEED)))
+    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, fed_by=FEED)
+    warehouse.table(READINGS).replace(_newest_deliveries(spark, data_dir, warehouse.rejects))
     return readings.stored_readings(warehouse)
 
 
 def insert_reading_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's batches to the stored readings without changing any row; one bad key rejects a batch."""
-    return readings.insert_batches(Warehouse.copy_of(spark, data_dir, READINGS), read_table(spark, data_dir, FEED))
+    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, fed_by=FEED)
+    return readings.insert_batches(warehouse, read_table(spark, data_dir, FEED))
+
+
+def compact_readings_table(spark: SparkSession, data_dir: str, buckets: int | None = None) -> DataFrame:
+    """Load the feed day by day, and before the last day rewrite the readings, by default in twice the buckets."""
+    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, fed_by=FEED)
+    feed = read_table(spark, data_dir, FEED)
+    return maintenance.load_across_reorganisation(warehouse, feed, buckets or 2 * warehouse.buckets)
 
 
 def load_database_in_chunks(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
@@ -196,7 +212,28 @@ def load_database_in_chunks(spark: SparkSession, data_dir: str, database: Databa
     one is used, which works on a single machine only.
     """
     database = database or Database.embedded(spark)
-    newest = newest_in_feed(read_table(spark, data_dir, FEED))
+    newest = _newest_deliveries(spark, data_dir, Rejects.scratch(spark))
     database.load(newest, READINGS)
     database.load(newest, READINGS)
     return readings.monthly_load_status(database.read_table(READINGS.name, split_by="province_id"))
+
+
+def rebuild_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """A rebuild drill: overwrite a stale relational database with the stored tables, and total what it then holds.
+
+    An overwrite with repeated keys follows, which must be refused and lose nothing. Without a ``database`` an
+    embedded one is used, which works on a single machine only.
+    """
+    database = database or Database.embedded(spark)
+    database.overwrite(_newest_deliveries(spark, data_dir, Rejects.scratch(spark)), READINGS)
+    maintenance.rebuild_mirror(database, data_dir)
+    counts = read_table(spark, data_dir, POPULATION)
+    try:
+        database.overwrite(counts.union(counts), POPULATION)
+    except KeyViolation as refusal:
+        logger.warning("Overwrite refused: %s", refusal)
+    return maintenance.mirror_totals(database)
+
+
+def _newest_deliveries(spark: SparkSession, data_dir: str, rejects: Rejects) -> DataFrame:
+    return newest_readings(readings.accept_feed(read_table(spark, data_dir, FEED), rejects))

@@ -4,21 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import nan_as_null
-from airledger.functions.times import from_epoch_seconds, whole_seconds, year_and_month
+from airledger.functions.times import from_epoch_seconds, on_calendar, whole_seconds, year_and_month
 from airledger.schemas import INDEX, POLLUTANTS, READINGS, ROW_VERSION
 from airledger.sinks.rejects import Rejects
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.feed import feed_records
-from airledger.sources.responses import parse_bodies, reject_reason, response_records
+from airledger.sources.feed import NULL_KEY, feed_readings, feed_records
+from airledger.sources.responses import OFF_CALENDAR, parse_bodies, reject_reason, response_records
 from airledger.workspace import checkpoint, materialize, never_broadcast
 
 
 def as_readings(records: DataFrame) -> DataFrame:
-    """Give the service's records the readings table's columns, dropping those without a province.
+    """Give the service's records the readings table's columns, dropping those without a province or off the calendar.
 
     ``created_at`` is the time of the fetch, not of the load, so loading again gives the same rows.
     """
-    return records.where("province_id IS NOT NULL").withColumns(
+    return records.where(F.col("province_id").isNotNull() & on_calendar(F.col("dt"))).withColumns(
         {
             INDEX: F.col("aqi"),
             "date_time": from_epoch_seconds(F.col("dt")),
@@ -35,6 +35,12 @@ def accept_responses(responses: DataFrame, rejects: Rejects) -> DataFrame:
     return as_readings(response_records(parsed))
 
 
+def accept_feed(feed: DataFrame, rejects: Rejects) -> DataFrame:
+    """The readings in the feed. Records without a usable key go to ``rejects``."""
+    rejects.add("records", feed_records(feed).where("reason IS NOT NULL"))
+    return feed_readings(feed)
+
+
 def stored_readings(warehouse: Warehouse) -> DataFrame:
     """The whole readings table, with the NaNs of older loads shown as the nulls they stand for."""
     return warehouse.table(READINGS).read().withColumns({name: nan_as_null(name) for name in POLLUTANTS})
@@ -56,11 +62,12 @@ def judge_batches(records: DataFrame, stored: DataFrame) -> DataFrame:
     judged at once instead of one after another.
     """
     key = list(READINGS.key)
-    offers = materialize(records.groupBy("batch_id", *key).agg(F.count("*").alias("records")))
+    offers = materialize(records.groupBy("batch_id", "reason", *key).agg(F.count("*").alias("records")))
     batches = offers.groupBy("batch_id").agg(
         F.sum("records").alias("records"),
         F.count("*").alias("keys"),
-        F.bool_or(F.expr("province_id IS NULL OR date_time IS NULL")).alias("has_null_key"),
+        F.bool_or(F.col("reason") == NULL_KEY).alias("has_null_key"),
+        F.bool_or(F.col("reason") == OFF_CALENDAR).alias("is_off_calendar"),
     )
     owners = offers.groupBy(*key).agg(F.min("batch_id").alias("batch_id"))
     owned = owners.groupBy("batch_id").agg(F.count("*").alias("owned_keys"))
@@ -70,7 +77,8 @@ def judge_batches(records: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("stored_keys"))
     )
     outcome = (
-        F.when(F.col("has_null_key"), "null_key")
+        F.when(F.col("has_null_key"), NULL_KEY)
+        .when(F.col("is_off_calendar"), OFF_CALENDAR)
         .when(F.col("keys") < F.col("records"), "repeated_key")
         .when(F.col("stored_keys") > 0, "stored_key")
         .when(F.col("owned_keys") == F.col("keys"), "inserted")
@@ -89,7 +97,7 @@ def insert_batches(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     table = warehouse.table(READINGS)
     records = materialize(feed_records(feed).drop(ROW_VERSION).dropDuplicates(["record_id"]))
     verdicts = materialize(judge_batches(records, table.read_near(records)))
-    judged = records.join(verdicts.select("batch_id", F.col("outcome").alias("reason")), "batch_id")
+    judged = records.drop("reason").join(verdicts.select("batch_id", F.col("outcome").alias("reason")), "batch_id")
     table.insert(judged.where("reason = 'inserted'"))
     warehouse.rejects.add("batches", judged.where("reason <> 'inserted'"))
     return verdicts

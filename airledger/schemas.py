@@ -1,7 +1,7 @@
 """Declared columns and keys of the warehouse tables and of the raw inputs."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Concentrations reported by the readings service, in micrograms per cubic metre, in table order.
 POLLUTANTS = ("co", "no", "no2", "o3", "so2", "pm2_5", "nh3", "pm10")
@@ -15,6 +15,7 @@ WORST_INDEX = 5
 # The bookkeeping columns that a warehouse stores beside a table's declared ones.
 PARTITION = "part"
 ROW_VERSION = "row_version"
+CHANGE = "change_number"
 
 PROVINCE_MONTH = ("province_id", "year", "month")
 
@@ -130,6 +131,8 @@ RESPONSES = TableSpec(
     key=("response_id",),
 )
 
+LIVE_RESPONSES = replace(RESPONSES, name="live_responses")
+
 FEED = TableSpec(
     name="reading_feed",
     columns={

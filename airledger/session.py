@@ -25,3 +25,11 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Start or reuse a session. No result depends on these settings; they only help speed."""
     builder = SparkSession.builder.appName("airledger").config(map={**RECOMMENDED_SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def new_session(spark: SparkSession) -> SparkSession:
+    """Another session of the same application, with this one's settings and none of its temporary objects."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

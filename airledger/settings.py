@@ -31,7 +31,8 @@ class LoadSettings:
         job_name: the name under which runs are numbered and logged.
         warehouse: folder of the warehouse, reachable from all executors.
         database: catalog database for its tables and views.
-        buckets: into how many partitions a new warehouse cuts each month of readings.
+        buckets: into how many partitions a new warehouse cuts each month of readings. If absent, that follows
+            from the size of the landed responses.
         gazetteer: CSV file or folder; needed while the province table is empty.
         provinces_at_centroid: place a province at the mean of its sub-districts instead of at the first.
         workbooks: .xlsx file, folder or Parquet archive; needed while the population table is empty.
@@ -41,14 +42,14 @@ class LoadSettings:
         start_date, end_date: the range to load, as midnights in ``zone``. Landed responses need none.
         province_ids: the provinces to load; all if absent.
         views: folder of SQL files to publish instead of the five monthly views.
-        mirror_url: JDBC address of a relational database that gets a copy of what is loaded.
+        mirror_url: JDBC address of a relational database that gets a copy of what is loaded and logged.
         look_back_seconds: how much history each poll asks for again, to pick up corrections.
     """
 
     job_name: str
     warehouse: str
     database: str = "air_quality"
-    buckets: int = 1
+    buckets: int | None = None
     gazetteer: str | None = None
     provinces_at_centroid: bool = False
     workbooks: str | None = None

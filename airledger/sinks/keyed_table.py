@@ -1,23 +1,42 @@
 """Keyed Parquet tables in Spark's catalog.
 
-Parquet has no primary keys, so the writes here check them. An upsert rewrites only the partitions that
-its keys fall in. Spark stages those files and swaps them in when the job commits, so a lost executor
-or a failed job leaves the table as it was. Each table has one writer at a time.
+Parquet has no primary keys, so the writes here check them. A table is a view over two plain ones: its *settled*
+rows, in partitions, and the *pending* rows that upserts have appended since. Pending rows are folded into their
+partitions once they are numerous enough to be worth the rewrite, so over time an upsert writes a small multiple
+of its own rows, however widely they are scattered.
+
+Spark stages new files and swaps them in when a job commits, so a lost executor or a failed job leaves the rows as
+they were. Each table has one writer at a time.
 """
 
+import json
+from collections import Counter
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airledger.functions.text import sql_literal
-from airledger.schemas import PARTITION, ROW_VERSION, TableSpec, as_ddl
-from airledger.sources.tables import require_columns
-from airledger.workspace import checkpoint, make_folder, materialize, path_exists
-
-# About 50 MB as a hash table.
-BROADCAST_KEY_LIMIT = 500_000
+from airledger.schemas import CHANGE, PARTITION, ROW_VERSION, TableSpec, as_ddl
+from airledger.sources.tables import merged_sql, pending_path, require_columns
+from airledger.workspace import (
+    BROADCAST_KEY_LIMIT,
+    checkpoint,
+    make_folder,
+    move,
+    path_exists,
+    read_text,
+    unique_name,
+    write_text,
+)
+
+# Changed rows are folded in when they number this share of the rows in the partitions that they touch.
+FOLD_SHARE = 0.2
+LAYOUT_FILE = "_layout.json"
+_LISTED_PARTITIONS, _PARTITION_RANGES = 1_000, 50
 
 
 class KeyViolation(ValueError):
@@ -25,18 +44,18 @@ class KeyViolation(ValueError):
 
 
 @dataclass(frozen=True)
-class CheckedBatch:
-    """Rows that were computed once, in a table's stored form, and whose keys are sound."""
+class _Batch:
+    """Rows in a table's stored form, and how many of them fall in each partition."""
 
     rows: DataFrame
-    keys_by_partition: dict[int, int]
+    sizes: Counter
 
     def broadcast_if_few(self, keys: DataFrame) -> DataFrame:
         """Send some of a small batch's keys to the stored rows, which spares those a shuffle."""
-        return F.broadcast(keys) if sum(self.keys_by_partition.values()) <= BROADCAST_KEY_LIMIT else keys
+        return F.broadcast(keys) if self.sizes.total() <= BROADCAST_KEY_LIMIT else keys
 
 
-def check_keys(rows: DataFrame, spec: TableSpec, buckets: int = 1) -> dict[int, int]:
+def check_keys(rows: DataFrame, spec: TableSpec, buckets: int = 1) -> Counter:
     """Raise :class:`KeyViolation` on a null or repeated key; otherwise count the keys that fall in each partition."""
     has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in spec.key))
     partitions = (
@@ -50,7 +69,14 @@ def check_keys(rows: DataFrame, spec: TableSpec, buckets: int = 1) -> dict[int,
         raise KeyViolation(f"A row for {spec.name} has a null in its key {spec.key}")
     if any(partition.rows > partition.keys for partition in partitions):
         raise KeyViolation(f"Several rows for {spec.name} have the same key {spec.key}")
-    return {partition[PARTITION]: partition.keys for partition in partitions}
+    return Counter({partition[PARTITION]: partition.keys for partition in partitions})
+
+
+def stored_layout(spark: SparkSession, location: str) -> tuple[TableSpec, int]:
+    """The declaration and the number of buckets that are stored with a table."""
+    layout = json.loads(read_text(spark, f"{location}/{LAYOUT_FILE}"))
+    buckets = layout.pop("buckets")
+    return TableSpec(**layout | {"key": tuple(layout["key"])}), buckets
 
 
 def _partition_of(spec: TableSpec, buckets: int) -> Column:
@@ -59,115 +85,240 @@ def _partition_of(spec: TableSpec, buckets: int) -> Column:
     return period + F.floor(F.expr(spec.position) * buckets) if buckets > 1 else period
 
 
+def _covering(partitions: Collection[int]) -> str:
+    """A filter of bounded length. Very many partitions are covered by ranges, which leave out the widest gaps."""
+    ordered = sorted(partitions)
+    if len(ordered) <= _LISTED_PARTITIONS:
+        return f"{PARTITION} IN ({', '.join(map(str, ordered))})" if ordered else "false"
+    gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _PARTITION_RANGES - 1]
+    ends = sorted([ordered[0], ordered[-1], *(end for gap in gaps for end in gap)])
+    return " OR ".join(f"{PARTITION} BETWEEN {low} AND {high}" for low, high in zip(ends[::2], ends[1::2], strict=True))
+
+
 class KeyedTable:
-    """A stored table. Its files hold the declared columns, the partition and, if declared, ``row_version``."""
+    """A stored table. Its files hold the declared columns, the partition and, if declared, ``row_version``.
+
+    ``buckets`` applies to a new table. An existing one keeps the number that is stored with it.
+    """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, location: str, buckets: int = 1) -> None:
+    def __init__(self, spark: SparkSession, spec: TableSpec, database: str, location: str, buckets: int = 1) -> None:
         self.spark = spark
         self.spec = spec
-        self.name = name
         self.location = location
-        self._buckets = buckets
+        self.buckets = buckets
+        self.name = f"{database}.`{spec.name}`"
+        self._settled, self._pending = (f"{database}.`{spec.name}_{state}`" for state in ("settled", "pending"))
         self._key = list(spec.key)
         self._stored_columns = {**spec.columns, **({ROW_VERSION: spec.version} if spec.version else {})}
+        self._ddl = as_ddl({**self._stored_columns, PARTITION: "bigint"})
 
     def create(self) -> None:
         """Register the table if it is missing, over any files that an earlier application left."""
-        ddl = as_ddl({**self._stored_columns, PARTITION: "bigint"})
-        if self.spark.catalog.tableExists(self.name):
-            require_columns(self.spark.table(self.name), ddl, self.name)
+        self._finish_switch()
+        is_new = not path_exists(self.spark, self.location)
+        if is_new:
+            self._write_layout(self.location, self.buckets)
+        declared, self.buckets = stored_layout(self.spark, self.location)
+        if declared != self.spec:
+            require_columns(StructType.fromDDL(declared.ddl), self.spec.ddl, self.name)
+            raise ValueError(f"Table {self.name} is stored with another key or partitioning than is declared")
+        if self.spark.catalog.tableExists(self._settled):
             return
-        has_files = path_exists(self.spark, self.location)
-        make_folder(self.spark, self.location)
         self.spark.sql(
-            f"CREATE TABLE {self.name} ({ddl}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+            f"CREATE TABLE {self._settled} ({self._ddl}) USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
             f" PARTITIONED BY ({PARTITION}) LOCATION {sql_literal(self.location)}"
         )
-        if has_files:
-            self.spark.catalog.recoverPartitions(self.name)
+        if not is_new:
+            self.spark.catalog.recoverPartitions(self._settled)
+        self._define_view()
 
     def read(self) -> DataFrame:
         """The declared columns of all rows."""
-        # Only under a partition filter does Spark measure the files, which lets it broadcast a small table.
-        return self.spark.table(self.name).where(f"{PARTITION} IS NOT NULL").select(*self.spec.columns)
+        return self._rows().select(*self.spec.columns)
 
     def read_near(self, keys: DataFrame) -> DataFrame:
-        """All rows of the partitions that ``keys`` fall in; the others are not even listed."""
+        """At least all rows of the partitions that ``keys`` fall in; distant ones are not even listed."""
         partitions = self._placed(keys, self._key).select(PARTITION).na.drop().distinct().collect()
-        return self._scan([partition[0] for partition in partitions]).select(*self.spec.columns)
+        return self._rows().where(_covering([partition[0] for partition in partitions])).select(*self.spec.columns)
 
-    def read_from(self, keys: DataFrame) -> DataFrame:
-        """All rows of the earliest period that ``keys`` fall in and of every later one."""
-        lowest = keys.agg(F.min(F.expr(self.spec.period)).cast("bigint") * self._buckets).first()[0]
-        return self.spark.table(self.name).where(F.col(PARTITION) >= F.lit(lowest)).select(*self.spec.columns)
+    def read_across(self, keys: DataFrame) -> DataFrame:
+        """All rows from the earliest period that ``keys`` fall in to the latest."""
+        period = F.expr(self.spec.period).cast("bigint")
+        low, high = keys.agg(F.min(period) * self.buckets, (F.max(period) + 1) * self.buckets - 1).first()
+        return self._rows().where(F.col(PARTITION).between(F.lit(low), F.lit(high))).select(*self.spec.columns)
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
         return self.read().isEmpty()
 
-    def check(self, rows: DataFrame) -> CheckedBatch:
-        """Compute rows for this table; raises :class:`KeyViolation` if a key is null or repeated."""
-        incoming = checkpoint(self._as_stored(rows))
-        return CheckedBatch(incoming, check_keys(incoming, self.spec, self._buckets))
-
-    def actions_for(self, batch: CheckedBatch) -> DataFrame:
-        """Per key of a batch: an upsert's ``action``, ``inserted`` or ``updated``, and the ``previous`` values."""
-        stored = self._stored_under(batch).select(*self._key, F.struct(*self.spec.values).alias("previous"))
-        action = F.expr("if(previous IS NULL, 'inserted', 'updated')")
-        return batch.rows.select(*self._key).join(stored, self._key, "left").withColumn("action", action)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or checking anything. The caller answers for their keys."""
-        self._write(self._as_stored(rows))
+        self._write(self._as_stored(rows), self._settled)
 
     def insert(self, rows: DataFrame) -> None:
         """Add rows, or none of them if any key is null, repeated or already stored."""
-        batch = self.check(rows)
+        batch = self._check(rows)
         if self._stored_under(batch).count() > 0:
             raise KeyViolation(f"A row for {self.spec.name} has a key that is already stored")
-        if batch.keys_by_partition:
-            self._write(batch.rows)
+        if batch.sizes:
+            self._write(batch.rows, self._settled)
 
-    def upsert(self, rows: DataFrame | CheckedBatch, only_newer: bool = False) -> None:
-        """Insert new keys and replace the whole row of stored ones, nulls included. No rows, no write.
+    def upsert(self, rows: DataFrame, only_newer: bool = False) -> DataFrame:
+        """Insert new keys and replace the whole row of stored ones, nulls included. No change, no write.
 
         With ``only_newer``, a stored row stays if its ``row_version`` is at least the incoming one.
         The outcome is then the same in whatever order, and however often, batches are applied.
+
+        Returns, for each offered key, the row that is now stored, the ``previous`` values, and the ``action``:
+        ``inserted``, or ``updated`` whether or not a value changed.
         """
-        batch = rows if isinstance(rows, CheckedBatch) else self.check(rows)
-        if not batch.keys_by_partition:
-            return
-        stored = self._scan(batch.keys_by_partition).alias("old")
-        accepted, offers = batch.rows, batch.broadcast_if_few(batch.rows).alias("new")
-        replaces = same_key = F.expr(" AND ".join(f"old.`{name}` = new.`{name}`" for name in self._key))
-        if only_newer:
-            is_outdated = F.expr(f"new.{ROW_VERSION} <= old.{ROW_VERSION}")
-            outdated = stored.join(offers, same_key & is_outdated, "left_semi")
-            accepted = accepted.join(batch.broadcast_if_few(outdated), self._key, "left_anti")
-            replaces = same_key & ~is_outdated.eqNullSafe(True)
-        self._write(stored.join(offers, replaces, "left_anti").unionByName(accepted), overwrite=True)
+        batch = self._check(rows)
+        stored = self._stored_under(batch)
+        if not self._has_pending() and self._settled_in(batch.sizes).isEmpty():
+            if batch.sizes:
+                self._write(batch.rows, self._settled)
+            return self._compare(batch, stored.limit(0), only_newer).drop("differs")
+        merged = checkpoint(self._compare(batch, stored, only_newer))
+        changes = merged.where("differs").select(*self._stored_columns, PARTITION)
+        if sizes := Counter(dict(changes.groupBy(PARTITION).count().collect())):
+            self._apply(_Batch(changes, sizes))
+        return merged.drop("differs")
 
     def upsert_with_audit(self, rows: DataFrame) -> DataFrame:
-        """Upsert, and return the whole table with each row's ``action`` and its ``previous`` values.
-
-        The action is ``inserted``, ``updated`` (whether or not a value changed) or ``kept``.
-        """
-        batch = self.check(rows)
-        actions = materialize(self.actions_for(batch))
-        self.upsert(batch)
+        """Upsert, and return the whole table with each row's ``previous`` values and ``action``, or ``kept``."""
+        previous = F.when(F.col("action") == "updated", F.struct(*(f"previous.{name}" for name in self.spec.values)))
+        actions = self.upsert(rows).select(*self._key, "action", previous.alias("previous"))
         audited = self.read().join(actions, self._key, "left").fillna({"action": "kept"})
         unchanged = F.when(F.col("action") == "kept", F.struct(*self.spec.values))
         return audited.withColumn("previous", F.coalesce("previous", unchanged))
 
+    def fold(self) -> None:
+        """Move the pending rows into their partitions. No reader sees a difference, even if this stops halfway."""
+        sizes, _ = self._backlog()
+        if sizes:
+            nothing_settled = f"(SELECT * FROM {self._settled} WHERE false)"
+            self._rewrite(_Batch(self.spark.sql(self._merged_sql(nothing_settled)), sizes))
+            self._write(checkpoint(self.spark.table(self._pending).limit(0)), self._pending, overwrite=True)
+
     def replace(self, rows: DataFrame) -> None:
-        """Drop the table and recreate it with only ``rows``, which are computed and checked beforehand."""
-        incoming = materialize(self._as_stored(rows))
-        check_keys(incoming, self.spec)
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
-        writer = self._clustered(incoming).write.partitionBy(PARTITION).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.location)
+        """Recreate the table with only ``rows``, which are written and checked before anything is switched.
+
+        The previous files stay beside the table, in a folder whose name says ``retired``.
+        """
+        edition, written = self._write_edition(rows, self.buckets)
+        check_keys(written, self.spec)
+        self._switch_to(edition)
+
+    def reorganise(self, buckets: int) -> None:
+        """Rewrite the same rows in another number of buckets. If they agree, switch as :meth:`replace` does."""
+        edition, written = self._write_edition(self._rows(), buckets)
+        fingerprint = F.count("*"), F.sum(F.xxhash64(*self._stored_columns).cast("decimal(38,0)"))
+        if written.agg(*fingerprint).first() != self._rows().agg(*fingerprint).first():
+            raise RuntimeError(f"Table {self.name} changed while it was being reorganised")
+        self._switch_to(edition)
+
+    def _rows(self) -> DataFrame:
+        return self.spark.sql(self._merged_sql(self._settled))
+
+    def _settled_in(self, partitions: Collection[int]) -> DataFrame:
+        return self.spark.table(self._settled).where(_covering(partitions))
+
+    def _merged_sql(self, settled: str) -> str:
+        pending = self._pending if self._has_pending() else None
+        return merged_sql([*self._stored_columns, PARTITION], self._key, settled, pending)
+
+    def _has_pending(self) -> bool:
+        """Whether there is a table of pending rows. It is registered when its folder is first seen."""
+        folder = pending_path(self.location)
+        if not path_exists(self.spark, folder):
+            return False
+        if not self.spark.catalog.tableExists(self._pending):
+            columns = f"{self._ddl}, {CHANGE} bigint"
+            self.spark.sql(f"CREATE TABLE {self._pending} ({columns}) USING parquet LOCATION {sql_literal(folder)}")
+            self._define_view()
+        return True
+
+    def _define_view(self) -> None:
+        columns, rows = ", ".join(f"`{name}`" for name in self.spec.columns), self._merged_sql(self._settled)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM ({rows})")
+
+    def _check(self, rows: DataFrame) -> _Batch:
+        incoming = checkpoint(self._as_stored(rows))
+        return _Batch(incoming, check_keys(incoming, self.spec, self.buckets))
+
+    def _stored_under(self, batch: _Batch) -> DataFrame:
+        offered = batch.broadcast_if_few(batch.rows.select(*self._key))
+        return self._rows().where(_covering(batch.sizes)).join(offered, self._key, "left_semi")
+
+    def _compare(self, batch: _Batch, stored: DataFrame, only_newer: bool) -> DataFrame:
+        values = F.struct(*(name for name in self._stored_columns if name not in self._key))
+        offers = batch.rows.select(*self._key, PARTITION, values.alias("offered"))
+        both = offers.join(stored.select(*self._key, values.alias("previous")), self._key, "left")
+        is_outdated = F.expr(f"offered.{ROW_VERSION} <= previous.{ROW_VERSION}" if only_newer else "false")
+        return both.withColumn("winner", F.when(is_outdated, F.col("previous")).otherwise(F.col("offered"))).selectExpr(
+            *(f"`{name}`" for name in self._key),
+            "winner.*",
+            PARTITION,
+            "previous",
+            "if(previous IS NULL, 'inserted', 'updated') AS action",
+            "winner IS DISTINCT FROM previous AS differs",
+        )
+
+    def _apply(self, changes: _Batch) -> None:
+        """Append the changes to the pending rows, and fold those in if it is time."""
+        waiting, last_change = self._backlog()
+        sizes = waiting + changes.sizes
+        is_due = sizes.total() >= FOLD_SHARE * self._settled_in(sizes).count()
+        if is_due and not waiting:
+            self._rewrite(changes)
+            return
+        make_folder(self.spark, pending_path(self.location))
+        self._has_pending()
+        self._write(changes.rows.withColumn(CHANGE, F.lit(last_change + 1)), self._pending)
+        if is_due:
+            self.fold()
+
+    def _backlog(self) -> tuple[Counter, int]:
+        """The number of pending rows in each partition, and the number of the last change."""
+        if not self._has_pending():
+            return Counter(), 0
+        partitions = self.spark.table(self._pending).groupBy(PARTITION).agg(F.count("*"), F.max(CHANGE)).collect()
+        return Counter({number: size for number, size, _ in partitions}), max((row[2] for row in partitions), default=0)
+
+    def _rewrite(self, changes: _Batch) -> None:
+        settled = self._settled_in(changes.sizes)
+        if len(changes.sizes) > _LISTED_PARTITIONS:
+            settled = settled.join(F.broadcast(changes.rows.select(PARTITION).distinct()), PARTITION, "left_semi")
+        kept = settled.join(changes.broadcast_if_few(changes.rows.select(*self._key)), self._key, "left_anti")
+        self._write(kept.unionByName(changes.rows), self._settled, overwrite=True)
+
+    def _write_edition(self, rows: DataFrame, buckets: int) -> tuple[str, DataFrame]:
+        """Write a whole new table beside this one; returns its folder and its rows."""
+        folder = f"{self.location}.{unique_name('edition')}"
+        placed = self._as_stored(rows).withColumn(PARTITION, _partition_of(self.spec, buckets))
+        self._clustered(placed).write.partitionBy(PARTITION).parquet(folder)
+        self._write_layout(folder, buckets)
+        return folder, self.spark.read.schema(self._ddl).parquet(folder)
+
+    def _write_layout(self, folder: str, buckets: int) -> None:
+        if buckets < 1:
+            raise ValueError("A table needs at least one bucket")
+        write_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(asdict(self.spec) | {"buckets": buckets}))
+
+    def _switch_to(self, edition: str) -> None:
+        move(self.spark, edition, f"{self.location}.ready")
         self.create()
 
+    def _finish_switch(self) -> None:
+        """Put a finished edition in place, also one that an interrupted application left."""
+        if not path_exists(self.spark, f"{self.location}.ready"):
+            return
+        for table in (self._settled, self._pending):
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        if path_exists(self.spark, self.location):
+            move(self.spark, self.location, f"{self.location}.{unique_name('retired')}")
+        move(self.spark, f"{self.location}.ready", self.location)
+
     def _as_stored(self, rows: DataFrame) -> DataFrame:
         if self.spec.version and ROW_VERSION not in rows.columns:
             rows = rows.withColumn(ROW_VERSION, F.lit(None))
@@ -176,20 +327,13 @@ class KeyedTable:
     def _placed(self, rows: DataFrame, columns: list[str]) -> DataFrame:
         """Some columns in their declared types, on which a hash depends, and the partition."""
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {self._stored_columns[name]}) AS `{name}`" for name in columns))
-        return typed.withColumn(PARTITION, _partition_of(self.spec, self._buckets))
-
-    def _stored_under(self, batch: CheckedBatch) -> DataFrame:
-        return self._scan(batch.keys_by_partition).join(batch.broadcast_if_few(batch.rows), self._key, "left_semi")
-
-    def _scan(self, partitions: Collection[int]) -> DataFrame:
-        wanted = f"{PARTITION} IN ({', '.join(map(str, partitions))})" if partitions else "false"
-        return self.spark.table(self.name).where(wanted)
+        return typed.withColumn(PARTITION, _partition_of(self.spec, self.buckets))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Evenly sized files in key order: rebalancing splits large partitions and packs small ones."""
-        ordered = rows.select(*self._stored_columns, PARTITION)
-        return ordered.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self._key)
+        return rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self._key)
 
-    def _write(self, rows: DataFrame, overwrite: bool = False) -> None:
-        self._clustered(rows).write.insertInto(self.name, overwrite=overwrite)
-        self.spark.catalog.refreshTable(self.name)
+    def _write(self, rows: DataFrame, table: str, overwrite: bool = False) -> None:
+        self._clustered(rows.select(*self.spark.table(table).columns)).write.insertInto(table, overwrite)
+        # The rows of a micro-batch belong to another session, whose write this one would not notice.
+        self.spark.catalog.refreshTable(table)

@@ -1,6 +1,8 @@
 """The warehouse: a catalog database of keyed tables and views, stored under one folder."""
 
+import json
 import threading
+from collections.abc import Mapping
 from functools import partial
 from typing import Self
 
@@ -8,24 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions.text import sql_literal
 from airledger.schemas import TableSpec
-from airledger.sinks.keyed_table import KeyedTable
+from airledger.sinks.keyed_table import LAYOUT_FILE, KeyedTable, stored_layout
 from airledger.sinks.rejects import Rejects
 from airledger.sources.tables import read_table, table_path
-from airledger.workspace import absolute_path, concurrently, path_exists, shared_folder, split_count, unique_name
+from airledger.workspace import (
+    absolute_path,
+    concurrently,
+    list_folder,
+    path_exists,
+    read_text,
+    shared_folder,
+    split_count,
+    unique_name,
+    write_text,
+)
 
 # With splits of 128 MB this makes a bucket 64 GB, or about 1 GB a month over five years.
-_SPLITS_PER_BUCKET = 512
+SPLITS_PER_BUCKET = 512
 # All threads of a session share its current database.
 _CURRENT_DATABASE_LOCK = threading.Lock()
 
 
+def buckets_for(*scans: DataFrame) -> int:
+    """The number of buckets that suits tables filled from these file scans."""
+    return sum(map(split_count, scans)) // SPLITS_PER_BUCKET + 1
+
+
 class Warehouse:
     """Tables, views and rejected rows. Its folder is also a data folder that every report can read.
 
-    ``buckets`` cuts each period of a table into that many partitions; a month of readings is cut by day
-    and then by province. A refresh or a late correction then rewrites only a small part of its month.
-    Aim at about 1 GB of readings per month and bucket. The number is fixed when the warehouse is
-    created; after that the stored one applies.
+    The folder holds the definitions of the tables and views too, so they outlive the application and its catalog.
+
+    ``buckets`` cuts each period of a new table into that many partitions; a month of readings is cut by day
+    and then by province. A refresh or a late correction then concerns only a small part of its month.
+    Aim at about 1 GB of readings per month and bucket. :meth:`KeyedTable.reorganise` changes the number later.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str, buckets: int = 1) -> None:
@@ -34,11 +52,23 @@ class Warehouse:
         self.spark = spark
         self.location = absolute_path(spark, location)
         self.database = database
-        self.buckets = self._fix_buckets(buckets)
+        self.buckets = buckets
         self.rejects = Rejects(spark, f"{self.location}/rejects")
         self._tables: dict[str, KeyedTable] = {}
+        self._views_file = f"{self.location}/views.json"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(self.location)}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str, database: str | None = None) -> Self:
+        """An existing warehouse with all its keyed tables and published views, found from its folder alone."""
+        folders = [path for path in list_folder(spark, location) if path.endswith(".parquet")]
+        warehouse = cls(spark, location, database or unique_name("warehouse"))
+        for folder in folders:
+            if path_exists(spark, f"{folder}/{LAYOUT_FILE}"):
+                warehouse.table(stored_layout(spark, folder)[0])
+        warehouse._register_views(warehouse.view_definitions())
+        return warehouse
+
     @classmethod
     def scratch(cls, spark: SparkSession, buckets: int = 1) -> Self:
         """A new, empty warehouse in the session's shared folder."""
@@ -46,10 +76,14 @@ class Warehouse:
         return cls(spark, f"{shared_folder(spark)}/{name}", name, buckets)
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, data_dir: str, *specs: TableSpec) -> Self:
-        """A scratch warehouse that starts with tables of a data folder, which itself is never written to."""
+    def copy_of(cls, spark: SparkSession, data_dir: str, *specs: TableSpec, fed_by: TableSpec | None = None) -> Self:
+        """A scratch warehouse that starts with tables of a data folder, which itself is never written to.
+
+        It is sized for those tables and for ``fed_by``, the input that is going to be loaded.
+        """
         sources = [read_table(spark, data_dir, spec) for spec in specs]
-        warehouse = cls.scratch(spark, max(map(split_count, sources)) // _SPLITS_PER_BUCKET + 1)
+        expected = [read_table(spark, data_dir, fed_by)] if fed_by else []
+        warehouse = cls.scratch(spark, buckets_for(*sources, *expected))
         copies = (partial(warehouse.table(spec).append, rows) for spec, rows in zip(specs, sources, strict=True))
         concurrently(spark, *copies)
         return warehouse
@@ -57,8 +91,7 @@ class Warehouse:
     def table(self, spec: TableSpec) -> KeyedTable:
         """The declared table, created if it is missing. An existing table is never altered."""
         if spec.name not in self._tables:
-            location = table_path(self.location, spec.name)
-            table = KeyedTable(self.spark, spec, self.qualified(spec.name), location, self.buckets)
+            table = KeyedTable(self.spark, spec, self.database, table_path(self.location, spec.name), self.buckets)
             table.create()
             self._tables[spec.name] = table
         return self._tables[spec.name]
@@ -77,10 +110,18 @@ class Warehouse:
             finally:
                 self.spark.catalog.setCurrentDatabase(previous)
 
-    def _fix_buckets(self, wanted: int) -> int:
-        """Store the number of buckets, or read the stored one: under another, upserts would miss stored keys."""
-        layout = f"{self.location}/layout"
-        if path_exists(self.spark, layout) and (stored := self.spark.read.schema("buckets int").json(layout).first()):
-            return stored.buckets
-        self.spark.sql("SELECT ? AS buckets", [wanted]).write.mode("append").json(layout)
-        return wanted
+    def view_definitions(self) -> dict[str, str]:
+        """The published views' statements by name. Each may use those before it."""
+        return json.loads(read_text(self.spark, self._views_file)) if path_exists(self.spark, self._views_file) else {}
+
+    def define_views(self, definitions: Mapping[str, str], replace: bool = False) -> None:
+        """Create views and store their statements. One that is stored already stays unless ``replace`` is set."""
+        stored = self.view_definitions()
+        merged = stored | {name: text for name, text in definitions.items() if replace or name not in stored}
+        self._register_views(merged)
+        if merged != stored:
+            write_text(self.spark, self._views_file, json.dumps(merged, indent=1))
+
+    def _register_views(self, definitions: Mapping[str, str]) -> None:
+        for name, definition in definitions.items():
+            self.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS\n{definition}")

@@ -4,16 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import nan_as_null
-from airledger.functions.times import from_epoch_seconds
+from airledger.functions.times import from_epoch_seconds, on_calendar
 from airledger.operators.latest import newest_readings
-from airledger.schemas import INDEX, POLLUTANTS, READINGS, ROW_VERSION
+from airledger.schemas import INDEX, POLLUTANTS, ROW_VERSION
+from airledger.sources.responses import OFF_CALENDAR
+
+NULL_KEY = "null_key"
 
 
 def feed_records(feed: DataFrame) -> DataFrame:
-    """Every delivery in the shape of a stored reading, beside its ids and ``row_version``. Keys may be null."""
+    """Every delivery in the shape of a stored reading, beside its ids and ``row_version``.
+
+    One without a usable key has the ``reason`` for that.
+    """
+    lacks_key = F.isnull("province_id") | F.isnull("dt")
     return feed.select(
         "record_id",
         "batch_id",
+        F.when(lacks_key, NULL_KEY).when(~on_calendar(F.col("dt")), OFF_CALENDAR).alias("reason"),
         "province_id",
         F.col("main.aqi").alias(INDEX),
         *(nan_as_null(f"components.{name}").alias(name) for name in POLLUTANTS),
@@ -25,7 +33,7 @@ def feed_records(feed: DataFrame) -> DataFrame:
 
 def feed_readings(feed: DataFrame) -> DataFrame:
     """The deliveries that have a province and a time. One reading may be delivered many times."""
-    return feed_records(feed).where(" AND ".join(f"{name} IS NOT NULL" for name in READINGS.key))
+    return feed_records(feed.where(F.col("province_id").isNotNull() & on_calendar(F.col("dt")))).drop("reason")
 
 
 def newest_in_feed(feed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A stream source that yields the spans of time that have not been polled yet.
+"""A stream source that yields one span of time for each poll that has fallen due.
 
 Its offset is the epoch second up to which polling is done. Spark saves it, so after a stop the next
 span begins where the last one ended. The source deals only in spans; the requests for all provinces
@@ -20,7 +20,11 @@ Spans = Iterator[tuple[int, int]]
 
 
 class PollClock(DataSource):
-    """Options, in seconds: ``since``, where a new stream begins; ``longest_span``; and ``until``, an optional end."""
+    """Spans that end at the multiples of ``interval``.
+
+    Its other options, also in seconds: ``since``, after which a new stream begins; ``longest_span``, the most that
+    one micro-batch covers; and ``until``, an optional end.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -31,13 +35,14 @@ class PollClock(DataSource):
 
     def simpleStreamReader(self, schema: StructType) -> SimpleDataSourceStreamReader:
         until = float(self.options.get("until") or "inf")
-        return _SpanReader(int(self.options["since"]), int(self.options["longest_span"]), until)
+        return _SpanReader(*(int(self.options[name]) for name in ("since", "interval", "longest_span")), until)
 
 
 class _SpanReader(SimpleDataSourceStreamReader):
-    def __init__(self, since: int, longest_span: int, until: float) -> None:
-        self.since = since
-        self.longest_span = longest_span
+    def __init__(self, since: int, interval: int, longest_span: int, until: float) -> None:
+        self.since = since - since % interval
+        self.interval = interval
+        self.longest_span = max(longest_span, interval)
         self.until = until
 
     def initialOffset(self) -> Offset:
@@ -45,8 +50,8 @@ class _SpanReader(SimpleDataSourceStreamReader):
 
     def read(self, start: Offset) -> tuple[Spans, Offset]:
         reachable = int(min(start["epoch"] + self.longest_span, self.until, time.time()))
-        end = {"epoch": max(start["epoch"], reachable)}
+        end = {"epoch": max(start["epoch"], reachable - reachable % self.interval)}
         return self.readBetweenOffsets(start, end), end
 
     def readBetweenOffsets(self, start: Offset, end: Offset) -> Spans:
-        return iter([(start["epoch"], end["epoch"])] if start != end else [])
+        return iter([(first, first + self.interval) for first in range(start["epoch"], end["epoch"], self.interval)])

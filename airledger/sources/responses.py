@@ -12,6 +12,8 @@ OK_STATUS = 200
 # Gateway errors, after which the service is asked again.
 RETRY_STATUSES = (502, 503, 504)
 OUTCOMES = ("ok", "malformed", "retryable", "refused")
+# The reason for setting aside a record whose time no timestamp can hold.
+OFF_CALENDAR = "time_out_of_range"
 
 # The fields of one element in a body's list. Whole numbers are read as doubles, since JSON may write 2 as 2.0.
 RECORD_FIELDS = f"dt double, main struct<aqi: double>, components struct<{as_ddl(CONCENTRATIONS)}>"
@@ -39,6 +41,7 @@ def reject_reason() -> Column:
         F.when(F.col("outcome") != "ok", F.col("outcome"))
         .when(F.isnull("province_id"), "no province")
         .when(F.exists("elements", lambda element: _time_of(element).isNull()), "element without time")
+        .when(F.exists("elements", lambda element: ~on_calendar(element["dt"])), OFF_CALENDAR)
     )
 
 
@@ -67,11 +70,12 @@ def _listed_elements(body: Column) -> Column:
     """Parse a body in one go. If an element that is no object spoils that, parse each element by itself."""
     at_once = json_object(body, f"list array<struct<{RECORD_FIELDS}>>")["list"]
     texts = json_object(body, "list array<string>")["list"]
-    return F.coalesce(at_once, F.transform(texts, lambda text: json_object(text, RECORD_FIELDS)))
+    one_by_one = F.transform(texts, lambda text: json_object(text, RECORD_FIELDS))
+    return F.coalesce(at_once, F.transform(one_by_one, lambda element: element.dropFields("seal")))
 
 
 def _time_of(element: Column) -> Column:
-    return F.when(on_calendar(element["dt"]), _whole_number(element["dt"], "bigint"))
+    return _whole_number(element["dt"], "bigint")
 
 
 def _whole_number(number: Column, sql_type: str) -> Column:

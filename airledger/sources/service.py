@@ -1,16 +1,20 @@
 """The readings service as a function from a table of requests to a table of records."""
 
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airledger.functions.times import SECONDS_PER_DAY, floor_div
 from airledger.operators.latest import keep_last
 from airledger.schemas import POLLUTANTS, RESPONSES, ROW_VERSION
+from airledger.settings import SLICE_DAYS
+from airledger.sinks.rejects import Rejects
 from airledger.sources.responses import OK_STATUS, parse_bodies, response_records
-from airledger.sources.transport import Transport, send_requests
-from airledger.workspace import materialize, spread
+from airledger.sources.transport import MAX_TRIES, RequestLimits, Transport, send_requests
+from airledger.workspace import checkpoint, spread
 
 RECORD_COLUMNS = ("province_id", "endpoint", "dt", "aqi", *POLLUTANTS, "fetched_at", ROW_VERSION)
 
@@ -33,19 +37,37 @@ class RemoteService:
     transport: Transport
     access_key: str | None = field(repr=False)
 
-    def responses(self, requests: DataFrame) -> DataFrame:
-        """Send the requests once and land the answers. A request without a good status fails the fetch."""
-        answers = send_requests(requests, self.transport, self.access_key)
-        landed = materialize(answers.withColumn("response_id", F.col("request_id")).select(*RESPONSES.columns))
-        failed = landed.where(~F.col("status_code").eqNullSafe(OK_STATUS)).select("province_id", "status_code").first()
-        if failed:
-            raise ServiceError(f"Service answered {failed.status_code or 'nothing'} for place {failed.province_id}")
-        return landed
+    def responses(self, requests: DataFrame, rejects: Rejects | None = None) -> DataFrame:
+        """Send the requests and land one sound answer to each.
+
+        A malformed answer goes to ``rejects`` and is asked for again. The fetch fails if a request ends without a
+        good status, or if all its answers are malformed.
+        """
+        sound = []
+        for _ in range(MAX_TRIES):
+            landed = self._land(requests)
+            sound.append(landed.where("reason = 'ok'").drop("reason"))
+            malformed = landed.where("reason <> 'ok'")
+            if not (example := malformed.select("province_id").first()):
+                return reduce(DataFrame.union, sound)
+            if rejects:
+                rejects.add("responses", malformed)
+            requests = malformed.select(*requests.columns)
+        raise ServiceError(f"Service kept giving malformed answers for place {example.province_id}")
 
     def records(self, requests: DataFrame) -> DataFrame:
         """The records in the landed answers."""
         return response_records(parse_bodies(self.responses(requests))).select(*RECORD_COLUMNS)
 
+    def _land(self, requests: DataFrame) -> DataFrame:
+        answers = parse_bodies(send_requests(requests, self.transport, self.access_key))
+        numbered = answers.withColumn("response_id", F.col("request_id"))
+        landed = checkpoint(numbered.select(*RESPONSES.columns, F.col("outcome").alias("reason")))
+        failed = landed.where(~F.col("status_code").eqNullSafe(OK_STATUS)).select("province_id", "status_code").first()
+        if failed:
+            raise ServiceError(f"Service answered {failed.status_code or 'nothing'} for place {failed.province_id}")
+        return landed
+
 
 @dataclass(frozen=True)
 class RecordedService:
@@ -55,6 +77,7 @@ class RecordedService:
     """
 
     responses: DataFrame
+    limits: RequestLimits = RequestLimits()
 
     def records(self, requests: DataFrame) -> DataFrame:
         """A place's newest record for each time in the requested range, or its one newest current record."""
@@ -65,8 +88,16 @@ class RecordedService:
         told = response_records(parse_bodies(spread(answered, "response_id")))
         slots = told.withColumn("slot", F.when(is_history, F.col("dt")))
         known = keep_last(slots, ["lat", "long", "endpoint", "slot"], [ROW_VERSION])
+        first, last = (_stretch(F.col(name)) for name in ("start_epoch", "end_epoch"))
+        asked = self.limits.release(requests).withColumn("stretch", F.explode(F.sequence(first, last)))
         return (
-            known.join(requests, ["lat", "long", "endpoint"])
+            known.withColumn("stretch", _stretch(F.col("slot")))
+            .join(asked, ["lat", "long", "endpoint", "stretch"])
             .where(~is_history | F.col("dt").between(F.col("start_epoch"), F.col("end_epoch")))
             .select(*RECORD_COLUMNS)
         )
+
+
+def _stretch(epoch: Column) -> Column:
+    """The slice-long stretch that holds a time. With it in the key, a record meets only the requests around it."""
+    return F.coalesce(floor_div(epoch, SLICE_DAYS * SECONDS_PER_DAY), F.lit(0))

@@ -1,9 +1,12 @@
 """A data folder: one Parquet file or folder per table, named ``<table>.parquet``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from airledger.schemas import PARTITION, ROW_VERSION, TableSpec
+from airledger.schemas import CHANGE, PARTITION, ROW_VERSION, TableSpec
+from airledger.workspace import path_exists
 
 
 class SchemaMismatch(ValueError):
@@ -15,10 +18,38 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
+def pending_path(location: str) -> str:
+    """Where a warehouse table keeps the upserted rows that are not yet folded into its partitions."""
+    return f"{location}/_pending"
+
+
+def merged_sql(columns: Sequence[str], key: Sequence[str], settled: str, pending: str | None) -> str:
+    """A table's current rows: the last pending row of each key, and the settled rows of all other keys."""
+    listed, keys = (", ".join(f"`{name}`" for name in names) for names in (columns, [PARTITION, *key]))
+    # Only under a partition filter does Spark measure the files, which lets it broadcast a small table.
+    measured = f"SELECT {listed} FROM {settled} WHERE {PARTITION} IS NOT NULL"
+    if pending is None:
+        return measured
+    return f"""
+        SELECT {listed} FROM ({measured}) ANTI JOIN {pending} USING ({keys})
+        UNION ALL
+        SELECT {listed}
+        FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {CHANGE} DESC) AS _age FROM {pending})
+        WHERE _age = 1
+    """
+
+
 def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read a table with its declared schema. A missing table is an error."""
-    reader = spark.read if spec.has_more_columns else spark.read.schema(spec.ddl)
-    return reader.parquet(table_path(data_dir, spec.name)).drop(PARTITION)
+    """Read a table with its declared schema, and with its pending rows merged in. A missing table is an error."""
+    location = table_path(data_dir, spec.name)
+    if not path_exists(spark, pending_path(location)):
+        reader = spark.read if spec.has_more_columns else spark.read.schema(spec.ddl)
+        return reader.parquet(location).drop(PARTITION)
+    return spark.sql(
+        merged_sql([*spec.columns, PARTITION], spec.key, "{settled}", "{pending}"),
+        settled=spark.read.schema(f"{spec.ddl}, {PARTITION} bigint").parquet(location),
+        pending=spark.read.schema(f"{spec.ddl}, {PARTITION} bigint, {CHANGE} bigint").parquet(pending_path(location)),
+    ).drop(PARTITION)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
@@ -29,14 +60,14 @@ def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[D
 def read_verified_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read a table, and fail unless the schema in its files is the declared one."""
     rows = spark.read.parquet(table_path(data_dir, spec.name)).drop(PARTITION, ROW_VERSION)
-    require_columns(rows, spec.ddl, spec.name)
-    return rows
+    require_columns(rows.schema, spec.ddl, spec.name)
+    return read_table(spark, data_dir, spec)
 
 
-def require_columns(rows: DataFrame, ddl: str, table_name: str) -> None:
-    """Raise :class:`SchemaMismatch` unless ``rows`` has exactly the names and types in ``ddl``."""
+def require_columns(schema: StructType, ddl: str, table_name: str) -> None:
+    """Raise :class:`SchemaMismatch` unless ``schema`` has exactly the names and types in ``ddl``."""
     declared = {field.simpleString() for field in StructType.fromDDL(ddl)}
-    found = {field.simpleString() for field in rows.schema}
+    found = {field.simpleString() for field in schema}
     if found != declared:
         raise SchemaMismatch(
             f"Table {table_name} lacks {sorted(declared - found)} and has undeclared {sorted(found - declared)}"

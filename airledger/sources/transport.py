@@ -1,6 +1,7 @@
 """Sending requests to the readings service from Spark tasks, with retries."""
 
 import http.client
+import math
 import time
 import urllib.error
 import urllib.parse
@@ -42,6 +43,34 @@ class Answer(NamedTuple):
     body: str | None = None
 
 
+@dataclass(frozen=True)
+class RequestLimits:
+    """How many requests the whole cluster may have under way, and how many it may start per second."""
+
+    concurrent: int = 8
+    per_second: float = math.inf
+
+    @property
+    def seconds_apart(self) -> float:
+        """The pause between two requests of one task."""
+        return self.concurrent / self.per_second
+
+    def deal(self, requests: DataFrame) -> DataFrame:
+        """One task per allowed concurrent request."""
+        return requests.repartition(self.concurrent, "request_id")
+
+    def release(self, requests: DataFrame) -> DataFrame:
+        """Pass requests on within both limits, for a service that has no channel to pace them."""
+        shares = self.deal(requests)
+        return shares.mapInArrow(partial(_paced, self.seconds_apart), shares.schema) if self.seconds_apart else shares
+
+
+def _paced(seconds_apart: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        time.sleep(seconds_apart * batch.num_rows)
+        yield batch
+
+
 class Channel(Protocol):
     """The part of a transport that runs inside a task. Each task gets its own copy."""
 
@@ -151,9 +180,9 @@ class HttpTransport:
 
     def dispatch(self, requests: DataFrame) -> tuple[DataFrame, Channel]:
         """One task per allowed concurrent request, each with an equal share of the rate."""
-        seconds_apart = self.max_concurrent_requests / self.max_requests_per_second
-        channel = HttpChannel(self.base_url, seconds_apart, self.timeout_seconds, self.open_url)
-        return requests.repartition(self.max_concurrent_requests, "request_id"), channel
+        limits = RequestLimits(self.max_concurrent_requests, self.max_requests_per_second)
+        channel = HttpChannel(self.base_url, limits.seconds_apart, self.timeout_seconds, self.open_url)
+        return limits.deal(requests), channel
 
 
 class RecordedChannel:

@@ -24,6 +24,7 @@ ship_with_tasks(__name__)
 HEADER_ROW = 4
 FOOTER_ROWS = 2
 
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _SHEET_ROWS = """
     workbook_id bigint, modified_at timestamp_ntz, error string, sheet_row int,
     cells array<struct<sheet_column: int, header: string, text_value: string, number_value: double>>
@@ -48,7 +49,7 @@ def land_workbooks(workbooks: DataFrame) -> str:
     spark = workbooks.sparkSession
     folder = absolute_path(spark, new_folder(spark, "workbooks"))
     make_folder(spark, folder)
-    workbooks.select("workbook_id", "content").foreachPartition(partial(_write_files, quote(folder, safe=":/@")))
+    workbooks.select("workbook_id", "content").foreachPartition(partial(_write_files, arrow_uri(folder)))
     return folder
 
 
@@ -88,6 +89,12 @@ def _workbook_files(spark: SparkSession, path: str) -> DataFrame:
     return files.select(F.col("path").alias("file_path"), modified_at.alias("modified_at"), "content")
 
 
+def arrow_uri(path: str) -> str:
+    """A Hadoop path as Arrow's file systems spell it."""
+    scheme, _, rest = quote(path, safe=":/@").partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _write_files(uri: str, workbooks: Iterable[Row]) -> None:
     file_system, root = FileSystem.from_uri(uri)
     for workbook in workbooks:

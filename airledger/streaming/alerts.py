@@ -1,17 +1,23 @@
 """Alerts on sliding 24-hour pm2_5 means, which later corrections can revise or withdraw."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airledger.functions.measures import exceeds, usable
 from airledger.operators.dimensions import latest_head_counts
 from airledger.operators.latest import newest_readings
+from airledger.plans.readings import accept_feed
 from airledger.schemas import FEED, POPULATION, READINGS, TableSpec, scattered
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.feed import feed_readings
 from airledger.streaming.runner import StreamJob
-from airledger.workspace import checkpoint
+from airledger.workspace import checkpoint, narrowed_to
 
+# Alerts need nothing else of a reading.
+PM2_5_READINGS = replace(
+    READINGS, name="pm2_5_readings", columns={name: READINGS.columns[name] for name in (*READINGS.key, "pm2_5")}
+)
 ALERTS = TableSpec(
     name="pollution_alerts",
     columns={
@@ -22,7 +28,7 @@ ALERTS = TableSpec(
         "standing": "boolean",
     },
     key=("province_id", "window_start"),
-    period="year(window_start)",
+    period="year(window_start) * 100 + month(window_start)",
     position=scattered("province_id"),
 )
 
@@ -42,18 +48,17 @@ class PollutionAlerts(StreamJob):
         super().__init__(warehouse)
         self.limit = limit
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return feed_readings(stream)
-
     def apply(self, batch: DataFrame) -> None:
-        readings, alerts, key = self.warehouse.table(READINGS), self.warehouse.table(ALERTS), list(ALERTS.key)
-        readings.upsert(newest_readings(batch), only_newer=True)
+        readings, alerts, key = self.warehouse.table(PM2_5_READINGS), self.warehouse.table(ALERTS), list(ALERTS.key)
+        upserted = readings.upsert(newest_readings(accept_feed(batch, self.warehouse.rejects)), only_newer=True)
 
-        touched = checkpoint(_in_windows(batch).select(*key, "window_end").distinct())
+        touched = checkpoint(_in_windows(upserted).select(*key, "window_end").distinct())
         edges = touched.select("province_id", F.explode(F.array("window_start", "window_end")).alias("date_time"))
+        day = F.col("date_time").cast("date").alias("day")
+        nearby = narrowed_to(readings.read_near(edges).select("*", day), edges.select("province_id", day).distinct())
         standing = (F.col("readings") >= FEWEST_READINGS) & exceeds(F.col("avg_pm2_5"), self.limit)
         judged = (
-            _in_windows(readings.read_near(edges))
+            _in_windows(nearby)
             .groupBy(*key)
             .agg(F.count(usable("pm2_5")).alias("readings"), F.avg(usable("pm2_5")).alias("avg_pm2_5"))
             .join(touched, key)

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from airledger.functions.times import floor_div, hour_number
 from airledger.operators.latest import keep_first
 from airledger.operators.streaks import run_number
+from airledger.plans.readings import accept_feed
 from airledger.schemas import FEED, INDEX, POOR_INDEX, READINGS, TableSpec, scattered
-from airledger.sources.feed import feed_readings
 from airledger.streaming.runner import StreamJob
-from airledger.workspace import checkpoint
+from airledger.workspace import checkpoint, narrowed_to
 
 POOR_AIR_REPORTS = TableSpec(
     name="poor_air_reports",
     columns={"province_id": "bigint", "date_time": "timestamp_ntz", INDEX: "int"},
     key=("province_id", "date_time", INDEX),
-    period="year(date_time)",
+    period=READINGS.period,
     position=scattered("province_id"),
 )
 EPISODES = TableSpec(
@@ -29,9 +29,11 @@ EPISODES = TableSpec(
         "absorbed": "boolean",
     },
     key=("province_id", "first_at"),
-    period="year(first_at)",
+    period="year(first_at) * 100 + month(first_at)",
     position=scattered("province_id"),
 )
+# The record lengths of episodes so far, which say how far back an episode that reaches some time can begin.
+LONGEST_EPISODES = TableSpec(name="longest_poor_air_episodes", columns={"hours": "bigint"}, key=("hours",))
 
 # A pause this long between two reports separates their episodes.
 PAUSE_HOURS = 3
@@ -77,21 +79,30 @@ class PollutionEpisodes(StreamJob):
     name = "pollution_episodes"
     source = FEED
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return feed_readings(stream).where(F.col(INDEX) >= POOR_INDEX).select(*READINGS.key, INDEX)
-
     def apply(self, batch: DataFrame) -> None:
         journal, episodes = self.warehouse.table(POOR_AIR_REPORTS), self.warehouse.table(EPISODES)
-        journal.append(batch.distinct())
-
+        poor = accept_feed(batch, self.warehouse.rejects).where(F.col(INDEX) >= POOR_INDEX)
+        reports = checkpoint(poor.select(*POOR_AIR_REPORTS.columns).distinct())
+        journal.append(reports)
+
+        lengths = self.warehouse.table(LONGEST_EPISODES)
+        longest = lengths.read().agg(F.max("hours")).first()[0] or 0
+        shifted = (F.expr(f"date_time + INTERVAL {hours} HOURS") for hours in (-longest - PAUSE_HOURS, PAUSE_HOURS))
+        beginnings = reports.select(F.explode(F.array(*shifted)).alias("first_at"))
+        around = episodes.read_across(beginnings).where("NOT absorbed")
         in_reach = f"last_at + {_PAUSE} > since AND first_at - {_PAUSE} < until"
-        reopened = checkpoint(self.result().join(_spans(batch), "province_id").where(in_reach).drop("since", "until"))
+        reopened = checkpoint(around.join(_spans(reports), "province_id").where(in_reach).drop("since", "until"))
         ends = reopened.select("province_id", F.explode(F.array("first_at", "last_at")).alias("date_time"))
-        affected = batch.select(*READINGS.key).unionByName(ends)
-
-        blocks = report_blocks(journal.read_from(affected)).join(_spans(affected), "province_id")
-        rebuilt = episodes_of(blocks.where("first_at BETWEEN since AND until")).withColumn("absorbed", F.lit(False))
-        candidates = rebuilt.unionByName(reopened.withColumn("absorbed", F.lit(True)))
+        affected = reports.select(*READINGS.key).unionByName(ends)
+
+        own = narrowed_to(journal.read_across(affected), reports.select("province_id").distinct())
+        blocks = report_blocks(own).join(_spans(affected), "province_id")
+        rebuilt = checkpoint(episodes_of(blocks.where("first_at BETWEEN since AND until")))
+        record = rebuilt.agg(F.max(hour_number("last_at") - hour_number("first_at") + 1).alias("hours"))
+        if (record.first().hours or 0) > longest:
+            lengths.append(record)
+        ended = reopened.withColumn("absorbed", F.lit(True))
+        candidates = rebuilt.withColumn("absorbed", F.lit(False)).unionByName(ended)
         episodes.upsert(keep_first(candidates, EPISODES.key, ["absorbed"]))
 
     def result(self) -> DataFrame:

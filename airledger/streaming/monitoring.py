@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import (
     MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
     epoch_micros,
     floor_div,
     from_epoch_micros,
@@ -20,6 +21,8 @@ from airledger.sinks.warehouse import Warehouse
 from airledger.sources.responses import OUTCOMES, parse_bodies
 from airledger.streaming.runner import StreamJob
 
+_JOURNAL_PERIOD_DAYS = 30
+
 SERVICE_HEALTH = TableSpec(
     name="service_health",
     columns={
@@ -34,6 +37,7 @@ RUN_EVENTS = TableSpec(
     name="run_events",
     columns={"micros": "bigint", "job_name": "string", "run_id": "bigint", "status": "string"},
     key=("micros", "job_name", "run_id", "status"),
+    period=f"micros DIV {_JOURNAL_PERIOD_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND}",
 )
 RUN_ENDINGS = TableSpec(
     name="run_endings",
@@ -45,7 +49,7 @@ RUN_ENDINGS = TableSpec(
         "outcome": "string",
     },
     key=("job_name", "run_id", "started_at"),
-    period="year(started_at)",
+    period="year(started_at) * 100 + month(started_at)",
     position=scattered("run_id"),
 )
 
@@ -101,7 +105,9 @@ class OverdueRuns(StreamJob):
         journal = self.warehouse.table(RUN_EVENTS)
         journal.append(batch)
 
-        nearby = journal.read().where(F.col("micros").between(earliest - self.reach, latest + self.reach))
+        bounds = [earliest - self.reach, latest + self.reach]
+        ends_of_reach = self.warehouse.spark.sql("SELECT explode(array(?, ?)) AS micros", bounds)
+        nearby = journal.read_across(ends_of_reach).where(F.col("micros").between(*bounds))
         status, time = F.col("status"), from_epoch_micros(F.col("micros"))
         starts = self._around(batch, nearby.where((status == START) & (F.col("micros") <= latest)), spans_after=0)
         ends = self._around(batch, nearby.where(status != START), spans_after=1)

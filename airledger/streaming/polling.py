@@ -1,88 +1,158 @@
 """Polling the readings service for all provinces, as a stream with saved offsets."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
+from typing import Protocol, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airledger.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, epoch_micros, floor_div
-from airledger.operators.latest import newest_readings
-from airledger.plans.fetching import FetchWindow, locations, recording_until, window_requests
-from airledger.plans.readings import as_readings
-from airledger.schemas import PROVINCES, READINGS
+from airledger.operators.latest import keep_last, newest_readings
+from airledger.plans.fetching import Polls, locations, poll_requests, window_requests
+from airledger.plans.readings import accept_responses
+from airledger.schemas import PROVINCES, READINGS, ROW_VERSION
 from airledger.settings import LOOK_BACK_SECONDS, REFRESH_SECONDS, SLICE_DAYS
+from airledger.sinks.database import Database
+from airledger.sinks.rejects import Rejects
 from airledger.sinks.run_log import logged_run
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.poll_clock import PollClock
-from airledger.sources.service import ReadingsService
+from airledger.sources.service import RemoteService
+from airledger.sources.transport import RequestLimits
 from airledger.streaming.runner import REPLAY_DELIVERIES, progress_folder
+from airledger.workspace import materialize, spread
+
+# A recording is replayed much faster than it was made, so its rate limit is higher too.
+REPLAY_LIMITS = RequestLimits(concurrent=8, per_second=100_000)
+
+
+class PollSource(Protocol):
+    """Something that answers polls."""
+
+    def readings(self, places: DataFrame, polls: Polls) -> DataFrame:
+        """What the polls find for the places, in the shape of stored readings."""
+
+
+@dataclass(frozen=True)
+class LivePolls:
+    """The service itself. It only knows the present, so polls that were missed are made up for by a single one."""
+
+    service: RemoteService
+    rejects: Rejects
+
+    def readings(self, places: DataFrame, polls: Polls) -> DataFrame:
+        """Malformed answers are set aside and asked for again. If they stay malformed, the poll fails."""
+        answers = self.service.responses(window_requests(places, polls.window()), self.rejects)
+        return accept_responses(answers, self.rejects)
+
+
+@dataclass(frozen=True)
+class RecordedPolls:
+    """Landed responses standing in for the service. Every poll is answered as of its own time.
+
+    To tell a poller the same record again changes nothing, so each record is kept only for the first poll that can
+    see it: the first after both its fetch and its own time.
+    """
+
+    news: DataFrame
+    limits: RequestLimits = REPLAY_LIMITS
+
+    @classmethod
+    def of(cls, responses: DataFrame, places: DataFrame, interval: int, rejects: Rejects) -> Self:
+        """Prepare a recording for polls of these places at every multiple of ``interval`` seconds."""
+        own = spread(responses, "response_id").drop("province_id").join(places, ["lat", "long"])
+        hour = F.when(F.col("endpoint") == "history", F.col("date_time"))
+        asked_at = _next_poll(F.greatest("fetched_at", hour), interval)
+        told = accept_responses(own, rejects).withColumns({"hour": hour, "asked_at": asked_at})
+        newest = keep_last(told, ["province_id", "endpoint", "hour", "asked_at"], [ROW_VERSION])
+        return cls(materialize(newest.select(*READINGS.columns, ROW_VERSION, "endpoint", "asked_at", "dt")))
+
+    def readings(self, places: DataFrame, polls: Polls) -> DataFrame:
+        """For each poll: the newest record of every time in its look-back, and the newest current record."""
+        news = self.news.where(F.col("asked_at").between(polls.after_epoch, polls.last_epoch))
+        answered = news.join(self.limits.release(poll_requests(places, polls)), ["province_id", "endpoint", "asked_at"])
+        return answered.where("endpoint = 'current' OR dt >= start_epoch")
 
 
 @dataclass(frozen=True)
 class Poller:
     """Asks for each province's current reading and its history since the last poll, and upserts the answers.
 
-    Each poll is a run in the run log. A failed one stops the stream, and is repeated when that is restarted.
+    There is a poll at every multiple of ``interval``. A micro-batch holds the polls that have fallen due, and is a
+    run in the run log. A failed one stops the stream, and is repeated when that is restarted.
 
     Attributes:
-        service_at: the service to ask in a poll that ends at a given epoch second. Its transport
-            limits the rate. A live service is the same at all times; a recording is not.
         look_back_seconds: history asked for again in every poll, so that corrections are picked up.
-        longest_span: the most seconds one poll covers; a longer outage is caught up in several.
+        longest_span: the most seconds one micro-batch covers; a longer outage is caught up in several.
+        mirror: a relational database that gets the same readings and log rows.
     """
 
     warehouse: Warehouse
-    service_at: Callable[[int], ReadingsService]
+    source: PollSource
     province_ids: Sequence[int] | None = None
+    interval: int = REFRESH_SECONDS
     look_back_seconds: int = LOOK_BACK_SECONDS
     longest_span: int = SLICE_DAYS * SECONDS_PER_DAY
     job_name: str = "poll"
+    mirror: Database | None = None
+
+    def start(self, since: int) -> StreamingQuery:
+        """Poll from the saved offset or, the first time, from the epoch second ``since``."""
+        return self._stream(self.interval, since=since)
+
+    def catch_up(self, since: int, until: int) -> None:
+        """Make the polls up to the epoch second ``until`` without pausing, and stop."""
+        query = self._stream(0, since=since, until=until)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
 
-    def start(self, since: int, until: int | None = None, refresh_seconds: int = REFRESH_SECONDS) -> StreamingQuery:
-        """Poll every ``refresh_seconds``, from the saved offset or, the first time, from the epoch second ``since``."""
+    def _stream(self, pause_seconds: int, **bounds: int) -> StreamingQuery:
         spark = self.warehouse.spark
         spark.dataSource.register(PollClock)
-        clock = spark.readStream.format(PollClock.name()).options(since=since, longest_span=self.longest_span)
         return (
-            (clock if until is None else clock.option("until", until))
+            spark.readStream.format(PollClock.name())
+            .options(interval=self.interval, longest_span=self.longest_span, **bounds)
             .load()
             .writeStream.option("checkpointLocation", progress_folder(self.warehouse, "polling"))
             .foreachBatch(lambda spans, _: self._poll(spans))
-            .trigger(processingTime=f"{refresh_seconds} seconds")
+            .trigger(processingTime=f"{pause_seconds} seconds")
             .start()
         )
 
-    def catch_up(self, since: int, until: int) -> None:
-        """Poll without pausing up to the epoch second ``until``, and stop."""
-        query = self.start(since, until, refresh_seconds=0)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-
     def _poll(self, spans: DataFrame) -> None:
         start, end = spans.agg(F.min("start_epoch"), F.max("end_epoch")).first()
         if start is None:
             return
-        window = FetchWindow(start - self.look_back_seconds, end, with_current=True)
-        with logged_run(self.warehouse, self.job_name, json.dumps(asdict(window))) as run:
-            requests = window_requests(locations(self.warehouse.table(PROVINCES).read(), self.province_ids), window)
-            readings = newest_readings(as_readings(self.service_at(end).records(requests)))
-            self.warehouse.table(READINGS).upsert(readings, only_newer=True)
+        polls = Polls(start, end, self.interval, self.look_back_seconds)
+        with logged_run(self.warehouse, self.job_name, json.dumps(asdict(polls)), self.mirror) as run:
+            places = locations(self.warehouse.table(PROVINCES).read(), self.province_ids)
+            readings = newest_readings(self.source.readings(places, polls))
+            stored = self.warehouse.table(READINGS).upsert(readings, only_newer=True)
+            if self.mirror:
+                self.mirror.load(stored, READINGS)
             run.log("Readings upserted")
 
 
-def poll_recording(warehouse: Warehouse, responses: DataFrame, polls: int = REPLAY_DELIVERIES) -> None:
-    """Catch up on the days that landed responses cover in a few polls, as if after an outage.
+def poll_recording(
+    warehouse: Warehouse, responses: DataFrame, interval: int = REFRESH_SECONDS, batches: int = REPLAY_DELIVERIES
+) -> None:
+    """Make every poll of the days that landed responses cover, grouped into about ``batches`` micro-batches.
 
-    The responses stand in for the live service, and tell each poll only what had been fetched by then.
+    The grouping has no effect on the readings that are gathered.
     """
-    fetched = floor_div(epoch_micros(F.col("fetched_at")), MICROS_PER_SECOND)
-    since, until = responses.agg(F.min(fetched), F.max(fetched) + 1).first()
+    poll = _next_poll(F.col("fetched_at"), interval)
+    since, until = responses.agg(F.min(poll) - interval, F.max(poll)).first()
     if since is not None:
-        poller = Poller(warehouse, partial(recording_until, responses), longest_span=(until - since) // polls + 1)
-        poller.catch_up(since, until)
+        source = RecordedPolls.of(responses, locations(warehouse.table(PROVINCES).read()), interval, warehouse.rejects)
+        span = (until - since) // batches + interval
+        Poller(warehouse, source, interval=interval, longest_span=span).catch_up(since, until)
+
+
+def _next_poll(time: Column, interval: int) -> Column:
+    """The epoch second of the first poll at or after a time."""
+    return -floor_div(-epoch_micros(time), interval * MICROS_PER_SECOND) * interval

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from airledger.functions.times import epoch_micros, log_time
 from airledger.plans.readings import stored_readings
-from airledger.schemas import FEED, POPULATION, PROVINCES, READINGS, RESPONSES, RUN_LOG
+from airledger.schemas import FEED, LIVE_RESPONSES, POPULATION, PROVINCES, READINGS, RESPONSES, RUN_LOG
+from airledger.sinks.database import Database
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.tables import read_table
 from airledger.streaming.alerts import PollutionAlerts
+from airledger.streaming.drills import mirrored_refresh_drill
 from airledger.streaming.episodes import PollutionEpisodes
 from airledger.streaming.monitoring import OverdueRuns, ServiceHealth
 from airledger.streaming.polling import poll_recording
@@ -18,13 +20,22 @@ from airledger.streaming.runner import replay
 
 def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed responses into the stored readings; returns the whole table."""
-    job = RefreshReadings(Warehouse.copy_of(spark, data_dir, READINGS))
+    job = RefreshReadings(Warehouse.copy_of(spark, data_dir, READINGS, fed_by=RESPONSES))
     return replay(job, read_table(spark, data_dir, RESPONSES), F.col("response_id"))
 
 
+def stream_mirrored_refresh(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """A recovery drill: stream the feed into the warehouse and a mirror, through a failure between the two.
+
+    Without a ``database`` an embedded one is used, which works on a single machine only.
+    """
+    warehouse = Warehouse.copy_of(spark, data_dir, fed_by=FEED)
+    return mirrored_refresh_drill(warehouse, database or Database.embedded(spark), read_table(spark, data_dir, FEED))
+
+
 def stream_monthly_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into monthly means per province; returns the final means."""
-    job = MonthlyAverages(Warehouse.scratch(spark))
+    job = MonthlyAverages(Warehouse.copy_of(spark, data_dir, fed_by=FEED))
     return replay(job, read_table(spark, data_dir, FEED), F.col("record_id"))
 
 
@@ -36,13 +47,13 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pollution_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into alerts; returns those still standing at the end, with the people they concern."""
-    job = PollutionAlerts(Warehouse.copy_of(spark, data_dir, POPULATION))
+    job = PollutionAlerts(Warehouse.copy_of(spark, data_dir, POPULATION, fed_by=FEED))
     return replay(job, read_table(spark, data_dir, FEED), F.col("record_id"))
 
 
 def stream_pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into episodes of poor air; returns them all, the open ones included."""
-    job = PollutionEpisodes(Warehouse.scratch(spark))
+    job = PollutionEpisodes(Warehouse.copy_of(spark, data_dir, fed_by=FEED))
     return replay(job, read_table(spark, data_dir, FEED), F.col("record_id"))
 
 
@@ -54,12 +65,12 @@ def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overdue_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the run log, and give each start its end within the refresh interval or the outcome ``overdue``."""
-    job = OverdueRuns(Warehouse.scratch(spark))
+    job = OverdueRuns(Warehouse.copy_of(spark, data_dir, fed_by=RUN_LOG))
     return replay(job, read_table(spark, data_dir, RUN_LOG), epoch_micros(log_time(F.col("logged_at"))))
 
 
 def poll_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poll for all provinces with the recording standing in for the live service; returns the readings gathered."""
-    warehouse = Warehouse.copy_of(spark, data_dir, PROVINCES)
-    poll_recording(warehouse, read_table(spark, data_dir, RESPONSES))
+    """Poll all provinces every half hour, with a recording standing in for the service; returns what is gathered."""
+    warehouse = Warehouse.copy_of(spark, data_dir, PROVINCES, fed_by=LIVE_RESPONSES)
+    poll_recording(warehouse, read_table(spark, data_dir, LIVE_RESPONSES))
     return stored_readings(warehouse)

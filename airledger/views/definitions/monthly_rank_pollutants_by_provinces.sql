@@ -3,22 +3,26 @@
 -- One window per month would pass every province through a single task. Totals are instead cut into
 -- bands about 6 per cent wide, each band is ranked by itself, and the places in higher bands are added.
 WITH banded AS (
-    SELECT province_id, year, month, pollutant, total,
+    SELECT province_id, year, month, pollutant, total, exact,
            coalesce(sign(total) * ceil(16 * log1p(abs(total))), double('Infinity')) AS band,
            -- Null and zero totals are common and each have a band of ties to themselves, which can be split freely.
            if(total <> 0, NULL, province_id) AS tie_salt
     FROM (
         SELECT province_id, year, month,
-               total_co, total_no, total_no2, total_o3, total_so2, total_pm2_5, total_nh3, total_pm10
+               total_co, total_no, total_no2, total_o3, total_so2, total_pm2_5, total_nh3, total_pm10,
+               exact_co, exact_no, exact_no2, exact_o3, exact_so2, exact_pm2_5, exact_nh3, exact_pm10
         FROM monthly_rollup
     )
-    UNPIVOT INCLUDE NULLS (total FOR pollutant IN (
-        total_co AS co, total_no AS no, total_no2 AS no2, total_o3 AS o3,
-        total_so2 AS so2, total_pm2_5 AS pm2_5, total_nh3 AS nh3, total_pm10 AS pm10
+    UNPIVOT INCLUDE NULLS ((total, exact) FOR pollutant IN (
+        (total_co, exact_co) AS co, (total_no, exact_no) AS no, (total_no2, exact_no2) AS no2,
+        (total_o3, exact_o3) AS o3, (total_so2, exact_so2) AS so2, (total_pm2_5, exact_pm2_5) AS pm2_5,
+        (total_nh3, exact_nh3) AS nh3, (total_pm10, exact_pm10) AS pm10
     ))
 ),
 placed AS (
-    SELECT *, dense_rank() OVER (PARTITION BY year, month, pollutant, band, tie_salt ORDER BY total DESC) AS place
+    -- The double orders totals too large for a decimal, and the decimal those that round to one double.
+    SELECT *,
+           dense_rank() OVER (PARTITION BY year, month, pollutant, band, tie_salt ORDER BY total DESC, exact DESC) AS place
     FROM banded
 ),
 bands AS (

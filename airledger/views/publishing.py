@@ -2,9 +2,12 @@
 
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from airledger.sinks.warehouse import Warehouse
 from airledger.views.monthly import DEFINITIONS
 from airledger.views.rollup import ROLLUP_SQL, ROLLUP_VIEW
+from airledger.workspace import new_folder
 
 
 def publish(warehouse: Warehouse, folder: str | None = None, replace: bool = False) -> list[str]:
@@ -20,7 +23,18 @@ def publish(warehouse: Warehouse, folder: str | None = None, replace: bool = Fal
         for file in sorted(entries, key=lambda entry: entry.name)
         if file.name.endswith(".sql")
     }
-    create = "CREATE OR REPLACE VIEW" if replace else "CREATE VIEW IF NOT EXISTS"
-    for name, definition in {ROLLUP_VIEW: ROLLUP_SQL, **definitions}.items():
-        warehouse.sql(f"{create} {warehouse.qualified(name)} AS\n{definition}")
+    warehouse.define_views({ROLLUP_VIEW: ROLLUP_SQL, **definitions}, replace)
     return list(definitions)
+
+
+def query_views(warehouse: Warehouse, select: str) -> DataFrame:
+    """Answer a query that joins several published views from a single pass over the readings.
+
+    Spark would aggregate once per view. Here the monthly rollup is computed first, and the views' stored
+    definitions are evaluated over it.
+    """
+    rollup = new_folder(warehouse.spark, "rollup")
+    warehouse.sql(f"SELECT * FROM {ROLLUP_VIEW}").write.parquet(rollup)
+    definitions = warehouse.view_definitions() | {ROLLUP_VIEW: f"SELECT * FROM parquet.`{rollup}`"}
+    bindings = ", ".join(f"`{name}` AS (\n{text.strip().rstrip(';')}\n)" for name, text in definitions.items())
+    return warehouse.sql(f"WITH {bindings} (\n{select}\n)")

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.operators.latest import newest_readings
+from airledger.plans.readings import accept_feed
 from airledger.schemas import FEED, POPULATION, PROVINCES, READINGS, TableSpec
+from airledger.session import new_session
 from airledger.sinks.warehouse import Warehouse
-from airledger.sources.feed import feed_readings, newest_in_feed
 from airledger.sources.tables import read_table, read_tables
 from airledger.views.monthly import control_totals, evaluate_view, store_views
-from airledger.views.publishing import publish
-from airledger.views.rollup import MONTHLY_ROLLUP, refresh_report, refresh_rollup, rollup_by_month
+from airledger.views.publishing import publish, query_views
+from airledger.views.rollup import EXACT_TOTALS, MONTHLY_ROLLUP, refresh_report, refresh_rollup, rollup_by_month
 
 MONTHLY_OVERVIEW_SQL = """
     SELECT province_id, means.province_name, year, month,
@@ -19,11 +21,20 @@ MONTHLY_OVERVIEW_SQL = """
     JOIN air_quality_trend_next_month AS trend USING (province_id, year, month)
     LEFT JOIN exposure_pollutants_by_population AS exposure USING (province_id, year, month)
 """
+ALL_VIEWS_SQL = """
+    SELECT province_id, means.province_name, year, month, means.avg_pm2_5, extremes.lowest_air_quality_index,
+           ranks.rank_pm2_5, trend.air_quality_prev_month, exposure.total_population
+    FROM monthly_avg_pollutants_by_province AS means
+    JOIN monthly_regulation_by_province AS extremes USING (province_id, year, month)
+    JOIN monthly_rank_pollutants_by_provinces AS ranks USING (province_id, year, month)
+    JOIN air_quality_trend_next_month AS trend USING (province_id, year, month)
+    LEFT JOIN exposure_pollutants_by_population AS exposure USING (province_id, year, month)
+"""
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, means, index extremes and totals per province and month: everything the monthly views are made of."""
-    return rollup_by_month(read_table(spark, data_dir, READINGS))
+    return rollup_by_month(read_table(spark, data_dir, READINGS)).drop(*EXACT_TOTALS)
 
 
 def monthly_avg_pollutants_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +66,22 @@ def publish_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three tables, publish the monthly views, and answer a query that joins four of them."""
     warehouse = Warehouse.copy_of(spark, data_dir, READINGS, PROVINCES, POPULATION)
     publish(warehouse)
-    return warehouse.sql(MONTHLY_OVERVIEW_SQL)
+    return query_views(warehouse, MONTHLY_OVERVIEW_SQL)
+
+
+def reopen_warehouse_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the views in one session, upsert the feed in a second, and query all five views in a third.
+
+    The later sessions are told only the warehouse's folder, and each registers it as a new database.
+    """
+    published = Warehouse.copy_of(spark, data_dir, READINGS, PROVINCES, POPULATION, fed_by=FEED)
+    publish(published)
+
+    loading = Warehouse.open(new_session(spark), published.location)
+    deliveries = accept_feed(read_table(loading.spark, data_dir, FEED), loading.rejects)
+    loading.table(READINGS).upsert(newest_readings(deliveries))
+
+    return query_views(Warehouse.open(new_session(spark), published.location), ALL_VIEWS_SQL)
 
 
 def materialize_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,14 +92,15 @@ def materialize_monthly_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rollup, upsert the feed, and bring the rollup up to date; ``refreshed`` marks what was redone."""
-    warehouse, feed = Warehouse.copy_of(spark, data_dir, READINGS), read_table(spark, data_dir, FEED)
+    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, fed_by=FEED)
     warehouse.table(MONTHLY_ROLLUP).append(monthly_rollup(spark, data_dir))
 
-    warehouse.table(READINGS).upsert(newest_in_feed(feed))
-    refresh_rollup(warehouse, feed_readings(feed))
-    return refresh_report(warehouse, feed_readings(feed))
+    deliveries = accept_feed(read_table(spark, data_dir, FEED), warehouse.rejects)
+    upserted = warehouse.table(READINGS).upsert(newest_readings(deliveries))
+    refresh_rollup(warehouse, upserted)
+    return refresh_report(warehouse, upserted)
 
 
 def _view(spark: SparkSession, data_dir: str, name: str, dimension: TableSpec) -> DataFrame:
     tables = {dimension.name: read_table(spark, data_dir, dimension)}
-    return evaluate_view(name, monthly_rollup(spark, data_dir), **tables)
+    return evaluate_view(name, rollup_by_month(read_table(spark, data_dir, READINGS)), **tables)

@@ -11,7 +11,7 @@ from airledger.functions.measures import finite_sql
 from airledger.functions.times import year_and_month
 from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH, READINGS, TableSpec, scattered
 from airledger.sinks.warehouse import Warehouse
-from airledger.workspace import checkpoint
+from airledger.workspace import checkpoint, narrowed_to
 
 MONTHLY_ROLLUP = TableSpec(
     name="stored_monthly_rollup",
@@ -26,29 +26,31 @@ MONTHLY_ROLLUP = TableSpec(
         **{f"{statistic}_{name}": "double" for statistic in ("avg", "total") for name in POLLUTANTS},
     },
     key=PROVINCE_MONTH,
-    period="year",
+    period="year * 100 + month",
     position=scattered("province_id"),
 )
 
 
-def _exact_sum_sql(name: str) -> str:
-    """A sum to nine decimals that no order of addition can change, so that tied totals stay tied.
+def _totals_sql(name: str) -> tuple[str, str]:
+    """A pollutant's sum to nine decimals, which no order of addition can change, as a double and as a decimal.
 
     Whole parts and billionths are summed apart, as whole numbers, which is several times faster than
-    converting every reading to a decimal.
+    converting every reading to a decimal. That is exact up to 9e15, and a total too large for a decimal has none.
     """
     value = finite_sql(name)
     wholes, billionths = f"sum(rint({value}))", f"sum(bigint(rint(({value} - rint({value})) * 1e9)))"
-    return f"({wholes} * 1e9 + {billionths}) / 1e9"
+    exact = f"try_cast({wholes} AS decimal(28, 0)) + CAST({billionths} AS decimal(19, 0)) * 0.000000001"
+    return f"coalesce(double({exact}), {wholes}) AS total_{name}", f"{exact} AS exact_{name}"
 
 
+EXACT_TOTALS = tuple(f"exact_{name}" for name in POLLUTANTS)
 _AGGREGATES = (
     "count(*) AS readings",
     f"avg({INDEX}) AS avg_{INDEX}",
     f"max({INDEX}) AS highest_{INDEX}",
     f"min({INDEX}) AS lowest_{INDEX}",
     *(f"avg({finite_sql(name)}) AS avg_{name}" for name in POLLUTANTS),
-    *(f"{_exact_sum_sql(name)} AS total_{name}" for name in POLLUTANTS),
+    *(total for name in POLLUTANTS for total in _totals_sql(name)),
 )
 
 ROLLUP_VIEW = "monthly_rollup"
@@ -73,12 +75,13 @@ def refresh_rollup(warehouse: Warehouse, changed: DataFrame) -> None:
     """Redo the stored rollup for the province-months of readings that were just upserted.
 
     They are aggregated afresh rather than adjusted, because a correction can lower a maximum. Only the
-    touched months are read, and Spark moves the join before the aggregation if it needs no shuffle there.
+    touched months are read. Other provinces are dropped before the aggregation where that needs no shuffle.
     """
     touched = checkpoint(touched_months(changed))
     days = F.expr("explode(sequence(make_date(year, month, 1), last_day(make_date(year, month, 1))))")
     whole_months = warehouse.table(READINGS).read_near(touched.select("province_id", days.alias("date_time")))
-    rollup = rollup_by_month(whole_months).join(touched, list(PROVINCE_MONTH), "left_semi")
+    own = narrowed_to(whole_months.select("*", *year_and_month()), touched)
+    rollup = rollup_by_month(own).join(touched, list(PROVINCE_MONTH), "left_semi")
     warehouse.table(MONTHLY_ROLLUP).upsert(rollup)
 
 

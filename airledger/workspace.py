@@ -5,12 +5,15 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# About 50 MB as a hash table.
+BROADCAST_KEY_LIMIT = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +50,33 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The paths of a folder's entries. A missing folder is an error."""
+    file_system, location = _locate(spark, path)
+    return sorted(entry.getPath().toString() for entry in file_system.listStatus(location))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is still free."""
+    file_system, location = _locate(spark, source)
+    if path_exists(spark, target) or not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, and create its folder if need be."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as file:
+        file.write(text.encode())
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path with its scheme and root. The catalog would read a relative one differently than readers do."""
     file_system, location = _locate(spark, path)
@@ -80,7 +110,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
 
     All steps come to an end before the first failure is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as threads:
+    with ThreadPoolExecutor(len(steps) or 1) as threads:
         outcomes = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for outcome in outcomes:
         outcome.result()
@@ -108,6 +138,16 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop rows that match none of ``keys``, if those are few enough to broadcast. Otherwise all rows stay.
+
+    This spares a later aggregation the rows that a small batch cannot concern, and never costs a shuffle.
+    """
+    if keys.count() > BROADCAST_KEY_LIMIT:
+        return rows
+    return rows.join(keys.hint("broadcast"), keys.columns, "left_semi")
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -44,6 +44,11 @@ ODD_BODIES = [
     '{"list": [{"dt": 1700000000}]}}',
     '{"list": [{"dt": 1700000000}]} trailing',
     '{"list": [{"dt": 1700000000}]}{"list": []}',
+    '{"list": [{"dt": 1700000000}]},"x":1',
+    '{"list": [{"dt": 1700000000}]},"complete":true} junk',
+    '{"list": [{"dt": 1700000000}]},{"seal":1}]} junk',
+    '{"list": [{"dt": 1700000000}]}],"x":[1',
+    '1],"parts":[{"list": [{"dt": 1700000000}]}',
     "{'list': [{'dt': 1700000000}]}",
     ' {\n"list" : [ 7, null, [], {"dt": 1.7e9, "main": 3, "components": []}, {"dt": 1700000000.5}, {"dt": "1"} ] }\n',
     '{"list": [{"components": {"co": "n/a", "no": "12", "o3": true, "so2": {}, "nh3": "NaN", "pm10": -1}, "dt": -5}]}',

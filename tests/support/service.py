@@ -4,6 +4,7 @@ import io
 import json
 import urllib.error
 from collections.abc import Iterable
+from pathlib import Path
 from urllib.parse import parse_qsl, urlparse
 
 from airledger.workspace import ship_with_tasks
@@ -34,6 +35,13 @@ def daily_service(url: str, timeout: float) -> Page:
     return Page(json.dumps({"list": elements}).encode())
 
 
+def flaky_service(faults: Path, url: str, timeout: float) -> Page:
+    """Like :func:`daily_service`, but cuts off as many answers as the file ``faults`` still says."""
+    page, remaining = daily_service(url, timeout), int(faults.read_text())
+    faults.write_text(str(remaining - 1))
+    return Page(page.read()[:-5]) if remaining > 0 else page
+
+
 def refusal(url: str, status: int) -> urllib.error.HTTPError:
     """An error page that quotes the URL, key and all."""
     return urllib.error.HTTPError(url, status, "refused", None, io.BytesIO(f"Cannot serve {url}".encode()))

@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from airledger.schemas import FEED, GAZETTEER, POPULATION, PROVINCES, READINGS, RESPONSES, RUN_LOG, WORKBOOKS, TableSpec
+from airledger.schemas import (
+    FEED,
+    GAZETTEER,
+    LIVE_RESPONSES,
+    POPULATION,
+    PROVINCES,
+    READINGS,
+    RESPONSES,
+    RUN_LOG,
+    WORKBOOKS,
+    TableSpec,
+)
 
 SHEET = TableSpec(
     name="population_sheet",
@@ -23,7 +34,7 @@ SHEET = TableSpec(
     },
     key=("row_order",),
 )
-ALL_TABLES = (READINGS, PROVINCES, POPULATION, RUN_LOG, RESPONSES, FEED, GAZETTEER, SHEET, WORKBOOKS)
+ALL_TABLES = (READINGS, PROVINCES, POPULATION, RUN_LOG, RESPONSES, LIVE_RESPONSES, FEED, GAZETTEER, SHEET, WORKBOOKS)
 
 
 def at(text: str) -> datetime:

@@ -11,7 +11,7 @@ from airledger.schemas import POPULATION, PROVINCES
 from airledger.sources.gazetteer import read_gazetteer
 from airledger.sources.queries import scan_workbooks
 from airledger.sources.tables import SchemaMismatch
-from airledger.sources.workbooks import read_workbooks
+from airledger.sources.workbooks import arrow_uri, read_workbooks
 from airledger.sources.xlsx import UnreadableWorkbook, first_sheet
 from tests.support.spreadsheets import population_workbook, workbook
 from tests.support.tables import at, frame, tuples
@@ -123,3 +123,8 @@ def test_loose_files_are_loaded_and_the_unusable_set_aside(spark, warehouse, tmp
     assert tuples(warehouse.table(POPULATION).read()) == [(1, 2022, 2.0)]
     assert tuples(warehouse.rejects.read("population"), "province_name") == [("Omega",)]
     assert [row.file_path.rpartition("/")[2] for row in warehouse.rejects.read("workbooks").collect()] == ["c.xlsx"]
+
+
+def test_hadoop_paths_are_spelled_for_arrow():
+    paths = ["s3a://bucket/a b", "hdfs://node:8020/in", "file:/tmp/in"]
+    assert list(map(arrow_uri, paths)) == ["s3://bucket/a%20b", *paths[1:]]

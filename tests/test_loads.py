@@ -7,13 +7,14 @@ import pytest
 
 from airledger.cli import main
 from airledger.plans.load import LOAD_COUNTS, run_load
-from airledger.plans.queries import run_first_load
-from airledger.plans.readings import insert_batches
+from airledger.plans.queries import normalize_readings, run_first_load
+from airledger.plans.readings import accept_feed, accept_responses, insert_batches
 from airledger.plans.recovery import COMMITTED_CHUNKS, chunk_report, load_in_chunks
 from airledger.quality.dimensions import dimension_violations
 from airledger.schemas import FEED, POPULATION, PROVINCES, READINGS, RESPONSES, RUN_LOG
 from airledger.settings import LoadSettings, Secrets
 from airledger.sinks.database import Database
+from airledger.sinks.keyed_table import KeyedTable
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.transport import HttpTransport
 from tests.support.service import ACCESS_KEY, SERVICE_URL, daily_service
@@ -126,13 +127,51 @@ def test_chunk_that_was_stored_but_not_marked_is_repeated_harmlessly(spark, ware
     assert statuses == [(1, "fail"), (1, "start"), (2, "start"), (2, "success")]
 
 
+def test_late_record_of_a_committed_day_is_loaded_without_undoing_later_days(spark, warehouse):
+    early = [delivery(1, 1, "2023-01-01", "2024-06-01", co=1.0), delivery(2, 1, "2023-01-01", "2024-06-02", co=2.0)]
+    late = delivery(3, 2, "2023-01-01", "2024-06-01", co=3.0)
+    for feed in (early, [*early, late]):
+        load_in_chunks(warehouse, frame(spark, FEED, feed))
+
+    assert tuples(warehouse.table(READINGS).read(), "province_id", "co") == [(1, 2.0), (2, 3.0)]
+    assert tuples(chunk_report(warehouse).where("run_id = 2")) == [(date(2024, 6, 1), 2, 1, 1, 2)]
+
+
+def test_no_time_disappears_without_a_reject(spark, warehouse, data_folder):
+    times = {1: 1_700_000_000_000, 2: -70_000_000_000, 3: 2**62}
+    feed = frame(spark, FEED, [delivery(number, 1, "2023-01-01") | {"dt": dt} for number, dt in times.items()])
+    responses = [response(1, body(*({"dt": dt} for dt in times.values())))]
+
+    assert tuples(insert_batches(warehouse, feed), "outcome") == [("inserted",), ("inserted",), ("time_out_of_range",)]
+    warehouse.table(READINGS).upsert(accept_feed(feed, warehouse.rejects))
+    accept_responses(frame(spark, RESPONSES, responses), warehouse.rejects)
+
+    for rows in (warehouse.table(READINGS).read(), normalize_readings(spark, data_folder(api_responses=responses))):
+        assert tuples(rows.selectExpr("year(date_time)")) == [(-249,), (55_840,)]
+    for kind in ("records", "responses"):
+        assert tuples(warehouse.rejects.read(kind), "reason") == [("time_out_of_range",)]
+
+
+def test_failed_upsert_reports_no_counts(spark, warehouse, tmp_path, monkeypatch):
+    def disk_full(*_):
+        raise OSError("Disk full")
+
+    warehouse.table(PROVINCES).insert(frame(spark, PROVINCES, [(1, "Alpha", 10.0, 100.0)]))
+    frame(spark, RESPONSES, [response(1, body(element("2023-01-01")))]).write.parquet(str(tmp_path / "landed"))
+    monkeypatch.setattr(KeyedTable, "upsert", disk_full)
+    with pytest.raises(OSError, match="Disk full"):
+        run_load(spark, LoadSettings("job", warehouse.location, warehouse.database, responses=str(tmp_path / "landed")))
+    assert warehouse.table(LOAD_COUNTS).is_empty()
+
+
 def test_command_line_loads_refreshes_and_queries(spark, settings, tmp_path, capsys):
     def land(response_id, time, index):
         mistagged = response(response_id, body(element(time, index)), province_id=999, lat=0.0, long=0.0)
         frame(spark, RESPONSES, [mistagged]).write.mode("append").parquet(str(tmp_path / "landed"))
 
     values = {name: getattr(settings, name) for name in ("job_name", "warehouse", "database", "gazetteer", "workbooks")}
-    values |= {"responses": tmp_path / "landed", "match_by": "position"}
+    mirror = Database.embedded(spark)
+    values |= {"responses": tmp_path / "landed", "match_by": "position", "mirror_url": mirror.url}
     file = tmp_path / "load.toml"
     file.write_text("".join(f'{name} = "{value}"\n' for name, value in values.items()))
 
@@ -140,6 +179,11 @@ def test_command_line_loads_refreshes_and_queries(spark, settings, tmp_path, cap
     main(["load", str(file)])
     land(2, "2023-02-01", 2)
     main(["refresh", str(file), "--once"])
+    assert [mirror.count(spec.name) for spec in (READINGS, RUN_LOG)] == [2, 4]
+    main(["compact", str(file), "--buckets", "3"])
+    mirror.drop_table(READINGS.name)
+    main(["mirror", str(file)])
+    assert [mirror.count(spec.name) for spec in (READINGS, RUN_LOG)] == [2, 4]
     main(["sql", str(file), "SELECT province_name FROM monthly_regulation_by_province"])
     main(["query", "check_dimensions", settings.warehouse])
     main(["query", "best_and_worst_month", settings.warehouse, "--output", str(tmp_path / "result")])

@@ -4,12 +4,20 @@ import re
 
 import pytest
 
-from airledger.plans.queries import normalize_readings
-from airledger.quality.queries import find_coverage_gaps, match_province_names, reconcile_feed_with_store
+from airledger.models.queries import impute_missing_pm2_5
+from airledger.plans.queries import fetch_history, normalize_readings
+from airledger.quality.queries import (
+    check_dimensions,
+    find_coverage_gaps,
+    match_province_names,
+    reconcile_feed_with_store,
+)
 from airledger.reports.queries import (
+    daily_air_quality,
     exceedance_days,
     neighbour_lag_correlation,
     population_weighted_exposure,
+    project_next_month_trend,
     readings_by_run,
     regulation_priority_provinces,
     run_outcomes,
@@ -18,6 +26,7 @@ from airledger.reports.queries import (
 )
 from airledger.views import queries as views
 from airledger.views.monthly import CONTROL_COLUMNS
+from tests.support.metrics import rows_read_by_stage
 
 VIEWS = [getattr(views, name) for name in CONTROL_COLUMNS]
 
@@ -74,3 +83,25 @@ def test_rank_limits_apply_before_the_shuffle(plan_of, query):
 )
 def test_no_step_forms_all_pairs_or_gathers_all_rows(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Broadcast", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    ("query", "passes"),
+    [
+        (daily_air_quality, 1),
+        (project_next_month_trend, 1),
+        (check_dimensions, 1),
+        # One pass learns or stores, and one answers.
+        (impute_missing_pm2_5, 2),
+        (views.publish_views, 2),
+    ],
+)
+def test_readings_are_not_scanned_again(spark, medium_data, query, passes):
+    readings = spark.read.parquet(f"{medium_data}/air_pollution.parquet").count()
+    scanned = rows_read_by_stage(spark, lambda: query(spark, medium_data).collect())
+    assert sum(rows // readings for rows in scanned) == passes
+
+
+def test_recorded_fetch_limits_its_requests_and_joins_on_the_slice(plan_of):
+    plan = plan_of(fetch_history)
+    assert re.search(r"hashpartitioning\(request_id#\w+, 8\)", plan) and re.search(r"Left keys .*stretch", plan)

@@ -1,18 +1,25 @@
 """Streams under late, repeated and replayed input."""
 
+import random
+from datetime import timedelta
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from airledger.schemas import PROVINCES, READINGS, RUN_LOG
+from airledger.schemas import PROVINCES, READINGS, RESPONSES, RUN_LOG
+from airledger.sinks.database import Database
+from airledger.sinks.warehouse import Warehouse
 from airledger.sources.service import RemoteService
 from airledger.sources.transport import HttpTransport
 from airledger.streaming.alerts import ALERTS, PollutionAlerts
 from airledger.streaming.episodes import PollutionEpisodes
 from airledger.streaming.monitoring import OverdueRuns, ServiceHealth
-from airledger.streaming.polling import Poller
+from airledger.streaming.polling import LivePolls, Poller, poll_recording
 from airledger.streaming.queries import poll_live_service
 from airledger.streaming.readings import CurrentConditions, MonthlyAverages, RefreshReadings
-from tests.support.service import ACCESS_KEY, SERVICE_URL, daily_service
+from tests.support.metrics import rows_read_by_stage
+from tests.support.service import ACCESS_KEY, SERVICE_URL, daily_service, flaky_service
 from tests.support.tables import at, body, delivery, element, epoch, frame, response, tuples
 
 
@@ -46,6 +53,31 @@ def test_older_fetch_that_lands_later_changes_nothing(warehouse, deliver):
 
     assert tuples(readings, "date_time", "co") == [(at("2018-01-01"), 5.0), (at("2023-01-01"), 2.0)]
     assert tuples(warehouse.rejects.read("responses"), "response_id", "reason") == [(3, "retryable")]
+    assert tuples(warehouse.table(RUN_LOG).read().groupBy("status").count()) == [("start", 3), ("success", 3)]
+
+
+def test_backlog_is_worked_off_in_several_micro_batches(spark, warehouse, tmp_path):
+    for number in (1, 2):
+        landed = frame(spark, RESPONSES, [response(number, body(element(f"2023-01-0{number}")))])
+        landed.coalesce(1).write.mode("append").parquet(str(tmp_path))
+    job = RefreshReadings(warehouse)
+    job.start(str(tmp_path), refresh_seconds=None, max_batch_bytes=1).awaitTermination()
+    assert job.result().count() == warehouse.table(RUN_LOG).read().where("status = 'success'").count() == 2
+
+
+@pytest.mark.parametrize("job_type", [MonthlyAverages, PollutionAlerts, PollutionEpisodes, OverdueRuns])
+def test_rows_read_for_one_record_do_not_grow_with_unrelated_history(spark, job_type):
+    def record(number, time):
+        if job_type is OverdueRuns:
+            return ("job", number, str(time), "start")
+        return delivery(number, number % 40, str(time), aqi=5, pm2_5=90.0)
+
+    job, history = job_type(Warehouse.scratch(spark)), range(1, 3001)
+    earlier = frame(spark, job.source, [record(hour, at("2023-01-01") + timedelta(hours=hour)) for hour in history])
+    job.apply(job.transform(earlier))
+    for time in ("2022-10-15", "2023-10-15"):
+        batch = job.transform(frame(spark, job.source, [record(0, at(time))]))
+        assert sum(rows_read_by_stage(spark, partial(job.apply, batch))) < 100
 
 
 def test_correction_replaces_a_value_in_the_monthly_mean(warehouse, deliver):
@@ -101,32 +133,72 @@ def test_end_finds_its_start_whichever_arrives_first(warehouse, deliver):
     assert tuples(runs, "job_name", "outcome") == [("a", "success"), ("b", "fail")]
 
 
-def test_poller_resumes_from_its_saved_offset_with_a_look_back(spark, warehouse):
-    polled_until = []
+def live_poller(spark, warehouse, open_url, **options):
+    warehouse.table(PROVINCES).insert(frame(spark, PROVINCES, [(1, "Alpha", 10.0, 100.0)]))
+    service = RemoteService(HttpTransport(SERVICE_URL, 1, 1e6, open_url=open_url), ACCESS_KEY)
+    return Poller(warehouse, LivePolls(service, warehouse.rejects), look_back_seconds=7_200, **options)
 
-    def service_at(end_epoch):
-        polled_until.append(end_epoch)
-        return RemoteService(HttpTransport(SERVICE_URL, 1, 1e6, open_url=daily_service), ACCESS_KEY)
 
-    warehouse.table(PROVINCES).insert(frame(spark, PROVINCES, [(1, "Alpha", 10.0, 100.0)]))
-    poller = Poller(warehouse, service_at, look_back_seconds=7_200)
+def test_poller_resumes_from_its_saved_offset_with_a_look_back(spark, warehouse):
+    poller = live_poller(spark, warehouse, daily_service, mirror=Database.embedded(spark))
     for until in ("2024-06-01 12:00", "2024-06-02 12:00"):
         poller.catch_up(since=epoch("2024-06-01 01:00"), until=epoch(until))
 
-    assert polled_until == [epoch("2024-06-01 12:00"), epoch("2024-06-02 12:00")]
-    assert tuples(warehouse.table(RUN_LOG).read().where("status = 'success'"), "run_id") == [(1,), (2,)]
-    stored_times = tuples(warehouse.table(READINGS).read(), "date_time")
-    assert stored_times == [(at("2024-06-01"),), (at("2024-06-02"),), (at("2024-06-03 12:00"),)]
+    runs = warehouse.table(RUN_LOG).read().where("status = 'success'")
+    polled_until = tuples(runs.selectExpr("run_id", "bigint(get_json_object(config, '$.last_epoch'))"))
+    assert polled_until == [(1, epoch("2024-06-01 12:00")), (2, epoch("2024-06-02 12:00"))]
+    for stored in (warehouse.table(READINGS).read(), poller.mirror.read_table(READINGS.name)):
+        assert tuples(stored, "date_time") == [(at("2024-06-01"),), (at("2024-06-02"),), (at("2024-06-03 12:00"),)]
+
+
+def test_cut_off_answer_is_set_aside_and_asked_for_again(spark, warehouse, tmp_path):
+    # Both requests of the first run get six cut-off answers, and one of the second run gets one.
+    (tmp_path / "faults").write_text("13")
+    poller = live_poller(spark, warehouse, partial(flaky_service, tmp_path / "faults"))
+    poll = partial(poller.catch_up, since=epoch("2024-06-01 01:00"), until=epoch("2024-06-01 01:30"))
+    with pytest.raises(StreamingQueryException, match="malformed answers"):
+        poll()
+    poll()
+
+    assert tuples(warehouse.table(READINGS).read(), "date_time") == [(at("2024-06-01"),), (at("2024-06-03 12:00"),)]
+    assert tuples(warehouse.rejects.read("responses").groupBy("reason").count()) == [("malformed", 13)]
+    endings = warehouse.table(RUN_LOG).read().where("status <> 'start'")
+    assert tuples(endings, "run_id", "status") == [(1, "fail"), (2, "success")]
 
 
 def test_polling_a_recording_picks_up_corrections_within_the_look_back(spark, data_folder):
     folder = data_folder(
         province=[(7, "Alpha", 10.0, 100.0)],
-        api_responses=[
+        live_responses=[
             response(1, body(element("2024-05-01", co=1), element("2020-01-01", co=1)), "2024-05-01 06:00"),
             response(2, body(element("2024-05-07", co=1)), "2024-05-07", endpoint="current"),
-            response(3, body(element("2024-05-01", co=2), element("2024-05-07", co=2)), "2024-05-10 06:00"),
+            response(3, body(element("2024-05-01", co=2), element("2024-05-07", co=2)), "2024-05-08 00:30"),
+            response(4, body(element("2024-05-07", co=3)), "2024-05-08 00:30:01"),
         ],
     )
     readings = tuples(poll_live_service(spark, folder), "province_id", "date_time", "co")
     assert readings == [(7, at("2024-05-01"), 1.0), (7, at("2024-05-07"), 2.0)]
+
+
+@pytest.mark.parametrize("batches", [1, 4])
+def test_recording_gives_what_half_hourly_polls_would_however_they_are_grouped(spark, warehouse, batches):
+    chance, start, told = random.Random(2), epoch("2024-06-01"), []
+    for number in range(500):
+        fetched, endpoint = start + chance.randrange(0, 3 * 86_400, 600), chance.choice(["history", "current"])
+        hour = fetched - fetched % 3600 + 3600 * chance.randint(-28, 2)
+        told.append((fetched, number, endpoint, hour if endpoint == "history" else fetched - 600))
+
+    seen = set()
+    for poll in range(start, max(told)[0] + 1800, 1800):
+        known = sorted(record for record in told if record[0] <= poll)
+        history = {r[3]: r for r in known if r[2] == "history" and poll - 1800 - 86_400 <= r[3] <= poll}
+        seen.update(history.values(), [record for record in known if record[2] == "current"][-1:])
+
+    recording = [
+        response(n, body({"dt": dt, "main": {"aqi": n}}), endpoint=kind, fetched_at=fetched * 1_000_000)
+        for fetched, n, kind, dt in told
+    ]
+    warehouse.table(PROVINCES).insert(frame(spark, PROVINCES, [(1, "Alpha", 10.0, 100.0)]))
+    poll_recording(warehouse, frame(spark, RESPONSES, recording), batches=batches)
+    newest = {dt: (number,) for _, number, _, dt in sorted(seen)}
+    assert tuples(warehouse.table(READINGS).read(), "air_quality_index") == sorted(newest.values())

@@ -68,6 +68,14 @@ def test_totals_tie_as_decimals_do(spark, data_folder):
     assert [row.rank_co for row in ranks.collect()] == [2, 2, 2, 1, 3, 3, 4]
 
 
+def test_large_totals_rank_exactly_and_huge_ones_do_not_overflow(spark, data_folder):
+    values = {1: [5000000002.0], 2: [5000000001.0, 0.5, 0.5], 3: [2e7], 4: [2e7, 1e-9], 5: [1e300], 6: [1e300, 1e300]}
+    rows = [reading(key, f"2023-01-0{day}", co=co) for key in values for day, co in enumerate(values[key], start=1)]
+    ranks = views.monthly_rank_pollutants_by_provinces(spark, data_folder(air_pollution=rows))
+    expected = [(3, 5000000002.0), (3, 5000000002.0), (5, 2e7), (4, 2e7), (2, 1e300), (1, 2e300)]
+    assert in_order(ranks, "rank_co", "total_co") == expected
+
+
 def test_previous_month_reaches_over_a_gap(spark, worked_case):
     trend = views.air_quality_trend_next_month(spark, worked_case)
     assert in_order(trend, "province_id", "air_quality_prev_month")[3:] == [(9, None), (2, 1.0), (1, 3.0)]

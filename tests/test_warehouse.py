@@ -93,11 +93,12 @@ def test_correction_rewrites_one_bucket_however_the_warehouse_is_reopened(spark)
 
     correction = frame(spark, READINGS, [reading(5, "2023-01-31", co=2.0)])
     readings.upsert(correction)
+    readings.fold()
 
     assert (len(files_before), len(files_before - set(readings.read().inputFiles()))) == (4, 1)
     assert tuples(readings.read().groupBy("co").count()) == [(1.0, 39), (2.0, 1)]
     assert readings.read_near(correction).count() < 20
-    assert readings.read_from(correction).count() == 40
+    assert readings.read_across(correction).count() == 40
 
 
 def test_relative_location_with_odd_characters(spark, tmp_path):
