@@ -22,6 +22,7 @@ from airledger.workspace import materialize, never_broadcast, unique_name
 
 SEQUENCE_TOKENS = 2048
 PARTITION_PIECES = 20_000
+_LEAST_SAVING = 1e-4
 _ROUNDING_STEPS = range(1, 11)
 _THRESHOLDS = 128
 _PLACEMENT = ["sequence_id", "offset", "certified"]
@@ -39,9 +40,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = PARTIT
     """Give every row, by its ``length``, a ``sequence_id`` and an ``offset`` there, without gaps from 0.
 
     ``certified`` says that the partition which made the sequence provably could not have used fewer. Exchanges go
-    on for as long as they save sequences. Other columns are carried along, and any with these three names are
-    replaced. Repeated rows are separate pieces, and equal lengths are placed in the order of the input. A length
-    that is null or not between 1 and ``capacity`` gets a null placement. No rows give no rows.
+    on for as long as they save more than one in ten thousand of the sequences exchanged.
+
+    Other columns are carried along, and any with these three names are replaced. Repeated rows are separate pieces,
+    and equal lengths are placed in the order of the input. A length that is null or not between 1 and ``capacity``
+    gets a null placement. No rows give no rows.
     """
     key, pieces = unique_name("key"), pieces.drop(*_PLACEMENT)
     keyed = materialize(pieces.withColumn(key, F.monotonically_increasing_id()))
@@ -114,7 +117,7 @@ def _pack_in_rounds(pieces: DataFrame, capacity: int, partition_pieces: int) ->
         sequences, pool_pieces, open_sequences = packed.agg(
             F.count_if(opens), F.count_if("is_open"), F.count_if(opens & F.col("is_open"))
         ).first()
-        if not pool_pieces or sequences == pool_sequences:
+        if not pool_pieces or sequences >= pool_sequences * (1 - _LEAST_SAVING):
             return [*final, packed]
         final.append(packed.where(~F.col("is_open")))
         pool, pool_sequences = packed.where("is_open"), open_sequences

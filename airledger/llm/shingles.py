@@ -15,19 +15,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airledger.llm.joins import join_evenly, shuffle_partitions, without_ids
+from airledger.llm.joins import join_evenly, one_salt, shuffle_partitions, without_ids
 from airledger.llm.texts import Texts, bounds_of, byte_kinds, list_array, ranges, scramble, whole_text
 from airledger.workspace import materialize
 
 BUCKET_POSTINGS = 1_000_000
 MAX_HOT_SHINGLES = 1_000_000
+# Dealing a slice of text into more rows than this would leave too few postings in each.
+FAN_OUT = 10_000
 _LEAST_REPEATS_IN_SLICE = 4
 _WORD_BYTES = byte_kinds(rb"[^\x20\x09-\x0D]")
 _MULTIPLIER = np.uint64(0x9FB21C651E98DF25)
+_POSTINGS = "bucket long, shingles array<long>, id_steps array<long>"
 _HELD_TOKENS = "set_id long, frequency long, token long, weight long"
 _CENSUS = pa.schema(
     {"doc_id": pa.int64(), "size": pa.int64(), "digest": pa.binary(), "shingle": pa.int64(), "count": pa.int64()}
@@ -50,8 +52,9 @@ class ShingleSets:
 def shingle_sets(documents: DataFrame, words: int, bucket_postings: int = BUCKET_POSTINGS) -> ShingleSets:
     """Read the texts twice: to find equal sets and hot shingles, and then to invert the distinct sets.
 
-    Postings are shuffled in packed rows to buckets of about ``bucket_postings``. Those of a hot shingle would
-    flood its bucket, so they are dealt out by document and remain a token of their own. Ids must be unique.
+    Postings are shuffled in packed rows to buckets of about ``bucket_postings``, by way of a relay if there are
+    more buckets than ``FAN_OUT``. Those of a hot shingle would flood its bucket, so they are dealt out by document
+    and remain a token of their own. Ids must be unique.
     """
     texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     census_columns = "doc_id long, size long, digest binary, shingle long, count long"
@@ -62,13 +65,22 @@ def shingle_sets(documents: DataFrame, words: int, bucket_postings: int = BUCKET
     postings = sizes.agg(F.sum("size")).first()[0] or 0
     buckets = max(math.ceil(postings / bucket_postings), 2 * shuffle_partitions(documents))
     hot = documents.sparkSession.sparkContext.broadcast(_hot_shingles(census, bucket_postings // 10))
+    stride = math.ceil(buckets / FAN_OUT)
 
-    def merge_shingles(bucket: pa.Table) -> pa.Table:
-        return _shared_tokens(bucket, *hot.value)
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, hashes, counts in _sets(batches, words):
+            yield _pack(np.repeat(ids, counts), hashes, hot.value[0], buckets, stride)
 
-    packed = without_ids(texts, members.where("doc_id <> set_id")).mapInArrow(
-        partial(_pack_postings, words, buckets, hot), "bucket long, shingles array<long>, id_steps array<long>"
-    )
+    def relay(rows: pa.Table) -> pa.Table:
+        return pa.table(_pack(*_unpack(rows), hot.value[0], buckets, stride=1))
+
+    def merge_shingles(rows: pa.Table) -> pa.Table:
+        return _shared_tokens(*_unpack(rows), *hot.value)
+
+    packed = without_ids(texts, members.where("doc_id <> set_id")).mapInArrow(post, _POSTINGS)
+    if stride > 1:
+        salted = packed.withColumn("salt", one_salt(F.lit(stride), "shingles", "id_steps"))
+        packed = salted.groupBy("bucket", "salt").applyInArrow(relay, _POSTINGS)
     parts = packed.groupBy("bucket").applyInArrow(merge_shingles, _HELD_TOKENS)
     tokens = parts.groupBy("set_id", "frequency", "token").agg(F.sum("weight").alias("weight"))
     in_order = F.sort_array(F.collect_list(F.struct("frequency", "token", "weight")))
@@ -135,37 +147,39 @@ def _hot_shingles(census: DataFrame, least_count: int) -> tuple[np.ndarray, np.n
     return table["shingle"].to_numpy(), table["count"].to_numpy()
 
 
-def _pack_postings(
-    words: int, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row per slice and bucket. Ids are sent as steps from the one before, which compress well."""
-    for ids, hashes, sizes in _sets(batches, words):
-        owners = np.repeat(ids, sizes)
-        routes, is_hot = hashes.view(np.uint64).copy(), _is_among(hashes, hot.value[0])
-        routes[is_hot] = scramble(owners[is_hot])
-        targets = (routes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-        order = np.argsort(targets, kind="stable")
-        targets, owners = targets[order], owners[order]
-
-        starts = np.flatnonzero(_differs_from_previous(targets))
-        steps = np.diff(owners, prepend=0)
-        steps[starts] = owners[starts]
-        bounds = np.append(starts, len(order))
-        yield pa.record_batch(
-            {
-                "bucket": targets[starts].astype(np.int64),
-                "shingles": list_array(bounds, hashes[order]),
-                "id_steps": list_array(bounds, steps),
-            }
-        )
-
-
-def _shared_tokens(bucket: pa.Table, hot_shingles: np.ndarray, hot_counts: np.ndarray) -> pa.Table:
-    """Name each shingle of a bucket after the sets that hold it, and count each set's shingles by name."""
-    lengths = pc.list_value_length(bucket["id_steps"]).to_numpy()
-    climbed = bounds_of(pc.list_flatten(bucket["id_steps"]).to_numpy())
+def _pack(owners: np.ndarray, shingles: np.ndarray, hot: np.ndarray, buckets: int, stride: int) -> pa.RecordBatch:
+    """One row for every ``stride`` buckets. Ids are sent as steps from the one before, which compress well."""
+    routes, is_hot = shingles.view(np.uint64).copy(), _is_among(shingles, hot)
+    routes[is_hot] = scramble(owners[is_hot])
+    targets = (routes % buckets // stride).astype(np.min_scalar_type(buckets // stride))
+    order = np.argsort(targets, kind="stable")
+    targets, owners = targets[order], owners[order]
+
+    starts = np.flatnonzero(_differs_from_previous(targets))
+    steps = np.diff(owners, prepend=0)
+    steps[starts] = owners[starts]
+    bounds = np.append(starts, len(order))
+    return pa.record_batch(
+        {
+            "bucket": targets[starts].astype(np.int64),
+            "shingles": list_array(bounds, shingles[order]),
+            "id_steps": list_array(bounds, steps),
+        }
+    )
+
+
+def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The owner and the shingle of each posting."""
+    lengths = pc.list_value_length(rows["id_steps"]).to_numpy()
+    climbed = bounds_of(pc.list_flatten(rows["id_steps"]).to_numpy())
     owners = climbed[1:] - np.repeat(climbed[bounds_of(lengths)[:-1]], lengths)
-    shingles = pc.list_flatten(bucket["shingles"]).to_numpy()
+    return owners, pc.list_flatten(rows["shingles"]).to_numpy()
+
+
+def _shared_tokens(
+    owners: np.ndarray, shingles: np.ndarray, hot_shingles: np.ndarray, hot_counts: np.ndarray
+) -> pa.Table:
+    """Name each shingle of a bucket after the sets that hold it, and count each set's shingles by name."""
     order = np.argsort(shingles)
     shingles, owners = shingles[order], owners[order]
 

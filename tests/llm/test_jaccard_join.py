@@ -43,7 +43,8 @@ def edited(text, edits, draw):
     ("threshold", "length", "options"),
     [("0.8", 5, {}), ("0.5", 2, {"class_limits": (2, 8), "bucket_postings": 400})],
 )
-def test_groups_and_links_equal_brute_force(spark, threshold, length, options):
+def test_groups_and_links_equal_brute_force(spark, monkeypatch, threshold, length, options):
+    monkeypatch.setattr("airledger.llm.shingles.FAN_OUT", 16)
     draw = random.Random(10)
     texts = [prose(seed, words) for seed, words in enumerate([1, 4, 6, 20, 36, 68, 130, 150, 150])]
     for _ in range(130):
