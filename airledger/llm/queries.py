@@ -15,6 +15,7 @@ from airledger.llm.packing import SEQUENCE_TOKENS, pack_pieces
 from airledger.llm.pii import find_pii, train_pii_model
 from airledger.llm.pii_kinds import KINDS
 from airledger.llm.quality import score_quality, train_quality_model
+from airledger.llm.texts import use_small_batches
 from airledger.llm.tokenizing import token_pieces
 from airledger.llm.url_filter import ALLOW, BLOCK, filter_urls
 from airledger.sources.tables import table_path
@@ -58,7 +59,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(matches: str) -> Column:
         return F.array_join(F.array_sort(F.array_distinct(f"{matches}.label")), ",")
 
-    scanned = scan_licenses(_read(spark, data_dir, "documents"))
+    scanned = scan_licenses(_documents(spark, data_dir))
     return scanned.withColumn("base", F.filter("matches", lambda match: match["is_mention"])).select(
         "doc_id",
         "n_words",
@@ -73,7 +74,7 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good. A fifth of the labels are held out to judge the model by."""
-    documents = _read(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     model = train_quality_model(documents, _read(spark, data_dir, "labels").where(~_held_out()))
     predicted = (F.col("score") >= LEAST_GOOD_SCORE).cast("int")
     return score_quality(documents, model).select("doc_id", _held_out(), "score", predicted.alias("predicted"))
@@ -88,7 +89,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = find_pii(_read(spark, data_dir, "documents"), train_pii_model())
+    found = find_pii(_documents(spark, data_dir), train_pii_model())
     return found.withColumn("base", F.filter("spans", lambda span: span["standard"])).select(
         "doc_id",
         *(count_of(kind.name) for kind in KINDS if kind.standard),
@@ -99,7 +100,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language. A fifth of the documents are held out to judge the model by."""
-    documents = _read(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     found = identify_languages(documents, train_language_model(documents.where(~_held_out())))
     languages = F.array_join("mixture.language", ",").alias("languages")
     return found.select("doc_id", _held_out(), F.col("language").alias("lang_pred"), "score", languages)
@@ -107,13 +108,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays among those with the same text, and how many these are."""
-    copies = find_exact_copies(_read(spark, data_dir, "documents"))
+    copies = find_exact_copies(_documents(spark, data_dir))
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes."""
-    documents = _read(spark, data_dir, "documents")
+    documents = _documents(spark, data_dir)
     plan = plan_mix(documents, cyclic_weights(documents, SOURCE_WEIGHTS))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "copies")
@@ -121,12 +122,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the smallest id that a chain of near copies leads to."""
-    return JaccardJoin(_read(spark, data_dir, "documents")).groups().drop("set_id")
+    return JaccardJoin(_documents(spark, data_dir)).groups().drop("set_id")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
-    pieces = token_pieces(_read(spark, data_dir, "documents"), tokenizer_file(), SEQUENCE_TOKENS, END_ID)
+    pieces = token_pieces(_documents(spark, data_dir), tokenizer_file(), SEQUENCE_TOKENS, END_ID)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack_pieces(checked, SEQUENCE_TOKENS)
 
@@ -135,5 +136,10 @@ def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_small_batches(spark)
+    return _read(spark, data_dir, "documents")
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % _FOLDS == 0).alias("held_out")

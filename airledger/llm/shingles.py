@@ -25,7 +25,7 @@ from airledger.workspace import materialize
 BUCKET_POSTINGS = 1_000_000
 MAX_HOT_SHINGLES = 1_000_000
 # Dealing a slice of text into more rows than this would leave too few postings in each.
-FAN_OUT = 10_000
+FAN_OUT = 5_000
 _LEAST_REPEATS_IN_SLICE = 4
 _WORD_BYTES = byte_kinds(rb"[^\x20\x09-\x0D]")
 _MULTIPLIER = np.uint64(0x9FB21C651E98DF25)

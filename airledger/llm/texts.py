@@ -7,10 +7,20 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in batches that fit a slice, unless it has a size of its own.
+
+    Spark's default of 64 MB is held several times over by each task, mostly outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES // 2)
 
 
 def byte_kinds(*classes: bytes) -> bytes:
@@ -94,6 +104,7 @@ class Texts:
             end = max(first + 1, np.searchsorted(bounds, bounds[first] + slice_bytes, "right") - 1)
             yield cls(bytes(data[bounds[first] : bounds[end]]), bounds[first : end + 1] - bounds[first])
             first = end
+        pa.default_memory_pool().release_unused()
 
     def __len__(self) -> int:
         return len(self.bounds) - 1

@@ -13,6 +13,7 @@ from airledger.llm.language_id import keep_identified, train_language_model
 from airledger.llm.mixing import cyclic_weights, mix_sources
 from airledger.llm.packing import SEQUENCE_TOKENS, pack_documents
 from airledger.llm.queries import END_ID, SOURCE_WEIGHTS, tokenizer_file
+from airledger.llm.texts import use_small_batches
 from airledger.sources.tables import table_path
 from airledger.workspace import materialize
 
@@ -25,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and empty texts and those without a letter go. A null in any other column does not matter, and repeated
     rows stay or go together. If no row names a language, none can be recognised and all rows go.
     """
+    use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
 
 
@@ -35,6 +37,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, keep the smallest id, once. Texts without words stay; rows without id go."""
+    use_small_batches(spark)
     return JaccardJoin(docs).first_of_each_group()
 
 
@@ -51,6 +54,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row is packed, repeats and null ids included, and a null or empty text is the end id alone.
     """
+    use_small_batches(spark)
     return pack_documents(docs, tokenizer_file(), SEQUENCE_TOKENS, END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
