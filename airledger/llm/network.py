@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 _STEPS, _BATCH_ROWS, _LEARNING_RATE = 4000, 128, 0.02
-# The precision of a normal prior on the weights, which counts for less the more rows there are.
+# The strength of the penalty on the weights, which counts for less the more rows there are.
 _WEIGHT_PRIOR = 0.3
 _CALIBRATION_SHARE = 0.2
 _TEMPERATURES = np.geomspace(0.05, 20, 241)
@@ -92,12 +92,14 @@ def _forward(layers: tuple, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _gradients(layers: tuple, inputs: np.ndarray, labels: np.ndarray, decay: float) -> tuple:
+    """Each input's weights are penalised by their joint length, which switches off inputs that only add noise."""
     hidden_weights, _, output_weights, _ = layers
+    lengths = np.linalg.norm(hidden_weights, axis=1, keepdims=True) + 1e-6
     hidden, logits = _forward(layers, inputs)
     errors = (_sigmoid(logits) - labels) / len(labels)
     hidden_errors = np.outer(errors, output_weights) * (1 - hidden**2)
     return (
-        inputs.T @ hidden_errors + decay * hidden_weights,
+        inputs.T @ hidden_errors + decay * hidden_weights / lengths,
         hidden_errors.sum(axis=0),
         errors @ hidden + decay * output_weights,
         errors.sum(keepdims=True),

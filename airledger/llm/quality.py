@@ -95,9 +95,10 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
 
 
 def pool(texts: Texts, word_vectors: np.ndarray) -> np.ndarray:
-    """Per text: the mean and deviation of its word vectors, the mean's length, and the logarithms of their number.
+    """Per text: the mean and deviation of its word vectors, the mean's length, and the logarithm of their number.
 
-    The vectors are counted both with and without repeats.
+    A mean hides repetition, so two more values follow: the logarithm of the average uses of a vector, and the share
+    of words that equal one of the two before them.
     """
     words = texts.words(_WORD_BYTES)
     rows, repeats, bounds = words.bags(_rows(words.vocabulary_hashes(), len(word_vectors)))
@@ -108,12 +109,20 @@ def pool(texts: Texts, word_vectors: np.ndarray) -> np.ndarray:
         vectors = word_vectors.take(rows[own], axis=0)
         means[number], squares[number] = shares[own] @ vectors, shares[own] @ np.square(vectors)
     deviations = np.sqrt(np.maximum(squares - np.square(means), 0))
-    sizes = np.log1p([words.counts, np.diff(bounds)]).T
-    return np.column_stack([means, deviations, np.linalg.norm(means, axis=1), sizes]).astype(np.float32)
+    size = np.log1p(words.counts)
+    summary = [np.linalg.norm(means, axis=1), size, size - np.log1p(np.diff(bounds)), _echo_shares(words)]
+    return np.column_stack([means, deviations, *summary]).astype(np.float32)
+
+
+def _echo_shares(words: Words) -> np.ndarray:
+    owners, echoes = words.owners(), np.zeros(len(words.codes), bool)
+    for lag in (1, 2):
+        echoes[lag:] |= (words.codes[lag:] == words.codes[:-lag]) & (owners[lag:] == owners[:-lag])
+    return np.bincount(owners[echoes], minlength=len(words.counts)) / np.maximum(words.counts, 1)
 
 
 def _feature_count(word_vectors: np.ndarray) -> int:
-    return 2 * word_vectors.shape[1] + 3
+    return 2 * word_vectors.shape[1] + 4
 
 
 def _usable_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
