@@ -3,9 +3,10 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, contextmanager
+from contextvars import ContextVar, copy_context
 
 from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle, inheritable_thread_target
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # About 50 MB as a hash table.
 BROADCAST_KEY_LIMIT = 500_000
+_FINISHED_MARK = "_finished"
+_STAGES_TO_RELEASE: ContextVar[list[str]] = ContextVar("stages_to_release")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -91,9 +94,43 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stage")
     rows.write.parquet(folder)
+    _STAGES_TO_RELEASE.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the folders that :func:`materialize` wrote inside it, and nothing else.
+
+    The block must store its results elsewhere, since DataFrames that read those folders end with it.
+    """
+    written: list[str] = []
+    enclosing = _STAGES_TO_RELEASE.set(written)
+    try:
+        yield
+    finally:
+        _STAGES_TO_RELEASE.reset(enclosing)
+        for folder in written:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def write_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """Write the rows of ``compute`` as Parquet below ``folder``, unless an earlier call did; returns their path.
+
+    Every attempt has a folder of its own and is marked when it is complete, so one that was cut off is never read.
+    What the computation staged on the way is released.
+    """
+    for attempt in list_folder(spark, folder) if path_exists(spark, folder) else []:
+        if path_exists(spark, f"{attempt}/{_FINISHED_MARK}"):
+            return attempt
+    attempt = absolute_path(spark, f"{folder}/{unique_name('attempt')}")
+    with releasing_stages(spark):
+        compute().write.parquet(attempt)
+    write_text(spark, f"{attempt}/{_FINISHED_MARK}", "")
+    return attempt
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder as a checkpoint, which Spark can clean up when it is unused.
 
@@ -111,7 +148,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
     All steps come to an end before the first failure is raised.
     """
     with ThreadPoolExecutor(len(steps) or 1) as threads:
-        outcomes = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        outcomes = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     for outcome in outcomes:
         outcome.result()
 
