@@ -4,8 +4,12 @@ A language is a distribution over hashed byte n-grams, and a word's likelihood i
 Expectation-maximisation finds the proportions that explain a document's words best. Languages are then admitted
 one at a time, for as long as each raises the log-likelihood by more than a penalty, so a stray word adds none.
 See Lui, Lau and Baldwin, "Automatic detection and language identification of multilingual documents", 2014.
+
+The learned languages compete with a background in which all n-grams are equally likely. Without it, a text in an
+unfamiliar script would go, with full confidence, to whichever language explains it least badly.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -34,10 +38,12 @@ MAX_LANGUAGES = 256
 PENALTY = 10.0
 _ORDERS, _BUCKET_BITS = 4, 17
 _BUCKETS = 1 << _BUCKET_BITS
+_BACKGROUND = -math.log(_BUCKETS)
 _SMOOTHING = 0.01
 _LEAST_LIKELIHOOD = 1e-4
 _TOLERANCE = 1e-3
 _WORD_BYTES = byte_kinds(rb"[a-z\x80-\xff]")
+_LETTER = r"\pL"
 _RESULT = "language string, score double, mixture array<struct<language string, share double>>"
 
 
@@ -73,19 +79,26 @@ def train_language_model(labelled: DataFrame, max_languages: int = MAX_LANGUAGES
 def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = PENALTY) -> DataFrame:
     """One row per input row: doc_id, language, score and ``mixture``, a list of (language, share), largest first.
 
-    ``language`` has the largest share of the words, and the first name wins a tie. ``score`` is that share times
-    the probability that those words are in this language and no other. A further language must raise the
-    log-likelihood by ``penalty`` plus the logarithm of the number of words.
+    ``language`` is the learned one with the largest share of the words, and the first name wins a tie. ``score`` is
+    that share times the probability that those words are in this language and no other. A further language must
+    raise the log-likelihood by ``penalty`` plus the logarithm of the number of words. Words that no language
+    explains better than chance appear in the mixture as ``und``. A text made of these gets the nearest learned
+    language, with score 0.
 
-    The result depends on the whole text alone. A null text or one without a letter is ``und`` with score 0 and an
-    empty mixture, as is every text if the model knows no language. Null ids and repeated rows are judged like any
-    others, and an empty table gives no rows.
+    The result depends on the whole text alone, however long, and other columns are ignored. A null text or one
+    without a letter is ``und`` with score 0 and an empty mixture, as is every text if the model knows no language.
+    Null ids and repeated rows are judged like any others, and an empty table gives no rows.
     """
     return documents.select("doc_id", _verdict(model, penalty).alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The rows, with all their columns, to which :func:`identify_languages` gives a score above ``min_score``."""
+    """The rows, with all their columns, to which :func:`identify_languages` gives a score above ``min_score``.
+
+    A model that knows no language cannot judge, so then only the texts without a letter go.
+    """
+    if not model.languages:
+        return documents.where(whole_text().rlike(_LETTER))
     return documents.where(_verdict(model, PENALTY)["score"] > min_score)
 
 
@@ -97,7 +110,7 @@ def _verdict(model: LanguageModel, penalty: float) -> Column:
 def _words(texts: Texts) -> tuple[Words, np.ndarray]:
     """The words, and which entries of their vocabulary hold a letter."""
     words = texts.lowered().words(_WORD_BYTES)
-    return words, pc.match_substring_regex(words.vocabulary, r"\pL").to_numpy(zero_copy_only=False)
+    return words, pc.match_substring_regex(words.vocabulary, _LETTER).to_numpy(zero_copy_only=False)
 
 
 def _ngrams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -193,39 +206,44 @@ def select_mixture(evidence: Evidence, penalty: float) -> np.ndarray:
     return shares
 
 
-def _scores(evidence: Evidence, shares: np.ndarray) -> np.ndarray:
-    main, joint = shares.argmax(axis=0), evidence.joint(shares)
+def _main_languages(evidence: Evidence, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each text's main language, which is never the background in row 0, and its score."""
+    logs, joint = np.log(evidence.likelihoods), evidence.joint(shares)
+    main = 1 + np.where(shares[1:].any(axis=0), shares[1:], evidence.total(logs[1:])).argmax(axis=0)
     belongs = joint[np.repeat(main, evidence.lengths), np.arange(joint.shape[1])] / joint.sum(axis=0)
-    fits = evidence.total(np.log(evidence.likelihoods) * belongs)
+    fits = evidence.total(logs * belongs)
     certainty = np.exp(fits[main, np.arange(len(main))] - np.logaddexp.reduce(fits, axis=0))
-    return np.minimum(shares.max(axis=0) * certainty, 1)
+    return main, np.minimum(shares[1:].max(axis=0) * certainty, 1)
 
 
 def _word_likelihoods(vocabulary: pa.Array, model: LanguageModel) -> np.ndarray:
-    """Each word's likelihood relative to its best language. The orders overlap, so they are averaged."""
-    logs = sum(
-        np.add.reduceat(model.log_probabilities.take(buckets, axis=0), bounds_of(counts)[:-1])
+    """Each word's likelihood in the background and in each language, relative to the best of them.
+
+    The orders overlap, so they are averaged.
+    """
+    gains = sum(
+        np.add.reduceat(model.log_probabilities.take(buckets, axis=0) - _BACKGROUND, bounds_of(counts)[:-1])
         for buckets, counts in _ngrams(vocabulary)
     )
-    logs = np.ascontiguousarray(logs.T) / _ORDERS
+    logs = np.zeros((1 + len(model.languages), len(vocabulary)), np.float32)
+    logs[1:] = gains.T / _ORDERS
     return np.maximum(np.exp(logs - logs.max(axis=0)), _LEAST_LIKELIHOOD)
 
 
 def _identify(texts: Texts, model: LanguageModel, penalty: float) -> pa.StructArray:
     words, has_letter = _words(texts)
     codes, repeats, bounds = words.bags(np.where(has_letter, np.arange(len(has_letter)), -1))
-    lengths = np.diff(bounds)
-    # Row 0 stands for "und", which wins wherever no language has a share.
-    shares, scores = np.zeros((len(model.languages) + 1, len(texts))), np.zeros(len(texts))
+    names, lengths = pa.array([UNDETERMINED, *model.languages]), np.diff(bounds)
+    shares, main, scores = np.zeros((len(names), len(texts))), np.zeros(len(texts), int), np.zeros(len(texts))
     if model.languages and len(codes):
+        has_words = lengths > 0
         likelihoods = _word_likelihoods(words.vocabulary, model).take(codes, axis=1)
-        evidence = Evidence(likelihoods, repeats.astype(np.float32), lengths[lengths > 0])
-        mixture = select_mixture(evidence, penalty)
-        shares[1:, lengths > 0], scores[lengths > 0] = mixture, _scores(evidence, mixture)
+        evidence = Evidence(likelihoods, repeats.astype(np.float32), lengths[has_words])
+        shares[:, has_words] = select_mixture(evidence, penalty)
+        main[has_words], scores[has_words] = _main_languages(evidence, shares[:, has_words])
 
-    names = pa.array([UNDETERMINED, *model.languages])
     rows, owners = np.nonzero(shares)
     order = np.lexsort((-shares[rows, owners], owners))
     parts = struct_array(language=names.take(rows[order]), share=shares[rows, owners][order])
     mixtures = list_array(bounds_of(np.count_nonzero(shares, axis=0)), parts)
-    return struct_array(language=names.take(shares.argmax(axis=0)), score=scores, mixture=mixtures)
+    return struct_array(language=names.take(main), score=scores, mixture=mixtures)

@@ -47,6 +47,16 @@ def test_proportions_are_recovered_and_a_stray_word_adds_no_language(spark, mode
     assert len(identify_languages(numbered(spark, texts), model, penalty=1e6).first().mixture) == 1
 
 
+def test_unfamiliar_script_is_rejected_and_takes_its_share_of_a_mixture(spark, model):
+    foreign = prose(5, 300, "κα λο μι νε συ τα")
+    corpus = numbered(spark, [foreign, f"{foreign} {written('aa', 700)}"])
+    found = by_id(identify_languages(corpus, model))
+
+    assert found[0].language in SYLLABLES and found[0].score == 0 and found[0].mixture == [("und", 1.0)]
+    assert dict(found[1].mixture) == pytest.approx({"aa": 0.7, "und": 0.3}, abs=0.02)
+    assert tuples(keep_identified(corpus, model, 0.3), "doc_id") == [(1,)]
+
+
 def test_shares_maximise_the_likelihood():
     likelihoods = np.array([[1, 0.1, 0.4], [0.05, 1, 1]], np.float32)
     repeats = np.array([6, 2, 3], np.float32)
@@ -74,6 +84,11 @@ def test_without_training_rows_nothing_is_recognised(spark):
     assert identify_languages(corpus, train_language_model(corpus)).collect() == [(0, "und", 0.0, [])]
 
 
+def test_corpus_without_language_labels_loses_only_its_texts_without_letters(spark):
+    corpus = numbered(spark, ["kalomi", "語", "404 !", "", None])
+    assert tuples(keep_identified(corpus, train_language_model(corpus), 0.3), "doc_id") == [(0,), (1,)]
+
+
 def test_size_of_the_model_is_bounded(spark):
     with pytest.raises(ValueError, match="more than 1 languages"):
         train_language_model(documents(spark, [(1, "a", "aa"), (2, "b", "bb")]), max_languages=1)
