@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 from airledger.llm.joins import all_columns, join_by_id, join_evenly, one_row_per_id
 from airledger.operators.numbering import number_rows
+from airledger.schemas import as_ddl
 from airledger.workspace import materialize, unique_name
 
 MAX_REPEATS = 3
 _STRATA_PER_DOUBLING = 4
 _STRATUM = ["source_key", "size_class"]
-_PLAN = (
-    "source_key string, size_class long, count long, importance_sum double, source_size long, target double, "
-    "certain long, sample_size long"
-)
+_PLAN = {
+    "source_key": "string",
+    **dict.fromkeys(("size_class", "count", "source_size", "certain", "sample_size"), "long"),
+    **dict.fromkeys(("target", "slope", "top_importance"), "double"),
+}
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -49,11 +51,12 @@ def plan_mix(
     Sizes count words between ASCII white space. The sources share ``total_share`` of all words by ``weights``
     (source, weight). A target stops at ``max_repeats`` times its source's size, and the excess is shared among the
     others. Within a stratum, inclusion probabilities are in proportion to the column named by ``importance``, or
-    else to size. The result depends on the data and ``seed`` alone.
+    else to size. They stop at 1 and add up to the sample's size. The result depends on the data and ``seed`` alone.
 
     A null source is a source of its own, and one without a positive weight supplies nothing. A null or empty text
-    has size 0 and is never taken. An importance that is null or not positive counts as the least. Rows without an
-    id are ignored, rows that share one count once, equal ranks go to the smaller id, and no rows give no rows.
+    has size 0 and is never taken, and a long one is taken whole or not at all. An importance that is null or not
+    positive counts as the least. Rows without an id and other columns are ignored, rows that share an id count
+    once, equal ranks go to the smaller id, and no rows give no rows.
     """
     needed = dict.fromkeys(["doc_id", "text", "source", importance or "text"])
     return _plan(one_row_per_id(documents.select(*needed)), weights, total_share, max_repeats, importance, seed)
@@ -83,14 +86,15 @@ def _plan(
             F.count("*").alias("count"),
             F.sum("size").alias("words"),
             F.sum("importance").cast("double").alias("importance_sum"),
+            F.max("importance").cast("double").alias("top_importance"),
             F.sum(F.col("importance") * F.col("size").cast("int")).cast("double").alias("weighted_words"),
         )
     )
     targets = _targets(strata, weights, total_share, max_repeats)
     strata = strata.join(targets, "source_key").withColumn("rounding", _uniform(seed, *_STRATUM))
-    plan = materialize(strata.groupBy("source_key").applyInPandas(_allocate, _PLAN))
+    plan = _share_surplus(units, materialize(strata.groupBy("source_key").applyInPandas(_allocate, as_ddl(_PLAN))))
 
-    probability = F.least(F.lit(1.0), F.col("sample_size") * F.col("importance") / F.col("importance_sum"))
+    probability = F.expr("if(sample_size < count, least(1D, slope * importance), 1D)")
     chance = _uniform(seed, "doc_id")
     rank = F.try_divide(chance * (1 - F.col("probability")), (1 - chance) * F.col("probability"))
     ranked = join_evenly(units, plan, _STRATUM, ["doc_id"], counts=plan).withColumn("probability", probability)
@@ -150,7 +154,26 @@ def _allocate(strata: pd.DataFrame) -> pd.DataFrame:
         choice = np.abs(left - np.clip(left, 0, available)).argmin()
         sample_sizes[place], wanted = choices[choice], left[choice]
     planned = strata.assign(certain=int(certain) * (strata["words"] > 0), sample_size=sample_sizes)
-    return planned[[*_STRATUM, "count", "importance_sum", "source_size", "target", "certain", "sample_size"]]
+    return planned.assign(slope=sample_sizes / strata["importance_sum"])[list(_PLAN)]
+
+
+def _share_surplus(units: DataFrame, plan: DataFrame) -> DataFrame:
+    """Raise each stratum's ``slope`` until the probabilities ``min(1, slope * importance)`` fill its sample.
+
+    A document whose probability would pass 1 is certain, and its surplus goes to the others. That can push further
+    ones past 1, so the strata concerned are gone over until their ``top_importance`` that is not certain stays below.
+    """
+    overshoots = F.expr("sample_size < count AND slope * top_importance > 1")
+    uncertain = F.expr("if(slope * importance < 1, importance, NULL)")
+    while not (unsettled := plan.where(overshoots).drop("top_importance")).isEmpty():
+        members = join_evenly(units, unsettled, _STRATUM, ["doc_id"], counts=plan)
+        shared = members.groupBy(*unsettled.columns).agg(
+            ((F.col("sample_size") - F.count_if(uncertain.isNull())) / F.sum(uncertain).cast("double")).alias("raised"),
+            F.coalesce(F.max(uncertain).cast("double"), F.lit(0.0)).alias("top_importance"),
+        )
+        raised = shared.withColumn("slope", F.greatest("slope", "raised")).drop("raised")
+        plan = materialize(plan.where(~overshoots).unionByName(raised))
+    return plan
 
 
 def _source_key() -> Column:

@@ -54,6 +54,16 @@ def test_sample_has_a_fixed_size_and_follows_unequal_probabilities(spark):
     assert samples[0] != samples[1]
 
 
+def test_dominant_documents_are_certain_and_the_others_share_the_rest_of_the_sample(spark):
+    worth = F.coalesce(F.get(F.lit([1000, 100, 20]), F.col("doc_id").cast("int")), F.lit(1))
+    corpus = sized(spark, {"a": [5] * 100}).withColumn("worth", worth)
+    plan = plan_mix(corpus, table(spark, WEIGHTS, [("a", 1.0)]), total_share=0.1, importance="worth")
+    _, probabilities, copies = zip(*tuples(plan, "doc_id", "probability", "copies"), strict=True)
+
+    assert probabilities == pytest.approx([1, 1, 1, *[7 / 97] * 97])
+    assert copies[:3] == (1, 1, 1) and sum(copies) == 10
+
+
 def test_odd_rows(spark):
     rows = [
         (None, "no id", None, "a"),
