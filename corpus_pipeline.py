@@ -4,6 +4,10 @@ Each stage takes the session, the rows that the stage before it kept, and the da
 the columns they are given, whatever these are, and an empty table passes through every stage as an empty table.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +15,12 @@ from airledger.llm.exact_dedup import drop_exact_copies
 from airledger.llm.jaccard_join import JaccardJoin
 from airledger.llm.language_id import keep_identified, train_language_model
 from airledger.llm.mixing import cyclic_weights, mix_sources
-from airledger.llm.packing import SEQUENCE_TOKENS, pack_documents
+from airledger.llm.packing import SEQUENCE_TOKENS, assemble_sequences, pack_documents
 from airledger.llm.queries import END_ID, SOURCE_WEIGHTS, tokenizer_file
 from airledger.llm.texts import use_small_batches
+from airledger.session import build_session
 from airledger.sources.tables import table_path
-from airledger.workspace import materialize
+from airledger.workspace import new_folder, write_once
 
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -24,7 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the rows that name one, and drop the texts in which none of them prevails.
 
     Null and empty texts and those without a letter go. A null in any other column does not matter, and repeated
-    rows stay or go together. If no row names a language, none can be recognised and all rows go.
+    rows stay or go together. If no row names a language, nothing can be judged and every text with a letter stays.
     """
     use_small_batches(spark)
     return keep_identified(docs, train_language_model(docs), MIN_LANGUAGE_SCORE)
@@ -67,9 +72,39 @@ STAGES = [
 ]
 
 
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Apply the stages to the folder's ``documents``; returns where below ``output`` each one's Parquet files are.
+
+    Stages that an earlier run finished there are not repeated, so the same call resumes after a failure. An
+    output folder therefore belongs to one corpus.
+    """
+    written, latest = {}, table_path(sf_dir, "documents")
+    for name, stage in STAGES:
+        apply_stage = partial(stage, spark, spark.read.parquet(latest), sf_dir)
+        latest = written[name] = write_once(spark, f"{output}/{name}", apply_stage)
+    return written
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result as Parquet for the next to read."""
-    docs = spark.read.parquet(table_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """The packed pieces of the folder's ``documents``. The stages write to the session's shared folder."""
+    *_, pieces = write_stages(spark, sf_dir, new_folder(spark, "corpus")).values()
+    return spark.read.parquet(pieces)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a folder's documents into training sequences, and say how many rows each stage left and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder for the results; give the same one again to resume")
+    options, spark = parser.parse_args(arguments), build_session()
+
+    written = write_stages(spark, options.data_dir, options.output)
+    *_, pieces = written.values()
+    assemble = partial(assemble_sequences, spark.read.parquet(pieces))
+    written["sequences"] = write_once(spark, f"{options.output}/sequences", assemble)
+    for name, folder in written.items():
+        print(f"{name}: {spark.read.parquet(folder).count()} rows in {folder}")
+
+
+if __name__ == "__main__":
+    main()

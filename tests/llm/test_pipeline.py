@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from airledger.workspace import materialize
 from tests.llm.corpus import documents, prose, with_clashing_columns
@@ -39,6 +41,29 @@ def test_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_command_resumes_after_the_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    def drop_first(_, docs, __):
+        calls.append("drop")
+        return docs.where("doc_id > 1")
+
+    def pack_at_the_second_try(*arguments):
+        calls.append("pack")
+        if calls.count("pack") == 1:
+            raise OSError("Cluster lost")
+        return corpus_pipeline.pack_into_sequences(*arguments)
+
+    calls, arguments = [], [str(tmp_path), str(tmp_path / "output")]
+    documents(spark, [(1, "one"), (2, "two"), (3, "three")]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("drop", drop_first), ("pack", pack_at_the_second_try)])
+    with pytest.raises(OSError, match="Cluster lost"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+
+    shown = dict(line.split(" rows in ") for line in capsys.readouterr().out.splitlines())
+    assert calls == ["drop", "pack", "pack"] and list(shown) == ["drop: 2", "pack: 2", "sequences: 1"]
+    assert spark.read.parquet(shown["sequences: 1"]).first().offsets == [0, 2]
+
+
 def test_generated_corpus(spark, small_data):
     pieces = corpus_pipeline.run(spark, small_data).toPandas()
     assert_gapless(pieces, 2048)
