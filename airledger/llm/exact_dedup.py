@@ -37,8 +37,8 @@ def find_exact_copies(
     checksum, so a collision of ``digest`` alone merges nothing. A round climbs ``levels_per_round`` levels of
     the tree, which makes it a merge of ``2 ** levels_per_round`` ways.
 
-    A null text equals the empty one. Rows without an id are ignored, and rows that share one count once. An empty
-    table gives no rows.
+    A null text equals the empty one, and texts of any length count whole. Rows without an id and other columns are
+    ignored, and rows that share an id count once. An empty table gives no rows.
     """
     return _find_copies(one_row_per_id(documents.select("doc_id", "text")), levels_per_round, digest)
 

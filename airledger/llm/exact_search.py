@@ -57,7 +57,8 @@ def top_k(
 
     Rows with a null id, vector or component take no part. Rows that share an id count once, with the smallest
     vector. Shorter vectors, empty ones included, are padded with zeros. Scores beyond 64 bits stop at that limit.
-    An empty input gives no rows. A task holds about ``block_components`` numbers of each side.
+    Other columns are ignored, whatever their names, and an empty input gives no rows. A task holds about
+    ``block_components`` numbers of each side, however long the vectors are.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

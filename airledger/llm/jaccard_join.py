@@ -36,7 +36,8 @@ class JaccardJoin:
     sets are indexed singly, those in up to ``class_limits[1]`` in pairs, and so on.
 
     A null text or one without words has an empty set and links with nothing. Texts of any length count whole. Rows
-    without an id are ignored, rows that share one count once, and an empty table gives no rows.
+    without an id are ignored, rows that share one count once, and an empty table gives no rows. Other columns play
+    no part, whatever their names.
     """
 
     def __init__(

@@ -40,7 +40,7 @@ def scan_licenses(
     that order, then in the order of the templates.
 
     A null or empty text has no words and no matches. Null ids and repeated rows are scanned like any others,
-    texts of any length are scanned whole, and an empty table gives no rows.
+    texts of any length are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     index = TemplateIndex(templates, min_coverage, slack)
     return documents.select("doc_id", per_text(index.scan, _RESULT).alias("scan")).select("doc_id", "scan.*")

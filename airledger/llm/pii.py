@@ -67,7 +67,7 @@ def find_pii(documents: DataFrame, model: Weights) -> DataFrame:
     different kinds may overlap; a decoded span that overlaps one of them gives way to it.
 
     A null or empty text has no spans. Null ids and repeated rows are scanned like any others, the time grows in
-    proportion to a text's length, and an empty table gives no rows.
+    proportion to a text's length, other columns are ignored, and an empty table gives no rows.
     """
 
     def spans(texts: Texts) -> pa.Array:

@@ -84,8 +84,9 @@ def train_quality_model(
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """One row per input row: doc_id and ``score``, the probability that its whole text is good.
 
-    The score depends on the text alone. A text without words, null included, is pooled to zeros and scored like
-    any other. Null ids and repeated rows are scored too, and an empty table gives no rows.
+    The score depends on the text alone, however long, and other columns are ignored. A text without words, null
+    included, is pooled to zeros and scored like any other. Null ids and repeated rows are scored too, and an empty
+    table gives no rows.
     """
 
     def score(texts: Texts) -> pa.Array:

@@ -34,7 +34,8 @@ def filter_urls(
 
     A null URL or one without ``://`` has an empty host and path and fits no rule. A null ``page_id`` is judged
     like any other, and rows equal in id, host and path give one row. Rules without a host or a verdict are
-    ignored, and one without a path fits every path. No pages give no rows.
+    ignored, and one without a path fits every path. A URL of any length has no more expressions than the rules
+    have shapes. Other columns are ignored, whatever their names, and no pages give no rows.
 
     Rules are broadcast if they measure at most ``broadcast_bytes``. Otherwise both sides are shuffled, and
     expressions that very many URLs share, such as ``com/``, are salted.
