@@ -136,6 +136,10 @@ class KeyedTable:
         """The declared columns of all rows."""
         return self._rows().select(*self.spec.columns)
 
+    def read_with_versions(self) -> DataFrame:
+        """All rows with their ``row_version``, if one is declared, for jobs that store them again."""
+        return self._rows().select(*self._stored_columns)
+
     def read_near(self, keys: DataFrame) -> DataFrame:
         """At least all rows of the partitions that ``keys`` fall in; distant ones are not even listed."""
         partitions = self._placed(keys, self._key).select(PARTITION).na.drop().distinct().collect()
@@ -205,9 +209,18 @@ class KeyedTable:
 
         The previous files stay beside the table, in a folder whose name says ``retired``.
         """
+        self.switch_to(self.prepare(rows))
+
+    def prepare(self, rows: DataFrame) -> str:
+        """Write and check a new edition beside the table, which stays as it is; returns the edition's folder."""
         edition, written = self._write_edition(rows, self.buckets)
         check_keys(written, self.spec)
-        self._switch_to(edition)
+        return edition
+
+    def switch_to(self, edition: str) -> None:
+        """Make a prepared edition the table."""
+        move(self.spark, edition, f"{self.location}.ready")
+        self.create()
 
     def reorganise(self, buckets: int) -> None:
         """Rewrite the same rows in another number of buckets. If they agree, switch as :meth:`replace` does."""
@@ -215,7 +228,7 @@ class KeyedTable:
         fingerprint = F.count("*"), F.sum(F.xxhash64(*self._stored_columns).cast("decimal(38,0)"))
         if written.agg(*fingerprint).first() != self._rows().agg(*fingerprint).first():
             raise RuntimeError(f"Table {self.name} changed while it was being reorganised")
-        self._switch_to(edition)
+        self.switch_to(edition)
 
     def _rows(self) -> DataFrame:
         return self.spark.sql(self._merged_sql(self._settled))
@@ -305,10 +318,6 @@ class KeyedTable:
             raise ValueError("A table needs at least one bucket")
         write_text(self.spark, f"{folder}/{LAYOUT_FILE}", json.dumps(asdict(self.spec) | {"buckets": buckets}))
 
-    def _switch_to(self, edition: str) -> None:
-        move(self.spark, edition, f"{self.location}.ready")
-        self.create()
-
     def _finish_switch(self) -> None:
         """Put a finished edition in place, also one that an interrupted application left."""
         if not path_exists(self.spark, f"{self.location}.ready"):

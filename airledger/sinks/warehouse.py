@@ -56,12 +56,14 @@ class Warehouse:
         self.rejects = Rejects(spark, f"{self.location}/rejects")
         self._tables: dict[str, KeyedTable] = {}
         self._views_file = f"{self.location}/views.json"
+        self._editions_file = f"{self.location}/editions.txt"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {sql_literal(self.location)}")
+        self._switch_to_listed_editions()
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, database: str | None = None) -> Self:
         """An existing warehouse with all its keyed tables and published views, found from its folder alone."""
-        folders = [path for path in list_folder(spark, location) if path.endswith(".parquet")]
+        folders = [path for path in list_folder(spark, location) if path.endswith((".parquet", ".parquet.ready"))]
         warehouse = cls(spark, location, database or unique_name("warehouse"))
         for folder in folders:
             if path_exists(spark, f"{folder}/{LAYOUT_FILE}"):
@@ -96,6 +98,16 @@ class Warehouse:
             self._tables[spec.name] = table
         return self._tables[spec.name]
 
+    def replace_together(self, *contents: tuple[TableSpec, DataFrame]) -> None:
+        """Replace tables that must agree with each other.
+
+        None is switched before all are written and checked. If the application dies between two switches, the next
+        one that opens the warehouse makes the others.
+        """
+        editions = [self.table(spec).prepare(rows) for spec, rows in contents]
+        write_text(self.spark, self._editions_file, "\n".join(edition.rpartition("/")[2] for edition in editions))
+        self._switch_to_listed_editions()
+
     def qualified(self, name: str) -> str:
         """The catalog name of one of this warehouse's tables or views."""
         return f"{self.database}.`{name}`"
@@ -125,3 +137,10 @@ class Warehouse:
     def _register_views(self, definitions: Mapping[str, str]) -> None:
         for name, definition in definitions.items():
             self.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS\n{definition}")
+
+    def _switch_to_listed_editions(self) -> None:
+        if not path_exists(self.spark, self._editions_file):
+            return
+        for name in read_text(self.spark, self._editions_file).splitlines():
+            if path_exists(self.spark, edition := f"{self.location}/{name}"):
+                self.table(stored_layout(self.spark, edition)[0]).switch_to(edition)
