@@ -33,6 +33,11 @@ def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.year_over_year_change(read_table(spark, data_dir, READINGS))
 
 
+def seasonal_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each pollutant is really rising or falling in each province over the years, and by how much a year."""
+    return trends.seasonal_trend_test(read_table(spark, data_dir, READINGS))
+
+
 def monthly_avg_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province and month at UTC+7: means, and the readings that came from another UTC month."""
     return trends.monthly_avg_local_time(read_table(spark, data_dir, READINGS))

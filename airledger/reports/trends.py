@@ -12,6 +12,9 @@ from airledger.schemas import INDEX, POLLUTANTS, PROVINCE_MONTH
 from airledger.workspace import checkpoint
 
 FEWEST_MONTHS_FOR_TREND = 3
+# The two-sided five per cent level of a normal score.
+SIGNIFICANT_Z = 1.96
+_LEAST_CHANGE = 1e-9
 
 
 def best_and_worst_month(readings: DataFrame, provinces: DataFrame) -> DataFrame:
@@ -104,22 +107,50 @@ def year_over_year_change(readings: DataFrame) -> DataFrame:
     has_year_before = F.lag("year").over(same_month) == F.col("year") - 1
     previous = F.when(has_year_before, F.lag("mean_value").over(same_month))
     norm = F.avg("mean_value").over(earlier_years)
+    return _monthly_concentrations(readings).select(
+        "province_id",
+        "pollutant",
+        "year",
+        "month",
+        "mean_value",
+        previous.alias("previous_year_value"),
+        F.try_divide("mean_value", previous).alias("year_ratio"),
+        F.count("*").over(earlier_years).cast("int").alias("norm_years"),
+        norm.alias("seasonal_norm"),
+        F.try_divide("mean_value", norm).alias("norm_ratio"),
+    )
+
+
+def seasonal_trend_test(readings: DataFrame, significant_z: float = SIGNIFICANT_Z) -> DataFrame:
+    """The seasonal Mann-Kendall test and Sen's slope for each province and pollutant.
+
+    Each monthly mean is compared with the same month of all earlier years, so seasons and gaps do not matter.
+    ``score`` counts rises minus falls and the slope is a median, so an outlying month moves neither much.
+    The calendar bounds the pairs of a province, however many readings it has.
+    """
+    same_month = Window.partitionBy("province_id", "pollutant", "month").orderBy("year")
+    earlier_years = same_month.rowsBetween(Window.unboundedPreceding, -1)
+    all_years = same_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    difference = F.col("mean_value") - F.col("earlier.mean_value")
+    change = F.when(F.abs(difference) < _LEAST_CHANGE, 0.0).otherwise(difference)
+    trend = F.when(F.col("z") > significant_z, "rising").when(F.col("z") < -significant_z, "falling").otherwise("none")
     return (
-        pollutant_means(readings, *year_and_month())
-        .unpivot(list(PROVINCE_MONTH), list(POLLUTANTS), "pollutant", "mean_value")
-        .where("mean_value IS NOT NULL")
-        .select(
-            "province_id",
-            "pollutant",
-            "year",
-            "month",
-            "mean_value",
-            previous.alias("previous_year_value"),
-            F.try_divide("mean_value", previous).alias("year_ratio"),
-            F.count("*").over(earlier_years).cast("int").alias("norm_years"),
-            norm.alias("seasonal_norm"),
-            F.try_divide("mean_value", norm).alias("norm_ratio"),
+        _monthly_concentrations(readings)
+        .repartition("province_id", "pollutant")
+        .withColumn("years", F.count("*").over(all_years))
+        .withColumn("earlier", F.collect_list(F.struct("year", "mean_value")).over(earlier_years))
+        .withColumn("earlier", F.explode("earlier"))
+        .groupBy("province_id", "pollutant")
+        .agg(
+            F.count("*").alias("pairs"),
+            F.sum(F.signum(change).cast("int")).alias("score"),
+            F.median(change / (F.col("year") - F.col("earlier.year"))).alias("slope_per_year"),
+            # A month of n years has the variance n(n - 1)(2n + 5) / 18, which is (2n + 5) / 9 for each pair.
+            (F.sum(2 * F.col("years") + 5) / 9).alias("variance"),
         )
+        .withColumn("z", (F.col("score") - F.signum("score")) / F.sqrt("variance"))
+        .withColumn("trend", trend)
+        .drop("variance")
     )
 
 
@@ -135,3 +166,9 @@ def monthly_avg_local_time(readings: DataFrame, zone: str = "+07:00") -> DataFra
             F.avg(finite("pm2_5")).alias("avg_pm2_5"),
         )
     )
+
+
+def _monthly_concentrations(readings: DataFrame) -> DataFrame:
+    """One ``mean_value`` per province, month and ``pollutant`` that has a usable value."""
+    means = pollutant_means(readings, *year_and_month())
+    return means.unpivot(list(PROVINCE_MONTH), list(POLLUTANTS), "pollutant", "mean_value").dropna(subset="mean_value")

@@ -206,3 +206,14 @@ def test_failures_are_grouped_by_their_first_error_without_its_numbers(spark, da
         ("Gave # - try #", 2, 2, "2024-01-01", "2024-01-02"),
         ("unknown", 2, 1, "2024-01-03", "2024-01-04"),
     ]
+
+
+def test_seasonal_trend_compares_like_months_and_shrugs_off_an_outlier(spark, data_folder):
+    januaries = [reading(1, f"{2018 + step}-01-01", co=value) for step, value in enumerate([1.0, 2.0, 3.0, 4.0, 900.0])]
+    julys = [reading(1, f"{year}-07-01", co=50.0, no=value) for year, value in ((2018, 9.0), (2022, 1.0))]
+    unpaired = [reading(2, "2018-01-01", co=1.0), reading(2, "2019-02-01", co=2.0), reading(2, "2019-01-01", co=-1.0)]
+    tested = queries.seasonal_trend_test(spark, data_folder(air_pollution=januaries + julys + unpaired))
+    assert tuples(tested) == [
+        (1, "co", 11, 10, 1.0, pytest.approx(9 / (300 / 18 + 1) ** 0.5), "rising"),
+        (1, "no", 1, -1, -2.0, 0.0, "none"),
+    ]
