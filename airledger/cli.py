@@ -9,15 +9,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from airledger.plans.backfill import backfill
 from airledger.plans.load import open_mirror, open_warehouse, own_responses, remote_service, run_load
 from airledger.plans.maintenance import rebuild_mirror
+from airledger.plans.renumbering import renumber
 from airledger.registry import all_queries
 from airledger.schemas import READINGS
 from airledger.session import build_session
 from airledger.settings import LoadSettings, Secrets
 from airledger.sinks.warehouse import Warehouse
+from airledger.sources.gazetteer import read_gazetteer
 from airledger.streaming.polling import LivePolls, Poller
 from airledger.streaming.readings import RefreshReadings
+from airledger.workspace import releasing_stages
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -31,7 +35,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="airledger", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
-    jobs = {"load": _load, "refresh": _refresh, "poll": _poll, "compact": _compact, "mirror": _mirror, "sql": _sql}
+    jobs = {
+        "load": _load,
+        "refresh": _refresh,
+        "poll": _poll,
+        "backfill": _backfill,
+        "renumber": _renumber,
+        "compact": _compact,
+        "mirror": _mirror,
+        "sql": _sql,
+    }
     runners = jobs | {"query": _query, "list": _list}
     commands = {name: subparsers.add_parser(name, help=run.__doc__) for name, run in runners.items()}
     for name, run in runners.items():
@@ -43,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     commands["sql"].add_argument("statement")
     commands["query"].add_argument("name", choices=all_queries(), metavar="name", help="one of those in the list")
     commands["query"].add_argument("data_dir", help="a warehouse, or any folder of <table>.parquet")
-    for name in ("sql", "query"):
+    for name in ("backfill", "renumber", "sql", "query"):
         commands[name].add_argument("--output", help="new folder for the result as Parquet, instead of a preview")
     return parser
 
@@ -51,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
 def _load(options: argparse.Namespace) -> None:
     """Fill or refresh the warehouse once."""
     settings = LoadSettings.from_file(options.settings)
-    run_load(build_session(), settings, Secrets.from_environment())
+    with releasing_stages(spark := build_session()):
+        run_load(spark, settings, Secrets.from_environment())
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -81,6 +95,25 @@ def _poll(options: argparse.Namespace) -> None:
     poller.start(since=int(time.time())).awaitTermination()
 
 
+def _backfill(options: argparse.Namespace) -> None:
+    """Ask the readings service for the hours of the configured dates that have no reading."""
+    settings, secrets = LoadSettings.from_file(options.settings), Secrets.from_environment()
+    with releasing_stages(spark := build_session()):
+        warehouse, mirror = open_warehouse(spark, settings), open_mirror(spark, settings, secrets)
+        _deliver(backfill(warehouse, remote_service(settings, secrets), settings, mirror), options.output)
+
+
+def _renumber(options: argparse.Namespace) -> None:
+    """Move the warehouse, and its mirror, to the province ids of the configured gazetteer."""
+    settings = LoadSettings.from_file(options.settings)
+    with releasing_stages(spark := build_session()):
+        gazetteer = read_gazetteer(spark, settings.required("gazetteer"))
+        report = renumber(open_warehouse(spark, settings), gazetteer, settings.provinces_at_centroid)
+        if mirror := open_mirror(spark, settings, Secrets.from_environment()):
+            rebuild_mirror(mirror, settings.warehouse)
+        _deliver(report, options.output)
+
+
 def _compact(options: argparse.Namespace) -> None:
     """Fold pending changes into the readings table, which makes reading it cheaper."""
     readings = open_warehouse(build_session(), LoadSettings.from_file(options.settings)).table(READINGS)
@@ -106,7 +139,8 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a query by name."""
-    _deliver(all_queries()[options.name](build_session(), options.data_dir), options.output)
+    with releasing_stages(spark := build_session()):
+        _deliver(all_queries()[options.name](spark, options.data_dir), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:

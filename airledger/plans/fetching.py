@@ -86,6 +86,11 @@ def history_slices(places: DataFrame, window: FetchWindow, slice_days: int = SLI
     ).withColumns({"start_epoch": start, "end_epoch": F.least(start + step, F.lit(window.end_epoch))})
 
 
+def history_requests(slices: DataFrame) -> DataFrame:
+    """One request for the history of each place and time range."""
+    return _as_requests(slices, "history")
+
+
 def current_requests(places: DataFrame) -> DataFrame:
     """One request for the current reading of each place."""
     no_time = F.lit(None).cast("bigint")
@@ -94,7 +99,7 @@ def current_requests(places: DataFrame) -> DataFrame:
 
 def window_requests(places: DataFrame, window: FetchWindow, slice_days: int = SLICE_DAYS) -> DataFrame:
     """Every request needed to cover the window at each place."""
-    history = _as_requests(history_slices(places, window, slice_days), "history")
+    history = history_requests(history_slices(places, window, slice_days))
     return history.unionByName(current_requests(places)) if window.with_current else history
 
 

@@ -1,6 +1,5 @@
 """The load jobs, run on a data folder. Those that write do so in a scratch warehouse, so each is a dry run."""
 
-import logging
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import UTC, datetime
@@ -9,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.operators.latest import newest_readings
 from airledger.plans import fetching, load, maintenance, population, provinces, readings, recovery
+from airledger.plans.backfill import backfill
+from airledger.plans.renumbering import renumber
 from airledger.schemas import (
     FEED,
     GAZETTEER,
@@ -23,7 +24,6 @@ from airledger.schemas import (
 )
 from airledger.settings import DATE_FORMAT, END_DATE, START_DATE, LoadSettings
 from airledger.sinks.database import Database
-from airledger.sinks.keyed_table import KeyViolation
 from airledger.sinks.rejects import Rejects
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.gazetteer import land_gazetteer, read_gazetteer
@@ -33,8 +33,6 @@ from airledger.sources.transport import RecordedTransport
 from airledger.views.publishing import query_views
 from airledger.workspace import spread
 
-logger = logging.getLogger(__name__)
-
 FIRST_LOAD_SUMMARY_SQL = """
     SELECT province_id, means.province_name, year, month,
            means.avg_air_quality_index, extremes.highest_air_quality_index, means.avg_pm2_5, exposure.total_population
@@ -94,6 +92,16 @@ def resume_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.chunk_report(reopened)
 
 
+def run_backfill(spark: SparkSession, data_dir: str, service: ReadingsService | None = None) -> DataFrame:
+    """Fetch and insert only the missing hours, and show what is still missing by province and month.
+
+    Without a ``service`` the recording answers.
+    """
+    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, PROVINCES, fed_by=RESPONSES)
+    settings = LoadSettings("backfill", warehouse.location, start_date=START_DATE, end_date=END_DATE)
+    return backfill(warehouse, service or RecordedService(read_table(spark, data_dir, RESPONSES)), settings)
+
+
 def build_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the gazetteer from CSV and write the province table; returns every numbered province."""
     csv_folder = land_gazetteer(read_table(spark, data_dir, GAZETTEER))
@@ -106,6 +114,12 @@ def upsert_provinces(spark: SparkSession, data_dir: str) -> DataFrame:
     return provinces.merge_gazetteer_edition(warehouse, read_table(spark, data_dir, GAZETTEER))
 
 
+def renumber_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move readings and head counts to the ids of a new gazetteer edition; shows what became of each old id."""
+    warehouse = Warehouse.copy_of(spark, data_dir, READINGS, PROVINCES, POPULATION)
+    return renumber(warehouse, read_table(spark, data_dir, GAZETTEER))
+
+
 def build_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the workbooks and write the population table; returns every count, matched to an id or not."""
     return population.load_population(Warehouse.scratch(spark), *read_tables(spark, data_dir, WORKBOOKS, PROVINCES))
@@ -218,22 +232,5 @@ def load_database_in_chunks(spark: SparkSession, data_dir: str, database: Databa
     return readings.monthly_load_status(database.read_table(READINGS.name, split_by="province_id"))
 
 
-def rebuild_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """A rebuild drill: overwrite a stale relational database with the stored tables, and total what it then holds.
-
-    An overwrite with repeated keys follows, which must be refused and lose nothing. Without a ``database`` an
-    embedded one is used, which works on a single machine only.
-    """
-    database = database or Database.embedded(spark)
-    database.overwrite(_newest_deliveries(spark, data_dir, Rejects.scratch(spark)), READINGS)
-    maintenance.rebuild_mirror(database, data_dir)
-    counts = read_table(spark, data_dir, POPULATION)
-    try:
-        database.overwrite(counts.union(counts), POPULATION)
-    except KeyViolation as refusal:
-        logger.warning("Overwrite refused: %s", refusal)
-    return maintenance.mirror_totals(database)
-
-
 def _newest_deliveries(spark: SparkSession, data_dir: str, rejects: Rejects) -> DataFrame:
     return newest_readings(readings.accept_feed(read_table(spark, data_dir, FEED), rejects))

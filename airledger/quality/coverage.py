@@ -1,6 +1,6 @@
 """Which hours of the configured range are missing, and the requests that would fetch them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airledger.functions.times import HOURS_PER_DAY, SECONDS_PER_HOUR, hour_bit, hour_start
@@ -8,17 +8,36 @@ from airledger.plans.fetching import FetchWindow, locations
 from airledger.settings import END_DATE, SLICE_DAYS, START_DATE
 
 
-def coverage_gaps(places: DataFrame, readings: DataFrame, window: FetchWindow) -> DataFrame:
+def hour_bounds(window: FetchWindow) -> tuple[Column, Column]:
+    """The number of the window's first clock hour, and of the one after its last whole one."""
+    return F.lit(window.start_epoch // SECONDS_PER_HOUR), F.lit(window.end_epoch // SECONDS_PER_HOUR)
+
+
+def within_hours(window: FetchWindow) -> Column:
+    """Whether a reading lies in the window's clock hours."""
+    since, until = map(hour_start, hour_bounds(window))
+    return (F.col("date_time") >= since) & (F.col("date_time") < until)
+
+
+def day_number() -> Column:
+    """The ``day`` of a reading, counted from the epoch."""
+    return F.unix_date(F.col("date_time").cast("date")).alias("day")
+
+
+def covered_days(readings: DataFrame, window: FetchWindow, *figures: Column) -> DataFrame:
+    """Per province and ``day`` of the window: the hours ``covered`` by a reading, as bits, and further aggregates."""
+    inside = readings.where(within_hours(window))
+    return inside.groupBy("province_id", day_number()).agg(F.bit_or(hour_bit()).alias("covered"), *figures)
+
+
+def coverage_gaps(places: DataFrame, days: DataFrame, window: FetchWindow) -> DataFrame:
     """Each place's longest runs of hours without a reading, from hour number ``gap_start`` up to ``gap_end``.
 
-    A day's hours are gathered as bits, and only those that begin or end a covered run are then sorted.
+    Of the hours in :func:`covered_days`, only those that begin or end a covered run are sorted.
     """
-    first_hour, end_hour = (F.lit(epoch // SECONDS_PER_HOUR) for epoch in (window.start_epoch, window.end_epoch))
+    first_hour, end_hour = hour_bounds(window)
     edges = (
-        readings.where((F.col("date_time") >= hour_start(first_hour)) & (F.col("date_time") < hour_start(end_hour)))
-        .groupBy("province_id", F.unix_date(F.col("date_time").cast("date")).alias("day"))
-        .agg(F.bit_or(hour_bit()).alias("covered"))
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
+        days.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
         .selectExpr(
             "province_id",
             f"day * {HOURS_PER_DAY} + bit AS hour",
@@ -43,7 +62,8 @@ def find_coverage_gaps(
     readings: DataFrame, provinces: DataFrame, start_date: str = START_DATE, end_date: str = END_DATE
 ) -> DataFrame:
     """The stretches of hours in a date range for which a province has no reading."""
-    return coverage_gaps(locations(provinces), readings, FetchWindow.between(start_date, end_date)).select(
+    window = FetchWindow.between(start_date, end_date)
+    return coverage_gaps(locations(provinces), covered_days(readings, window), window).select(
         "province_id",
         hour_start(F.col("gap_start")).alias("gap_start"),
         hour_start(F.col("gap_end")).alias("gap_end"),
@@ -56,12 +76,17 @@ def plan_backfill_requests(
 ) -> DataFrame:
     """History requests for the missing hours only: one per province and 30-day slice with gaps, trimmed to them."""
     window = FetchWindow.between(start_date, end_date)
-    origin, length = window.start_epoch // SECONDS_PER_HOUR, SLICE_DAYS * HOURS_PER_DAY
+    return gap_slices(locations(provinces), covered_days(readings, window), window)
+
+
+def gap_slices(places: DataFrame, days: DataFrame, window: FetchWindow, slice_days: int = SLICE_DAYS) -> DataFrame:
+    """Per place and slice of the window: the range from its first missing hour through its last, and their number."""
+    origin, length = window.start_epoch // SECONDS_PER_HOUR, slice_days * HOURS_PER_DAY
     slices = F.expr(f"sequence(int((gap_start - {origin}) DIV {length}), int((gap_end - 1 - {origin}) DIV {length}))")
     since = F.greatest("gap_start", origin + F.col("slice_no") * length).cast("bigint")
     until = F.least("gap_end", origin + (F.col("slice_no") + 1) * length).cast("bigint")
     return (
-        coverage_gaps(locations(provinces), readings, window)
+        coverage_gaps(places, days, window)
         .withColumn("slice_no", F.explode(slices))
         .groupBy("province_id", "slice_no", "lat", "long")
         .agg(
