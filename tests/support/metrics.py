@@ -11,6 +11,21 @@ from pyspark.sql import SparkSession
 
 def rows_read_by_stage(spark: SparkSession, work: Callable[[], object]) -> list[int]:
     """The number of rows that each stage read from files while ``work`` ran."""
+    rows = Counter()
+    for task in _tasks(spark, work):
+        rows[task["Stage ID"]] += task["Task Metrics"]["Input Metrics"]["Records Read"]
+    return list(rows.values())
+
+
+def rows_shuffled_by_stage(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """The number of rows that each stage wrote to a shuffle while ``work`` ran."""
+    rows = Counter()
+    for task in _tasks(spark, work):
+        rows[task["Stage ID"]] += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
+    return list(rows.values())
+
+
+def _tasks(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -26,9 +41,4 @@ def rows_read_by_stage(spark: SparkSession, work: Callable[[], object]) -> list[
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "work").read_text().splitlines())
-
-    rows = Counter()
-    for event in events:
-        if "Task Metrics" in event:
-            rows[event["Stage ID"]] += event["Task Metrics"]["Input Metrics"]["Records Read"]
-    return list(rows.values())
+    return [event for event in events if "Task Metrics" in event]
