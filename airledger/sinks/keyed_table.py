@@ -11,9 +11,10 @@ they were. Each table has one writer at a time.
 
 import json
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,9 @@ from airledger.workspace import (
 FOLD_SHARE = 0.2
 LAYOUT_FILE = "_layout.json"
 _LISTED_PARTITIONS, _PARTITION_RANGES = 1_000, 50
+# A partition of this size fills files of its own, so reorganising need not shuffle it.
+_LARGE_PARTITION_ROWS = 200_000
+_ROWS_PER_FILE, _PARTITIONS_PER_WRITE = 1_500_000, 100
 
 
 class KeyViolation(ValueError):
@@ -233,7 +237,7 @@ class KeyedTable:
 
     def prepare(self, rows: DataFrame) -> str:
         """Write and check a new edition beside the table, which stays as it is; returns the edition's folder."""
-        edition, written = self._write_edition(rows, self.buckets)
+        edition, written = self._write_edition([self._clustered(self._as_stored(rows))], self.buckets)
         check_keys(written, self.spec)
         return edition
 
@@ -244,7 +248,7 @@ class KeyedTable:
 
     def reorganise(self, buckets: int) -> None:
         """Rewrite the same rows in another number of buckets. If they agree, switch as :meth:`replace` does."""
-        edition, written = self._write_edition(self._rows(), buckets)
+        edition, written = self._write_edition(self._regrouped(buckets), buckets)
         fingerprint = F.count("*"), F.sum(F.xxhash64(*self._stored_columns).cast("decimal(38,0)"))
         if written.agg(*fingerprint).first() != self._rows().agg(*fingerprint).first():
             raise RuntimeError(f"Table {self.name} changed while it was being reorganised")
@@ -336,11 +340,37 @@ class KeyedTable:
         kept = settled.join(changes.broadcast_if_few(changes.rows.select(*self._key)), self._key, "left_anti")
         self._write(kept.unionByName(changes.rows), self._settled, overwrite=True)
 
-    def _write_edition(self, rows: DataFrame, buckets: int) -> tuple[str, DataFrame]:
+    def _regrouped(self, buckets: int) -> Iterator[DataFrame]:
+        """All current rows in portions, each arranged for writing in another number of buckets.
+
+        A row never leaves its period, so a large partition's files are merged and sorted by the tasks that read them.
+        Only small partitions, pending rows and the rows that those may replace are shuffled.
+        """
+
+        def moved(rows: DataFrame) -> DataFrame:
+            return rows.select(*self._stored_columns, _partition_of(self.spec, buckets).alias(PARTITION))
+
+        sizes, (waiting, _) = _partition_sizes(self.spark.table(self._settled)), self._backlog()
+        large = sorted(number for number, size in sizes.items() if size >= _LARGE_PARTITION_ROWS)
+        yield self._clustered(moved(self._rows().where(~F.col(PARTITION).isin(large))))
+        for numbers in batched(large, _PARTITIONS_PER_WRITE):
+            # At least two tasks each, because Spark runs a union of single partitions as one task.
+            scans = (self._settled_in([number]).coalesce(sizes[number] // _ROWS_PER_FILE + 2) for number in numbers)
+            rows = moved(reduce(DataFrame.union, scans))
+            if pending_size := sum(waiting[number] for number in numbers):
+                pending = self.spark.table(self._pending).where(_covering(numbers))
+                changed = KeyFilter(self._key, pending_size)
+                doubtful = changed.candidates(self._settled_in(numbers), pending)
+                kept = doubtful.join(never_broadcast(pending.select(*self._key)), self._key, "left_anti")
+                merged = moved(kept.unionByName(self._latest(pending))).hint("rebalance", PARTITION)
+                rows = changed.others(rows, pending).unionByName(merged)
+            yield rows.sortWithinPartitions(PARTITION, *self._key)
+
+    def _write_edition(self, portions: Iterable[DataFrame], buckets: int) -> tuple[str, DataFrame]:
         """Write a whole new table beside this one; returns its folder and its rows."""
         folder = f"{self.location}.{unique_name('edition')}"
-        placed = self._as_stored(rows).withColumn(PARTITION, _partition_of(self.spec, buckets))
-        self._clustered(placed).write.partitionBy(PARTITION).parquet(folder)
+        for rows in portions:
+            rows.write.mode("append").partitionBy(PARTITION).parquet(folder)
         self._write_layout(folder, buckets)
         return folder, self.spark.read.schema(self._ddl).parquet(folder)
 

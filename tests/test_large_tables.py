@@ -53,3 +53,19 @@ def test_rows_under_many_keys_of_another_type_are_all_found(spark, changed):
     found = tuples(changed.table(PAIRS).read_under(spark.range(5_000)))
     assert found[:5_000] == [(number, int(number % 10 == 0)) for number in range(5_000)]
     assert len(found) < 10_000
+
+
+def test_reorganising_merges_the_files_of_large_partitions_without_shuffling_them(spark, changed):
+    table = changed.table(PAIRS)
+    for number in (-3, -6, -9, -12, STORED):
+        table.append(spark.sql(f"SELECT {number} AS id, 2 AS value"))
+
+    assert largest_shuffle(spark, lambda: table.reorganise(1)) < 1.2 * CHANGED
+    assert sum("/part=0/" in file for file in table.read().inputFiles()) <= 3
+    assert value_counts(table.read()) == [*AFTER_CHANGE, (2, 5)]
+
+
+def test_rows_of_large_partitions_are_found_in_their_new_buckets(spark, changed):
+    table = changed.table(PAIRS)
+    table.reorganise(3)
+    assert value_counts(table.read_near(spark.range(1))) == [(value, count // 6) for value, count in AFTER_CHANGE]
