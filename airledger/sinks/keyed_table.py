@@ -44,6 +44,8 @@ _LISTED_PARTITIONS, _PARTITION_RANGES = 1_000, 50
 # A partition of this size fills files of its own, so reorganising need not shuffle it.
 _LARGE_PARTITION_ROWS = 200_000
 _ROWS_PER_FILE, _PARTITIONS_PER_WRITE = 1_500_000, 100
+# Smaller files than this, on average, cost their readers more than a shuffle costs the writer.
+_LEAST_ROWS_PER_FILE = 20_000
 
 
 class KeyViolation(ValueError):
@@ -182,6 +184,18 @@ class KeyedTable:
         """Add rows without reading or checking anything. The caller answers for their keys."""
         self._write(self._as_stored(rows), self._settled)
 
+    def append_scan(self, scan: DataFrame) -> None:
+        """Like :meth:`append`, for a large file scan: each task sorts and writes the rows that it reads.
+
+        A first pass counts the files that this would give. If they are too small, the rows are shuffled after all.
+        """
+        rows = self._as_stored(scan)
+        files = rows.select(F.spark_partition_id().alias("task"), PARTITION).groupBy("task", PARTITION).count()
+        if (files.agg(F.avg("count")).first()[0] or 0) < _LEAST_ROWS_PER_FILE:
+            self._write(rows, self._settled)
+        else:
+            self._insert_into(rows.sortWithinPartitions(PARTITION, *self._key), self._settled)
+
     def insert(self, rows: DataFrame) -> None:
         """Add rows, or none of them if any key is null, repeated or already stored."""
         batch = self._check(rows)
@@ -404,6 +418,9 @@ class KeyedTable:
         return rows.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self._key)
 
     def _write(self, rows: DataFrame, table: str, overwrite: bool = False) -> None:
-        self._clustered(rows.select(*self.spark.table(table).columns)).write.insertInto(table, overwrite)
+        self._insert_into(self._clustered(rows), table, overwrite)
+
+    def _insert_into(self, rows: DataFrame, table: str, overwrite: bool = False) -> None:
+        rows.select(*self.spark.table(table).columns).write.insertInto(table, overwrite)
         # The rows of a micro-batch belong to another session, whose write this one would not notice.
         self.spark.catalog.refreshTable(table)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airledger.functions.text import sql_literal
 from airledger.schemas import TableSpec
+from airledger.session import new_session
 from airledger.sinks.keyed_table import LAYOUT_FILE, KeyedTable, stored_layout
 from airledger.sinks.rejects import Rejects
 from airledger.sources.tables import read_table, table_path
@@ -27,6 +28,8 @@ from airledger.workspace import (
 
 # With splits of 128 MB this makes a bucket 64 GB, or about 1 GB a month over five years.
 SPLITS_PER_BUCKET = 512
+# A table of more splits is copied without a shuffle, in splits small enough for a task to sort in memory.
+_FEW_SPLITS, _COPY_SPLIT_SIZE = 4, "16m"
 # All threads of a session share its current database.
 _CURRENT_DATABASE_LOCK = threading.Lock()
 
@@ -36,6 +39,16 @@ def buckets_for(*scans: DataFrame) -> int:
     return sum(map(split_count, scans)) // SPLITS_PER_BUCKET + 1
 
 
+def _copy_into(table: KeyedTable, data_dir: str) -> None:
+    rows = read_table(table.spark, data_dir, table.spec)
+    if split_count(rows) <= _FEW_SPLITS:
+        table.append(rows)
+        return
+    session = new_session(table.spark)
+    session.conf.set("spark.sql.files.maxPartitionBytes", _COPY_SPLIT_SIZE)
+    table.append_scan(read_table(session, data_dir, table.spec))
+
+
 class Warehouse:
     """Tables, views and rejected rows. Its folder is also a data folder that every report can read.
 
@@ -86,8 +99,7 @@ class Warehouse:
         sources = [read_table(spark, data_dir, spec) for spec in specs]
         expected = [read_table(spark, data_dir, fed_by)] if fed_by else []
         warehouse = cls.scratch(spark, buckets_for(*sources, *expected))
-        copies = (partial(warehouse.table(spec).append, rows) for spec, rows in zip(specs, sources, strict=True))
-        concurrently(spark, *copies)
+        concurrently(spark, *(partial(_copy_into, warehouse.table(spec), data_dir) for spec in specs))
         return warehouse
 
     def table(self, spec: TableSpec) -> KeyedTable:

@@ -1,5 +1,7 @@
 """Loads and reads shuffle the rows that change, not the table, also when their keys are too many to broadcast."""
 
+from dataclasses import replace
+
 import pytest
 
 from airledger.schemas import TableSpec
@@ -69,3 +71,16 @@ def test_rows_of_large_partitions_are_found_in_their_new_buckets(spark, changed)
     table = changed.table(PAIRS)
     table.reorganise(3)
     assert value_counts(table.read_near(spark.range(1))) == [(value, count // 6) for value, count in AFTER_CHANGE]
+
+
+def test_copy_is_shuffled_only_if_its_files_would_be_tiny(spark, tmp_path, set_option):
+    def copy(spec=PAIRS):
+        rows = Warehouse.copy_of(spark, str(tmp_path), spec).table(spec).read()
+        assert tuples(rows.selectExpr("count(*)", "sum(id)")) == [(STORED, sum(range(STORED)))]
+        return rows
+
+    set_option("spark.sql.files.maxPartitionBytes", "4m")
+    set_option("spark.sql.files.openCostInBytes", "16m")
+    pairs(spark, 0).write.parquet(str(tmp_path / "pairs.parquet"))
+    assert largest_shuffle(spark, copy) < 100
+    assert len(copy(replace(PAIRS, period="id % 10")).inputFiles()) == 10
