@@ -150,7 +150,7 @@ class KeyedTable:
         )
         if not is_new:
             self.spark.catalog.recoverPartitions(self._settled)
-        self._define_view()
+        self._define_view(self._pending_size())
 
     def read(self) -> DataFrame:
         """The declared columns of all rows."""
@@ -241,6 +241,7 @@ class KeyedTable:
             nothing_settled = f"(SELECT * FROM {self._settled} WHERE false)"
             self._rewrite(_Batch(self.spark.sql(self._merged_sql(nothing_settled)), sizes))
             self._write(checkpoint(self.spark.table(self._pending).limit(0)), self._pending, overwrite=True)
+            self._define_view(0)
 
     def replace(self, rows: DataFrame) -> None:
         """Recreate the table with only ``rows``, which are written and checked before anything is switched.
@@ -292,11 +293,12 @@ class KeyedTable:
         if not self.spark.catalog.tableExists(self._pending):
             columns = f"{self._ddl}, {CHANGE} bigint"
             self.spark.sql(f"CREATE TABLE {self._pending} ({columns}) USING parquet LOCATION {sql_literal(folder)}")
-            self._define_view()
+            self._define_view(self._pending_size())
         return True
 
-    def _define_view(self) -> None:
-        columns, rows = ", ".join(f"`{name}`" for name in self.spec.columns), self._merged_sql(self._settled)
+    def _define_view(self, pending_size: int) -> None:
+        columns = ", ".join(f"`{name}`" for name in self.spec.columns)
+        rows = self._merged_sql(self._settled, pending_size)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {columns} FROM ({rows})")
 
     def _check(self, rows: DataFrame) -> _Batch:
@@ -337,6 +339,7 @@ class KeyedTable:
         make_folder(self.spark, pending_path(self.location))
         self._has_pending()
         self._write(changes.rows.withColumn(CHANGE, F.lit(last_change + 1)), self._pending)
+        self._define_view(sizes.total())
         if is_due:
             self.fold()
 

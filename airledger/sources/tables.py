@@ -66,10 +66,11 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     if not path_exists(spark, pending_path(location)):
         reader = spark.read if spec.has_more_columns else spark.read.schema(spec.ddl)
         return reader.parquet(location).drop(PARTITION)
+    pending = spark.read.schema(f"{spec.ddl}, {PARTITION} bigint, {CHANGE} bigint").parquet(pending_path(location))
     return spark.sql(
-        merged_sql([*spec.columns, PARTITION], spec.key, "{settled}", "{pending}"),
+        merged_sql([*spec.columns, PARTITION], spec.key, "{settled}", "{pending}", pending.count()),
         settled=spark.read.schema(f"{spec.ddl}, {PARTITION} bigint").parquet(location),
-        pending=spark.read.schema(f"{spec.ddl}, {PARTITION} bigint, {CHANGE} bigint").parquet(pending_path(location)),
+        pending=pending,
     ).drop(PARTITION)
 
 

@@ -7,6 +7,7 @@ import pytest
 from airledger.schemas import TableSpec
 from airledger.sinks import keyed_table
 from airledger.sinks.warehouse import Warehouse
+from airledger.sources.tables import read_table
 from tests.support.metrics import rows_shuffled_by_stage
 from tests.support.tables import tuples
 
@@ -84,3 +85,12 @@ def test_copy_is_shuffled_only_if_its_files_would_be_tiny(spark, tmp_path, set_o
     pairs(spark, 0).write.parquet(str(tmp_path / "pairs.parquet"))
     assert largest_shuffle(spark, copy) < 100
     assert len(copy(replace(PAIRS, period="id % 10")).inputFiles()) == 10
+
+
+def test_views_and_reports_read_many_pending_rows_without_shuffling_the_table(spark, changed):
+    def read_in_every_way():
+        for warehouse in (changed, Warehouse.open(spark, changed.location)):
+            assert value_counts(warehouse.sql("SELECT * FROM pairs")) == AFTER_CHANGE
+        assert value_counts(read_table(spark, changed.location, PAIRS)) == AFTER_CHANGE
+
+    assert largest_shuffle(spark, read_in_every_way) < 1.2 * CHANGED
