@@ -94,3 +94,22 @@ def test_views_and_reports_read_many_pending_rows_without_shuffling_the_table(sp
         assert value_counts(read_table(spark, changed.location, PAIRS)) == AFTER_CHANGE
 
     assert largest_shuffle(spark, read_in_every_way) < 1.2 * CHANGED
+
+
+def test_large_batch_is_compared_without_shuffling_the_table(spark):
+    def upsert_twice():
+        for previous in (0, 1):
+            merged = table.upsert(pairs(spark, 1, step=STORED // CHANGED))
+            assert tuples(merged.groupBy("action", "previous.value").count()) == [("updated", previous, CHANGED)]
+        assert value_counts(table.read()) == AFTER_CHANGE
+
+    table = Warehouse.scratch(spark).table(PAIRS)
+    table.append(pairs(spark, 0))
+    assert largest_shuffle(spark, upsert_twice) < 1.2 * CHANGED
+
+
+def test_large_insert_is_refused_only_for_a_key_that_is_really_stored(spark, changed):
+    with pytest.raises(keyed_table.KeyViolation, match="already stored"):
+        changed.table(PAIRS).insert(spark.range(-500, 1).selectExpr("id", "2 AS value"))
+    changed.table(PAIRS).insert(spark.range(-500, 0).selectExpr("id", "2 AS value"))
+    assert value_counts(changed.table(PAIRS).read()) == [*AFTER_CHANGE, (2, 500)]
