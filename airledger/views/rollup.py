@@ -75,7 +75,7 @@ def refresh_rollup(warehouse: Warehouse, changed: DataFrame) -> None:
     """Redo the stored rollup for the province-months of readings that were just upserted.
 
     They are aggregated afresh rather than adjusted, because a correction can lower a maximum. Only the
-    touched months are read. Other provinces are dropped before the aggregation where that needs no shuffle.
+    touched months are read. Nearly all rows of other provinces are dropped before the aggregation.
     """
     touched = checkpoint(touched_months(changed))
     days = F.expr("explode(sequence(make_date(year, month, 1), last_day(make_date(year, month, 1))))")

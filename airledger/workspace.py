@@ -12,6 +12,8 @@ from py4j.java_gateway import JavaObject
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from airledger.operators.key_filter import KeyFilter
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # About 50 MB as a hash table.
 BROADCAST_KEY_LIMIT = 500_000
@@ -176,12 +178,12 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Drop rows that match none of ``keys``, if those are few enough to broadcast. Otherwise all rows stay.
+    """Drop rows that match none of ``keys``. If those are too many to broadcast, a few such rows stay.
 
-    This spares a later aggregation the rows that a small batch cannot concern, and never costs a shuffle.
+    This spares a later aggregation the rows that a batch cannot concern, and never shuffles them.
     """
-    if keys.count() > BROADCAST_KEY_LIMIT:
-        return rows
+    if (size := keys.count()) > BROADCAST_KEY_LIMIT:
+        return KeyFilter(keys.columns, size).candidates(rows, keys)
     return rows.join(keys.hint("broadcast"), keys.columns, "left_semi")
 
 

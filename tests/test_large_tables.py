@@ -8,6 +8,7 @@ from airledger.schemas import TableSpec
 from airledger.sinks import keyed_table
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.tables import read_table
+from airledger.workspace import narrowed_to
 from tests.support.metrics import rows_shuffled_by_stage
 from tests.support.tables import tuples
 
@@ -113,3 +114,10 @@ def test_large_insert_is_refused_only_for_a_key_that_is_really_stored(spark, cha
         changed.table(PAIRS).insert(spark.range(-500, 1).selectExpr("id", "2 AS value"))
     changed.table(PAIRS).insert(spark.range(-500, 0).selectExpr("id", "2 AS value"))
     assert value_counts(changed.table(PAIRS).read()) == [*AFTER_CHANGE, (2, 500)]
+
+
+def test_untouched_rows_are_dropped_however_many_keys_are_touched(spark, monkeypatch):
+    monkeypatch.setattr("airledger.workspace.BROADCAST_KEY_LIMIT", 100)
+    rows = narrowed_to(pairs(spark, 0), spark.range(CHANGED))
+    [(touched, kept)] = tuples(rows.selectExpr(f"count_if(id < {CHANGED})", "count(*)"))
+    assert touched == CHANGED and kept < 1.2 * CHANGED
