@@ -66,8 +66,11 @@ class RequestLimits:
 
 
 def _paced(seconds_apart: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The time spent on other work since the last batch counts towards the next one's wait, and no further."""
+    released = time.monotonic()
     for batch in batches:
-        time.sleep(seconds_apart * batch.num_rows)
+        time.sleep(max(0.0, released + seconds_apart * batch.num_rows - time.monotonic()))
+        released = time.monotonic()
         yield batch
 
 

@@ -66,14 +66,17 @@ class RecordedPolls:
         own = spread(responses, "response_id").drop("province_id").join(places, ["lat", "long"])
         hour = F.when(F.col("endpoint") == "history", F.col("date_time"))
         asked_at = _next_poll(F.greatest("fetched_at", hour), interval)
-        told = accept_responses(own, rejects).withColumns({"hour": hour, "asked_at": asked_at})
-        newest = keep_last(told, ["province_id", "endpoint", "hour", "asked_at"], [ROW_VERSION])
-        return cls(materialize(newest.select(*READINGS.columns, ROW_VERSION, "endpoint", "asked_at", "dt")))
+        told = accept_responses(own, rejects).withColumn("asked_at", asked_at)
+        return cls(materialize(told.select(*READINGS.columns, ROW_VERSION, "endpoint", "asked_at", "dt")))
 
     def readings(self, places: DataFrame, polls: Polls) -> DataFrame:
-        """For each poll: the newest record of every time in its look-back, and the newest current record."""
+        """For each poll: the records in its look-back, with their versions, and the newest current record."""
+        request = ["province_id", "endpoint", "asked_at"]
         news = self.news.where(F.col("asked_at").between(polls.after_epoch, polls.last_epoch))
-        answered = news.join(self.limits.release(poll_requests(places, polls)), ["province_id", "endpoint", "asked_at"])
+        current = keep_last(news.where("endpoint = 'current'"), request, [ROW_VERSION])
+        # Spark would judge the requests by the size of the places, and gather them all on one machine to broadcast.
+        requests = self.limits.release(poll_requests(places, polls)).hint("shuffle_hash")
+        answered = news.where("endpoint = 'history'").unionByName(current).join(requests, request)
         return answered.where("endpoint = 'current' OR dt >= start_epoch")
 
 
