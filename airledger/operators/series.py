@@ -1,6 +1,6 @@
 """Readings reduced to regular hours, days, months and years.
 
-Every reduction aggregates before it shuffles. Afterwards the calendar bounds the rows of a province,
+Every reduction to days or more aggregates before it shuffles. Afterwards the calendar bounds the rows of a province,
 at 8,784 hours a year, however often it was polled, so windows over a province are safe.
 """
 
@@ -15,6 +15,7 @@ from airledger.schemas import INDEX, POLLUTANTS
 
 # Hourly values needed for a 24-hour mean to count.
 HOURS_FOR_VALID_DAY = 18
+_READINGS_PER_TASK = 500_000
 
 
 def usable_values(readings: DataFrame) -> DataFrame:
@@ -43,8 +44,14 @@ def monthly_index(readings: DataFrame) -> DataFrame:
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
-    """The mean of each pollutant's usable values, per province and numbered ``hour`` with any reading."""
-    return pollutant_means(readings, hour_number().alias("hour"))
+    """The mean of each pollutant's usable values, per province and numbered ``hour`` with any reading.
+
+    Most hours have a single reading, so aggregating before the shuffle would hold a whole split in memory and save
+    little. The readings are counted instead, and dealt to as many tasks as keep each one's share the same.
+    """
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, readings.count() // _READINGS_PER_TASK + 1)
+    hours = readings.withColumn("hour", hour_number()).repartition(tasks, "province_id", "hour")
+    return pollutant_means(hours, F.col("hour"))
 
 
 def pm2_5_by_hour_of_day(readings: DataFrame) -> DataFrame:
