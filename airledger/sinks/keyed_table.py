@@ -15,6 +15,7 @@ from collections.abc import Collection, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import batched, pairwise
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ from airledger.workspace import (
 FOLD_SHARE = 0.2
 LAYOUT_FILE = "_layout.json"
 _LISTED_PARTITIONS, _PARTITION_RANGES = 1_000, 50
-# A partition of this size fills files of its own, so reorganising need not shuffle it.
+# A partition of this size fills files of its own, so rewriting need not shuffle it.
 _LARGE_PARTITION_ROWS = 200_000
 _ROWS_PER_FILE, _PARTITIONS_PER_WRITE = 1_500_000, 100
 # Smaller files than this, on average, cost their readers more than a shuffle costs the writer.
@@ -59,14 +60,19 @@ class _Batch:
     rows: DataFrame
     sizes: Counter
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the keys are few enough to broadcast."""
+        return self.sizes.total() <= BROADCAST_KEY_LIMIT
+
     def broadcast_if_few(self, keys: DataFrame) -> DataFrame:
         """Send some of a small batch's keys to the stored rows, which spares those a shuffle."""
-        return F.broadcast(keys) if self.sizes.total() <= BROADCAST_KEY_LIMIT else never_broadcast(keys)
+        return F.broadcast(keys) if self.is_small else never_broadcast(keys)
 
     def narrow(self, stored: DataFrame, key: list[str]) -> DataFrame:
         """Without a shuffle, the stored rows that have this batch's keys and, if it is large, a few others."""
         near, keys = stored.where(_covering(self.sizes)), self.rows.select(*key)
-        if self.sizes.total() <= BROADCAST_KEY_LIMIT:
+        if self.is_small:
             return near.join(F.broadcast(keys), key, "left_semi")
         return KeyFilter(key, self.sizes.total()).candidates(near, keys)
 
@@ -105,6 +111,10 @@ def _partition_sizes(rows: DataFrame) -> Counter:
     return Counter(dict(rows.where(F.col(PARTITION).isNotNull()).groupBy(PARTITION).count().collect()))
 
 
+def _large_partitions(sizes: Counter) -> list[int]:
+    return sorted(number for number, size in sizes.items() if size >= _LARGE_PARTITION_ROWS)
+
+
 def _covering(partitions: Collection[int]) -> str:
     """A filter of bounded length. Very many partitions are covered by ranges, which leave out the widest gaps."""
     ordered = sorted(partitions)
@@ -336,13 +346,22 @@ class KeyedTable:
         if is_due and not waiting:
             self._rewrite(changes)
             return
-        make_folder(self.spark, pending_path(self.location))
-        self._has_pending()
-        self._write(changes.rows.withColumn(CHANGE, F.lit(last_change + 1)), self._pending)
+        self._append_pending(changes, last_change + 1)
         self._define_view(sizes.total())
         if is_due:
             self.fold()
 
+    def _append_pending(self, changes: _Batch, number: int) -> None:
+        """Pending rows share one folder, so many changes fill files where they are, without a shuffle."""
+        make_folder(self.spark, pending_path(self.location))
+        self._has_pending()
+        rows = changes.rows.withColumn(CHANGE, F.lit(number))
+        if changes.is_small:
+            self._write(rows, self._pending)
+        else:
+            shares = rows.coalesce(changes.sizes.total() // _LEAST_ROWS_PER_FILE + 1)
+            self._insert_into(shares.sortWithinPartitions(PARTITION, *self._key), self._pending)
+
     def _backlog(self) -> tuple[Counter, int]:
         """The number of pending rows in each partition, and the number of the last change."""
         if not self._has_pending():
@@ -351,11 +370,36 @@ class KeyedTable:
         return Counter({number: size for number, size, _ in partitions}), max((row[2] for row in partitions), default=0)
 
     def _rewrite(self, changes: _Batch) -> None:
-        settled = self._settled_in(changes.sizes)
+        """Overwrite the partitions that the changes fall in, all in one job.
+
+        Under many changes, a large partition sends only the rows that those may replace through a shuffle.
+        """
+        settled, keys = self._settled_in(changes.sizes), changes.rows.select(*self._key)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            kept = stored.join(changes.broadcast_if_few(keys), self._key, "left_anti")
+            return kept.unionByName(changes.rows).hint("rebalance", PARTITION)
+
         if len(changes.sizes) > _LISTED_PARTITIONS:
             settled = settled.join(F.broadcast(changes.rows.select(PARTITION).distinct()), PARTITION, "left_semi")
-        kept = settled.join(changes.broadcast_if_few(changes.rows.select(*self._key)), self._key, "left_anti")
-        self._write(kept.unionByName(changes.rows), self._settled, overwrite=True)
+        sizes = Counter() if changes.is_small else _partition_sizes(settled)
+        if large := _large_partitions(sizes):
+            changed, is_large = KeyFilter(self._key, changes.sizes.total()), F.col(PARTITION).isin(large)
+            doubtful = changed.candidates(settled.where(is_large), keys).unionByName(settled.where(~is_large))
+            rows = changed.others(self._in_shares(large, sizes), keys).unionByName(merged(doubtful))
+        else:
+            rows = merged(settled)
+        self._insert_into(rows.sortWithinPartitions(PARTITION, *self._key), self._settled, overwrite=True)
+
+    def _in_shares(self, partitions: Collection[int], sizes: Counter) -> DataFrame:
+        """The settled rows of large partitions, about a file's worth per task. Very many partitions share scans."""
+
+        def scan(numbers: tuple[int, ...]) -> DataFrame:
+            rows = self.spark.table(self._settled).where(F.col(PARTITION).isin(*numbers))
+            # At least two tasks each, because Spark runs a union of single partitions as one task.
+            return rows.coalesce(sum(sizes[number] for number in numbers) // _ROWS_PER_FILE + 2)
+
+        return reduce(DataFrame.union, map(scan, batched(partitions, ceil(len(partitions) / _PARTITIONS_PER_WRITE))))
 
     def _regrouped(self, buckets: int) -> Iterator[DataFrame]:
         """All current rows in portions, each arranged for writing in another number of buckets.
@@ -368,12 +412,10 @@ class KeyedTable:
             return rows.select(*self._stored_columns, _partition_of(self.spec, buckets).alias(PARTITION))
 
         sizes, (waiting, _) = _partition_sizes(self.spark.table(self._settled)), self._backlog()
-        large = sorted(number for number, size in sizes.items() if size >= _LARGE_PARTITION_ROWS)
+        large = _large_partitions(sizes)
         yield self._clustered(moved(self._rows().where(~F.col(PARTITION).isin(large))))
         for numbers in batched(large, _PARTITIONS_PER_WRITE):
-            # At least two tasks each, because Spark runs a union of single partitions as one task.
-            scans = (self._settled_in([number]).coalesce(sizes[number] // _ROWS_PER_FILE + 2) for number in numbers)
-            rows = moved(reduce(DataFrame.union, scans))
+            rows = moved(self._in_shares(numbers, sizes))
             if pending_size := sum(waiting[number] for number in numbers):
                 pending = self.spark.table(self._pending).where(_covering(numbers))
                 changed = KeyFilter(self._key, pending_size)

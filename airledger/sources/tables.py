@@ -33,7 +33,7 @@ def merged_sql(
     """A table's current rows: the last pending row of each key, and the settled rows of all other keys.
 
     ``pending_size`` only chooses the plan. With many pending rows the settled ones are scanned twice, so that just
-    those that may have been replaced are shuffled.
+    those that may have been replaced are shuffled. Likewise, just the pending rows whose key may repeat are ranked.
     """
     listed, keys = (", ".join(f"`{name}`" for name in names) for names in (columns, [PARTITION, *key]))
     # Only under a partition filter does Spark measure the files, which lets it broadcast a small table.
@@ -41,21 +41,28 @@ def merged_sql(
     if pending is None:
         return measured
     kept = f"SELECT {listed} FROM ({measured}) ANTI JOIN {pending} USING ({keys})"
+    ranked = pending
     if pending_size > _FEW_PENDING_ROWS:
         changed = KeyFilter(key, pending_size)
         scan = f"SELECT /*+ BROADCAST(_blocks) */ {listed} FROM ({measured})"
         blocks = f"({changed.blocks_sql(pending)}) AS _blocks ON {changed.match_sql()}"
+        dealt = f"SELECT {keys} FROM {pending} DISTRIBUTE BY {keys}"
+        repeated = f"(SELECT {keys} FROM ({dealt}) GROUP BY {keys} HAVING count(*) > 1)"
+        repeats = f"({changed.blocks_sql(repeated)}) AS _repeats ON {changed.match_sql()}"
+        ranked = f"(SELECT /*+ BROADCAST(_repeats) */ * FROM {pending} SEMI JOIN {repeats})"
         kept = f"""
             {scan} ANTI JOIN {blocks}
             UNION ALL
             SELECT /*+ MERGE(_changed) */ {listed}
             FROM ({scan} SEMI JOIN {blocks}) ANTI JOIN {pending} AS _changed USING ({keys})
+            UNION ALL
+            SELECT /*+ BROADCAST(_repeats) */ {listed} FROM {pending} ANTI JOIN {repeats}
         """
     return f"""
         {kept}
         UNION ALL
         SELECT {listed}
-        FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {CHANGE} DESC) AS _age FROM {pending})
+        FROM (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {CHANGE} DESC) AS _age FROM {ranked})
         WHERE _age = 1
     """
 

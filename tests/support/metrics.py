@@ -25,6 +25,14 @@ def rows_shuffled_by_stage(spark: SparkSession, work: Callable[[], object]) -> l
     return list(rows.values())
 
 
+def bytes_shuffled_by_stage(spark: SparkSession, work: Callable[[], object]) -> list[int]:
+    """The number of bytes that each stage wrote to a shuffle while ``work`` ran."""
+    sizes = Counter()
+    for task in _tasks(spark, work):
+        sizes[task["Stage ID"]] += task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+    return list(sizes.values())
+
+
 def _tasks(spark: SparkSession, work: Callable[[], object]) -> list[dict]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")

@@ -9,7 +9,7 @@ from airledger.sinks import keyed_table
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.tables import read_table
 from airledger.workspace import narrowed_to
-from tests.support.metrics import rows_shuffled_by_stage
+from tests.support.metrics import bytes_shuffled_by_stage, rows_shuffled_by_stage
 from tests.support.tables import tuples
 
 PAIRS = TableSpec("pairs", {"id": "int", "value": "int"}, ("id",), period="id DIV 300000", position="id % 3 / 3")
@@ -121,3 +121,58 @@ def test_untouched_rows_are_dropped_however_many_keys_are_touched(spark, monkeyp
     rows = narrowed_to(pairs(spark, 0), spark.range(CHANGED))
     [(touched, kept)] = tuples(rows.selectExpr(f"count_if(id < {CHANGED})", "count(*)"))
     assert touched == CHANGED and kept < 1.2 * CHANGED
+
+
+@pytest.mark.parametrize("steps", [[4], [8, 4]], ids=["at_once", "after_waiting"])
+def test_folding_many_changes_in_does_not_shuffle_large_partitions(spark, steps):
+    def upsert_in_steps():
+        for step in steps:
+            table.upsert(pairs(spark, 1, step=step))
+
+    table = Warehouse.scratch(spark).table(PAIRS)
+    table.append(pairs(spark, 0))
+    assert largest_shuffle(spark, upsert_in_steps) < 1.2 * STORED / 4
+    for rows in (table.read(), spark.read.parquet(table.location)):
+        assert value_counts(rows) == [(0, STORED * 3 // 4), (1, STORED // 4)]
+
+
+@pytest.mark.parametrize("limit", [1, 100], ids=["shared_scans", "own_scans"])
+def test_folding_keeps_every_row_of_large_small_new_and_untouched_partitions(spark, monkeypatch, limit):
+    def rows(values):
+        return spark.createDataFrame(list(values.items()), PAIRS.ddl)
+
+    monkeypatch.setattr(keyed_table, "_LARGE_PARTITION_ROWS", 500)
+    for name in ("_PARTITIONS_PER_WRITE", "_LISTED_PARTITIONS", "_PARTITION_RANGES"):
+        monkeypatch.setattr(keyed_table, name, limit)
+    stored = dict.fromkeys(range(4_100), 0)
+    changes = dict.fromkeys([*range(1_000), *range(2_000, 6_000, 3)], 1) | {2_001: None}
+    table = Warehouse.scratch(spark).table(replace(PAIRS, period="id DIV 1000"))
+    table.append(rows(stored))
+    table.upsert(rows(changes))
+    assert tuples(spark.read.parquet(table.location), "id", "value") == sorted((stored | changes).items())
+
+
+def test_large_batch_joins_the_pending_rows_without_another_shuffle(spark):
+    table = Warehouse.scratch(spark).table(PAIRS)
+    table.append(pairs(spark, 0))
+    partly_changed = pairs(spark, "int(id % 10 = 0)", step=5)
+    assert CHANGED not in rows_shuffled_by_stage(spark, lambda: table.upsert(partly_changed))
+    assert value_counts(table.read()) == AFTER_CHANGE
+
+
+def test_only_pending_rows_whose_key_repeats_are_shuffled_whole(spark):
+    def notes(edition, step):
+        text = f"concat({edition}, sha2(string(id), 512), sha2(string(-id), 512))"
+        return pairs(spark, text, step)
+
+    def read_in_every_way():
+        for rows in (table.read(), warehouse.sql("SELECT * FROM pairs"), read_table(spark, warehouse.location, spec)):
+            editions = value_counts(rows.selectExpr("int(left(value, 1)) AS value"))
+            assert editions == [(0, STORED - CHANGED), (1, CHANGED - 600), (2, 600)]
+
+    spec, warehouse = replace(PAIRS, columns={"id": "int", "value": "string"}), Warehouse.scratch(spark)
+    table = warehouse.table(spec)
+    table.append(pairs(spark, 0))
+    table.upsert(notes(1, STORED // CHANGED))
+    table.upsert(notes(2, STORED // 600))
+    assert max(bytes_shuffled_by_stage(spark, read_in_every_way)) < 50 * CHANGED
