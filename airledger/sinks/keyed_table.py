Count and check the old layout in one pass when compacting

Symptom: compact_readings_table merged the old table with its pending rows twice around the rewrite, once to count each province-month and once to compare it with the new layout.
Evidence: On 7 million readings each of the two passes read 17.4 million rows in 7 scans and 10 stages.
Fix: KeyedTable.reorganise groups the pass that checks the old rows and returns its counts. The comparison before the switch and the count after it stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2797 -> 2233 s, shuffle 4.40 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 13.12 -> 7.45 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 281 -> 281 MB; at 6 GB of input CPU 11254 -> 8148 s, shuffle 26.04 -> 17.89 GB, spill 0.00 -> 0.00 GB, read 78.22 -> 44.10 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 2701 -> 2160 s, shuffle 3.89 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 7.37 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 279 -> 279 MB.

@@ -11,7 +11,7 @@ they were. Each table has one writer at a time.
 
 import json
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from itertools import batched, pairwise
@@ -30,6 +30,7 @@ from airledger.workspace import (
     BROADCAST_KEY_LIMIT,
     checkpoint,
     make_folder,
+    materialize,
     move,
     never_broadcast,
     path_exists,
@@ -271,13 +272,20 @@ class KeyedTable:
         move(self.spark, edition, f"{self.location}.ready")
         self.create()
 
-    def reorganise(self, buckets: int) -> None:
-        """Rewrite the same rows in another number of buckets. If they agree, switch as :meth:`replace` does."""
+    def reorganise(self, buckets: int, count_by: Sequence[Column | str] = ()) -> DataFrame:
+        """Rewrite the same rows in another number of buckets. If they agree, switch as :meth:`replace` does.
+
+        Returns the old layout's ``row_count`` for each group of ``count_by``, from the pass that checks its rows.
+        """
         edition, written = self._write_edition(self._regrouped(buckets), buckets)
-        fingerprint = F.count("*"), F.sum(F.xxhash64(*self._stored_columns).cast("decimal(38,0)"))
-        if written.agg(*fingerprint).first() != self._rows().agg(*fingerprint).first():
+        checksum = F.sum(F.xxhash64(*self._stored_columns).cast("decimal(38,0)"))
+        fingerprint = F.count("*").alias("row_count"), checksum.alias("checksum")
+        rewritten = written.agg(*fingerprint).first()
+        groups = materialize(self._rows().groupBy(*count_by).agg(*fingerprint))
+        if rewritten != groups.selectExpr("coalesce(sum(row_count), 0)", "sum(checksum)").first():
             raise RuntimeError(f"Table {self.name} changed while it was being reorganised")
         self.switch_to(edition)
+        return groups.drop("checksum")
 
     def _rows(self) -> DataFrame:
         return self.spark.sql(self._merged_sql(self._settled, self._pending_size()))
