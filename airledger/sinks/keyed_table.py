Stop a chunked load passing over the table for every chunk

Symptom: resume_failed_load scanned the stored readings twice for each chunk, so its cost grew with chunks times table size. compact_readings_table loads the same way.
Evidence: On 7 million readings, six lookups and six counts of the same partitions made 84 of the 157 million rows read.
Fix: Each run looks up all waiting keys once. That gives the table's size after every chunk, and the days that may meet a newer stored fetch; only those are compared again. Upserts reuse partition counts until settled rows are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1577 -> 1064 s, shuffle 2.58 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 8.02 -> 3.00 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 180 -> 139 MB; at 6 GB of input CPU 6320 -> 4034 s, shuffle 15.18 -> 8.97 GB, spill 0.00 -> 0.00 GB, read 47.88 -> 17.92 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 1772 -> 1117 s, shuffle 2.30 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 8.00 -> 3.04 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 178 -> 139 MB.

@@ -60,11 +60,12 @@ class _Batch:
 
     rows: DataFrame
     sizes: Counter
+    may_broadcast: bool = True
 
     @property
     def is_small(self) -> bool:
-        """Whether the keys are few enough to broadcast."""
-        return self.sizes.total() <= BROADCAST_KEY_LIMIT
+        """Whether the keys may be broadcast, and are few enough for that."""
+        return self.may_broadcast and self.sizes.total() <= BROADCAST_KEY_LIMIT
 
     def broadcast_if_few(self, keys: DataFrame) -> DataFrame:
         """Send some of a small batch's keys to the stored rows, which spares those a shuffle."""
@@ -142,6 +143,8 @@ class KeyedTable:
         self._key = list(spec.key)
         self._stored_columns = {**spec.columns, **({ROW_VERSION: spec.version} if spec.version else {})}
         self._ddl = as_ddl({**self._stored_columns, PARTITION: "bigint"})
+        # Settled rows by partition, as far as counted. They only time folds and choose plans, and never decide a row.
+        self._counted = Counter()
 
     def create(self) -> None:
         """Register the table if it is missing, over any files that an earlier application left."""
@@ -176,10 +179,18 @@ class KeyedTable:
         partitions = self._placed(keys, self._key).select(PARTITION).na.drop().distinct().collect()
         return self._rows().where(_covering([partition[0] for partition in partitions])).select(*self.spec.columns)
 
-    def read_under(self, keys: DataFrame) -> DataFrame:
-        """At least the rows that have one of ``keys``, and few others, so that a join with them stays small."""
+    def read_under(self, keys: DataFrame, superseded: bool = False) -> DataFrame:
+        """At least the rows that have one of ``keys``, and few others, so that a join with them stays small.
+
+        They come with their ``row_version``, if one is declared. Tasks hold only a Bloom filter of the keys.
+        With ``superseded``, rows that pending ones have replaced come too, which spares merging the two.
+        """
         placed = self._placed(keys, self._key)
-        return self._stored_under(_Batch(placed, _partition_sizes(placed))).select(*self.spec.columns)
+        batch = _Batch(placed, _partition_sizes(placed), may_broadcast=False)
+        if superseded and self._has_pending():
+            versions = self.spark.table(self._settled).unionByName(self.spark.table(self._pending).drop(CHANGE))
+            return batch.narrow(versions, self._key).select(*self._stored_columns)
+        return self._stored_under(batch).select(*self._stored_columns)
 
     def read_across(self, keys: DataFrame) -> DataFrame:
         """All rows from the earliest period that ``keys`` fall in to the latest."""
@@ -216,7 +227,7 @@ class KeyedTable:
         if batch.sizes:
             self._write(batch.rows, self._settled)
 
-    def upsert(self, rows: DataFrame, only_newer: bool = False) -> DataFrame:
+    def upsert(self, rows: DataFrame, only_newer: bool = False, rivals: bool = True) -> DataFrame:
         """Insert new keys and replace the whole row of stored ones, nulls included. No change, no write.
 
         With ``only_newer``, a stored row stays if its ``row_version`` is at least the incoming one.
@@ -224,13 +235,21 @@ class KeyedTable:
 
         Returns, for each offered key, the row that is now stored, the ``previous`` values, and the ``action``:
         ``inserted``, or ``updated`` whether or not a value changed.
+
+        ``rivals`` says whether a stored row may be as new as the one offered for its key. If none can, nothing is
+        looked up. The table ends up the same, but the result has no ``previous`` and ``action``.
         """
         batch = self._check(rows)
         stored = self._stored_under(batch)
+        unknown = () if rivals else ("previous", "action")
         if not self._has_pending() and self._settled_in(batch.sizes).isEmpty():
             if batch.sizes:
                 self._write(batch.rows, self._settled)
-            return self._compare(batch, stored.limit(0), only_newer).drop("differs")
+            return self._compare(batch, stored.limit(0), only_newer).drop("differs", *unknown)
+        if rivals is False:
+            if batch.sizes:
+                self._apply(batch)
+            return batch.rows
         merged = checkpoint(self._compare(batch, stored, only_newer))
         changes = merged.where("differs").select(*self._stored_columns, PARTITION)
         if sizes := _partition_sizes(changes):
@@ -293,6 +312,13 @@ class KeyedTable:
     def _settled_in(self, partitions: Collection[int]) -> DataFrame:
         return self.spark.table(self._settled).where(_covering(partitions))
 
+    def _settled_size(self, partitions: Collection[int]) -> int:
+        """The number of settled rows in some partitions. None is counted again until settled rows are written."""
+        if uncounted := set(partitions) - set(self._counted):
+            sizes = _partition_sizes(self._settled_in(uncounted))
+            self._counted.update({number: sizes[number] for number in uncounted})
+        return sum(self._counted[number] for number in partitions)
+
     def _merged_sql(self, settled: str, pending_size: int = 0) -> str:
         pending = self._pending if self._has_pending() else None
         return merged_sql([*self._stored_columns, PARTITION], self._key, settled, pending, pending_size)
@@ -350,7 +376,7 @@ class KeyedTable:
         """Append the changes to the pending rows, and fold those in if it is time."""
         waiting, last_change = self._backlog()
         sizes = waiting + changes.sizes
-        is_due = sizes.total() >= FOLD_SHARE * self._settled_in(sizes).count()
+        is_due = sizes.total() >= FOLD_SHARE * self._settled_size(sizes)
         if is_due and not waiting:
             self._rewrite(changes)
             return
@@ -419,7 +445,8 @@ class KeyedTable:
         def moved(rows: DataFrame) -> DataFrame:
             return rows.select(*self._stored_columns, _partition_of(self.spec, buckets).alias(PARTITION))
 
-        sizes, (waiting, _) = _partition_sizes(self.spark.table(self._settled)), self._backlog()
+        uncounted = self.spark.table(self._settled).where(~F.col(PARTITION).isin(list(self._counted)))
+        sizes, (waiting, _) = self._counted + _partition_sizes(uncounted), self._backlog()
         large = _large_partitions(sizes)
         yield self._clustered(moved(self._rows().where(~F.col(PARTITION).isin(large))))
         for numbers in batched(large, _PARTITIONS_PER_WRITE):
@@ -450,6 +477,7 @@ class KeyedTable:
         """Put a finished edition in place, also one that an interrupted application left."""
         if not path_exists(self.spark, f"{self.location}.ready"):
             return
+        self._counted.clear()
         for table in (self._settled, self._pending):
             self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         if path_exists(self.spark, self.location):
@@ -474,6 +502,8 @@ class KeyedTable:
         self._insert_into(self._clustered(rows), table, overwrite)
 
     def _insert_into(self, rows: DataFrame, table: str, overwrite: bool = False) -> None:
+        if table == self._settled:
+            self._counted.clear()
         rows.select(*self.spark.table(table).columns).write.insertInto(table, overwrite)
         # The rows of a micro-batch belong to another session, whose write this one would not notice.
         self.spark.catalog.refreshTable(table)

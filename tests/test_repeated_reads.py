@@ -1,13 +1,17 @@
 """Loads and maintenance pass over the stored readings no more often than they must. All rows are made up."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from airledger.plans.maintenance import reorganise_readings
-from airledger.schemas import READINGS
+from airledger.plans.recovery import LoadInterrupted, chunk_report, load_in_chunks
+from airledger.schemas import FEED, READINGS, RUN_LOG
 from airledger.sinks.warehouse import Warehouse
+from airledger.sources.feed import newest_in_feed
 from tests.support.metrics import rows_read_by_stage
-from tests.support.tables import frame, reading, tuples
+from tests.support.tables import delivery, frame, reading, tuples
 
 STORED = 20_000
 
@@ -50,3 +54,49 @@ def test_layout_with_other_values_is_refused_and_the_old_one_stays(filled, monke
     with pytest.raises(RuntimeError, match="changed while"):
         reorganise_readings(filled, 2)
     assert table.buckets == 1 and tuples(table.read().groupBy("co").count()) == [(1.0, STORED)]
+
+
+def test_chunks_do_not_each_pass_over_the_table(spark, filled):
+    days = range(1, 5)
+    feed = frame(spark, FEED, [delivery(day, 1, "2023-01-01", f"2024-06-0{day}", co=float(day)) for day in days])
+
+    # Looking up all keys, counting the table, and sizing its partitions.
+    assert passes(spark, lambda: load_in_chunks(filled, feed)) <= 3
+    assert tuples(chunk_report(filled)) == [(date(2024, 6, day), 1, 0, 1, STORED) for day in days]
+    assert tuples(filled.table(READINGS).read().groupBy("co").count()) == [(1.0, STORED - 1), (4.0, 1)]
+
+
+def test_resumed_load_of_odd_records_respects_what_another_job_stored_meanwhile(spark, warehouse):
+    def stop(*_):
+        raise LoadInterrupted
+
+    repeated, keyless = delivery(1, 1, "2023-01-01", "2024-06-01T08:00", co=1.0), delivery(2, None, "2023-01-01")
+    feed = frame(spark, FEED, [repeated, repeated, keyless, delivery(3, 2, "2023-01-01", "2024-06-02")])
+    with pytest.raises(LoadInterrupted):
+        load_in_chunks(warehouse, feed, guard=stop)
+    meanwhile = [delivery(10 + number, number, "2023-01-01", "2024-06-01T09:00", co=9.0) for number in (1, 2)]
+    warehouse.table(READINGS).upsert(newest_in_feed(frame(spark, FEED, meanwhile)))
+    load_in_chunks(warehouse, feed)
+
+    assert tuples(warehouse.table(READINGS).read(), "province_id", "co") == [(1, 9.0), (2, None)]
+    assert tuples(chunk_report(warehouse), "run_id", "rows_after") == [(2, 2), (2, 2)]
+
+
+def test_load_of_an_empty_feed_is_logged_as_a_success(spark, warehouse):
+    load_in_chunks(warehouse, frame(spark, FEED, []))
+    assert tuples(chunk_report(warehouse)) == []
+    assert tuples(warehouse.table(RUN_LOG).read(), "status") == [("start",), ("success",)]
+
+
+def test_partitions_are_sized_again_after_their_rows_were_written(spark):
+    def rows(size, co):
+        return frame(spark, READINGS, [reading(number, "2023-01-01", co=co) for number in range(size)])
+
+    table = Warehouse.scratch(spark).table(READINGS)
+    table.append(rows(1, 1.0))
+    table.upsert(rows(100, 2.0))
+    table.upsert(rows(1, 3.0))
+    assert tuples(spark.read.parquet(table.location).groupBy("co").count()) == [(2.0, 100)]
+    table.replace(rows(1, 4.0))
+    table.upsert(rows(1, 5.0))
+    assert tuples(spark.read.parquet(table.location), "co") == [(5.0,)]
