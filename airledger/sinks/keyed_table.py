Skip imported readings when a refresh looks for newer versions

Symptom: stream_refresh read every column of the touched partitions in each micro-batch, although a reading stored without a version always loses.
Evidence: On 7 million readings, three lookups and three counts of the same partitions made 42 of the 75 million rows read.
Fix: The upsert takes a condition for the stored rows that can win. The refresh asks for those with a version, so Parquet skips row groups that have none. Row groups with versions are read as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1254 -> 1115 s, shuffle 1.52 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 5.49 -> 3.33 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 181 -> 134 MB; at 6 GB of input CPU 4829 -> 3953 s, shuffle 7.48 -> 6.29 GB, spill 0.00 -> 0.00 GB, read 32.78 -> 19.65 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1283 -> 1113 s, shuffle 1.37 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 5.44 -> 3.28 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 177 -> 134 MB.

@@ -227,7 +227,7 @@ class KeyedTable:
         if batch.sizes:
             self._write(batch.rows, self._settled)
 
-    def upsert(self, rows: DataFrame, only_newer: bool = False, rivals: bool = True) -> DataFrame:
+    def upsert(self, rows: DataFrame, only_newer: bool = False, rivals: Column | bool = True) -> DataFrame:
         """Insert new keys and replace the whole row of stored ones, nulls included. No change, no write.
 
         With ``only_newer``, a stored row stays if its ``row_version`` is at least the incoming one.
@@ -236,12 +236,13 @@ class KeyedTable:
         Returns, for each offered key, the row that is now stored, the ``previous`` values, and the ``action``:
         ``inserted``, or ``updated`` whether or not a value changed.
 
-        ``rivals`` says whether a stored row may be as new as the one offered for its key. If none can, nothing is
-        looked up. The table ends up the same, but the result has no ``previous`` and ``action``.
+        ``rivals`` says which stored rows may be as new as the one offered for their key: all, none, or those that
+        meet a condition. The others are replaced without being looked up. The table ends up the same, but unless all
+        are rivals the result has no ``previous`` and ``action``.
         """
         batch = self._check(rows)
-        stored = self._stored_under(batch)
-        unknown = () if rivals else ("previous", "action")
+        stored = self._stored_under(batch, rivals)
+        unknown = () if rivals is True else ("previous", "action")
         if not self._has_pending() and self._settled_in(batch.sizes).isEmpty():
             if batch.sizes:
                 self._write(batch.rows, self._settled)
@@ -250,7 +251,7 @@ class KeyedTable:
             if batch.sizes:
                 self._apply(batch)
             return batch.rows
-        merged = checkpoint(self._compare(batch, stored, only_newer))
+        merged = checkpoint(self._compare(batch, stored, only_newer).drop(*unknown))
         changes = merged.where("differs").select(*self._stored_columns, PARTITION)
         if sizes := _partition_sizes(changes):
             self._apply(_Batch(changes, sizes))
@@ -349,9 +350,9 @@ class KeyedTable:
         incoming = checkpoint(self._as_stored(rows))
         return _Batch(incoming, check_keys(incoming, self.spec, self.buckets))
 
-    def _stored_under(self, batch: _Batch) -> DataFrame:
-        """At least the current rows of the batch's keys. Settled and pending rows are narrowed before they meet."""
-        settled = batch.narrow(self.spark.table(self._settled), self._key)
+    def _stored_under(self, batch: _Batch, wanted: Column | bool = True) -> DataFrame:
+        """At least the ``wanted`` current rows of the batch's keys. Settled and pending ones are narrowed first."""
+        settled = batch.narrow(self.spark.table(self._settled).where(F.lit(wanted)), self._key)
         if not self._has_pending():
             return settled
         pending = self._latest(batch.narrow(self.spark.table(self._pending), self._key))

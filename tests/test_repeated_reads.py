@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from airledger.plans.maintenance import reorganise_readings
 from airledger.plans.recovery import LoadInterrupted, chunk_report, load_in_chunks
-from airledger.schemas import FEED, READINGS, RUN_LOG
+from airledger.schemas import FEED, READINGS, RESPONSES, RUN_LOG
 from airledger.sinks.warehouse import Warehouse
 from airledger.sources.feed import newest_in_feed
+from airledger.streaming.readings import RefreshReadings
 from tests.support.metrics import rows_read_by_stage
-from tests.support.tables import delivery, frame, reading, tuples
+from tests.support.tables import body, delivery, element, frame, reading, response, tuples
 
 STORED = 20_000
 
@@ -100,3 +101,25 @@ def test_partitions_are_sized_again_after_their_rows_were_written(spark):
     table.replace(rows(1, 4.0))
     table.upsert(rows(1, 5.0))
     assert tuples(spark.read.parquet(table.location), "co") == [(5.0,)]
+
+
+def test_refresh_does_not_read_imported_readings_again_for_a_later_micro_batch(spark, filled, tmp_path):
+    def refresh(number):
+        landed = frame(spark, RESPONSES, [response(number, body(element("2023-01-01", co=float(number))))])
+        landed.write.mode("append").parquet(str(tmp_path))
+        job.catch_up(str(tmp_path))
+
+    job = RefreshReadings(filled)
+    refresh(2)
+    assert passes(spark, lambda: refresh(3)) == 0
+    assert tuples(job.result().groupBy("co").count()) == [(1.0, STORED - 1), (3.0, 1)]
+
+
+def test_refresh_with_odd_responses_replaces_imported_readings_but_not_newer_ones_beside_them(spark, filled):
+    table, job = filled.table(READINGS), RefreshReadings(filled)
+    table.upsert(newest_in_feed(frame(spark, FEED, [delivery(1, 1, "2023-01-01", "2024-06-02", co=9.0)])))
+    table.fold()
+    older = response(1, body(element("2023-01-01", co=2.0), element("2023-01-01T00:00:01")), "2024-01-01")
+    for batch in ([older, older, older | {"response_id": 2, "province_id": None}, response(3, None)], []):
+        job.apply(frame(spark, RESPONSES, batch))
+    assert tuples(job.result().groupBy("co").count()) == [(None, 1), (1.0, STORED - 2), (9.0, 1)]
